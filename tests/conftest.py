@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.awkward_exports import awkward_tables
+from tests.support import write_exports
 from tierlake.session import build_session
 
 
@@ -30,3 +32,26 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def exports(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_exports(spark, tmp_path_factory) -> str:
+    return write_exports(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(values: dict[str, object]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

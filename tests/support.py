@@ -1,11 +1,71 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tierlake.sources.exports import SCHEMAS
+
+
+def day(number: int) -> date:
+    return date(2024, 3, number)
+
+
+def at(number: int, hour: float = 0) -> datetime:
+    return datetime(2024, 3, number, tzinfo=UTC) + timedelta(hours=hour)
+
+
+def _arrow(schema: str, rows) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """Rows, as tuples or as dicts that omit their nulls, under a schema or an export's name."""
+    return spark.createDataFrame(_arrow(schema, rows))
+
+
+def archive(spark: SparkSession, loads: dict[int, list[dict]]) -> DataFrame:
+    """Raw records by day of March, fetched and landed at noon in the order given."""
+    dated = [(number, record) for number, records in loads.items() for record in records]
+    rows = [
+        {"record_id": record_id, "feed_id": 1, "load_date": day(number), "page": 1}
+        | dict.fromkeys(["fetched_at", "landed_at"], at(number, 12))
+        | record
+        for record_id, (number, record) in enumerate(dated)
+    ]
+    return frame(spark, "raw_breweries", rows)
+
+
+def write_exports(folder: Path, tables: dict[str, list]) -> str:
+    """Write a folder of exports; the tables that are not given are empty."""
+    for name in SCHEMAS:
+        pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def edit_distance(a: str, b: str) -> int:
+    above = list(range(len(b) + 1))
+    for i, ours in enumerate(a, 1):
+        row = [i]
+        for j, theirs in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (ours != theirs)))
+        above = row
+    return above[-1]
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

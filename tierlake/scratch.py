@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.filesystem import OwnFolder
+from tierlake.session import runs_on_one_machine
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
-    if context.master.split("[")[0] == "local":
+    if runs_on_one_machine(spark):
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 

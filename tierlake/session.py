@@ -17,6 +17,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine, listing folders costs less than a job that does it, and small inputs are still
+# worth spreading over all cores.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,7 +37,8 @@ def build_session(
         map={"spark.ui.enabled": "false", **(settings or {})}
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    local = SINGLE_MACHINE_SETTINGS if runs_on_one_machine(spark) else {}
+    for name, value in (RECOMMENDED_SETTINGS | local).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
