@@ -13,8 +13,8 @@ from tierlake.functions.text import ColumnOrName
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+# What JSON allows between the quotes of a string.
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -41,12 +41,32 @@ def array_elements(text: ColumnOrName) -> Column:
 
 def array_length(text: ColumnOrName) -> Column:
     """The number of elements of a JSON array."""
-    return F.array_size(array_elements(text)).cast("long")
+    # Skipping over objects is faster than turning them into text, which only a mixed array needs.
+    skipped = parse_document(text, "array<struct<unused: string>>")
+    return F.coalesce(F.array_size(skipped), F.array_size(array_elements(text))).cast("long")
 
 
-def _tag_strings(text: ColumnOrName) -> Column:
-    """Prefix every JSON string, so that it can be told from other values once all are text."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_TAG}$1"')
+def outline(text: ColumnOrName) -> Column:
+    """The document with every string value emptied and every number cut to its first digits.
+
+    Names, types and validity stay as they are, and records of the same make become equal text.
+    """
+    name, value = rf'("{_STRING_CONTENT}"\s*+:)', f'("){_STRING_CONTENT}(")'
+    number = r"(?<![0-9])(?:([1-9])[0-9]++)"
+    # A quote that opens no valid string is kept with all that follows, so the fault stays.
+    return F.regexp_replace(text, rf'(?s){name}|{value}|{number}|(".*+)', "$1$2$3$4$5")
+
+
+def outlined_type(value: Column) -> Column:
+    """The JSON type of a value that was read as text from an `outline`."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
 
 
 def _array_objects(text: ColumnOrName, object_type: str) -> Column:
@@ -54,9 +74,9 @@ def _array_objects(text: ColumnOrName, object_type: str) -> Column:
     # One pass serves an array of objects. Only a mixed array is taken apart element by element.
     one_by_one = F.zip_with(
         array_elements(text),
-        array_elements(_tag_strings(text)),
-        lambda element, tagged: F.when(
-            tagged.startswith("{"), F.from_json(element, object_type, STRICT_JSON)
+        array_elements(outline(text)),
+        lambda element, outlined: F.when(
+            outlined.startswith("{"), F.from_json(element, object_type, STRICT_JSON)
         ),
     )
     return F.coalesce(parse_document(text, f"array<{object_type}>"), one_by_one)
@@ -73,25 +93,3 @@ def array_records(
     types = {**dict.fromkeys(fields, "string"), **(typed or {})}
     members = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
     return _array_objects(text, f"struct<{members}>")
-
-
-def array_layouts(text: ColumnOrName) -> Column:
-    """For each object of a JSON array, its field `names` and their JSON types as `kinds`."""
-
-    def layout(record: Column) -> Column:
-        names = F.transform(F.map_keys(record), lambda name: F.substr(name, F.lit(2)))
-        kinds = F.transform(F.map_values(record), lambda value: _kind(F.substring(value, 1, 1)))
-        return F.when(record.isNotNull(), F.struct(names.alias("names"), kinds.alias("kinds")))
-
-    return F.transform(_array_objects(_tag_strings(text), "map<string, string>"), layout)
-
-
-def _kind(first_character: Column) -> Column:
-    return (
-        F.when(first_character == _STRING_TAG, "string")
-        .when(first_character.isNull(), "null")
-        .when(first_character == "{", "object")
-        .when(first_character == "[", "array")
-        .when(first_character.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )

@@ -65,19 +65,21 @@ def digits_of(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def fits_shape(text: ColumnOrName, shape: ColumnOrName) -> Column:
-    """Whether text fits a shape in which `9` is a digit, `A` a capital and the rest literal."""
-    pattern = F.regexp_replace(shape, "([^9A])", r"\\Q$1\\E")
-    pattern = F.replace(pattern, F.lit("9"), F.lit("[0-9]"))
-    pattern = F.replace(pattern, F.lit("A"), F.lit("[A-Z]"))
-    return F.rlike(text, F.concat(F.lit(r"\A"), pattern, F.lit(r"\z")))
-
-
 def shape_of(text: ColumnOrName) -> Column:
     """The text with `9` for each digit and `A` for each capital, as in `A9A 9A9`."""
     return F.translate(text, string.digits + string.ascii_uppercase, "9" * 10 + "A" * 26)
 
 
+def fits_shape(text: ColumnOrName, shape: ColumnOrName) -> Column:
+    """Whether text fits a shape in which `9` is a digit, `A` a capital and the rest literal."""
+    # A pattern that differs from row to row is compiled anew each time, so it is only built for
+    # the rare shape that has a literal digit or capital.
+    escaped = F.regexp_replace(shape, r"([%_\\])", r"\\$1")
+    literals_agree = F.like(as_column(text), F.translate(escaped, "9A", "__"))
+    found = shape_of(text)
+    return (found == as_column(shape)) | ((found == shape_of(shape)) & literals_agree)
+
+
 def phone_key(phone: ColumnOrName) -> Column:
     """The digits of a phone number, or null if there are fewer than 7 or all are 0."""
     digits = digits_of(phone)

@@ -1,8 +1,8 @@
 """Grouped counts, from scratch or from the members that moved between groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,28 @@ def count_by(rows: DataFrame, groups: Sequence[str], counted: str, name: str) ->
     return rows.groupBy(*groups).agg(F.count(counted).alias(name))
 
 
+def count_where(
+    rows: DataFrame,
+    conditions: Mapping[str, Column],
+    groups: Sequence[str] = (),
+    once_per: str | None = None,
+) -> DataFrame:
+    """Count, per group, the rows that meet each of the named conditions.
+
+    Rows that share a value of the integer column `once_per` are copies and count once. They are not
+    shuffled to find out: each sets one bit in a word that it shares with 63 neighbouring numbers,
+    and the bits are counted. Numbers given out in sequence thus shrink 64-fold where they are read.
+    """
+    if once_per is None:
+        return rows.groupBy(*groups).agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
+    number = F.col(once_per).cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    words = rows.groupBy(*groups, F.shiftright(number, 6)).agg(
+        *(F.bit_or(F.when(holds, bit).otherwise(0)).alias(n) for n, holds in conditions.items())
+    )
+    return words.groupBy(*groups).agg(*(F.sum(F.bit_count(n)).alias(n) for n in conditions))
+
+
 def count_moves(members: DataFrame, groups: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Count the members that entered and left each group, as `entered_count` and `left_count`.
 

@@ -32,8 +32,8 @@ def pack_files(
 
 def _quantile_cuts(rows: DataFrame, columns: Sequence[str], buckets: int) -> dict[str, Column]:
     """For each column, an array of the values that cut a fixed-size sample into equal buckets."""
-    drawn = rows.select(*columns, F.rand(seed=0).alias("_draw"))
-    sample = drawn.orderBy("_draw").limit(buckets * _SAMPLES_PER_CUT)
+    wanted = buckets * _SAMPLES_PER_CUT
+    sample = rows.select(*columns).sample(fraction=wanted / max(rows.count(), wanted), seed=0)
     listed = sample.agg(*(F.to_json(F.array_sort(F.collect_list(c))) for c in columns)).first()
     cuts = {}
     for name, text in zip(columns, listed):

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierlake.operators.joins import lookup, with_keys_of, without_keys_of
+from tierlake.operators.joins import lookup, without_keys_of
 from tierlake.operators.ranking import count_up
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize_measured
 
 
 class SchemaMismatch(ValueError):
@@ -33,22 +34,25 @@ class Merge:
 
     Attributes:
         rows: The merged table.
-        conflicts: The keys that several source rows matched, with `source_rows` and `target_rows`.
+        has_conflicts: Whether several source rows matched one stored key.
+        conflicts: Those keys, with their numbers of `source_rows` and `target_rows`.
         refused: The source rows of those keys, none of which was applied.
     """
 
     rows: DataFrame
+    has_conflicts: bool
     conflicts: DataFrame
     refused: DataFrame
 
     def rows_or_raise(self) -> DataFrame:
-        if not self.conflicts.isEmpty():
+        if self.has_conflicts:
             raise AmbiguousMerge(self.conflicts)
         return self.rows
 
 
-def require_same_columns(target: DataFrame, source: DataFrame) -> None:
-    stored, offered = set(target.dtypes), set(source.dtypes)
+def require_same_columns(target: StructType, source: StructType) -> None:
+    """Raise `SchemaMismatch` unless both have the same names and types, in any order."""
+    stored, offered = ({field.simpleString() for field in side} for side in (target, source))
     if stored != offered:
         raise SchemaMismatch(
             f"The source lacks {sorted(stored - offered)} and adds {sorted(offered - stored)}"
@@ -63,7 +67,7 @@ def widen(target: DataFrame, source: DataFrame) -> DataFrame:
         if field.name not in target.columns
     }
     widened = target.withColumns(added)
-    require_same_columns(widened, source)
+    require_same_columns(widened.schema, source.schema)
     return widened.select(*source.columns)
 
 
@@ -71,7 +75,7 @@ def replace_by_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
     """Put the source's rows in the place of all target rows that have the same key."""
-    require_same_columns(target, source)
+    require_same_columns(target.schema, source.schema)
     return without_keys_of(target, source, keys, null_safe).unionByName(source)
 
 
@@ -101,23 +105,26 @@ def merge_rows(
     rows are all inserted. A key that several source rows match is left as it is and reported.
 
     Repeated keys are found from the key columns alone. With them settled, the merge is one
-    anti-join, and only the target's rows are shuffled whole.
+    anti-join, and no row is ever paired with more than one other.
     """
-    require_same_columns(target, source)
-    repeated = materialize(_repeated_matches(target, source, keys, null_safe))
-    conflicts = repeated.where(F.col("source_rows") > 1)
-    stored_often = lookup(
-        source, repeated.where(F.col("source_rows") == 1), keys, "inner", null_safe
-    )
-    further_copies = count_up(stored_often, F.col("target_rows") - 1, "_copy")
-    accepted = without_keys_of(source, conflicts, keys, null_safe)
-    return Merge(
-        rows=replace_by_keys(target, accepted, keys, null_safe).unionByName(
-            further_copies.select(*source.columns)
-        ),
-        conflicts=conflicts,
-        refused=with_keys_of(source, conflicts, keys, null_safe),
+    require_same_columns(target.schema, source.schema)
+    ambiguous = F.col("source_rows") > 1
+    repeated, found = materialize_measured(
+        _repeated_matches(target, source, keys, null_safe),
+        in_source=F.count_if(ambiguous),
+        in_target=F.count_if(~ambiguous),
     )
+    conflicts = repeated.where(ambiguous)
+    accepted = source
+    if found["in_source"]:
+        accepted = lookup(source, conflicts, keys, "left_anti", null_safe)
+    rows = replace_by_keys(target, accepted, keys, null_safe)
+    if found["in_target"]:
+        stored_often = lookup(source, repeated.where(~ambiguous), keys, "inner", null_safe)
+        further_copies = count_up(stored_often, F.col("target_rows") - 1, "_copy")
+        rows = rows.unionByName(further_copies.select(*source.columns))
+    refused = lookup(source, conflicts, keys, "left_semi", null_safe)
+    return Merge(rows, bool(found["in_source"]), conflicts, refused)
 
 
 def upsert_by_keys(
@@ -135,7 +142,7 @@ def upsert_by_key(
 
 
 def _beside_offer(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str):
-    require_same_columns(target, source)
+    require_same_columns(target.schema, source.schema)
     offers = source.select(*keys, F.struct(*target.columns).alias("_offer"))
     return lookup(target, offers, keys, how)
 
@@ -164,12 +171,17 @@ def update_changed(
 
 
 def newer_than_stored(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    remember: Sequence[str] = (),
 ) -> DataFrame:
     """The source rows that are new or come later in `order` than the one stored row of their key.
 
-    The row that each of them supersedes is added as the struct `previous`, null for a new key.
+    Each gets the struct `previous` with the `order` and `remember` columns of the row that it
+    supersedes, null for a new key.
     """
-    stored = target.select(*keys, F.struct(*target.columns).alias("previous"))
+    stored = target.select(*keys, F.struct(*order, *remember).alias("previous"))
     later = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))
     return lookup(source, stored, keys).where(F.col("previous").isNull() | later)

@@ -16,13 +16,6 @@ EXPANSION_STEP = 10_000
 _ROW_BITS = 33
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in `order`. Each task reduces its rows first."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
@@ -35,6 +28,19 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
+def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in `order`."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows that share a key are known to be equal.
+
+    Only the key is compared, which on wide rows is faster than `distinct` or `dropDuplicates`.
+    """
+    return latest_by_key(rows, keys, keys)
+
+
 def count_up(rows: DataFrame, last: ColumnOrName, name: str) -> DataFrame:
     """Repeat each row with `name` running from 1 to `last`; a row whose `last` is below 1 goes.
 
@@ -88,15 +94,31 @@ def number_slices(
     )
 
 
+def sort_into_stretches(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut the sorted rows into stretches of similar size, however their values are distributed.
+
+    Adds the number of each row's `_stretch` and a `_place` that rises by 1 from row to row
+    within it. The cuts come from a sample, so the result is stored for all readers to see the same.
+    """
+    placed = materialize(
+        rows.withColumn("_tie", tie_breaker(rows))
+        .repartitionByRange(*order, "_tie")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
+    )
+    return placed.withColumn("_stretch", F.shiftright("_place", _ROW_BITS))
+
+
 def number_rows(
     rows: DataFrame, within: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
     """`row_number` for groups of any size: a range sort spreads each group over many tasks."""
-    ordered = materialize(
-        rows.withColumn("_tie", tie_breaker(rows))
-        .repartitionByRange(*within, *order, "_tie")
-        .sortWithinPartitions(*within, *order)
-        .select(*rows.columns, F.monotonically_increasing_id().alias("_place"))
-    )
-    part = F.shiftright("_place", _ROW_BITS)
-    return number_slices(ordered, within, part, F.col("_place"), name).drop("_place")
+    placed = sort_into_stretches(rows, [*within, *order])
+    numbered = number_slices(placed, within, F.col("_stretch"), F.col("_place"), name)
+    return numbered.drop("_stretch", "_place")
+
+
+def number_as_stored(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 as they lie in their Parquet files, without sorting them."""
+    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return number_slices(rows, within, file, row, name)

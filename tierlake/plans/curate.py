@@ -15,7 +15,7 @@ from tierlake.operators.merge import replace_by_keys, widen
 from tierlake.scratch import materialize
 from tierlake.sources.archive import latest_records
 from tierlake.sources.raw_folder import FILE_KEY, RawFolder
-from tierlake.sources.tables import Audit, Marks, Table, write_partitioned
+from tierlake.sources.tables import Audit, Marks, Table
 from tierlake.sources.upserts import OnConflict, create_or_upsert, upsert_touched_partitions
 from tierlake.spec import DatasetSpec
 
@@ -125,6 +125,7 @@ def screen_files(files: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
         files.select(*FILE_KEY, "body", parts.alias("parts"))
         .select(*FILE_KEY, "parts", F.when(F.isnull("parts"), F.col("body")).alias("broken"))
         .select(*FILE_KEY, "broken", F.posexplode_outer("parts").alias("index", "part"))
+        .where(F.isnotnull("broken") | F.isnotnull("index"))
     )
     record = F.col("part.record")
     numbers = [record[name] for name, declared in spec.fields.items() if declared == "double"]
@@ -152,4 +153,5 @@ def quarantine_bad_records(
     """Screen the raw folder into a table whose `outcome` partitions are accepted and quarantined."""
     screened = screen_files(RawFolder(spark, raw_path).files(), spec)
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
-    return write_partitioned(screened.withColumn("outcome", outcome), output_path, ["outcome"])
+    sorted_out = screened.withColumn("outcome", outcome)
+    return Table.open(spark, output_path).replace(sorted_out, ["outcome"], rebalance=False)

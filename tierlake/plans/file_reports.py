@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.plans.maintenance import with_file_position
 from tierlake.sources.tables import Table
 
 
+def _with_file_position(table: Table) -> DataFrame:
+    """The table's rows with the `file` that holds each and its `file_row` there, from 0."""
+    return table.read().withColumns(
+        {"file": F.col("_metadata.file_path"), "file_row": F.col("_metadata.row_index")}
+    )
+
+
 def files_per_partition(table: Table, counted: str) -> DataFrame:
     """Per partition: its rows, its non-null values of `counted`, its files and the largest file."""
     files = (
-        with_file_position(table)
+        _with_file_position(table)
         .groupBy(*table.partition_by, "file")
         .agg(F.count("*").alias("rows"), F.count(counted).alias("counted"))
     )
@@ -29,7 +35,7 @@ def value_spans(table: Table, column: str) -> DataFrame:
     """
     partition = list(table.partition_by)
     spans = (
-        with_file_position(table)
+        _with_file_position(table)
         .groupBy(*partition, "file", column)
         .agg(
             F.count("*").alias("rows"),

@@ -1,7 +1,7 @@
 """Jobs that merge archived daily loads into the curated table, each under its own policy."""
 
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from tierlake.breweries import BREWERIES
 from tierlake.functions.text import empty_as_null, fill_default
 from tierlake.functions.utc import at_hour
-from tierlake.operators.cleaning import clean, clean_distinct, stamp_run_time
+from tierlake.operators.cleaning import clean, clean_distinct, coerce_fields, stamp_run_time
 from tierlake.operators.joins import lookup
-from tierlake.operators.merge import merge_rows, real_changes, replace_by_keys, update_changed
+from tierlake.operators.merge import (
+    SchemaMismatch,
+    real_changes,
+    replace_by_keys,
+    require_same_columns,
+    update_changed,
+    upsert_by_keys,
+)
 from tierlake.operators.ranking import top_per_group
 from tierlake.scratch import materialize
 from tierlake.sources.archive import (
@@ -21,6 +28,7 @@ from tierlake.sources.archive import (
     has_key,
     latest_records,
     load_snapshots,
+    with_repeated_keys,
 )
 from tierlake.sources.tables import Table
 from tierlake.sources.upserts import upsert_touched_partitions
@@ -37,6 +45,18 @@ def _latest_stamped(records: DataFrame, spec: DatasetSpec, at: datetime | None)
     return materialize(stamp_run_time(latest_records(records, spec).drop(*RECENCY), spec.stamp, at))
 
 
+def _repeats_per_load(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The keys that are on several different records of a load, with that number."""
+    key = ["load_date", *spec.keys]
+    keyed = clean(
+        coerce_fields(records, spec).withColumn("record", F.struct(*spec.fields)),
+        spec,
+        keep=["load_date", "record_id", "record"],
+    )
+    different = with_repeated_keys(keyed, key).select(*key, "record").distinct()
+    return different.groupBy(*key).agg(F.count("*").alias("source_rows")).where("source_rows > 1")
+
+
 def merge_loads_strictly(
     records: DataFrame, curated_path: str, spec: DatasetSpec = BREWERIES
 ) -> tuple[dict[date, str], DataFrame]:
@@ -44,22 +64,37 @@ def merge_loads_strictly(
 
     A refused load changes nothing, and the next is still tried. Returns whether each load was
     `merged` or `failed`, and the conflicting keys of the failed ones with their row counts.
+    Records that do not give every column of the table raise `SchemaMismatch`.
     """
-    loads = materialize(clean_distinct(records, spec, keep=["load_date"]), ["load_date"])
+
+    def load_of(day: date) -> DataFrame:
+        of_day = records.where(F.col("load_date") == day)
+        return _stamp_by_load(clean_distinct(of_day, spec, keep=["load_date"]), spec)
+
+    if lacking := set(spec.fields) - set(records.columns):
+        raise SchemaMismatch(f"The records lack {sorted(lacking)}")
     table = Table.open(records.sparkSession, curated_path)
-    counts = [F.lit(0).cast("long").alias(name) for name in ("source_rows", "target_rows")]
-    outcomes, conflicts = {}, loads.select("load_date", *spec.keys, *counts).limit(0)
-    stored = table.read_or_empty(_stamp_by_load(loads, spec))
-    for day in distinct_dates(loads):
-        load = _stamp_by_load(loads.where(F.col("load_date") == day), spec)
-        merge = merge_rows(stored, load, spec.keys)
-        if merge.conflicts.isEmpty():
-            table = table.replace(merge.rows, spec.partition_by)
-            stored, outcomes[day] = table.read(), "merged"
-        else:
-            conflicts = conflicts.unionByName(merge.conflicts.withColumn("load_date", F.lit(day)))
-            outcomes[day] = "failed"
-    return outcomes, conflicts
+    no_load = load_of(date.max)
+    stored = table.read_or_empty(no_load)
+    require_same_columns(stored.schema, no_load.schema)
+
+    repeats = materialize(_repeats_per_load(records, spec))
+    pending, outcomes, refusals = distinct_dates(records), {}, []
+    # Until a load merges the table stays the same, so all pending loads are tested at once.
+    while True:
+        held = stored.groupBy(*spec.keys).agg(F.count("*").alias("target_rows"))
+        waiting = repeats.where(F.col("load_date").isin(pending))
+        conflicts = materialize(lookup(waiting, held, spec.keys, "inner"))
+        first_clear = min({*pending} - {*distinct_dates(conflicts)}, default=date.max)
+        failed = [day for day in pending if day < first_clear]
+        outcomes |= dict.fromkeys(failed, "failed")
+        refusals.append(conflicts.where(F.col("load_date").isin(failed)))
+        if failed == pending:
+            return outcomes, reduce(DataFrame.union, refusals)
+        day, *pending = pending[len(failed) :]
+        merged = upsert_by_keys(stored, materialize(load_of(day)), spec.keys)
+        table = table.replace(merged, spec.partition_by)
+        stored, outcomes[day] = table.read(), "merged"
 
 
 def merge_with_repairs(

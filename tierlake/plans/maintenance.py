@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.operators.layout import pack_files, zorder_layout
-from tierlake.operators.ranking import number_rows, number_slices
+from tierlake.operators.ranking import number_as_stored, number_rows
 from tierlake.sources.tables import Table, write_table
 
 
-def with_file_position(table: Table) -> DataFrame:
-    """The table's rows with the `file` that holds each and its `file_row` there, from 0."""
-    return table.read().withColumns(
-        {"file": F.col("_metadata.file_path"), "file_row": F.col("_metadata.row_index")}
-    )
-
-
 def compact_files(spark: SparkSession, path: str, rows_per_file: int) -> Table:
     """Rewrite each partition of a table as the fewest files of at most `rows_per_file` rows.
 
@@ -24,11 +17,9 @@ def compact_files(spark: SparkSession, path: str, rows_per_file: int) -> Table:
     once, and a large partition is written by many tasks.
     """
     table = Table.open(spark, path)
-    numbered = number_slices(
-        with_file_position(table), table.partition_by, F.col("file"), F.col("file_row"), "_position"
-    ).drop("file", "file_row")
+    numbered = number_as_stored(table.read(), table.partition_by, "_position")
     packed = pack_files(numbered, table.partition_by, "_position", rows_per_file)
-    return table.replace(packed, table.partition_by, rows_per_file=rows_per_file)
+    return table.replace(packed, table.partition_by, rebalance=False, rows_per_file=rows_per_file)
 
 
 def write_clustered(
@@ -43,9 +34,8 @@ def write_clustered(
     as_stored = {c: F.nullif(c, F.lit("")) for c in partition_by if types[c] == "string"}
     numbered = number_rows(rows.withColumns(as_stored), partition_by, order_by, "_position")
     packed = pack_files(numbered, partition_by, "_position", rows_per_file)
-    return Table.open(rows.sparkSession, path).replace(
-        packed, partition_by, rows_per_file=rows_per_file
-    )
+    table = Table.open(rows.sparkSession, path)
+    return table.replace(packed, partition_by, rebalance=False, rows_per_file=rows_per_file)
 
 
 def write_zordered(

@@ -1,54 +1,58 @@
 """The four kinds of check, for any table.
 
 Every check returns one row per rule (and per value of `by`), with the number of rows `checked` and
-the number that `failed`. Rows that agree in `once_per` are copies and count once.
+the number that `failed`. Rows that agree in the integer column `once_per` count once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import ColumnOrName, as_column
+from tierlake.operators.counting import count_where
+
+
+def _count_per_rule(
+    rows: DataFrame,
+    verdicts: Mapping[str, Column],
+    measures: Mapping[str, Callable[[str], Column]],
+    by: Sequence[str],
+    once_per: str | None,
+) -> DataFrame:
+    """One row per `rule_name`, counting the rows on which its verdict meets each measure."""
+    flags = {f"_rule{number}": name for number, name in enumerate(verdicts)}
+    judged = rows.withColumns({flag: verdicts[name] for flag, name in flags.items()})
+    conditions = {f"{flag}_{name}": test(flag) for flag in flags for name, test in measures.items()}
+    counts = count_where(judged, conditions or {"_rows": F.lit(True)}, by, once_per)
+    results = [
+        F.struct(F.lit(rule), *(f"{flag}_{name}" for name in measures))
+        for flag, rule in flags.items()
+    ]
+    members = ", ".join(f"{name}: long" for name in measures)
+    named = F.array(*results).cast(f"array<struct<rule_name: string, {members}>>")
+    return counts.select(*by, F.inline(named))
 
 
 def count_failures(
     rows: DataFrame,
     failures: Mapping[str, Column],
     by: Sequence[str] = (),
-    once_per: Sequence[str] = (),
+    once_per: str | None = None,
 ) -> DataFrame:
-    """Evaluate all rules in one pass. A rule is true where it fails, null where it does not apply."""
-    flags = {f"_rule{number}": name for number, name in enumerate(failures)}
-    verdicts = rows.select(*once_per, *by, *(failures[n].alias(flag) for flag, n in flags.items()))
-    if once_per:
-        verdicts = verdicts.distinct()
-    results = F.array(*(F.struct(F.lit(n), F.count(f), F.count_if(f)) for f, n in flags.items()))
-    typed = results.cast("array<struct<rule_name: string, checked: long, failed: long>>")
-    return verdicts.groupBy(*by).agg(typed.alias("_results")).select(*by, F.inline("_results"))
+    """Apply all rules in one pass. A rule is true where it fails, null where it does not apply."""
+    return _count_per_rule(rows, failures, {"checked": F.isnotnull, "failed": F.col}, by, once_per)
 
 
 def check_completeness(
-    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), once_per: Sequence[str] = ()
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), once_per: str | None = None
 ) -> DataFrame:
     """Count the null and the blank values of each required column, named in `field_name`."""
-    blanks = {name: F.trim(F.col(name).cast("string")) == "" for name in columns}
-    verdicts = rows.select(*once_per, *by, *(blank.alias(f"_{n}") for n, blank in blanks.items()))
-    if once_per:
-        verdicts = verdicts.distinct()
-    results = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count("*").alias("checked"),
-            F.count_if(F.isnull(f"_{name}")).alias("null_count"),
-            F.count_if(f"_{name}").alias("blank_count"),
-        )
-        for name in columns
-    ]
+    is_blank = {name: F.trim(F.col(name).cast("string")) == "" for name in columns}
+    measures = {"checked": lambda _: F.lit(True), "null_count": F.isnull, "blank_count": F.col}
     return (
-        verdicts.groupBy(*by)
-        .agg(F.array(*results).alias("_results"))
-        .select(*by, F.inline("_results"))
+        _count_per_rule(rows, is_blank, measures, by, once_per)
+        .withColumnRenamed("rule_name", "field_name")
         .withColumn("failed", F.col("null_count") + F.col("blank_count"))
     )
 
@@ -57,7 +61,7 @@ def check_consistency(
     rows: DataFrame,
     rules: Mapping[str, tuple[ColumnOrName, ColumnOrName]],
     by: Sequence[str] = (),
-    once_per: Sequence[str] = (),
+    once_per: str | None = None,
 ) -> DataFrame:
     """Count the rows in which the two sides of a rule disagree. Null agrees only with null."""
     disagree = {name: ~as_column(a).eqNullSafe(as_column(b)) for name, (a, b) in rules.items()}
@@ -68,7 +72,7 @@ def check_accuracy(
     rows: DataFrame,
     rules: Mapping[str, tuple[Column, Column]],
     by: Sequence[str] = (),
-    once_per: Sequence[str] = (),
+    once_per: str | None = None,
 ) -> DataFrame:
     """Count the rows that break a rule, given as (where it applies, what must hold there)."""
     broken = {

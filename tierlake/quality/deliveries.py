@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tierlake.functions.documents import array_records
 from tierlake.functions.text import ColumnOrName, trimmed_or_null
 from tierlake.functions.utc import utc_date, utc_hour
+from tierlake.operators.counting import count_where
 from tierlake.operators.joins import lookup
 from tierlake.operators.quantiles import exact_percentiles
+from tierlake.operators.ranking import drop_copies
 from tierlake.scratch import materialize
-from tierlake.sources.archive import each_record_once
 from tierlake.sources.feeds import HTTP_OK, PAGE_KEY, FeedLog, ok_body, plan_runs
 from tierlake.sources.raw_folder import FILE_KEY
 
@@ -24,7 +25,7 @@ def _ids(body: ColumnOrName) -> Column:
 def reconcile_runs(log: FeedLog, page_size: int) -> DataFrame:
     """Compare the total that each run announced with the records and distinct ids it delivered."""
     planned = plan_runs(log.runs, page_size)
-    pages = log.pages.select(*PAGE_KEY, _ids(ok_body()).alias("ids")).dropDuplicates(PAGE_KEY)
+    pages = drop_copies(log.pages.select(*PAGE_KEY, _ids(ok_body()).alias("ids")), PAGE_KEY)
     per_id = (
         lookup(pages, planned.select("run_id", "due_pages"), ["run_id"], "inner")
         .where(F.col("page").between(1, F.col("due_pages")))
@@ -76,7 +77,8 @@ def stale_files(files: DataFrame) -> DataFrame:
 def hourly_fetch_health(log: FeedLog) -> DataFrame:
     """Failures, throttling, retries and response times per UTC hour. No body is read."""
     hour = utc_hour("fetched_at").alias("hour_start")
-    requests = materialize(log.pages.select(*PAGE_KEY, hour, "elapsed_ms", "http_status").distinct())
+    logged = log.pages.select(*PAGE_KEY, hour, "elapsed_ms", "http_status")
+    requests = materialize(logged.distinct())
     failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
     counts = (
         lookup(requests, log.runs.select("run_id", "feed_id", "attempt"), ["run_id"])
@@ -95,23 +97,21 @@ def hourly_fetch_health(log: FeedLog) -> DataFrame:
 
 def volume_alerts(records: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Each feed's record count on every calendar day, judged against its delivery before that."""
-    first, last = records.agg(F.min("load_date"), F.max("load_date")).first()
+    is_late = utc_date("landed_at") > F.col("load_date")
+    counted = {"record_count": F.lit(True), "late_count": is_late}
+    loads = materialize(count_where(records, counted, ["feed_id", "load_date"], "record_id"))
+    first, last = loads.agg(F.min("load_date"), F.max("load_date")).first()
     calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    is_late = (utc_date("landed_at") > F.col("load_date")).alias("is_late")
-    counts = F.struct(F.count("*").alias("record_count"), F.count_if("is_late").alias("late_count"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("load_date", F.struct(*counted))))
     days = (
-        each_record_once(records, "feed_id", "load_date", is_late)
-        .groupBy("feed_id", "load_date")
-        .agg(counts.alias("counts"))
-        .groupBy("feed_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("load_date", "counts"))).alias("by_day"))
+        loads.groupBy("feed_id")
+        .agg(by_day.alias("by_day"))
         .withColumn("load_date", F.explode(calendar))
         .withColumn("counts", F.try_element_at("by_day", "load_date"))
         .select("feed_id", "load_date", "counts.*")
     )
-    earlier = (
-        Window.partitionBy("feed_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    feed = Window.partitionBy("feed_id").orderBy("load_date")
+    earlier = feed.rowsBetween(Window.unboundedPreceding, -1)
     now, before = F.col("record_count"), F.col("previous_count")
     status = (
         F.when(now == 0, "missing")
@@ -122,7 +122,7 @@ def volume_alerts(records: DataFrame, tolerance: float = 0.25) -> DataFrame:
     )
     return (
         days.withColumn("previous_count", F.last(now, ignorenulls=True).over(earlier))
-        .fillna(0, ["record_count", "late_count"])
+        .fillna(0, list(counted))
         .withColumn("status", status)
     )
 
@@ -134,11 +134,9 @@ def category_drift(records: DataFrame, field: str) -> DataFrame:
     It is summed in whole numbers, so that equal mixes give exactly 0.
     """
     load = ["feed_id", "load_date"]
-    mixes = materialize(
-        each_record_once(records, *load, trimmed_or_null(field).alias("category"))
-        .groupBy(*load, "category")
-        .agg(F.count("*").cast("decimal(18)").alias("part"))
-    )
+    sorted_in = records.withColumn("category", trimmed_or_null(field))
+    counts = count_where(sorted_in, {"part": F.lit(True)}, [*load, "category"], "record_id")
+    mixes = materialize(counts.withColumn("part", F.col("part").cast("decimal(18)")))
     feed = Window.partitionBy("feed_id").orderBy("load_date")
     loads = (
         mixes.groupBy(*load)
@@ -150,8 +148,9 @@ def category_drift(records: DataFrame, field: str) -> DataFrame:
     category = Window.partitionBy("feed_id", "category").orderBy("load_date")
     followed = mixes.withColumn("earlier", F.lag(F.struct("load_date", "part")).over(category))
     carried_over = F.col("earlier.load_date").eqNullSafe(F.col("previous_date"))
-    shared = F.least(F.col("part") * F.col("previous_whole"), F.col("earlier.part") * F.col("whole"))
-    everything = F.col("whole") * F.col("previous_whole")
+    whole, previous_whole = F.col("whole"), F.col("previous_whole")
+    shared = F.least(F.col("part") * previous_whole, F.col("earlier.part") * whole)
+    everything = whole * previous_whole
     moved = everything - F.sum(F.when(carried_over, shared).otherwise(0))
     return (
         lookup(followed, loads, load, "inner")

@@ -14,7 +14,7 @@ from tierlake.quality.checks import (
     check_integrity,
 )
 
-_PER_LOAD = {"by": ["load_date"], "once_per": ["record_id"]}
+_PER_LOAD = {"by": ["load_date"], "once_per": "record_id"}
 
 
 def required_fields_per_load(records: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Jobs that apply the configured rules: one logs how each load did, one gates what is published."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
@@ -10,10 +11,11 @@ from tierlake.functions.text import names_where
 from tierlake.functions.utc import at_hour
 from tierlake.operators.cleaning import stamp_run_time
 from tierlake.operators.joins import lookup
+from tierlake.operators.ranking import drop_copies
 from tierlake.quality.checks import count_failures
 from tierlake.quality.rules import compile_rules
 from tierlake.scratch import materialize
-from tierlake.sources.tables import Table, write_partitioned
+from tierlake.sources.tables import Table
 from tierlake.sources.upserts import append_new_keys
 from tierlake.spec import DatasetSpec
 
@@ -36,6 +38,15 @@ def log_quality(report: DataFrame, path: str, at: datetime | None = None) -> Tab
     return append_new_keys(Table.open(report.sparkSession, path), report, identity)
 
 
+def _judge_loads(
+    records: DataFrame, failures: Mapping[str, Column], settings: DataFrame
+) -> DataFrame:
+    """Per feed, load and rule: the counts, and whether they `breached` the rule's limit."""
+    counts = count_failures(records, failures, by=FEED_LOAD, once_per="record_id")
+    breached = F.col("failed") / F.col("checked") > F.col("max_failed_share")
+    return lookup(counts, settings, ["rule_name"], "inner").withColumn("breached", breached)
+
+
 def monitor_loads(
     records: DataFrame, settings: DataFrame, log_path: str, spec: DatasetSpec = BREWERIES
 ) -> tuple[DataFrame, dict[str, str]]:
@@ -43,22 +54,14 @@ def monitor_loads(
 
     Returns the results, with whether each `breached` its rule's limit, and the skipped rules.
     """
-    rule_set = compile_rules(settings, spec.fields)
-    failures = {rule.name: rule.fails for rule in rule_set.rules}
-    counts = count_failures(records, failures, by=FEED_LOAD, once_per=["record_id"])
+    rules = compile_rules(settings, spec.fields)
     results = materialize(
-        counts.join(settings, "rule_name").select(
-            "feed_id",
-            at_hour("load_date", CHECK_HOUR).alias("run_at"),
-            "rule_name",
-            "kind",
-            "checked",
-            "failed",
-            (F.col("failed") / F.col("checked") > F.col("max_failed_share")).alias("breached"),
-        )
+        _judge_loads(records, rules.failures, settings)
+        .withColumn("run_at", at_hour("load_date", CHECK_HOUR))
+        .select("feed_id", "run_at", "rule_name", "kind", "checked", "failed", "breached")
     )
     log_quality(results.drop("breached"), log_path)
-    return results, rule_set.skipped
+    return results, rules.skipped
 
 
 def gate_loads(
@@ -70,23 +73,18 @@ def gate_loads(
     records in a load fail one, the rest of them are `held`. All others are `published`. The three
     become visible together, and only after every load has been judged.
     """
-    rules = compile_rules(settings.where("blocking"), spec.fields).rules
-    failures = {rule.name: rule.fails for rule in rules}
-    held_loads = (
-        count_failures(records, failures, by=FEED_LOAD, once_per=["record_id"])
-        .join(settings, "rule_name")
-        .where(F.col("failed") / F.col("checked") > F.col("max_failed_share"))
-        .select(*FEED_LOAD, F.lit(True).alias("load_is_held"))
-        .distinct()
-    )
+    failures = compile_rules(settings.where("blocking"), spec.fields).failures
+    breaches = _judge_loads(records, failures, settings).where("breached")
+    held_loads = materialize(breaches.select(*FEED_LOAD, "breached").distinct())
     outcome = (
         F.when(F.isnotnull("failed_rules"), "quarantined")
-        .when(F.col("load_is_held"), "held")
+        .when(F.col("breached"), "held")
         .otherwise("published")
     )
     judged = (
-        lookup(records.distinct(), materialize(held_loads), FEED_LOAD)
+        lookup(drop_copies(records, ["record_id"]), held_loads, FEED_LOAD)
         .withColumn("failed_rules", names_where(failures))
         .select(*records.columns, "failed_rules", outcome.alias("outcome"))
     )
-    return write_partitioned(judged, output_path, ["outcome"])
+    output = Table.open(records.sparkSession, output_path)
+    return output.replace(judged, ["outcome"], rebalance=False)

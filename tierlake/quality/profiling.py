@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
-from tierlake.functions.documents import array_layouts
+from tierlake.functions.documents import array_elements, outline, outlined_type
 from tierlake.functions.text import names_where, trimmed_or_null
 from tierlake.functions.utc import utc_date
-from tierlake.operators.joins import with_keys_of
-from tierlake.sources.archive import each_record_once
+from tierlake.operators.counting import count_where
+from tierlake.sources.archive import each_record_once, with_repeated_keys
 from tierlake.sources.feeds import PAGE_KEY, ok_body
 from tierlake.spec import DatasetSpec
 
@@ -43,19 +43,26 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
 def schema_drift(pages: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """Per day, the top-level fields and JSON types that feeds sent, against the declared ones.
 
-    Records are first counted by their layout, of which there are few, and only then split by field.
+    Records are first counted by their outline, of which there are few, and only those are split by
+    field. No body is shuffled.
     """
+    elements = pages.select(
+        *PAGE_KEY,
+        utc_date("fetched_at").alias("fetch_date"),
+        F.posexplode(array_elements(outline(ok_body()))).alias("element_no", "outline"),
+    )
+    objects = elements.where(F.col("outline").startswith("{"))
+    group = ["fetch_date", "outline"]
+    fields = F.from_json("outline", "map<string, string>")
     layouts = (
-        pages.select(*PAGE_KEY, utc_date("fetched_at").alias("fetch_date"), ok_body().alias("body"))
-        .dropDuplicates(PAGE_KEY)
-        .select("fetch_date", F.inline(array_layouts("body")))
-        .where(F.isnotnull("names"))
-        .groupBy("fetch_date", "names", "kinds")
-        .count()
+        count_where(objects, {"count": F.lit(True)}, [*PAGE_KEY, *group], once_per="element_no")
+        .groupBy(*group)
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"names": F.map_keys(fields), "values": F.map_values(fields)})
     )
     name, sent = F.col("field_name"), F.col("json_type")
     from_end = F.array_position(F.reverse("names"), name).cast("int")
-    last_kind = F.when(from_end > 0, F.element_at("kinds", -from_end)).otherwise("absent")
+    last_type = outlined_type(F.element_at("values", -from_end))
     numbers = [field for field, declared in spec.fields.items() if declared != "string"]
     verdict = (
         F.when(~name.isin(*spec.fields), "new_field")
@@ -63,9 +70,11 @@ def schema_drift(pages: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
         .when(sent == F.when(name.isin(numbers), "number").otherwise("string"), "as_declared")
         .otherwise("other_type")
     )
+    sent_or_declared = F.array_union("names", F.lit(list(spec.fields)))
     return (
-        layouts.withColumn("field_name", F.explode(F.array_union("names", F.lit(list(spec.fields)))))
-        .groupBy("fetch_date", "field_name", last_kind.alias("json_type"))
+        layouts.withColumn("field_name", F.explode(sent_or_declared))
+        .withColumn("json_type", F.when(from_end > 0, last_type).otherwise("absent"))
+        .groupBy("fetch_date", "field_name", "json_type")
         .agg(F.sum("count").alias("record_count"))
         .withColumn("verdict", verdict)
     )
@@ -80,14 +89,13 @@ def explain_repeated_ids(records: DataFrame, spec: DatasetSpec = BREWERIES) -> D
     """For each id that a load holds more than once, whether its records really differ, and where."""
     key = ["load_date", "_id"]
     keyed = records.withColumn("_id", trimmed_or_null("id")).where(F.isnotnull("_id"))
-    several = (F.min("record_id") < F.max("record_id")).alias("several")
-    repeated = keyed.groupBy(*key).agg(several).where("several")
-    copies = each_record_once(with_keys_of(keyed, repeated, key), *key, "feed_id", *spec.fields)
+    copies = each_record_once(with_repeated_keys(keyed, key), *key, "feed_id", *spec.fields)
+    differing = names_where({name: _varies(F.trim(name)) for name in spec.fields})
     explained = copies.groupBy("load_date", F.col("_id").alias("id")).agg(
         F.count("*").alias("record_count"),
         F.count_distinct("feed_id").alias("feed_count"),
         _varies(F.struct(*spec.fields)).alias("varies"),
-        names_where({name: _varies(F.trim(name)) for name in spec.fields}).alias("differing_fields"),
+        differing.alias("differing_fields"),
     )
     kind = (
         F.when(F.isnotnull("differing_fields"), "conflict")

@@ -6,7 +6,7 @@ A rule applies a test, with its `args`, to one trimmed field. `present` fails bl
 
 import logging
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -26,22 +26,16 @@ class UnusableRule(ValueError):
     """A rule that cannot be applied as it is written."""
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A usable rule. `fails` is true or false for every record."""
-
-    name: str
-    kind: str
-    blocking: bool
-    max_failed_share: float
-    fails: Column
-
-
 @dataclass(frozen=True)
 class RuleSet:
-    """The usable rules of a settings table, and why each of the others was `skipped`."""
+    """The rules of a settings table, by name.
 
-    rules: Sequence[Rule]
+    Attributes:
+        failures: For each usable rule, whether a record fails it; never null.
+        skipped: For each of the others, why it cannot be applied.
+    """
+
+    failures: dict[str, Column]
     skipped: dict[str, str]
 
 
@@ -51,6 +45,10 @@ def _field(name: str, fields: Collection[str]) -> Column:
     return trimmed_or_null(name)
 
 
+def _is_number(text: str) -> bool:
+    return re.fullmatch(DECIMAL_NUMBER, text) is not None
+
+
 def _is_pattern(spark: SparkSession, pattern: str) -> bool:
     """Whether Spark, whose regular expressions are Java's, accepts it as a whole-value pattern."""
     try:
@@ -68,8 +66,8 @@ def _failure(spark: SparkSession, setting: Row, fields: Collection[str]) -> Colu
             return value.isNull()
         case "same_as", [str(other)]:
             return ~value.eqNullSafe(_field(other, fields))
-        case "in_range", [str(), str()] as ends if all(re.fullmatch(DECIMAL_NUMBER, e) for e in ends):
-            passes = decimal_number(value).between(*map(float, ends))
+        case "in_range", [str(lowest), str(highest)] if _is_number(lowest) and _is_number(highest):
+            passes = decimal_number(value).between(float(lowest), float(highest))
         case "matches", [str(pattern)] if _is_pattern(spark, pattern):
             passes = matches_whole(value, pattern)
         case "one_of", [_, *_] as allowed:
@@ -86,12 +84,11 @@ def compile_rules(settings: DataFrame, fields: Collection[str]) -> RuleSet:
     rows = settings.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} rules; split them over several runs")
-    rules, skipped = [], {}
+    failures, skipped = {}, {}
     for row in sorted(rows, key=lambda row: row.rule_name):
         try:
-            fails = _failure(settings.sparkSession, row, fields)
-            rules.append(Rule(row.rule_name, row.kind, row.blocking, row.max_failed_share, fails))
+            failures[row.rule_name] = _failure(settings.sparkSession, row, fields)
         except UnusableRule as problem:
             logger.warning("Rule %s is skipped: %s", row.rule_name, problem)
             skipped[row.rule_name] = str(problem)
-    return RuleSet(rules, skipped)
+    return RuleSet(failures, skipped)

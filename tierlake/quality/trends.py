@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.utc import DAY, utc_date
+from tierlake.functions.utc import utc_date
 from tierlake.operators.joins import lookup
-from tierlake.operators.ranking import latest_by_key
+from tierlake.operators.ranking import latest_by_key, sort_into_stretches
 
 CHECK = ["feed_id", "rule_name"]
 
-# A check's results are put in order one stretch of this many days at a time.
-_STRETCH_DAYS = 7
-
 
 def _finished(log: DataFrame) -> DataFrame:
     """The results of checks that ran to their end on at least one record."""
@@ -45,26 +42,20 @@ def incidents(log: DataFrame, settings: DataFrame) -> DataFrame:
     """Unbroken sequences of results above their rule's limit, with the result that ended each.
 
     Breaches belong together when the same passing result follows them. That result is looked for
-    within a week first and then among the weeks, so no task sorts a check's whole history.
+    within one stretch of the sorted log first and then among the stretches, so a check with a very
+    long history is spread over many tasks.
     """
     share = F.col("failed") / F.col("checked")
     limits = settings.select("rule_name", "max_failed_share")
-    results = (
-        lookup(_finished(log), limits, ["rule_name"], "inner")
-        .select(
-            *CHECK,
-            "run_at",
-            F.floor(F.unix_seconds("run_at") / (_STRETCH_DAYS * DAY)).alias("stretch"),
-            F.when(share > F.col("max_failed_share"), share).alias("breach"),
-        )
-        .distinct()
-    )
+    breach = F.when(share > F.col("max_failed_share"), share).alias("breach")
+    judged = lookup(_finished(log), limits, ["rule_name"], "inner").select(*CHECK, "run_at", breach)
+    results = sort_into_stretches(judged.distinct(), [*CHECK, "run_at"])
     passed_at = F.when(F.isnull("breach"), F.col("run_at"))
     breached_at = F.when(F.isnotnull("breach"), F.col("run_at"))
-    later_results = Window.partitionBy(*CHECK, "stretch").orderBy(F.desc("run_at"))
+    later_results = Window.partitionBy(*CHECK, "_stretch").orderBy(F.desc("run_at"))
     pieces = (
         results.withColumn("resolved_at", F.min(passed_at).over(later_results))
-        .groupBy(*CHECK, "stretch", "resolved_at")
+        .groupBy(*CHECK, "_stretch", "resolved_at")
         .agg(
             F.min(breached_at).alias("started_at"),
             F.max(breached_at).alias("last_breach_at"),
@@ -75,13 +66,13 @@ def incidents(log: DataFrame, settings: DataFrame) -> DataFrame:
     )
     later_stretches = (
         Window.partitionBy(*CHECK)
-        .orderBy(F.desc("stretch"))
+        .orderBy(F.desc("_stretch"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     onward = (
-        results.groupBy(*CHECK, "stretch")
+        results.groupBy(*CHECK, "_stretch")
         .agg(F.min(passed_at).alias("first_pass"))
-        .select(*CHECK, "stretch", F.min("first_pass").over(later_stretches).alias("later_pass"))
+        .select(*CHECK, "_stretch", F.min("first_pass").over(later_stretches).alias("later_pass"))
     )
     measures = {
         "started_at": F.min,
@@ -90,7 +81,7 @@ def incidents(log: DataFrame, settings: DataFrame) -> DataFrame:
         "worst_share": F.max,
     }
     return (
-        lookup(pieces, onward, [*CHECK, "stretch"])
+        lookup(pieces, onward, [*CHECK, "_stretch"])
         .groupBy(*CHECK, F.coalesce("resolved_at", "later_pass").alias("resolved_at"))
         .agg(*(combine(name).alias(name) for name, combine in measures.items()))
         .select(*CHECK, *measures, "resolved_at")

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.filesystem import OwnFolder
@@ -62,8 +62,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows taken while they are written."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like `materialize`, with some aggregates that are taken while the rows are written."""
     written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(written, *named)), written.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows."""
+    stored, measured = materialize_measured(rows, count=F.count("*"))
+    return stored, measured["count"]

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tierlake.breweries import BREWERIES
 from tierlake.functions.text import ColumnOrName, has_text
 from tierlake.operators.cleaning import clean
-from tierlake.operators.ranking import latest_by_key
+from tierlake.operators.joins import lookup
+from tierlake.operators.ranking import drop_copies, latest_by_key
+from tierlake.scratch import materialize
 from tierlake.spec import DatasetSpec
 
 # Of two records, the one that is greater in these columns is the later.
@@ -26,7 +28,18 @@ CURATION_HOUR = 21
 
 def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns with one row per `record_id`. Only they are shuffled, not the record."""
-    return records.select("record_id", *columns).distinct().drop("record_id")
+    return drop_copies(records.select("record_id", *columns), ["record_id"]).drop("record_id")
+
+
+def with_repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records whose key is on another record too; copies of one record are no repeat.
+
+    The repeated keys are found from the key columns alone. While they are few enough for Spark to
+    broadcast them, no other record is shuffled.
+    """
+    several = (F.min("record_id") < F.max("record_id")).alias("_several")
+    repeated = records.groupBy(*keys).agg(several).where("_several").select(*keys)
+    return lookup(records, materialize(repeated), keys, "left_semi")
 
 
 def distinct_dates(rows: DataFrame, column: str = "load_date") -> list[date]:
@@ -51,9 +64,10 @@ def latest_records(
     per: Sequence[str] = (),
     order: Sequence[str] = RECENCY,
 ) -> DataFrame:
-    """The latest cleaned record of each key, or of each key and `per`. Keyless records are left out.
+    """The latest cleaned record of each key, or of each key and `per`.
 
-    The result has `per`, the key, `values` (by default all other curated columns) and `order`.
+    Records without a key are left out. The result has `per`, the key, `values` (by default all
+    other curated columns) and `order`.
     """
     values = spec.value_names if values is None else values
     wanted = [name for name in spec.column_names if name in {*spec.keys, *values}]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.documents import array_length, array_records, parse_document
 from tierlake.functions.text import matches_whole
 from tierlake.operators.joins import lookup
-from tierlake.operators.ranking import count_up
+from tierlake.operators.ranking import count_up, drop_copies
 
 DEFAULT_PAGE_SIZE = 50
 HTTP_OK = 200
@@ -51,16 +51,14 @@ class FeedLog:
         return replace(self, runs=self.runs.where(F.col("run_date") == day))
 
     def bodies(self, chosen: DataFrame) -> DataFrame:
-        """Add to each of the chosen pages its `body`."""
-        responses = self.pages.select(*PAGE_KEY, "body")
-        return responses.join(chosen, PAGE_KEY).dropDuplicates(PAGE_KEY)
+        """The chosen pages with their `body`, as often as each was logged."""
+        return lookup(self.pages.select(*PAGE_KEY, "body"), chosen, PAGE_KEY, "inner")
 
     def records(self, fields: Sequence[str]) -> DataFrame:
         """One row per object received: its feed, run, page, `element_no` and text `fields`."""
         parsed = self.pages.select(*PAGE_KEY, array_records(ok_body(), fields).alias("records"))
-        pages = lookup(
-            parsed.dropDuplicates(PAGE_KEY), self.runs.select("run_id", "feed_id"), ["run_id"], "inner"
-        )
+        feeds = self.runs.select("run_id", "feed_id")
+        pages = lookup(drop_copies(parsed, PAGE_KEY), feeds, ["run_id"], "inner")
         return unpack_records(pages, ["feed_id", *PAGE_KEY])
 
 
@@ -77,8 +75,9 @@ def ok_body() -> Column:
 
 def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object in the parsed `records` of pages: `keep`, `element_no` and its fields."""
+    # Before a plain explode, Spark would parse each page twice more to filter out the empty ones.
     return (
-        pages.select(*keep, F.posexplode("records").alias("index", "record"))
+        pages.select(*keep, F.posexplode_outer("records").alias("index", "record"))
         .where(F.isnotnull("record"))
         .select(*keep, (F.col("index") + 1).alias("element_no"), "record.*")
     )

@@ -21,16 +21,18 @@ from tierlake.shipping import ship_to_executors
 ship_to_executors(__name__)
 
 # Stores that have no folders and show an object only once it is complete.
-_OBJECT_STORES = ("s3", "gcs")
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 
 
-def _open_store(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as Arrow spells it. The two differ for S3 and for Azure's blob endpoint."""
+    uri = re.sub(r"^s3[an]:", "s3:", uri)
+    return re.sub(r"^wasb(s?://[^/.]+)\.blob\.", r"abfs\1.dfs.", uri)
 
 
 def read_named_file(uri: str) -> bytes:
     """The content of one file, for use inside a task."""
-    store, path = _open_store(uri)
+    store, path = FileSystem.from_uri(arrow_uri(uri))
     with store.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
@@ -49,14 +51,20 @@ def _put(store: FileSystem, path: str, content: pa.Buffer) -> None:
 
 
 def write_named_files(files: DataFrame, folder: str) -> None:
-    """Write each row's `content` to its relative path `name`. A file appears whole or not at all."""
+    """Write each row's `content` to its relative path `name`; a file appears whole or not at all.
+
+    Rows that share a name must be copies. They need no shuffle: each task writes one of its own.
+    """
     uri = quote(Location(files.sparkSession, folder).qualified(), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_store(uri)
+        store, root = FileSystem.from_uri(arrow_uri(uri))
+        done = set()
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                _put(store, f"{root}/{name}", content.as_buffer())
+                if name not in done:
+                    _put(store, f"{root}/{name}", content.as_buffer())
+                    done.add(name)
             yield batch.select(["name"])
 
     written = files.select("name", "content").mapInArrow(write, "name string")

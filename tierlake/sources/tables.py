@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,9 +78,7 @@ class Table:
         """The rows, with the column order and types in which they were written."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in self.folders]
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._listed_files.select(*self.schema.names)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or no rows with the columns of `like` if the table does not exist yet."""
@@ -100,16 +99,19 @@ class Table:
         partition_by: Sequence[str] = (),
         marks: Marks | None = None,
         audit: Audit | None = None,
+        *,
+        rebalance: bool = True,
         rows_per_file: int | None = None,
     ) -> "Table":
         """Make `rows` the whole table.
 
         `audit` is shown the written rows before any reader is, and stops the write by raising.
-        A caller that sets `rows_per_file` has arranged the rows itself, and they are not moved.
+        `rebalance` shuffles the rows so that a small partition becomes one file and a large one is
+        written by many tasks. Turn it off for rows that are arranged already or have few partitions.
         """
         if self.has(marks):
             return self
-        folder = self._write(rows, partition_by, rows_per_file)
+        folder = self._write(rows, partition_by, rebalance, rows_per_file)
         return self._publish(rows.schema, partition_by, [folder], marks, audit)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
@@ -122,7 +124,7 @@ class Table:
         """Drop the given partitions and add `rows`. The files of the others stay in use."""
         if not self.exists or self.has(marks):
             return self.replace(rows, marks=marks)
-        require_same_columns(self.spark.createDataFrame([], self.schema), rows)
+        require_same_columns(self.schema, rows.schema)
         kept = list(self.folders)
         if dropped := set(partitions):
             kept = [leaf for leaf in self._partition_folders() if _partition(leaf) not in dropped]
@@ -135,6 +137,11 @@ class Table:
         names = Location(self.spark, self.path).names()
         return sorted(name for name in names if name.startswith("_write=") and name not in used)
 
+    @cached_property
+    def _listed_files(self) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in self.folders))
+
     def _partition_values(self) -> list[Column]:
         return [F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
 
@@ -147,11 +154,13 @@ class Table:
 
         return [leaf for folder in self.folders for leaf in leaves(folder)]
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], rows_per_file=None) -> str:
-        if not self.exists and any(n[0] not in "._" for n in Location(self.spark, self.path).names()):
+    def _holds_other_data(self) -> bool:
+        return any(name[0] not in "._" for name in Location(self.spark, self.path).names())
+
+    def _write(self, rows, partition_by, rebalance=True, rows_per_file=None) -> str:
+        if not self.exists and self._holds_other_data():
             raise FileExistsError(f"{self.path} holds other data; write the table to a new folder")
-        if partition_by and rows_per_file is None:
-            # Gathers small partitions into one file each and splits large ones over many tasks.
+        if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
         writer = rows.write.partitionBy(*partition_by)
         if rows_per_file is not None:

@@ -34,7 +34,7 @@ def create_or_upsert(
     if not table.exists or table.has(marks):
         return table.replace(rows, partition_by, marks, audit)
     merge = merge_rows(table.read(), materialize(rows), keys, null_safe)
-    if on_conflict == "set_aside":
+    if merge.has_conflicts and on_conflict == "set_aside":
         table.side("refused").append(merge.refused, marks)
         return table.replace(merge.rows, table.partition_by, marks, audit)
     return table.replace(merge.rows_or_raise(), table.partition_by, marks, audit)
