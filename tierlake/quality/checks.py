@@ -26,7 +26,7 @@ def _count_per_rule(
     conditions = {f"{flag}_{name}": test(flag) for flag in flags for name, test in measures.items()}
     counts = count_where(judged, conditions or {"_rows": F.lit(True)}, by, once_per)
     results = [
-        F.struct(F.lit(rule), *(f"{flag}_{name}" for name in measures))
+        F.struct(F.lit(rule), *(F.col(f"{flag}_{name}").alias(name) for name in measures))
         for flag, rule in flags.items()
     ]
     members = ", ".join(f"{name}: long" for name in measures)

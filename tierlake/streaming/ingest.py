@@ -101,7 +101,7 @@ def maintain_summary(
         members = summary.side("members")
         known = members.read_or_empty(batch)
         latest = latest_by_key(batch, spec.keys, RECENCY)
-        newer = materialize(newer_than_stored(known, latest, spec.keys, RECENCY))
+        newer = materialize(newer_than_stored(known, latest, spec.keys, RECENCY, groups))
         moves = count_moves(newer, groups)
         counts = summary.read() if summary.exists else None
         # The members are written last, so that a batch that is offered again gives the same moves.
