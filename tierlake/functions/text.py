@@ -25,7 +25,7 @@ def has_text(text: ColumnOrName) -> Column:
 
 
 def empty_as_null(text: ColumnOrName) -> Column:
-    return F.when(as_column(text) != "", as_column(text))
+    return F.nullif(text, F.lit(""))
 
 
 def trimmed_or_null(text: ColumnOrName) -> Column:

@@ -6,7 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.functions.text import decimal_number, empty_as_null, fill_default, first_non_null
+from tierlake.functions.text import (
+    decimal_number,
+    empty_as_null,
+    fill_default,
+    first_non_null,
+    trimmed_or_null,
+)
 from tierlake.functions.utc import run_time
 from tierlake.spec import CuratedColumn, DatasetSpec
 
@@ -41,40 +47,49 @@ def stamp_run_time(rows: DataFrame, name: str, at: datetime | None = None) -> Da
     return rows.withColumn(name, F.lit(run_time(at)))
 
 
-def coerce_fields(records: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Give the fields that are still text their declared types; what does not fit becomes null."""
-    pending = {
-        name: spec.fields[name]
+def _typed_fields(records: DataFrame, spec: DatasetSpec) -> dict[str, Column]:
+    """The fields that are still text although declared otherwise, each as its declared type."""
+
+    def typed(name: str, declared: str) -> Column:
+        if declared == "double":
+            return decimal_number(name)
+        return F.from_json(name, declared) if "<" in declared else F.col(name).try_cast(declared)
+
+    return {
+        name: typed(name, spec.fields[name])
         for name, current in records.dtypes
         if current == "string" and spec.fields.get(name, current) != current
     }
-    doubles = [name for name, declared in pending.items() if declared == "double"]
-    others = {
-        name: F.from_json(name, declared) if "<" in declared else F.col(name).try_cast(declared)
-        for name, declared in pending.items()
-        if name not in doubles
-    }
-    return coerce_numeric(records, doubles).withColumns(others)
 
 
-def _curated_value(column: CuratedColumn, spec: DatasetSpec) -> Column:
-    sources = column.sources or [column.name]
-    is_text = all(spec.fields[name] == "string" for name in sources)
-    if is_text and column.blank_as_null:
-        sources = [empty_as_null(name) for name in sources]
-    value = first_non_null(*sources)
-    if column.default is not None:
-        value = fill_default(value, column.default)
-    # A folder name cannot tell empty text from null, so neither does a partition column.
-    return empty_as_null(value) if is_text and column.name in spec.partition_by else value
+def coerce_fields(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Give the fields that are still text their declared types; what does not fit becomes null."""
+    return records.withColumns(_typed_fields(records, spec))
+
+
+def curated_columns(records: DataFrame, spec: DatasetSpec) -> dict[str, Column]:
+    """The expression that makes each curated column from the raw fields of `records`."""
+    typed = _typed_fields(records, spec)
+
+    def curated(column: CuratedColumn) -> Column:
+        names = column.sources or [column.name]
+        is_text = all(spec.fields[name] == "string" for name in names)
+        if is_text:
+            sources = map(trimmed_or_null if column.blank_as_null else F.trim, names)
+        else:
+            sources = (typed.get(name, name) for name in names)
+        value = first_non_null(*sources)
+        if column.default is not None:
+            value = fill_default(value, column.default)
+        # A folder name cannot tell empty text from null, so neither does a partition column.
+        return empty_as_null(value) if is_text and column.name in spec.partition_by else value
+
+    return {column.name: curated(column) for column in spec.columns}
 
 
 def clean(records: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> DataFrame:
     """The curated columns of each raw record, followed by the columns in `keep`."""
-    text_fields = [name for name, declared in spec.fields.items() if declared == "string"]
-    columns = {column.name: _curated_value(column, spec) for column in spec.columns}
-    kept = {name: F.col(name) for name in keep}
-    return conform(trim_strings(coerce_fields(records, spec), text_fields), columns | kept)
+    return conform(records, curated_columns(records, spec) | {name: F.col(name) for name in keep})
 
 
 def clean_distinct(records: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> DataFrame:

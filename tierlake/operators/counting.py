@@ -11,6 +11,11 @@ def count_by(rows: DataFrame, groups: Sequence[str], counted: str, name: str) ->
     return rows.groupBy(*groups).agg(F.count(counted).alias(name))
 
 
+def bit_for(number: Column) -> Column:
+    """A 64-bit word with a single bit set, the one that the number's lowest six bits name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
 def count_where(
     rows: DataFrame,
     conditions: Mapping[str, Column],
@@ -26,7 +31,7 @@ def count_where(
     if once_per is None:
         return rows.groupBy(*groups).agg(*(F.count_if(c).alias(n) for n, c in conditions.items()))
     number = F.col(once_per).cast("long")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    bit = bit_for(number)
     words = rows.groupBy(*groups, F.shiftright(number, 6)).agg(
         *(F.bit_or(F.when(holds, bit).otherwise(0)).alias(n) for n, holds in conditions.items())
     )

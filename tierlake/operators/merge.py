@@ -185,3 +185,20 @@ def newer_than_stored(
     stored = target.select(*keys, F.struct(*order, *remember).alias("previous"))
     later = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))
     return lookup(source, stored, keys).where(F.col("previous").isNull() | later)
+
+
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that one side has more often than the other, with `change` and `row_count`.
+
+    A row is `added` or `removed`, so an update shows as one of each. Null equals null, and no key
+    is needed, which suits tables whose keys repeat.
+    """
+    require_same_columns(before.schema, after.schema)
+    signed = before.withColumn("_gain", F.lit(-1)).unionByName(after.withColumn("_gain", F.lit(1)))
+    gain = F.sum("_gain")
+    change = F.when(gain > 0, "added").otherwise("removed")
+    return (
+        signed.groupBy(*before.columns)
+        .agg(change.alias("change"), F.abs(gain).alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )

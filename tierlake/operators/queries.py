@@ -10,6 +10,7 @@ from tierlake.breweries import ADDRESS_LINES, BREWERIES, RECORD_FIELDS, UNKNOWN
 from tierlake.functions import text
 from tierlake.operators import cleaning, counting, merge
 from tierlake.plans.sandbox import CURATION_TIME
+from tierlake.scratch import materialize
 from tierlake.sources.archive import latest_records
 from tierlake.sources.exports import read_export
 
@@ -74,7 +75,8 @@ def upsert_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated rows after the latest archived record of each id was merged into them."""
     latest = latest_records(read_export(spark, sf_dir, "raw_breweries"))
     news = latest.select(*BREWERIES.column_names, F.col("fetched_at").alias(BREWERIES.stamp))
-    return merge.upsert_by_key(read_export(spark, sf_dir, "stored_breweries"), news, "id")
+    stored = read_export(spark, sf_dir, "stored_breweries")
+    return merge.upsert_by_key(stored, materialize(news), "id")
 
 
 def upsert_by_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

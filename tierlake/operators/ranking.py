@@ -17,7 +17,11 @@ _ROW_BITS = 33
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    limit: int,
+    rank: str,
 ) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `rank`.
 
@@ -28,7 +32,7 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_by_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in `order`."""
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.counting import bit_for
 from tierlake.operators.joins import lookup
 from tierlake.scratch import materialize, materialize_counted
 
@@ -73,6 +74,15 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
     return lookup(entries, ends, ["block"]).withColumns(shorter).select(*entries.columns)
 
 
+def _letters(text: str) -> Column:
+    """A 64-bit set of the characters in a text. One edit changes at most two of its bits."""
+    return F.aggregate(
+        F.split(text, ""),
+        F.lit(0).cast("long"),
+        lambda seen, letter: seen.bitwiseOR(bit_for(F.ascii(letter))),
+    )
+
+
 def similar_texts(
     left: DataFrame,
     right: DataFrame | None,
@@ -88,14 +98,14 @@ def similar_texts(
     """
 
     def entries_of(texts: DataFrame, indexed: bool, surpluses: range) -> DataFrame:
-        sizes = F.array(*(F.length("text") - surplus for surplus in surpluses))
-        return texts.select(
-            F.struct(*within, "text").alias("item"),
+        sizes = F.array(*(F.length("rest") - surplus for surplus in surpluses))
+        entries = texts.select(
+            F.struct(*within, "text", _letters("text").alias("letters")).alias("item"),
             F.lit(indexed).alias("indexed"),
             F.xxhash64(F.lit(0), *within).alias("block"),
             F.col("text").alias("rest"),
-            F.explode(sizes).alias("size"),
-        ).where(F.col("size") >= 0)
+        )
+        return entries.withColumn("size", F.explode(sizes)).where(F.col("size") >= 0)
 
     # Within one set it is enough for the longer text of a pair to look for the shorter.
     surpluses = range(0 if right is None else -max_edits, max_edits + 1)
@@ -117,11 +127,12 @@ def similar_texts(
     entries = reduce(DataFrame.unionByName, settled, entries)
     indexed = entries.where("indexed").select("block", F.col("item").alias("other"))
     text, other_text = F.col("item.text"), F.col("other.text")
-    pairs = entries.where(~F.col("indexed")).join(indexed, "block")
+    unshared = F.bit_count(F.col("item.letters").bitwiseXOR(F.col("other.letters")))
+    pairs = entries.where(~F.col("indexed")).join(indexed, "block").where(unshared <= 2 * max_edits)
     for name in within:
         pairs = pairs.where(F.col("item")[name] == F.col("other")[name])
     if right is None:
         pairs = pairs.where((F.length(text) > F.length(other_text)) | (text > other_text))
     distance = F.levenshtein(text, other_text, max_edits).alias("edit_distance")
     matches = pairs.select("item.*", other_text.alias("other_text"), distance)
-    return matches.where(F.col("edit_distance") >= 0).distinct()
+    return matches.where(F.col("edit_distance") >= 0).drop("letters").distinct()

@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
+from tierlake.functions.conditions import any_of
 from tierlake.functions.documents import array_elements, array_records
 from tierlake.functions.text import decimal_number, trimmed_or_null
 from tierlake.operators.cleaning import clean_distinct, coerce_fields, stamp_run_time
 from tierlake.operators.merge import replace_by_keys, widen
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import latest_records
+from tierlake.sources.feeds import unpack_records
 from tierlake.sources.raw_folder import FILE_KEY, RawFolder
 from tierlake.sources.tables import Audit, Marks, Table
 from tierlake.sources.upserts import OnConflict, create_or_upsert, upsert_touched_partitions
@@ -58,11 +59,12 @@ def raw_to_curated(
 
 def _last_records(files: DataFrame, spec: DatasetSpec, typed: Mapping[str, str]) -> DataFrame:
     """The last cleaned record of each key in the files that are valid JSON arrays."""
-    unpacked = F.posexplode(array_records("body", spec.fields, typed)).alias("element_no", "record")
-    records = files.select("modified_at", *FILE_KEY, unpacked).select(*FILE_ORDER, "record.*")
+    parsed = files.withColumn("records", array_records("body", spec.fields, typed))
+    records = unpack_records(parsed, ["modified_at", *FILE_KEY])
     return latest_records(records, spec, order=FILE_ORDER)
 
 
+@scratch_scope()
 def curate_changed_files(
     files: DataFrame, curated_path: str, spec: DatasetSpec = BREWERIES
 ) -> Table:
@@ -82,6 +84,7 @@ def curate_changed_files(
     return upsert_touched_partitions(table, materialize(changes), spec.keys)
 
 
+@scratch_scope()
 def curate_with_new_fields(
     files: DataFrame,
     curated_path: str,
@@ -108,10 +111,6 @@ def curate_with_new_fields(
     return table.replace(replace_by_keys(target, materialize(source), spec.keys), spec.partition_by)
 
 
-def _any(conditions) -> Column:
-    return reduce(lambda a, b: a | b, conditions, F.lit(False))
-
-
 def screen_files(files: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """Judge every array element on its own, so that a bad one does not take its page with it.
 
@@ -133,8 +132,8 @@ def screen_files(files: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     reason = (
         F.when(F.isnull("index"), "bad_file")
         .when(record.isNull(), "not_object")
-        .when(_any(trimmed_or_null(record[key]).isNull() for key in spec.keys), "no_id")
-        .when(_any(garbled), "bad_coordinate")
+        .when(any_of(trimmed_or_null(record[key]).isNull() for key in spec.keys), "no_id")
+        .when(any_of(garbled), "bad_coordinate")
     )
     content = F.coalesce("broken", "part.text", F.lit("null"))
     screened = elements.withColumn("reason", reason).select(

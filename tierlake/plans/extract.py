@@ -8,6 +8,7 @@ from tierlake.operators.ranking import latest_by_key
 from tierlake.scratch import materialize
 from tierlake.sources.feeds import (
     DEFAULT_PAGE_SIZE,
+    RUN_ORDER,
     FeedSource,
     OnError,
     grade_runs,
@@ -17,8 +18,6 @@ from tierlake.sources.feeds import (
 from tierlake.sources.raw_folder import FILE_KEY, RawFolder, land_pages
 from tierlake.sources.tables import Marks
 
-RUN_ORDER = ["started_at", "run_id"]
-
 
 def extract_to_raw(
     source: FeedSource,
@@ -49,13 +48,15 @@ def extract_complete_runs(
     """Replace all files of each feed with the pages of its latest complete run, if it has one.
 
     Unlike `extract_to_raw`, this never leaves a feed with pages of different runs or with pages
-    beyond its end. Returns one row per run: its `due_pages` and `good_pages`, and whether it was
-    `complete`. What became of each page is in the folder's journal.
+    beyond its end, not even if the job fails midway.
+
+    Returns one row per run: its `due_pages` and `good_pages`, and whether it was `complete`. What
+    became of each page is in the folder's journal.
     """
     log = source.fetch(page_size)
     graded = materialize(grade_runs(log, page_size))
     good, _ = page_triage(graded)
-    runs = (
+    runs = materialize(
         plan_runs(log.runs, page_size)
         .join(good.groupBy("run_id").agg(F.count("*").alias("good_pages")), "run_id", "left")
         .fillna({"good_pages": 0})
@@ -65,6 +66,5 @@ def extract_complete_runs(
     pages = with_keys_of(good.select("run_id", *FILE_KEY), chosen, ["run_id"])
 
     folder = RawFolder(log.runs.sparkSession, raw_path)
-    folder.replace_feeds(chosen, log.bodies(pages))
-    folder.log(graded, pages)
+    folder.log(graded, pages, folder.prepare_edition(chosen, log.bodies(pages)))
     return runs

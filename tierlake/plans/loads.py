@@ -20,7 +20,7 @@ from tierlake.operators.merge import (
     upsert_by_keys,
 )
 from tierlake.operators.ranking import top_per_group
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import (
     CURATION_HOUR,
     RECENCY,
@@ -97,6 +97,7 @@ def merge_loads_strictly(
         stored, outcomes[day] = table.read(), "merged"
 
 
+@scratch_scope()
 def merge_with_repairs(
     records: DataFrame, curated_path: str, at: datetime | None = None, spec: DatasetSpec = BREWERIES
 ) -> Table:
@@ -132,6 +133,7 @@ def merge_with_repairs(
     return table.replace(replace_by_keys(target, source, spec.keys), spec.partition_by)
 
 
+@scratch_scope()
 def replay_loads(
     records: DataFrame,
     curated_path: str,
@@ -160,6 +162,7 @@ def replay_loads(
     return table.replace(merged, spec.partition_by, marks)
 
 
+@scratch_scope()
 def merge_changes_only(
     records: DataFrame, curated_path: str, at: datetime | None = None, spec: DatasetSpec = BREWERIES
 ) -> Table:
@@ -176,6 +179,7 @@ def merge_changes_only(
     return upsert_touched_partitions(table, changes, spec.keys, merge)
 
 
+@scratch_scope()
 def sync_with_deletes(
     records: DataFrame, curated_path: str, grace_loads: int = 3, spec: DatasetSpec = BREWERIES
 ) -> Table:

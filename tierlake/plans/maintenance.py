@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.operators.layout import pack_files, zorder_layout
 from tierlake.operators.ranking import number_as_stored, number_rows
+from tierlake.scratch import scratch_scope
 from tierlake.sources.tables import Table, write_table
 
 
@@ -22,6 +23,7 @@ def compact_files(spark: SparkSession, path: str, rows_per_file: int) -> Table:
     return table.replace(packed, table.partition_by, rebalance=False, rows_per_file=rows_per_file)
 
 
+@scratch_scope()
 def write_clustered(
     rows: DataFrame,
     path: str,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES, DAILY_PAGE_SIZE
 from tierlake.functions.utc import run_time_on
-from tierlake.plans import curate, extract, file_reports, loads, maintenance, summarize
+from tierlake.operators.merge import row_differences
+from tierlake.plans import archiving, curate, extract, file_reports, loads, maintenance, summarize
 from tierlake.plans.refresh import refresh_lake
 from tierlake.plans.sandbox import CURATION_TIME, REFRESH_TIME, sandbox_lake
 from tierlake.scratch import scratch_folder
@@ -40,6 +41,13 @@ def extract_all_or_nothing(spark: SparkSession, sf_dir: str) -> DataFrame:
     return RawFolder(spark, lake.raw).inventory()
 
 
+def archive_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of the raw folder as they enter the archive, without their serial numbers."""
+    files = read_export(spark, sf_dir, "raw_files")
+    archive = archiving.archive_new_files(files, scratch_folder(spark), CURATION_TIME)
+    return archive.read().drop("record_id")
+
+
 def raw_to_curated_first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated table as it is first created from the raw folder."""
     lake = sandbox_lake(spark, sf_dir, raw=True)
@@ -52,6 +60,14 @@ def raw_to_curated_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curate.raw_to_curated(spark, lake.raw, lake.curated, CURATION_TIME).read()
 
 
+def curated_version_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values that merging the raw folder really changed, from the table's two versions."""
+    lake = sandbox_lake(spark, sf_dir, raw=True, curated=True)
+    before = Table.open(spark, lake.curated)
+    after = curate.raw_to_curated(spark, lake.raw, lake.curated, CURATION_TIME)
+    return row_differences(before.read().drop(BREWERIES.stamp), after.read().drop(BREWERIES.stamp))
+
+
 def raw_scan_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every element of the raw folder, with the reason why it was quarantined, if it was."""
     lake = sandbox_lake(spark, sf_dir, raw=True)
@@ -183,7 +199,9 @@ def daily_refresh_day_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = sandbox_lake(spark, sf_dir, raw=True, curated=True, summary=True)
     log = read_feed_log(spark, sf_dir)
     for day in distinct_dates(log.runs, "run_date"):
-        refresh_lake(spark, log.on(day), lake, run_time_on(day, REFRESH_TIME.hour))
+        refresh = refresh_lake(spark, log.on(day), lake, run_time_on(day, REFRESH_TIME.hour))
+        if logger.isEnabledFor(logging.INFO):
+            logger.info(refresh.report())
     return Table.open(spark, lake.summary).read()
 
 

@@ -16,8 +16,9 @@ from tierlake.functions.utc import run_time
 from tierlake.plans.curate import raw_to_curated
 from tierlake.plans.extract import extract_to_raw
 from tierlake.plans.summarize import curated_to_summary
+from tierlake.scratch import scratch_scope
 from tierlake.sources.feeds import FeedFailure, FeedSource, OnError
-from tierlake.sources.raw_folder import RawFolder
+from tierlake.sources.raw_folder import RawFolder, last_landing
 from tierlake.sources.tables import Audit, Table
 from tierlake.spec import DatasetSpec
 
@@ -52,14 +53,18 @@ class Refresh:
 
     def skipped_pages(self) -> DataFrame:
         """The pages that were empty or failed, and the runs whose metadata was unusable."""
-        this_run = self.journal.read().where(F.col("landing") == self.journal.version)
-        return this_run.where(F.col("status") != "ok").drop("landing", "landed")
+        return last_landing(self.journal).where(F.col("status") != "ok").drop("landed")
 
     def refused_rows(self) -> DataFrame:
         """The records that were set aside because several of them matched one stored key."""
         refused = self.curated.side("refused").read_or_empty(self.curated.read())
         return refused.where(F.col(self.spec.stamp) == self.at)
 
+    def report(self) -> str:
+        """One line on what the refresh left out."""
+        pages, rows = self.skipped_pages().count(), self.refused_rows().count()
+        return f"Refreshed at {self.at.isoformat()}: {pages} pages skipped, {rows} records refused"
+
 
 def refresh_lake(
     spark: SparkSession,
@@ -88,7 +93,8 @@ def refresh_lake(
         for tries_left in range(retries, -1, -1):
             try:
                 if not output().has(marks):
-                    run()
+                    with scratch_scope():
+                        run()
                 return output()
             except _PASSING_FAULTS as fault:
                 if not tries_left or isinstance(fault, AnalysisException):

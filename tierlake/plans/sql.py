@@ -13,18 +13,18 @@ def _landed(pages: str) -> str:
         row_number() OVER (PARTITION BY feed_id, page ORDER BY started_at DESC, run_id DESC) = 1)"""
 
 
-def _folder_after(pages: str) -> str:
+def folder_after(pages: str) -> str:
     return f"""(SELECT * FROM {_landed(pages)} UNION ALL
         SELECT * FROM {_OLD_FILES} ANTI JOIN {_landed(pages)} USING (feed_id, page))"""
 
 
-def _curated_from(files: str, at: str) -> str:
+def curated_from(files: str, at: str) -> str:
     distinct = f"(SELECT DISTINCT {sql.TYPED_FIELDS} FROM {records_of(files)})"
     return f"SELECT {sql.cleaned()}, {at} AS updated_at FROM {distinct}"
 
 
 FILES_REPLACED_BY_NAME = f"""
-WITH good AS {GOOD_PAGES} SELECT {_INVENTORY} FROM {_folder_after("good")}
+WITH good AS {GOOD_PAGES} SELECT {_INVENTORY} FROM {folder_after("good")}
 """
 
 FILES_OF_COMPLETE_RUNS = f"""
@@ -37,19 +37,29 @@ SELECT {_INVENTORY} FROM good SEMI JOIN chosen USING (run_id)
 UNION ALL SELECT {_INVENTORY} FROM {_OLD_FILES} ANTI JOIN chosen USING (feed_id)
 """
 
-FIRST_CURATED_TABLE = _curated_from("raw_files", sql.CURATION_TIME)
+ARCHIVED_RECORDS = f"""
+SELECT feed_id, {sql.utc_date("modified_at")} AS load_date, page, modified_at AS fetched_at,
+       {sql.CURATION_TIME} AS landed_at, {", ".join(sql.FIELDS)}
+FROM {elements_of("raw_files")} WHERE is_object
+"""
+
+FIRST_CURATED_TABLE = curated_from("raw_files", sql.CURATION_TIME)
 
 MERGED_CURATED_TABLE = f"""
 WITH source AS ({FIRST_CURATED_TABLE}) {sql.merged_by_id(sql.STORED, "source")}
 """
 
-REFRESHED_CURATED_TABLE = f"""
-WITH good AS {GOOD_PAGES}, source AS ({_curated_from(_folder_after("good"), sql.REFRESH_TIME)})
-{sql.merged_by_id(sql.STORED, "source")}
+VALUES_CHANGED_BY_MERGE = f"""
+WITH earlier AS (SELECT {sql.CURATED} FROM {sql.STORED}),
+later AS (SELECT {sql.CURATED} FROM ({MERGED_CURATED_TABLE}))
+SELECT *, count(*) AS row_count FROM (
+    SELECT *, 'added' AS change FROM (FROM later EXCEPT ALL FROM earlier)
+    UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT ALL FROM later))
+GROUP BY ALL
 """
 
 SUMMARY_OF_LANDED_PAGES = sql.counts_of(
-    f"({_curated_from(_landed(GOOD_PAGES), sql.REFRESH_TIME)})"
+    f"({curated_from(_landed(GOOD_PAGES), sql.REFRESH_TIME)})"
 )
 
 
@@ -58,7 +68,7 @@ def _one_more_day(day: int) -> str:
     pages = f"(SELECT * FROM good JOIN days USING (run_date) WHERE day_no <= {day})"
     return f"""
     source_{day} AS (SELECT id, brewery_type, country
-                     FROM ({_curated_from(_folder_after(pages), "NULL")}) WHERE {ran}),
+                     FROM ({curated_from(folder_after(pages), "NULL")}) WHERE {ran}),
     curated_{day} AS ({sql.merged_by_id(f"curated_{day - 1}", f"source_{day}")}),
     counts_{day} AS (SELECT * FROM ({sql.counts_of(f"curated_{day}")}) WHERE {ran}),
     summary_{day} AS ({sql.merged_by_group(f"summary_{day - 1}", f"counts_{day}")})"""

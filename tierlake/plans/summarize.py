@@ -10,7 +10,7 @@ from tierlake.operators.cleaning import project
 from tierlake.operators.counting import apply_moves, count_by, count_moves
 from tierlake.operators.joins import lookup
 from tierlake.operators.merge import replace_by_keys
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import date_array, distinct_dates, load_snapshots
 from tierlake.sources.tables import Marks, Table, table_scan
 from tierlake.sources.upserts import create_or_upsert
@@ -25,6 +25,7 @@ def recount(curated: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     return count_by(needed, spec.group_by, spec.counted, spec.count_name)
 
 
+@scratch_scope()
 def curated_to_summary(
     spark: SparkSession,
     curated_path: str,
@@ -84,6 +85,7 @@ def _not_counted_yet(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(F.col("load_date") > date.fromisoformat(through)) if through else rows
 
 
+@scratch_scope()
 def apply_loads_to_summary(
     records: DataFrame, summary_path: str, last: date = date.max, spec: DatasetSpec = BREWERIES
 ) -> Table:

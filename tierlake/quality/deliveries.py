@@ -1,21 +1,18 @@
-"""Monitoring of what the feeds deliver: requests, runs, left-over files, volumes and mixes."""
+"""Monitoring of what the feeds deliver: totals, left-over files, volumes and mixes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.documents import array_records
 from tierlake.functions.text import ColumnOrName, trimmed_or_null
-from tierlake.functions.utc import utc_date, utc_hour
+from tierlake.functions.utc import utc_date
 from tierlake.operators.counting import count_where
 from tierlake.operators.joins import lookup
-from tierlake.operators.quantiles import exact_percentiles
 from tierlake.operators.ranking import drop_copies
 from tierlake.scratch import materialize
-from tierlake.sources.feeds import HTTP_OK, PAGE_KEY, FeedLog, ok_body, plan_runs
+from tierlake.sources.feeds import PAGE_KEY, FeedLog, ok_body, plan_runs
 from tierlake.sources.raw_folder import FILE_KEY
 
-HTTP_THROTTLED = 429
-
 
 def _ids(body: ColumnOrName) -> Column:
     """The id of every element of a JSON array, null where it has none."""
@@ -74,27 +71,6 @@ def stale_files(files: DataFrame) -> DataFrame:
     )
 
 
-def hourly_fetch_health(log: FeedLog) -> DataFrame:
-    """Failures, throttling, retries and response times per UTC hour. No body is read."""
-    hour = utc_hour("fetched_at").alias("hour_start")
-    logged = log.pages.select(*PAGE_KEY, hour, "elapsed_ms", "http_status")
-    requests = materialize(logged.distinct())
-    failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
-    counts = (
-        lookup(requests, log.runs.select("run_id", "feed_id", "attempt"), ["run_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("request_count"),
-            F.count_if(failed).alias("failed_count"),
-            F.count_if(F.col("http_status") == HTTP_THROTTLED).alias("throttled_count"),
-            F.count_if(F.col("attempt") > 1).alias("retry_count"),
-            F.count_distinct(F.when(failed, F.col("feed_id"))).alias("failing_feeds"),
-        )
-    )
-    wanted = {"median_ms": ("elapsed_ms", 50), "p95_ms": ("elapsed_ms", 95)}
-    return counts.join(exact_percentiles(requests, ["hour_start"], wanted), "hour_start")
-
-
 def volume_alerts(records: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """Each feed's record count on every calendar day, judged against its delivery before that."""
     is_late = utc_date("landed_at") > F.col("load_date")

@@ -9,7 +9,7 @@ from tierlake.breweries import BREWERIES
 from tierlake.functions.documents import array_elements, outline, outlined_type
 from tierlake.functions.text import names_where, trimmed_or_null
 from tierlake.functions.utc import utc_date
-from tierlake.operators.counting import count_where
+from tierlake.operators.ranking import drop_copies
 from tierlake.sources.archive import each_record_once, with_repeated_keys
 from tierlake.sources.feeds import PAGE_KEY, ok_body
 from tierlake.spec import DatasetSpec
@@ -44,20 +44,16 @@ def schema_drift(pages: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """Per day, the top-level fields and JSON types that feeds sent, against the declared ones.
 
     Records are first counted by their outline, of which there are few, and only those are split by
-    field. No body is shuffled.
+    field.
     """
-    elements = pages.select(
-        *PAGE_KEY,
-        utc_date("fetched_at").alias("fetch_date"),
-        F.posexplode(array_elements(outline(ok_body()))).alias("element_no", "outline"),
-    )
-    objects = elements.where(F.col("outline").startswith("{"))
-    group = ["fetch_date", "outline"]
+    answers = pages.select(*PAGE_KEY, "fetched_at", ok_body().alias("body"))
     fields = F.from_json("outline", "map<string, string>")
     layouts = (
-        count_where(objects, {"count": F.lit(True)}, [*PAGE_KEY, *group], once_per="element_no")
-        .groupBy(*group)
-        .agg(F.sum("count").alias("count"))
+        drop_copies(answers, PAGE_KEY)
+        .withColumn("outline", F.explode(array_elements(outline("body"))))
+        .where(F.col("outline").startswith("{"))
+        .groupBy(utc_date("fetched_at").alias("fetch_date"), "outline")
+        .count()
         .withColumns({"names": F.map_keys(fields), "values": F.map_values(fields)})
     )
     name, sent = F.col("field_name"), F.col("json_type")

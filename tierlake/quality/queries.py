@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.breweries import DAILY_PAGE_SIZE, RECORD_FIELDS
 from tierlake.plans.sandbox import CURATION_TIME
-from tierlake.quality import deliveries, directory_checks, jobs, places, profiling, trends
+from tierlake.quality import deliveries, directory_checks, fetching, jobs, places, profiling, trends
 from tierlake.scratch import scratch_folder
 from tierlake.sources.archive import each_record_once
 from tierlake.sources.exports import read_export, read_feed_log
@@ -97,7 +97,17 @@ def stale_raw_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fetch_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Failures, throttling, retries and response times of page requests, per hour."""
-    return deliveries.hourly_fetch_health(read_feed_log(spark, sf_dir))
+    return fetching.hourly_fetch_health(read_feed_log(spark, sf_dir))
+
+
+def feed_availability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each feed could be reached on each day, after how long, or since when it is down."""
+    return fetching.daily_availability(read_export(spark, sf_dir, "feed_runs"))
+
+
+def pages_to_refetch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages that the latest run of each feed failed to deliver, with their last good copy."""
+    return fetching.outstanding_pages(read_feed_log(spark, sf_dir), DAILY_PAGE_SIZE)
 
 
 def feed_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,3 +131,10 @@ def quality_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.incidents(
         read_export(spark, sf_dir, "quality_log"), read_export(spark, sf_dir, "quality_rules")
     )
+
+
+def quality_alert_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One notification per feed and day on which a rule began or ceased to be breached."""
+    return trends.alert_digest(
+        read_export(spark, sf_dir, "quality_log"), read_export(spark, sf_dir, "quality_rules")
+    )

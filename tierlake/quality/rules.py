@@ -14,6 +14,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.functions.conditions import within
 from tierlake.functions.text import DECIMAL_NUMBER, decimal_number, matches_whole, trimmed_or_null
 
 logger = logging.getLogger(__name__)
@@ -67,7 +68,7 @@ def _failure(spark: SparkSession, setting: Row, fields: Collection[str]) -> Colu
         case "same_as", [str(other)]:
             return ~value.eqNullSafe(_field(other, fields))
         case "in_range", [str(lowest), str(highest)] if _is_number(lowest) and _is_number(highest):
-            passes = decimal_number(value).between(float(lowest), float(highest))
+            passes = within(decimal_number(setting.field_name), float(lowest), float(highest))
         case "matches", [str(pattern)] if _is_pattern(spark, pattern):
             passes = matches_whole(value, pattern)
         case "one_of", [_, *_] as allowed:

@@ -2,7 +2,7 @@
 
 from tierlake.breweries import REQUIRED_FIELDS, USUAL_TYPES
 from tierlake.functions import sql
-from tierlake.sources.sql import GOOD_PAGES, PLANNED_RUNS, RESPONSES, elements_of
+from tierlake.sources.sql import GOOD_PAGES, PAGE_STATUSES, PLANNED_RUNS, RESPONSES, elements_of
 
 _TRIMMED = "(SELECT load_date, {} FROM {})".format(
     ", ".join(f"{sql.trim(name)} AS {name}" for name in sql.FIELDS), sql.ONCE
@@ -242,6 +242,36 @@ SELECT {sql.utc_hour("fetched_at")} AS hour_start, count(*) AS request_count,
 FROM (SELECT DISTINCT * FROM feed_pages) p LEFT JOIN feed_runs USING (run_id) GROUP BY 1
 """
 
+AVAILABILITY_PER_FEED_AND_DAY = f"""
+WITH tries AS (
+    SELECT p.*, CASE WHEN http_status IS NULL THEN 'no_reply' WHEN http_status <> 200 THEN 'http'
+                     WHEN announced IS NULL THEN 'bad_body' END AS fault
+    FROM {PLANNED_RUNS} p JOIN feed_runs USING (run_id)),
+days AS (
+    SELECT feed_id, run_date, count(*) AS try_count, count(fault) AS failed_count,
+           last(fault ORDER BY started_at, run_id) FILTER (fault IS NOT NULL) AS last_fault,
+           bool_or(fault IS NULL) AS available,
+           epoch(min(started_at) FILTER (fault IS NULL) - min(started_at)) AS wait_seconds
+    FROM tries GROUP BY 1, 2)
+SELECT *, (SELECT count(*) FROM days e
+           WHERE e.feed_id = d.feed_id AND e.run_date <= d.run_date AND NOT EXISTS (
+               SELECT 1 FROM days up WHERE up.feed_id = d.feed_id AND up.available
+                   AND up.run_date BETWEEN e.run_date AND d.run_date))::INT AS days_down
+FROM days d
+"""
+
+PAGES_FAILED_IN_LATEST_RUNS = f"""
+WITH tries AS (
+    SELECT s.*, started_at FROM ({PAGE_STATUSES}) s JOIN feed_runs USING (run_id)),
+latest AS (
+    SELECT run_id FROM {PLANNED_RUNS} WHERE announced IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY feed_id ORDER BY started_at DESC, run_id DESC) = 1)
+SELECT feed_id, page, t.run_id, t.reason, count(*) FILTER (e.status = 'failed') AS failed_tries,
+       max(e.started_at) FILTER (e.status = 'ok') AS last_good_at
+FROM tries t JOIN tries e USING (feed_id, page)
+WHERE t.status = 'failed' AND t.run_id IN (FROM latest) GROUP BY 1, 2, 3, 4
+"""
+
 VOLUME_PER_FEED_AND_DAY = f"""
 WITH counts AS (
     SELECT feed_id, load_date, count(*) AS n,
@@ -308,3 +338,21 @@ SELECT feed_id, rule_name, min(run_at) AS started_at, max(run_at) AS last_breach
        last(next_at ORDER BY run_at) AS resolved_at
 FROM numbered WHERE breach GROUP BY feed_id, rule_name, passes
 """
+
+BREACH_CHANGES_PER_FEED_AND_DAY = f"""
+WITH daily AS (
+    SELECT feed_id, rule_name, blocking, {sql.utc_date("run_at")} AS run_date,
+           failed / checked > max_failed_share AS now
+    FROM quality_log JOIN quality_rules USING (rule_name) WHERE checked > 0 AND failed IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY feed_id, rule_name, run_date ORDER BY run_at DESC) = 1),
+steps AS (
+    SELECT *, lag(now, 1, false) OVER (PARTITION BY feed_id, rule_name ORDER BY run_date) AS was
+    FROM daily)
+SELECT feed_id, run_date,
+       CASE WHEN bool_or(now AND NOT was AND blocking) THEN 'critical'
+            WHEN bool_or(now AND NOT was) THEN 'warning' ELSE 'recovered' END AS severity,
+       string_agg(rule_name, ',' ORDER BY rule_name) FILTER (now AND NOT was) AS broken_rules,
+       string_agg(rule_name, ',' ORDER BY rule_name) FILTER (now AND was) AS lasting_rules,
+       string_agg(rule_name, ',' ORDER BY rule_name) FILTER (was AND NOT now) AS recovered_rules
+FROM steps GROUP BY 1, 2 HAVING bool_or(now <> was)
+"""

@@ -1,8 +1,9 @@
-"""Reading the quality log over time: sudden rises in failures, and lasting incidents."""
+"""Reading the quality log over time: sudden rises, lasting incidents and what to notify."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierlake.functions.text import empty_as_null
 from tierlake.functions.utc import utc_date
 from tierlake.operators.joins import lookup
 from tierlake.operators.ranking import latest_by_key, sort_into_stretches
@@ -16,13 +17,18 @@ def _finished(log: DataFrame) -> DataFrame:
     return results.where((F.col("checked") > 0) & F.isnotnull("failed"))
 
 
+def _last_of_each_day(log: DataFrame) -> DataFrame:
+    """The last finished result of each check on each UTC `run_date`."""
+    dated = _finished(log).withColumn("run_date", utc_date("run_at"))
+    return latest_by_key(dated, [*CHECK, "run_date"], ["run_at"])
+
+
 def sudden_rises(
     log: DataFrame, days: int = 7, min_days: int = 3, min_failed: int = 5, factor: float = 2.0
 ) -> DataFrame:
     """Compare the last result of each check and day with that check's preceding `days` days."""
-    dated = _finished(log).withColumn("run_date", utc_date("run_at"))
     before = Window.partitionBy(*CHECK).orderBy(F.unix_date("run_date")).rangeBetween(-days, -1)
-    compared = latest_by_key(dated, [*CHECK, "run_date"], ["run_at"]).withColumns(
+    compared = _last_of_each_day(log).withColumns(
         {
             "failed_share": F.col("failed") / F.col("checked"),
             "baseline_days": F.count("*").over(before).cast("int"),
@@ -86,3 +92,39 @@ def incidents(log: DataFrame, settings: DataFrame) -> DataFrame:
         .agg(*(combine(name).alias(name) for name, combine in measures.items()))
         .select(*CHECK, *measures, "resolved_at")
     )
+
+
+def alert_digest(log: DataFrame, settings: DataFrame) -> DataFrame:
+    """What to tell a feed's owners: one row per feed and day on which a rule broke or recovered.
+
+    Rules that only stay in breach raise no row, so a lasting fault is not sent again every day.
+    `severity` is `critical` if a blocking rule broke, `warning` if another did, else `recovered`.
+    """
+    limits = settings.select("rule_name", "max_failed_share", "blocking")
+    now, before = F.col("breached"), F.col("was_breached")
+    history = Window.partitionBy(*CHECK).orderBy("run_date")
+
+    def rules_where(condition: Column, name: str) -> Column:
+        names = F.sort_array(F.collect_list(F.when(condition, F.col("rule_name"))))
+        return empty_as_null(F.array_join(names, ",")).alias(name)
+
+    broke = now & ~before
+    severity = (
+        F.when(F.bool_or(broke & F.col("blocking")), "critical")
+        .when(F.bool_or(broke), "warning")
+        .otherwise("recovered")
+    )
+    return (
+        lookup(_last_of_each_day(log), limits, ["rule_name"], "inner")
+        .withColumn("breached", F.col("failed") / F.col("checked") > F.col("max_failed_share"))
+        .withColumn("was_breached", F.lag(now, default=False).over(history))
+        .where(now | before)
+        .groupBy("feed_id", "run_date")
+        .agg(
+            severity.alias("severity"),
+            rules_where(broke, "broken_rules"),
+            rules_where(now & before, "lasting_rules"),
+            rules_where(~now, "recovered_rules"),
+        )
+        .where(F.isnotnull("broken_rules") | F.isnotnull("recovered_rules"))
+    )

@@ -4,7 +4,7 @@ What is written there outlives any executor, so a lost executor costs only its r
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tierlake.filesystem import OwnFolder
 from tierlake.session import runs_on_one_machine
 
+# Without dictionaries, files are faster to write and closer to the size of their rows in memory.
+QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -39,7 +42,7 @@ def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside this block when it ends."""
+    """Remove the scratch folders made inside this block, or decorated function, when it ends."""
     made: list[OwnFolder] = []
     token = _scope.set(made)
     try:
@@ -50,7 +53,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
     This cuts their lineage, lets later steps read single columns, and tells Spark their real size
@@ -58,8 +61,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    rows.write.mode("append").options(**QUICK_PARQUET).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

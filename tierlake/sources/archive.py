@@ -6,14 +6,14 @@ Besides its fields a record has a `record_id`, which copies of it share, a `feed
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
+from tierlake.functions.conditions import all_of
 from tierlake.functions.text import ColumnOrName, has_text
-from tierlake.operators.cleaning import clean
+from tierlake.operators.cleaning import curated_columns
 from tierlake.operators.joins import lookup
 from tierlake.operators.ranking import drop_copies, latest_by_key
 from tierlake.scratch import materialize
@@ -54,7 +54,7 @@ def date_array(dates: Sequence[date]) -> Column:
 
 def has_key(spec: DatasetSpec = BREWERIES) -> Column:
     """Whether no key column of a cleaned row is null or empty."""
-    return reduce(lambda a, b: a & b, (has_text(F.col(key).cast("string")) for key in spec.keys))
+    return all_of(has_text(F.col(key).cast("string")) for key in spec.keys)
 
 
 def latest_records(
@@ -67,12 +67,14 @@ def latest_records(
     """The latest cleaned record of each key, or of each key and `per`.
 
     Records without a key are left out. The result has `per`, the key, `values` (by default all
-    other curated columns) and `order`.
+    other curated columns) and `order`. Only the key is cleaned before the choice is made.
     """
     values = spec.value_names if values is None else values
-    wanted = [name for name in spec.column_names if name in {*spec.keys, *values}]
-    cleaned = clean(records, spec, keep=[*per, *order]).where(has_key(spec))
-    return latest_by_key(cleaned.select(*per, *wanted, *order), [*per, *spec.keys], order)
+    curated = curated_columns(records, spec)
+    keys = [curated[name] for name in spec.keys]
+    keyed = records.where(all_of(key.cast("string") != "" for key in keys))
+    wanted = [value.alias(name) for name, value in curated.items() if name in {*spec.keys, *values}]
+    return latest_by_key(keyed, [*per, *keys], order).select(*per, *wanted, *order)
 
 
 def load_snapshots(

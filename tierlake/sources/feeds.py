@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.documents import array_length, array_records, parse_document
-from tierlake.functions.text import matches_whole
 from tierlake.operators.joins import lookup
 from tierlake.operators.ranking import count_up, drop_copies
 
@@ -21,6 +20,9 @@ DEFAULT_PAGE_SIZE = 50
 HTTP_OK = 200
 PAGE_KEY = ["run_id", "page"]
 
+# Of two runs, the one that is greater in these columns is the later.
+RUN_ORDER = ["started_at", "run_id"]
+
 OnError = Literal["skip", "fail"]
 
 
@@ -73,6 +75,15 @@ def ok_body() -> Column:
     return F.when(F.col("http_status") == HTTP_OK, F.col("body"))
 
 
+def failure_reason(content: Column) -> Column:
+    """Why a response is of no use, given what could be read from its body; null if it is usable."""
+    return (
+        F.when(F.isnull("http_status"), "no_reply")
+        .when(F.col("http_status") != HTTP_OK, "http")
+        .when(content.isNull(), "bad_body")
+    )
+
+
 def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per object in the parsed `records` of pages: `keep`, `element_no` and its fields."""
     # Before a plain explode, Spark would parse each page twice more to filter out the empty ones.
@@ -83,18 +94,19 @@ def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def announced_total() -> Column:
+    """The `total` in a run's metadata, quoted or bare; null unless it is an integer of 0 or more."""
+    total = parse_document(ok_body(), "struct<total: string>")["total"]
+    return F.regexp_substr(total, F.lit(r"\A[0-9]+\z")).try_cast("long")
+
+
 def plan_runs(runs: DataFrame, page_size: int) -> DataFrame:
     """Each run with the total it `announced` and its `due_pages`, both null if that is unusable."""
     if page_size < 1:
         raise ValueError("A page must hold at least one record")
-    total = F.col("total")
-    announced = F.when(matches_whole(total, "[0-9]+"), total.try_cast("long"))
     due_pages = F.expr(f"announced div {page_size:d} + int(announced % {page_size:d} > 0)")
-    return (
-        runs.withColumn("total", parse_document(ok_body(), "struct<total: string>")["total"])
-        .select("run_id", "feed_id", "started_at", announced.alias("announced"))
-        .withColumn("due_pages", due_pages)
-    )
+    planned = runs.select("run_id", "feed_id", "started_at", announced_total().alias("announced"))
+    return planned.withColumn("due_pages", due_pages)
 
 
 def plan_pages(planned_runs: DataFrame) -> DataFrame:
@@ -117,12 +129,7 @@ def grade_pages(log: FeedLog, page_size: int) -> DataFrame:
     ).distinct()
     records = F.col("record_count")
     status = F.when(records > 0, "ok").when(records == 0, "empty").otherwise("failed")
-    reason = (
-        F.when(F.col("logged").isNull(), "missing")
-        .when(F.col("http_status").isNull(), "no_reply")
-        .when(F.col("http_status") != HTTP_OK, "http")
-        .when(records.isNull(), "bad_body")
-    )
+    reason = F.when(F.isnull("logged"), "missing").otherwise(failure_reason(records))
     return (
         plan_pages(plan_runs(log.runs, page_size))
         .join(answers, PAGE_KEY, "left")

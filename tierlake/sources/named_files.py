@@ -55,7 +55,9 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 
     Rows that share a name must be copies. They need no shuffle: each task writes one of its own.
     """
-    uri = quote(Location(files.sparkSession, folder).qualified(), safe=":/@")
+    target = Location(files.sparkSession, folder)
+    target.make_folder()
+    uri = quote(target.qualified(), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(arrow_uri(uri))

@@ -1,16 +1,14 @@
 """The raw layer: one single-line JSON file per feed and page.
 
-    raw/feed_7/page_1.json                  pages, replaced by name
-    raw/_editions/3f2a/feed_9/page_1.json   feeds that were replaced as a whole
-    raw/_current/                           table: the edition in which each such feed now lives
-    raw/_journal/                           table: what each run delivered and what was landed
+    raw/41/feed_7_page_1.json                 pages, replaced by name
+    raw/_editions/3f2a/41/feed_7_page_1.json  the same, once feeds have been replaced as a whole
+    raw/_journal/                             table: what each run delivered and what was landed
 
-Replacing a whole feed takes effect in one step and deletes nothing: its pages go to a new edition,
-and its earlier files stop being part of the layer once the edition is recorded.
+A checksum of its name puts each file into one of a fixed number of folders. Spark lists these in
+parallel, and the work is even whether there are very many small feeds or a single huge one.
 """
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,21 +17,18 @@ from pyspark.sql.types import StructType
 
 from tierlake.filesystem import Location
 from tierlake.functions.documents import STRICT_JSON, array_length
-from tierlake.operators.joins import lookup
-from tierlake.operators.merge import replace_by_keys
+from tierlake.operators.joins import without_keys_of
 from tierlake.sources.named_files import write_named_files
 from tierlake.sources.tables import Marks, Table
 
 FILE_KEY = ["feed_id", "page"]
 
-_PAGE_PATH = r"(?:/_editions/([0-9a-f]{32}))?/feed_(-?[0-9]+)/page_(-?[0-9]+)\.json$"
+_FOLDERS = 64
+_EDITION = "edition"
 
 
 def json_scan(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    schema: StructType | str,
-    mode: str = "PERMISSIVE",
+    spark: SparkSession, path: str, schema: StructType | str, mode: str = "PERMISSIVE"
 ) -> DataFrame:
     """Read all JSON files under a folder, one row per array element or lone object.
 
@@ -44,8 +39,17 @@ def json_scan(
     return reader.json(path, mode=mode, recursiveFileLookup=True)
 
 
-def _from_path(part: int) -> Column:
-    return F.regexp_extract("_metadata.file_path", _PAGE_PATH, part)
+def _write_pages(pages: DataFrame, path: str) -> None:
+    file = F.format_string("feed_%d_page_%d.json", *FILE_KEY)
+    name = F.format_string("%02d/%s", F.crc32(file) % _FOLDERS, file)
+    # JSON allows a tab exactly where it allows a line break, so no value changes.
+    line = F.replace(F.replace("body", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+    content = F.concat(line, F.lit("\n"))
+    write_named_files(pages.select(name.alias("name"), content.alias("content")), path)
+
+
+def _number_in_name(label: str) -> Column:
+    return F.regexp_extract("_metadata.file_name", f"{label}_(-?[0-9]+)", 1)
 
 
 @dataclass(frozen=True)
@@ -61,33 +65,30 @@ class RawFolder:
         return Table.open(self.spark, f"{self.path}/_journal")
 
     @property
-    def _current(self) -> Table:
-        return Table.open(self.spark, f"{self.path}/_current")
+    def pages_path(self) -> str:
+        """Where the pages lie now: in the folder itself, or in the edition that the journal names."""
+        edition = self.journal.marks.get(_EDITION)
+        return f"{self.path}/{edition}" if edition else str(self.path)
 
     def records(self, schema: StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
         """The records of all files, read as `json_scan` does."""
-        current = self._current
-        return self._in_use(json_scan(self.spark, self._folders(current), schema, mode), current)
+        return json_scan(self.spark, self.pages_path, schema, mode)
 
     def files(self) -> DataFrame:
         """One row per file: `feed_id`, `page`, `modified_at` and `body`.
 
         A filter on `modified_at` is applied to the listing, so the other files are not opened.
         """
-        current = self._current
-        texts = self.spark.read.text(
-            self._folders(current), wholetext=True, recursiveFileLookup=True
-        )
-        files = texts.select(
-            _from_path(2).try_cast("long").alias("feed_id"),
-            _from_path(3).try_cast("int").alias("page"),
+        texts = self.spark.read.text(self.pages_path, wholetext=True, recursiveFileLookup=True)
+        return texts.select(
+            _number_in_name("feed").try_cast("long").alias("feed_id"),
+            _number_in_name("page").try_cast("int").alias("page"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
             F.rtrim("value", F.lit("\n")).alias("body"),
         )
-        return self._in_use(files, current)
 
     def inventory(self) -> DataFrame:
-        """Each file with the `run_id` that wrote it last and its `record_count` as it is now."""
+        """Each file with the `run_id` that delivered it and its `record_count` as it is now."""
         files = self.files().select(*FILE_KEY, array_length("body").alias("record_count"))
         journal = self.journal
         if journal.exists:
@@ -100,55 +101,33 @@ class RawFolder:
 
     def land(self, pages: DataFrame) -> None:
         """Write each `body` as the file of its `feed_id` and `page`, and leave the other files."""
-        current = self._current
-        if current.exists:
-            self._write(lookup(pages, current.read(), ["feed_id"]), F.col("edition"))
-        else:
-            self._write(pages, F.lit(None))
+        _write_pages(pages, self.pages_path)
 
-    def replace_feeds(self, feeds: DataFrame, pages: DataFrame) -> None:
-        """Make `pages` the only files of `feeds`, for all of them at once."""
-        edition = F.lit(uuid.uuid4().hex)
-        self._write(pages, edition)
-        moved = feeds.select("feed_id", edition.alias("edition"))
-        current = self._current
-        current.replace(replace_by_keys(current.read_or_empty(moved), moved, ["feed_id"]))
+    def prepare_edition(self, feeds: DataFrame, pages: DataFrame) -> Marks:
+        """Write a new edition of the folder in which `pages` are the only files of `feeds`.
+
+        The files of the other feeds are copied into it. Readers go on seeing the old files until
+        the returned marks are given to `log`, and then see all the new ones at once.
+        """
+        edition = f"_editions/{uuid.uuid4().hex}"
+        path = f"{self.path}/{edition}"
+        Location(self.spark, path).make_folder()
+        _write_pages(without_keys_of(self.files(), feeds, ["feed_id"]), path)
+        _write_pages(pages, path)
+        return {_EDITION: edition}
 
     def log(self, graded: DataFrame, landed: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add graded pages to the journal, noting which of them were landed, and return them."""
         journal = self.journal
         flags = landed.select("run_id", "page", F.lit(True).alias("landed"))
         entries = graded.join(flags, ["run_id", "page"], "left").fillna({"landed": False})
-        landing = journal.version + 1
-        journal = journal.append(entries.withColumn("landing", F.lit(landing)), marks)
-        return journal.read().where(F.col("landing") == journal.version).drop("landing")
-
-    def _write(self, pages: DataFrame, edition: Column) -> None:
-        Location(self.spark, self.path).make_folder()
-        name = F.concat_ws(
-            "/",
-            F.concat(F.lit("_editions/"), edition),
-            F.format_string("feed_%d/page_%d.json", "feed_id", "page"),
-        )
-        # JSON allows a tab exactly where it allows a line break, so no value changes.
-        line = F.replace(F.replace("body", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-        content = F.concat(line, F.lit("\n"))
-        write_named_files(pages.select(name.alias("name"), content.alias("content")), self.path)
-
-    def _folders(self, current: Table) -> list[str]:
-        """The folders to read; there is at most one for each time that feeds were replaced."""
-        editions = current.read().select("edition").distinct().collect() if current.exists else []
-        return [self.path, *(f"{self.path}/_editions/{row.edition}" for row in editions)]
-
-    @staticmethod
-    def _in_use(rows: DataFrame, current: Table) -> DataFrame:
-        """Drop the rows that come from a superseded edition of their feed."""
-        if not current.exists:
-            return rows
-        editions = current.read().toDF("_feed", "_wanted")
-        placed = rows.withColumns({"_found": _from_path(1), "_feed": _from_path(2).try_cast("long")})
-        wanted = F.col("_found") == F.coalesce("_wanted", F.lit(""))
-        return lookup(placed, editions, ["_feed"]).where(wanted).select(*rows.columns)
+        journal = journal.append(entries.withColumn("landing", F.lit(journal.version + 1)), marks)
+        return last_landing(journal)
+
+
+def last_landing(journal: Table) -> DataFrame:
+    """The entries that were added to a raw folder's journal last."""
+    return journal.read().where(F.col("landing") == journal.version).drop("landing")
 
 
 def land_pages(pages: DataFrame, path: str) -> RawFolder:

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierlake.breweries import BREWERIES
-from tierlake.functions.documents import array_records
+from tierlake.functions.documents import array_length, array_records
 from tierlake.operators.cleaning import clean, coerce_fields
 from tierlake.operators.counting import apply_moves, count_moves
 from tierlake.operators.joins import without_keys_of
 from tierlake.operators.merge import newer_than_stored, replace_by_keys
-from tierlake.operators.ranking import latest_by_key
+from tierlake.operators.ranking import drop_copies
 from tierlake.scratch import materialize
-from tierlake.sources.archive import RECENCY, has_key
-from tierlake.sources.feeds import HTTP_OK, PAGE_KEY, ok_body, unpack_records
+from tierlake.sources.archive import RECENCY, has_key, latest_records
+from tierlake.sources.feeds import PAGE_KEY, failure_reason, ok_body, unpack_records
 from tierlake.sources.tables import Marks, Table
 from tierlake.sources.upserts import append_new_keys, upsert_touched_partitions
 from tierlake.spec import DatasetSpec
@@ -29,27 +29,19 @@ def unpack_pages(pages: DataFrame, path: str, spec: DatasetSpec = BREWERIES) ->
     The side table `responses` has every response taken in, with the `reason` why it gave no
     records if it failed. It is also the memory by which a page delivered again is recognised.
     """
-    parsed = pages.select(
-        *PAGE_KEY, "fetched_at", "http_status", array_records(ok_body(), spec.fields).alias("records")
-    )
-    reason = (
-        F.when(F.isnull("http_status"), "no_reply")
-        .when(F.col("http_status") != HTTP_OK, "http")
-        .when(F.isnull("records"), "bad_body")
-    )
 
     def append(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
         seen = table.side("responses")
-        news = batch.dropDuplicates(PAGE_KEY)
-        if seen.exists:
-            news = without_keys_of(news, seen.read(), PAGE_KEY)
-        records = unpack_records(news, [*PAGE_KEY, "fetched_at"])
+        news = without_keys_of(batch, seen.read(), PAGE_KEY) if seen.exists else batch
+        news = drop_copies(news, PAGE_KEY)
+        parsed = news.withColumn("records", array_records(ok_body(), spec.fields))
+        table.append(coerce_fields(unpack_records(parsed, [*PAGE_KEY, "fetched_at"]), spec), marks)
         # The responses are noted last, so that a batch that is offered again is still news.
-        table.append(coerce_fields(records, spec), marks)
-        append_new_keys(seen, batch.drop("records"), PAGE_KEY, marks)
+        reason = failure_reason(array_length(ok_body())).alias("reason")
+        seen.append(news.select(*PAGE_KEY, "fetched_at", "http_status", reason), marks)
 
-    return for_each_batch_once(parsed.withColumn("reason", reason), append)
+    return for_each_batch_once(pages, append)
 
 
 def append_distinct_records(
@@ -58,7 +50,12 @@ def append_distinct_records(
     """Append each combination of the raw fields to a table the first time that it appears."""
 
     def append(batch: DataFrame, marks: Marks) -> None:
-        Table.open(batch.sparkSession, path).append(batch, marks)
+        table = Table.open(batch.sparkSession, path)
+        if table.has(marks):
+            # The table has this batch from before a failure, but the stream's state does not.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, marks)
 
     return for_each_batch_once(first_arrivals(records.select(*spec.fields)), append)
 
@@ -70,20 +67,20 @@ def upsert_curated(records: DataFrame, path: str, spec: DatasetSpec = BREWERIES)
     tell whether a record that arrives later is newer. Records without a key go to the side table
     `quarantine`.
     """
-    cleaned = clean(records, spec, keep=RECENCY).withColumnRenamed("fetched_at", spec.stamp)
     recency = [spec.stamp, "record_id"]
 
     def upsert(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
-        append_new_keys(table.side("quarantine"), batch.where(~has_key(spec)), ["record_id"], marks)
-        latest = latest_by_key(batch.where(has_key(spec)), spec.keys, recency)
+        keyless = clean(batch, spec, keep=RECENCY).where(~has_key(spec))
+        append_new_keys(table.side("quarantine"), keyless, ["record_id"], marks)
+        latest = latest_records(batch, spec).withColumnRenamed("fetched_at", spec.stamp)
         if not table.exists:
             table.replace(latest, spec.partition_by, marks)
             return
         newer = newer_than_stored(table.read(), latest, spec.keys, recency).drop("previous")
         upsert_touched_partitions(table, materialize(newer), spec.keys, marks=marks)
 
-    return for_each_batch_once(cleaned, upsert)
+    return for_each_batch_once(records, upsert)
 
 
 def maintain_summary(
@@ -94,13 +91,12 @@ def maintain_summary(
     The side table `members` has the group and the recency of every key's latest record.
     """
     groups = spec.group_by
-    cleaned = clean(records, spec, keep=RECENCY).where(has_key(spec))
 
     def update(batch: DataFrame, marks: Marks) -> None:
         summary = Table.open(batch.sparkSession, path)
         members = summary.side("members")
-        known = members.read_or_empty(batch)
-        latest = latest_by_key(batch, spec.keys, RECENCY)
+        latest = latest_records(batch, spec, groups)
+        known = members.read_or_empty(latest)
         newer = materialize(newer_than_stored(known, latest, spec.keys, RECENCY, groups))
         moves = count_moves(newer, groups)
         counts = summary.read() if summary.exists else None
@@ -108,4 +104,4 @@ def maintain_summary(
         summary.replace(apply_moves(counts, moves, groups, spec.count_name), marks=marks)
         members.replace(replace_by_keys(known, newer.drop("previous"), spec.keys), marks=marks)
 
-    return for_each_batch_once(cleaned.select(*spec.keys, *groups, *RECENCY), update)
+    return for_each_batch_once(records, update)

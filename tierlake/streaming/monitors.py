@@ -11,8 +11,10 @@ from tierlake.breweries import DAILY_PAGE_SIZE
 from tierlake.functions.documents import array_length
 from tierlake.functions.text import decimal_number, trimmed_or_null
 from tierlake.functions.utc import seconds_between, utc_hour
+from tierlake.operators.counting import count_where
 from tierlake.operators.joins import lookup, with_keys_of
 from tierlake.operators.merge import replace_by_keys
+from tierlake.scratch import materialize, materialize_counted
 from tierlake.sources.feeds import PAGE_KEY, ok_body, plan_runs
 from tierlake.sources.tables import Marks, Table
 from tierlake.streaming.sinks import first_arrivals, for_each_batch_once
@@ -36,18 +38,26 @@ def watch_quality(
         "no_position": decimal_number("longitude").isNull() | decimal_number("latitude").isNull(),
     }
     tallies = {"checked": ~late, **{n: ~late & f for n, f in faults.items()}, "late_count": late}
+    # The stream's state holds a few flags of each record, and the whole of a late one only.
+    judged = records.withWatermark("landed_at", disorder).select(
+        "record_id",
+        "landed_at",
+        utc_hour("fetched_at").alias("window_start"),
+        *(flag.alias(name) for name, flag in tallies.items()),
+        F.when(late, F.struct(*records.columns)).alias("late_record"),
+    )
 
     def update(batch: DataFrame, marks: Marks) -> None:
         hours = Table.open(batch.sparkSession, path)
-        hours.side("late").append(batch.where(late), marks)
-        news = batch.select(
-            utc_hour("fetched_at").alias("window_start"),
-            *(counts.cast("long").alias(name) for name, counts in tallies.items()),
-        )
+        batch, size = materialize_counted(batch)
+        if hours.exists and not size:
+            return
+        hours.side("late").append(batch.where("late_count").select("late_record.*"), marks)
+        news = count_where(batch, {name: F.col(name) for name in tallies}, ["window_start"])
         by_hour = hours.read_or_empty(news).union(news).groupBy("window_start")
         hours.replace(by_hour.agg(*(F.sum(name).alias(name) for name in tallies)), marks=marks)
 
-    return for_each_batch_once(first_arrivals(records.withWatermark("landed_at", disorder)), update)
+    return for_each_batch_once(first_arrivals(judged), update)
 
 
 def _run_status(events: DataFrame, limit_minutes: int) -> DataFrame:
@@ -89,6 +99,7 @@ def track_runs(
 
     def update(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
+        batch = materialize(batch.distinct())
         events = table.side("events").append(batch, marks).read()
         judged = _run_status(with_keys_of(events, batch, ["run_id"]), limit_minutes)
         table.replace(replace_by_keys(table.read_or_empty(judged), judged, ["run_id"]), marks=marks)

@@ -4,53 +4,62 @@ Each replays its tables in arrival order, stopping and resuming the job between
 returns the table that the job kept.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
+from tierlake.breweries import BREWERIES
 from tierlake.scratch import scratch_folder
-from tierlake.sources.exports import read_export
+from tierlake.sources.archive import RECENCY
+from tierlake.sources.exports import read_export, read_feed_log
 from tierlake.sources.tables import table_scan
 from tierlake.streaming import ingest, monitors
 from tierlake.streaming.replay import replay
 
-ARRIVAL = {"raw_breweries": "landed_at", "feed_runs": "started_at", "feed_pages": "fetched_at"}
 
-
-def _replayed(spark: SparkSession, sf_dir: str, job, *tables: str) -> DataFrame:
+def _replayed(job: Callable[..., DataStreamWriter], *archives: tuple[DataFrame, str]) -> DataFrame:
+    spark = archives[0][0].sparkSession
     path = scratch_folder(spark)
-    archives = [(read_export(spark, sf_dir, name), ARRIVAL[name]) for name in tables]
     replay(partial(job, path=path), *archives)
     return table_scan(spark, path)
 
 
 def stream_pages_to_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records unpacked from a stream of page responses, each page exactly once."""
-    records = _replayed(spark, sf_dir, ingest.unpack_pages, "feed_pages")
+    pages = read_export(spark, sf_dir, "feed_pages")
+    records = _replayed(ingest.unpack_pages, (pages, "fetched_at"))
     origin = ["run_id", "page", "element_no", "fetched_at"]
     return records.select(*origin, "id", "brewery_type", "country", "longitude", "latitude")
 
 
 def stream_distinct_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct record of a stream of daily full loads, passed on once."""
-    return _replayed(spark, sf_dir, ingest.append_distinct_records, "raw_breweries")
+    records = read_export(spark, sf_dir, "raw_breweries")
+    return _replayed(ingest.append_distinct_records, (records, "landed_at"))
 
 
 def stream_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated table that a stream of raw records leaves, late records notwithstanding."""
-    return _replayed(spark, sf_dir, ingest.upsert_curated, "raw_breweries").drop("record_id")
+    records = read_export(spark, sf_dir, "raw_breweries")
+    return _replayed(ingest.upsert_curated, (records, "landed_at")).drop("record_id")
 
 
 def stream_summary_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The live counts per type and country after a stream of raw records."""
-    return _replayed(spark, sf_dir, ingest.maintain_summary, "raw_breweries")
+    needed = [*BREWERIES.keys, *BREWERIES.group_by, *RECENCY, "landed_at"]
+    records = read_export(spark, sf_dir, "raw_breweries").select(*needed)
+    return _replayed(ingest.maintain_summary, (records, "landed_at"))
 
 
 def stream_quality_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incomplete and late records per hour of fetch time, counted as they arrived."""
-    return _replayed(spark, sf_dir, monitors.watch_quality, "raw_breweries")
+    records = read_export(spark, sf_dir, "raw_breweries")
+    return _replayed(monitors.watch_quality, (records, "landed_at"))
 
 
 def stream_run_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which runs delivered every page in time, from the streams of runs and of pages."""
-    return _replayed(spark, sf_dir, monitors.track_runs, "feed_runs", "feed_pages")
+    log = read_feed_log(spark, sf_dir)
+    return _replayed(monitors.track_runs, (log.runs, "started_at"), (log.pages, "fetched_at"))

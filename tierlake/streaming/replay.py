@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierlake.scratch import scratch_folder
+from tierlake.scratch import QUICK_PARQUET, scratch_folder, scratch_scope
 
 
+@scratch_scope()
 def replay(
     job: Callable[..., DataStreamWriter], *archives: tuple[DataFrame, str], deliveries: int = 3
 ) -> None:
@@ -39,5 +40,5 @@ def replay(
     for start, end in zip(cuts, cuts[1:]):
         for (rows, arrival), inbox in zip(archives, inboxes):
             due = rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-            due.write.mode("append").parquet(inbox)
+            due.write.mode("append").options(**QUICK_PARQUET).parquet(inbox)
         writer.trigger(availableNow=True).start().awaitTermination()

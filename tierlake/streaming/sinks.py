@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tierlake.scratch import materialize, scratch_scope
+from tierlake.scratch import scratch_scope
 from tierlake.sources.tables import Marks
 
 
 def for_each_batch_once(
     stream: DataFrame, handle: Callable[[DataFrame, Marks], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch to `handle`, computed once, with marks that name it.
+    """A writer that hands each micro-batch to `handle`, with marks that name it.
 
     After a failure Spark offers the last batch again. A table that was written with the batch's
     marks skips it the second time, so each table takes in each batch exactly once.
@@ -22,7 +22,7 @@ def for_each_batch_once(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(materialize(batch), {f"stream {query_id}": batch_id})
+            handle(batch, {f"stream {query_id}": batch_id})
 
     return stream.writeStream.outputMode("update").foreachBatch(handle_batch)
 
@@ -32,7 +32,8 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     `dropDuplicates` would send every copy of a row to the one task that holds its state. As an
     aggregation, copies collapse in the tasks that read them. A watermark on one of the columns
-    bounds the state. The result needs update mode, which `for_each_batch_once` sets.
+    bounds the state. The result needs update mode, which `for_each_batch_once` sets, and each of
+    its batches must be computed in full for the state to advance.
     """
     # In a stream, current_timestamp is the time of the batch and stays the same on a retry.
     sightings = stream.withColumn("_batch_time", F.current_timestamp())
