@@ -1,24 +1,30 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.awkward_exports import awkward_tables
 from tests.support import write_exports
+from tierlake.filesystem import Location
+from tierlake.plans.refresh import Lake
 from tierlake.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC and off the full hour shows up any result that depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -39,6 +45,17 @@ def awkward_exports(spark, tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture
+def path(tmp_path) -> str:
+    """A place for a table or a raw folder that does not exist yet."""
+    return str(tmp_path / "data set")
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake.under(str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change settings of the session for one test."""
@@ -55,3 +72,22 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_writing(monkeypatch):
+    """Expect a block to be killed when it has written a table's rows but not yet published them."""
+    create_text = Location.create_text
+
+    @contextmanager
+    def stopping(table_path: str):
+        def create_or_stop(file: Location, text: str) -> None:
+            if f"{table_path}/_versions/" in file.qualified():
+                raise RuntimeError("killed by the test")
+            create_text(file, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
+            patch.setattr(Location, "create_text", create_or_stop)
+            yield
+
+    return stopping

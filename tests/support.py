@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierlake.sources.exports import SCHEMAS
+from tierlake.sources.feeds import FeedLog
+from tierlake.sources.tables import Table, write_partitioned
 
 
 def day(number: int) -> date:
@@ -45,6 +48,41 @@ def archive(spark: SparkSession, loads: dict[int, list[dict]]) -> DataFrame:
     return frame(spark, "raw_breweries", rows)
 
 
+def curated_table(spark: SparkSession, path: str, rows: list[dict]) -> Table:
+    """A curated table, stored by country, whose rows were last processed on 1 March."""
+    stamped = [{"updated_at": at(1)} | row for row in rows]
+    return write_partitioned(frame(spark, "stored_breweries", stamped), path, ["country"])
+
+
+def _body(page: list | str) -> str:
+    return page if isinstance(page, str) else json.dumps(page)
+
+
+def raw_files(spark: SparkSession, *pages: list | str, modified: datetime = at(12)) -> DataFrame:
+    """The files of feed 1, from page 1 on, each given as its records or as its text."""
+    rows = [(1, number, modified, _body(page)) for number, page in enumerate(pages, 1)]
+    return frame(spark, "raw_files", rows)
+
+
+def one_run(
+    spark: SparkSession, run_id: int, total: int, *pages: list | str, feed_id: int = 1
+) -> FeedLog:
+    """A run on the day of March that is its id, in which the feed answered with the given pages."""
+    run = (run_id, feed_id, day(run_id), 1, at(run_id), 200, json.dumps({"total": total}))
+    answers = [(run_id, n, at(run_id), 1, 200, _body(page)) for n, page in enumerate(pages, 1)]
+    return FeedLog(frame(spark, "feed_runs", [run]), frame(spark, "feed_pages", answers))
+
+
+def mirror_feed(folder: Path, records: list, page_size: int, total: int | None = None) -> str:
+    """Save the responses of a feed as files named after their requests; returns the feed's URL."""
+    folder.mkdir(exist_ok=True)
+    (folder / "meta").write_text(json.dumps({"total": total or len(records)}))
+    for page, start in enumerate(range(0, len(records), page_size), 1):
+        body = json.dumps(records[start : start + page_size])
+        Path(f"{folder}?page={page}&per_page={page_size}").write_text(body)
+    return folder.as_uri()
+
+
 def write_exports(folder: Path, tables: dict[str, list]) -> str:
     """Write a folder of exports; the tables that are not given are empty."""
     for name in SCHEMAS:
@@ -68,6 +106,17 @@ def edit_distance(a: str, b: str) -> int:
     return above[-1]
 
 
+def groups_of(nodes, links) -> set[frozenset]:
+    """The connected groups of a graph, by merging sets."""
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            small, large = sorted([group[a], group[b]], key=len)
+            large |= small
+            group |= dict.fromkeys(small, large)
+    return {frozenset(members) for members in group.values()}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over a folder of exports, each a view under its own name."""
     with duckdb.connect() as connection:

@@ -19,8 +19,10 @@ from tierlake.streaming import sql as streaming_sql
 EXPECTED = {
     plans.extract_to_raw: plans_sql.FILES_REPLACED_BY_NAME,
     plans.extract_all_or_nothing: plans_sql.FILES_OF_COMPLETE_RUNS,
+    plans.archive_raw_files: plans_sql.ARCHIVED_RECORDS,
     plans.raw_to_curated_first_load: plans_sql.FIRST_CURATED_TABLE,
     plans.raw_to_curated_merge: plans_sql.MERGED_CURATED_TABLE,
+    plans.curated_version_diff: plans_sql.VALUES_CHANGED_BY_MERGE,
     plans.raw_scan_with_quarantine: plans_sql.SCREENED_ELEMENTS,
     plans.curate_changed_files_only: plans_sql.TABLE_WITH_CHANGED_FILES,
     plans.curated_merge_new_field: plans_sql.TABLE_WITH_TAP_COUNTS,
@@ -72,10 +74,13 @@ EXPECTED = {
     quality.run_reconciliation: quality_sql.ANNOUNCED_AND_DELIVERED,
     quality.stale_raw_files: quality_sql.STALE_FILES,
     quality.fetch_health: quality_sql.REQUESTS_PER_HOUR,
+    quality.feed_availability: quality_sql.AVAILABILITY_PER_FEED_AND_DAY,
+    quality.pages_to_refetch: quality_sql.PAGES_FAILED_IN_LATEST_RUNS,
     quality.feed_volume_alerts: quality_sql.VOLUME_PER_FEED_AND_DAY,
     quality.type_mix_drift: quality_sql.TYPE_MIX_DISTANCES,
     quality.quality_trend_alerts: quality_sql.RESULTS_AGAINST_THEIR_WEEK,
     quality.quality_incidents: quality_sql.INCIDENTS,
+    quality.quality_alert_digest: quality_sql.BREACH_CHANGES_PER_FEED_AND_DAY,
     analytics.load_change_feed: analytics_sql.CHANGES_BETWEEN_LOADS,
     analytics.listing_history: analytics_sql.LISTING_VERSIONS,
     analytics.listing_best_known_values: analytics_sql.LAST_KNOWN_VALUES,
@@ -96,3 +101,8 @@ EXPECTED = {
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_on_the_exports(spark, exports, query):
     assert_matches_sql(query(spark, exports), EXPECTED[query], exports)
+
+
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_on_awkward_rows(spark, awkward_exports, query):
+    assert_matches_sql(query(spark, awkward_exports), EXPECTED[query], awkward_exports)
