@@ -1,13 +1,15 @@
 """The command line, from a mirrored feed to checked and compacted tables."""
 
-import json
+from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, mirror_feed
+from tests.support import assert_rows, mirror_feed, raw_files
 from tierlake import cli
+from tierlake.sources.raw_folder import land_pages
 from tierlake.sources.tables import Table, table_scan
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
 RECORDS = [
     {"id": "a", "name": "Old Mill", "brewery_type": "micro", "country": "N"},
     {"id": "b", "name": "Elm Ales", "brewery_type": "micro", "country": " N"},
@@ -42,14 +44,22 @@ def test_stages_run_one_by_one(spark, lake, fetching):
 
 
 def test_a_breached_rule_sets_the_exit_status(spark, tmp_path, lake, path, fetching):
-    rule = {"rule_name": "named", "kind": "completeness", "field_name": "name"}
-    rules, log = tmp_path / "rules.json", str(tmp_path / "log")
+    log = str(tmp_path / "log")
+    check = ["check", "--archive", path, "--rules", f"{EXAMPLES}/quality_rules.json", "--log", log]
     cli.main(["extract", *fetching])
     cli.main(["archive", "--raw", lake.raw, "--archive", path])
-    for limit, status in ((0.5, 0), (0.1, cli.BREACHED)):
-        rules.write_text(json.dumps([rule | {"test_name": "present", "max_failed_share": limit}]))
-        assert cli.main(["check", "--archive", path, "--rules", str(rules), "--log", log]) == status
-    assert_rows(table_scan(spark, log).select("checked", "failed"), [(3, 1)])
+    assert cli.main(check) == cli.BREACHED
+    assert cli.main([*check, "--load-date", "2024-03-04"]) == 0
+    failures = table_scan(spark, log).where("failed > 0").select("rule_name", "checked", "failed")
+    assert_rows(failures, [("name_present", 3, 1)])
+
+
+def test_dataset_settings_come_from_a_file(spark, lake):
+    land_pages(raw_files(spark, [{"order_no": 1, "billing_city": " Elm "}]), lake.raw)
+    settings = f"{EXAMPLES}/orders_dataset.json"
+    cli.main(["curate", "--raw", lake.raw, "--curated", lake.curated, "--dataset", settings])
+    orders = table_scan(spark, lake.curated).select("order_no", "status", "city")
+    assert_rows(orders, [(1, "Unknown", "Elm")])
 
 
 def test_a_named_query_is_written_to_a_new_folder(spark, exports, path):
