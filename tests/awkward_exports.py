@@ -24,6 +24,7 @@ POOLS = {
     "postal_code": [None, "", "A1.B", "Z9.B", "A1xB", "A1.C", "12", "12\n", "١٢"],
     "phone": [None, "", "123456", "123-4567", "1" * 16],
 }
+USUAL = ["", "x", "micro", "x", None, None, "x", "x", "A1.B", "Norland", "1.5", "0", *["x"] * 4]
 BROKEN_BODIES = [
     "",
     " ",
@@ -45,13 +46,10 @@ def _record(rng: random.Random) -> dict:
     # Most fields repeat a value, so that records are often equal or differ in one place only.
     return {
         name: rng.choice(POOLS.get(name, TEXTS)) if name == "id" or rng.random() < 0.3 else usual
-        for name, usual in zip(RECORD_FIELDS, _USUAL)
+        for name, usual in zip(RECORD_FIELDS, USUAL)
     }
 
 
-_USUAL = ["", "x", "micro", "x", None, None, "x", "x", "A1.B", "Norland", "1.5", "0", *["x"] * 4]
-
-
 def _body(rng: random.Random) -> str:
     if rng.random() < 0.3:
         return rng.choice(BROKEN_BODIES)
@@ -104,7 +102,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for run_id in range(24):
         started = moment([9, 11])
         body = rng.choice([f'{{"total": {total}}}' for total in TOTALS] + [None, '{"total"'])
-        runs.append((run_id, rng.randint(1, 6), started.date(), rng.randint(1, 2), started, status(), body))
+        feed_id, attempt = rng.randint(1, 6), rng.randint(1, 2)
+        runs.append((run_id, feed_id, started.date(), attempt, started, status(), body))
         for page in rng.sample(range(5), 4):
             elapsed = rng.choice([None, 5, 7, 4_000_000])
             pages.append((run_id, page, started + delay(), elapsed, status(), _body(rng), None))
@@ -128,7 +127,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "feed_runs": runs,
         "feed_pages": _with_copies(rng, pages),
         "raw_files": [
-            *((feed, page, moment([1, 8, 8]), _body(rng)) for feed in range(5) for page in (1, 2, 5)),
+            *((feed, n, moment([1, 8, 8]), _body(rng)) for feed in range(5) for n in (1, 2, 5)),
             *((7, page, moment([1, 8]), body) for page, body in enumerate(BROKEN_BODIES)),
         ],
         "stored_breweries": _with_copies(rng, [r for r in stored if r[0] not in ("id0", "id1")]),

@@ -25,7 +25,8 @@ def fetching(tmp_path, lake) -> list[str]:
 
 
 def test_refresh_and_maintenance(spark, lake, fetching, capsys):
-    assert cli.main(["refresh", *fetching, "--curated", lake.curated, "--summary", lake.summary]) == 0
+    tables = ["--curated", lake.curated, "--summary", lake.summary]
+    assert cli.main(["refresh", *fetching, *tables]) == 0
     assert "0 pages skipped" in capsys.readouterr().out
 
     cli.main(["compact", lake.curated])

@@ -19,7 +19,7 @@ ELM = {"id": "a", "brewery_type": "micro", "address_1": "1 Elm", "country": "N",
 FIRST_LOAD = [
     ELM,
     ELM | {"longitude": -1.0},
-    {"id": " b ", "brewery_type": "micro ", "address_2": " Unit 2", "country": " N", "longitude": 3},
+    {"id": " b ", "brewery_type": "micro ", "address_2": " Unit", "country": " N", "longitude": 3},
     {"id": "c", "brewery_type": "planning", "address_3": "Rear", "not_in_schema": 1},
     {"id": "d", "brewery_type": "brewpub", "address_1": " ", "address_2": "Unit 4", "country": "E"},
     {"id": "e", "country": "N", "longitude": "n/a"},
@@ -46,7 +46,7 @@ def load(spark, lake):
 def test_the_first_load_cleans_each_distinct_record(load):
     expected = [
         ("a", "micro", "1 Elm", "N", -1.0),
-        ("b", "micro", "Unit 2", "N", 3.0),
+        ("b", "micro", "Unit", "N", 3.0),
         ("c", "planning", "Rear", "Unknown", None),
         ("d", "brewpub", "", "E", None),
         ("e", None, None, "N", None),
@@ -66,9 +66,10 @@ def test_a_second_load_updates_moves_inserts_and_keeps(load):
 def test_the_summary_after_two_loads_under_each_policy(spark, lake, load):
     exact = [("micro", "N", 2), ("micro", "Unknown", 1), ("brewpub", "N", 1), ("nano", "S", 1)]
     untyped, stale = [(None, "N", 1)], [("planning", "Unknown", 1), ("brewpub", "E", 1)]
+    null_safe = replace(BREWERIES, null_safe_summary=True)
     policies = {
         "merged": ({}, exact + untyped * 2 + stale),
-        "null_safe": ({"spec": replace(BREWERIES, null_safe_summary=True)}, exact + untyped + stale),
+        "null_safe": ({"spec": null_safe}, exact + untyped + stale),
         "replaced": ({"replace": True}, exact + untyped),
     }
     for number, page in enumerate([FIRST_LOAD, SECOND_LOAD], 1):

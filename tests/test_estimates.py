@@ -53,7 +53,8 @@ def test_running_distinct(spark, folder, records):
 
 
 def test_a_large_load_stored_twice_stays_small_and_counts_once(spark, path):
-    load = spark.range(300_000).selectExpr("string(id)", "'N' country", "DATE'2024-03-04' load_date")
+    columns = ["string(id)", "'N' AS country", "DATE'2024-03-04' AS load_date"]
+    load = spark.range(300_000).selectExpr(*columns)
     for _ in range(2):
         sketches = estimates.store_load_sketches(load, path).read()
     (row,) = estimates.running_distinct(sketches).collect()

@@ -27,7 +27,7 @@ def distances(points: list[tuple]) -> np.ndarray:
 def neighbours_by_hand(points: list[tuple]) -> list[tuple]:
     result = []
     for point, row in zip(points, distances(points)):
-        near = sorted((int(row[other]), points[other][0]) for other in np.flatnonzero(row <= 25_000))
+        near = sorted((int(row[n]), points[n][0]) for n in np.flatnonzero(row <= 25_000))
         result += [(point[0], rank, key, metres) for rank, (metres, key) in enumerate(near[:3], 1)]
     return result
 

@@ -29,11 +29,8 @@ def skewed(spark, settings):
 
 
 def columns_read(plan: str) -> set[str]:
-    return {name for scan in re.findall(r"FileScan parquet \[(.*?)]", plan) for name in _names(scan)}
-
-
-def _names(attributes: str) -> list[str]:
-    return re.findall(r"(\w+)#", attributes)
+    scans = " ".join(re.findall(r"FileScan parquet \[(.*?)]", plan))
+    return set(re.findall(r"(\w+)#", scans))
 
 
 def test_the_summary_reads_three_columns(spark, exports):

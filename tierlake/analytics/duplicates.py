@@ -23,7 +23,8 @@ def similar_name_pairs(curated: DataFrame, max_edits: int = 2, min_length: int =
     bearers = materialize(
         curated.where(has_text("id") & has_text("country") & has_text("city"))
         .where(F.length("name") >= min_length)
-        .select("id", "country", ascii_lower("city").alias("city"), ascii_lower("name").alias("text"))
+        .withColumns({"city": ascii_lower("city"), "text": ascii_lower("name")})
+        .select("id", *name)
         .distinct()
     )
     names = materialize(bearers.groupBy(*name).count())

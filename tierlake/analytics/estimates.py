@@ -56,7 +56,7 @@ def store_load_sketches(records: DataFrame, path: str) -> Table:
 
 
 def running_distinct(sketches: DataFrame) -> DataFrame:
-    """From stored sketches, the ids that each country had in each load and in all loads up to it."""
+    """From stored sketches, each country's ids in each load and in all loads up to it."""
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("country").orderBy("load_date"))
     return sketches.select(
         "country",
@@ -96,14 +96,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float =
             F.count("*").alias("filled_count"),
             F.expr(f"approx_top_k(value, {most}, {counters})").alias("top"),
         )
-        .select("field_name", "filled_count", F.inline("top").alias("field_value", "count_estimate"))
+        .select("*", F.inline("top").alias("field_value", "count_estimate"))
         .where(F.col("count_estimate") >= 0.75 * min_share * F.col("filled_count"))
         .select("field_name", "field_value", "filled_count", "count_estimate")
     )
 
 
 def audit_sample(curated: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
-    """Draw `size` distinct ids per country by a seeded hash, so row order and repeats do not matter."""
+    """Draw `size` distinct ids per country by a seeded hash, which ignores order and repeats."""
     ids = curated.where(has_text("id")).select("country", "id").distinct()
     populations = ids.groupBy("country").agg(F.count("*").alias("population"))
     lot = F.xxhash64(F.lit(seed).cast("long"), "country", "id")

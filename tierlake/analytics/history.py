@@ -58,7 +58,7 @@ def change_feed(records: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
 
 
 def versions(records: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
-    """Every version of each key, valid from its first load until the next version (type 2 history)."""
+    """Every version of each key, valid from its first load until the next version begins."""
     timeline, values = _timeline(spec), F.struct(*spec.value_names)
     return (
         load_snapshots(records, spec)
@@ -82,14 +82,17 @@ def transitions(records: DataFrame, column: str, spec: DatasetSpec = BREWERIES)
         .withColumn("from_value", F.lag(column).over(_timeline(spec)))
         .where(F.col("from_value") != F.col(column))
         .groupBy("from_value", F.col(column).alias("to_value"))
-        .agg(F.count("*").alias("transition_count"), F.count_distinct(*spec.keys).alias("key_count"))
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.count_distinct(*spec.keys).alias("key_count"),
+        )
     )
     departures = F.sum("transition_count").over(Window.partitionBy("from_value"))
     return moves.withColumn("from_share", F.col("transition_count") / departures)
 
 
 def presence(records: DataFrame, grace_loads: int = 2, spec: DatasetSpec = BREWERIES) -> DataFrame:
-    """When each key was delivered. It is `gone` once more than `grace_loads` loads have lacked it."""
+    """When each key was delivered. It is `gone` after more than `grace_loads` loads without it."""
     days = distinct_dates(records)
     loads, seen = date_array(days), F.col("seen")
     number = F.array_position(loads, F.col("load_date")).cast("int")

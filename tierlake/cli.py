@@ -52,6 +52,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         args.at,
         args.dataset,
         page_size=args.page_size,
+        on_error=args.on_error,
         retry_delay=args.retry_delay,
     )
     print(done.report())
@@ -122,6 +123,7 @@ _OPTIONS = {
     "--page-size": dict(type=int, default=DAILY_PAGE_SIZE, help="records to ask for per page"),
     "--max-concurrent": dict(type=int, default=Client.max_concurrent, help="requests in flight"),
     "--all-or-nothing": dict(action="store_true", help="land only runs that got every page"),
+    "--on-error": dict(choices=["skip", "fail"], default="skip", help="when a page or feed fails"),
     "--retry-delay": dict(type=float, default=300, help="seconds before a failed stage is retried"),
     "--raw": dict(required=True, help="the raw folder"),
     "--curated": dict(required=True, help="the curated table"),
@@ -146,8 +148,9 @@ _OPTIONS = {
 }
 
 _FETCHING = ("--feed", "--page-size", "--max-concurrent", "--raw")
+_FAILING = ("--on-error", "--retry-delay")
 _COMMANDS = {
-    refresh: (*_FETCHING, "--curated", "--summary", "--at", "--dataset", "--retry-delay"),
+    refresh: (*_FETCHING, "--curated", "--summary", "--at", "--dataset", *_FAILING),
     extract: (*_FETCHING, "--all-or-nothing"),
     curate: ("--raw", "--curated", "--at", "--dataset", "--strict"),
     summarize: ("--curated", "--summary", "--dataset", "--replace"),

@@ -1,7 +1,7 @@
 """Ranking the newest load's records by how unlike the earlier loads they are.
 
 A record is described by traits, such as the pattern of each field or the region in which it lies
-given its country. The model is a table of how surprising each value of each trait was in the earlier
+given its country. The model is a table of how often each trait had each value in the earlier
 loads. No rule says what is wrong: whatever has rarely or never been seen scores high.
 """
 
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import RECORD_FIELDS
+from tierlake.functions.conditions import any_of
 from tierlake.functions.text import phone_key, shape_of
 from tierlake.learning.suggestions import map_square
-from tierlake.operators.cleaning import coerce_numeric
+from tierlake.operators.cleaning import coerce_numeric, trim_strings
 from tierlake.operators.joins import lookup
 from tierlake.operators.ranking import number_rows
 from tierlake.scratch import materialize
@@ -35,24 +36,27 @@ def _pattern(name: str) -> Column:
 
 def _traits(records: DataFrame, *keep: str) -> DataFrame:
     """One row per record and `trait`, with its `value` and the value it is judged `given`."""
+    # Padding is harmless and comes in all fields at once, so it is one trait and in no pattern.
+    padded = any_of(~F.col(name).eqNullSafe(F.trim(name)) for name in RECORD_FIELDS)
+    trimmed = trim_strings(records.withColumn("padded", padded), RECORD_FIELDS)
     patterns = {f"{name}_pattern": _pattern(name) for name in RECORD_FIELDS}
-    typed = coerce_numeric(records.withColumns(patterns), ["longitude", "latitude"])
-    anything, country = F.lit(""), F.trim("country")
-    traits = {
-        **{name: (anything, F.col(name)) for name in patterns},
-        "type": (anything, F.trim("brewery_type")),
-        "country": (anything, country),
-        "state_agrees": (anything, F.trim("state").eqNullSafe(F.trim("state_province"))),
-        "street_agrees": (anything, F.trim("street").eqNullSafe(F.trim("address_1"))),
-        "region_in_country": (country, map_square(30)),
-        "postal_shape_in_country": (country, shape_of(F.trim("postal_code"))),
-        "dialling_code_in_country": (country, F.substring(phone_key("phone"), 1, 3)),
+    typed = coerce_numeric(trimmed.withColumns(patterns), ["longitude", "latitude"])
+    anywhere = {
+        **{name: F.col(name) for name in (*patterns, "padded", "brewery_type", "country")},
+        "state_agrees": F.col("state").eqNullSafe(F.col("state_province")),
+        "street_agrees": F.col("street").eqNullSafe(F.col("address_1")),
+    }
+    in_country = {
+        "region_in_country": map_square(30),
+        "postal_shape_in_country": shape_of("postal_code"),
+        "dialling_code_in_country": F.substring(phone_key("phone"), 1, 3),
     }
     rows = [
-        F.struct(F.lit(name).alias("trait"), given.alias("given"), value.cast("string").alias("value"))
-        for name, (given, value) in traits.items()
+        F.struct(F.lit(name), given.alias("given"), value.cast("string").alias("value"))
+        for given, traits in ((F.lit(""), anywhere), (F.col("country"), in_country))
+        for name, value in traits.items()
     ]
-    return typed.select(*keep, F.inline(F.array(*rows)))
+    return typed.select(*keep, F.inline(F.array(*rows)).alias(*_CONTEXT, "value"))
 
 
 def learn_traits(records: DataFrame) -> DataFrame:

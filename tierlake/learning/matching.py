@@ -99,7 +99,8 @@ def score_reviews(reviews: DataFrame, curated: DataFrame, train_before: datetime
         score = F.lit(base_rate or 0.0)
     else:
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(examples)
-        terms = (F.col("evidence")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("evidence")[i] * weight for i, weight in enumerate(weights))
         score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return scored.select("review_id", "same_place", score.alias("match_score")).withColumn(
         "predicted_same", F.col("match_score") >= 0.5

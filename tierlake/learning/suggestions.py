@@ -72,7 +72,8 @@ def _fit(examples: DataFrame, classes: DataFrame, min_share: float) -> Callable:
             NaiveBayes(labelCol="class", smoothing=0.1),
         ]
     ).fit(examples)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+    labels = model.stages[0].labels
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     confidence = F.array_max(vector_to_array("probability"))
     return lambda rows: names.transform(model.transform(rows)).withColumn("confidence", confidence)
 

@@ -95,7 +95,7 @@ def clean(records: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> Da
 def clean_distinct(records: DataFrame, spec: DatasetSpec, keep: Iterable[str] = ()) -> DataFrame:
     """Clean each distinct record once.
 
-    Records are compared typed but untrimmed, so two that differ only in padding give two equal rows.
+    Records are compared typed but untrimmed, so two that differ only in padding both stay.
     """
     keep = list(keep)
     typed = coerce_fields(project(records, [*spec.fields, *keep]), spec)

@@ -87,7 +87,7 @@ def _touching_cells(crowded: DataFrame, radius_m: int, small_patch: int) -> Data
 
 
 def _with_parts(patch_pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Every part `a` of the first patch with every part `b` of the second; parts are (patch, part)."""
+    """Each part `a` of the first patch with each part `b` of the second, from (patch, part)."""
     with_first = patch_pairs.join(parts.toDF("a_patch", "a"), "a_patch")
     return with_first.join(parts.toDF("b_patch", "b"), "b_patch")
 

@@ -46,7 +46,9 @@ def with_own_cube(points: DataFrame, side: Column | float) -> DataFrame:
     return points.withColumns({c: F.floor(F.col(axis) / side) for c, axis in zip(CUBE, AXES)})
 
 
-def with_cubes_in_reach(points: DataFrame, reach: Column | float, side: Column | float) -> DataFrame:
+def with_cubes_in_reach(
+    points: DataFrame, reach: Column | float, side: Column | float
+) -> DataFrame:
     """Repeat each point for every cube that can hold another point within `reach` metres."""
     for cube, axis in zip(CUBE, AXES):
         first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
@@ -67,6 +69,7 @@ def pairs_in_reach(points: DataFrame, others: DataFrame, reach: float) -> DataFr
     The caller must keep one side sparse, since two crowds would give all their pairs.
     """
     side = 2 * reach
-    near = with_cubes_in_reach(points, reach, side).select(*CUBE, F.struct(*points.columns).alias("a"))
-    held = with_own_cube(others, side).select(*CUBE, F.struct(*others.columns).alias("b"))
+    a, b = F.struct(*points.columns).alias("a"), F.struct(*others.columns).alias("b")
+    near = with_cubes_in_reach(points, reach, side).select(*CUBE, a)
+    held = with_own_cube(others, side).select(*CUBE, b)
     return near.join(held, CUBE).where(straight_within(F.col("a"), F.col("b"), reach)).drop(*CUBE)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.operators.joins import lookup, without_keys_of
-from tierlake.operators.ranking import count_up
+from tierlake.operators.ranking import count_up, drop_copies
 from tierlake.scratch import materialize_measured
 
 
@@ -156,7 +156,7 @@ def real_changes(
 ) -> DataFrame:
     """The source rows, one per key, that are new or differ in `compared` from a stored row."""
     differing = _beside_offer(target, source, keys, "inner").where(_offer_differs(compared))
-    changed = differing.select("_offer.*").dropDuplicates(list(keys))
+    changed = drop_copies(differing.select("_offer.*"), keys)
     return changed.unionByName(without_keys_of(source, target, keys))
 
 

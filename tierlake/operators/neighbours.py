@@ -1,4 +1,4 @@
-"""Exact k nearest neighbours on the Earth, with work that grows with the points and not their density.
+"""Exact k nearest neighbours on the Earth, at a cost that does not grow with their density.
 
 A fixed grid would compare all pairs of a dense city. Instead every point first gets its own search
 radius: the points next to it along a space-filling curve are mostly near it, and the k-th nearest
@@ -26,7 +26,7 @@ from tierlake.operators.grid import (
     with_own_cube,
 )
 from tierlake.operators.joins import lookup
-from tierlake.operators.ranking import top_per_group
+from tierlake.operators.ranking import shuffle_partitions, top_per_group
 from tierlake.scratch import materialize
 
 _CURVE_BITS = 30
@@ -48,14 +48,17 @@ def _with_search_radius(candidates: DataFrame, k: int, max_distance_m: int) -> D
     """Add a `radius` that holds k other points, or else is the greatest distance allowed."""
     along = Window.partitionBy("stretch").orderBy("curve", "id")
     here = F.struct(*SPOT)
-    beside = {f"beside_{step + k}": F.lag(here, step).over(along) for step in range(-k, k + 1) if step}
-    distances = F.array_sort(F.array(*(whole_metres(here, F.col(name)) for name in beside)))
+    steps = [step for step in range(-k, k + 1) if step]
+    beside = {f"beside_{step + k}": F.lag(here, step).over(along) for step in steps}
+    distances = [F.least(whole_metres(here, F.col(name)), F.lit(max_distance_m)) for name in beside]
+    stretches = shuffle_partitions(candidates)
     return (
         candidates.withColumn("curve", _curve_position())
-        .repartitionByRange("curve", "id")
+        .repartitionByRange(stretches, "curve", "id")
         .withColumn("stretch", F.spark_partition_id())
+        .repartitionById(stretches, "stretch")
         .withColumns(beside)
-        .select(*candidates.columns, F.least(distances[k - 1], F.lit(max_distance_m)).alias("radius"))
+        .select(*candidates.columns, F.sort_array(F.array(*distances))[k - 1].alias("radius"))
     )
 
 
@@ -68,7 +71,8 @@ def _search_grids(spots: DataFrame, candidates: DataFrame, max_distance_m: int)
     own_grid = F.least(F.log(float(_GRID_STEP), widest / reach).cast("int"), F.lit(last_grid))
     searches = with_cubes_in_reach(spots.withColumn("grid", own_grid), reach, side)
     on_all_grids = candidates.withColumn("grid", F.explode(F.sequence(F.lit(0), F.lit(last_grid))))
-    held = with_own_cube(on_all_grids, side).select("grid", *CUBE, F.struct("id", *_POINT).alias("b"))
+    candidate = F.struct("id", *_POINT).alias("b")
+    held = with_own_cube(on_all_grids, side).select("grid", *CUBE, candidate)
     return (
         searches.select("grid", *CUBE, "radius", F.struct(*_POINT).alias("a"))
         .join(held, ["grid", *CUBE])

@@ -75,12 +75,29 @@ def _without_common_ends(entries: DataFrame) -> DataFrame:
 
 
 def _letters(text: str) -> Column:
-    """A 64-bit set of the characters in a text. One edit changes at most two of its bits."""
-    return F.aggregate(
-        F.split(text, ""),
-        F.lit(0).cast("long"),
-        lambda seen, letter: seen.bitwiseOR(bit_for(F.ascii(letter))),
-    )
+    """The characters that a text holds an odd number of times, as 64 bits.
+
+    One edit flips at most two of them, which rules out most pairs without comparing the texts.
+    """
+    none = F.lit(0).cast("long")
+    odd = F.aggregate(F.split(text, ""), none, lambda bits, c: bits.bitwiseXOR(bit_for(F.ascii(c))))
+    return F.coalesce(odd, none)
+
+
+def _compare(entries: DataFrame, max_edits: int, within: Sequence[str], one_set: bool) -> DataFrame:
+    """The pairs of texts that meet in a block and really are within `max_edits` of each other."""
+    ours, theirs = F.col("item"), F.col("other")
+    indexed = entries.where("indexed").select("block", "item").toDF("other_block", "other")
+    # The block comes first because a shuffled join sorts fastest on a number that rarely ties.
+    same_block = [F.col("block") == F.col("other_block"), *(ours[c] == theirs[c] for c in within)]
+    pairs = entries.where(~F.col("indexed")).join(indexed, same_block)
+    pairs = pairs.where(F.bit_count(ours["letters"].bitwiseXOR(theirs["letters"])) <= 2 * max_edits)
+    text, other_text = ours["text"], theirs["text"]
+    if one_set:
+        pairs = pairs.where((F.length(text) > F.length(other_text)) | (text > other_text))
+    distance = F.levenshtein(text, other_text, max_edits).alias("edit_distance")
+    matches = pairs.select("item.*", other_text.alias("other_text"), distance)
+    return matches.where(F.col("edit_distance") >= 0).drop("letters").distinct()
 
 
 def similar_texts(
@@ -125,14 +142,4 @@ def similar_texts(
         entries = materialize(_without_common_ends(crowded))
 
     entries = reduce(DataFrame.unionByName, settled, entries)
-    indexed = entries.where("indexed").select("block", F.col("item").alias("other"))
-    text, other_text = F.col("item.text"), F.col("other.text")
-    unshared = F.bit_count(F.col("item.letters").bitwiseXOR(F.col("other.letters")))
-    pairs = entries.where(~F.col("indexed")).join(indexed, "block").where(unshared <= 2 * max_edits)
-    for name in within:
-        pairs = pairs.where(F.col("item")[name] == F.col("other")[name])
-    if right is None:
-        pairs = pairs.where((F.length(text) > F.length(other_text)) | (text > other_text))
-    distance = F.levenshtein(text, other_text, max_edits).alias("edit_distance")
-    matches = pairs.select("item.*", other_text.alias("other_text"), distance)
-    return matches.where(F.col("edit_distance") >= 0).drop("letters").distinct()
+    return _compare(entries, max_edits, within, one_set=right is None)

@@ -149,7 +149,7 @@ def screen_files(files: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
 def quarantine_bad_records(
     spark: SparkSession, raw_path: str, output_path: str, spec: DatasetSpec = BREWERIES
 ) -> Table:
-    """Screen the raw folder into a table whose `outcome` partitions are accepted and quarantined."""
+    """Screen the raw folder into a table with an accepted and a quarantined `outcome`."""
     screened = screen_files(RawFolder(spark, raw_path).files(), spec)
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     sorted_out = screened.withColumn("outcome", outcome)

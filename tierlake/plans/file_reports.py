@@ -55,7 +55,7 @@ def value_spans(table: Table, column: str) -> DataFrame:
             F.min(F.struct(column)).alias("lowest"),
             F.max(F.struct(column)).alias("highest"),
         )
-        .select("file", (F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)) + 1).alias("start"))
+        .select("file", F.coalesce(F.sum("rows").over(earlier_files) + 1, F.lit(1)).alias("start"))
     )
     return (
         spans.join(starts, "file")

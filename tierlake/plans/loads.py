@@ -211,13 +211,16 @@ def sync_with_deletes(
     return table.replace(kept.unionByName(source), spec.partition_by)
 
 
-def preview_merge(records: DataFrame, stored: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
+def preview_merge(
+    records: DataFrame, stored: DataFrame, spec: DatasetSpec = BREWERIES
+) -> DataFrame:
     """What merging the latest record of each key would do to each partition. Nothing is written."""
     places = list(spec.partition_by)
     types = dict(stored.dtypes)
     here = [(empty_as_null(p) if types[p] == "string" else F.col(p)).alias(p) for p in places]
     held = stored.groupBy(*spec.keys, F.struct(*here).alias("old")).agg(F.count("*").alias("rows"))
-    offered = latest_records(records, spec, places).select(*spec.keys, F.struct(*places).alias("new"))
+    latest = latest_records(records, spec, places)
+    offered = latest.select(*spec.keys, F.struct(*places).alias("new"))
 
     def effects(**places_by_effect):
         return F.array(

@@ -19,7 +19,7 @@ from tierlake.scratch import scratch_folder
 from tierlake.sources.archive import distinct_dates
 from tierlake.sources.exports import export_path, read_export, read_feed_log
 from tierlake.sources.raw_folder import RawFolder
-from tierlake.sources.tables import Table
+from tierlake.sources.tables import Table, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -104,9 +104,9 @@ def curated_merge_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def curated_merge_repaired(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated table after a merge that leaves exactly one row per id."""
-    lake = sandbox_lake(spark, sf_dir, curated=True)
+    stored = write_table(read_export(spark, sf_dir, "stored_breweries"), scratch_folder(spark))
     records = read_export(spark, sf_dir, "raw_breweries")
-    return loads.merge_with_repairs(records, lake.curated, CURATION_TIME).read()
+    return loads.merge_with_repairs(records, stored.path, CURATION_TIME).read()
 
 
 def curated_replay_loads(spark: SparkSession, sf_dir: str) -> DataFrame:

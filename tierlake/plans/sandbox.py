@@ -1,4 +1,4 @@
-"""A throw-away lake restored from exports, on which a job can be run without touching the real one."""
+"""A throw-away lake restored from exports, to try a job without touching the real one."""
 
 from datetime import UTC, datetime
 

@@ -181,7 +181,8 @@ _UNCHANGED = " AND ".join(f"s.{name} IS NOT DISTINCT FROM t.{name}" for name in
 
 TABLE_WITH_REAL_CHANGES = f"""
 WITH source AS (SELECT {sql.CURATED}, {sql.CURATION_TIME} AS updated_at FROM {sql.LATEST})
-SELECT t.* FROM {sql.STORED} t LEFT JOIN source s ON s.id = t.id WHERE s.id IS NULL OR ({_UNCHANGED})
+SELECT t.* FROM {sql.STORED} t LEFT JOIN source s ON s.id = t.id
+WHERE s.id IS NULL OR ({_UNCHANGED})
 UNION ALL
 SELECT s.* FROM source s LEFT JOIN {sql.STORED} t ON s.id = t.id
 WHERE t.id IS NULL OR NOT ({_UNCHANGED})

@@ -60,14 +60,16 @@ def misplaced_listings(
     def km_from_centre(longitude: Column, latitude: Column) -> Column:
         return great_circle_m(longitude, latitude, "centre_east", "centre_north") / 1000
 
+    fits_swapped = is_position(north, east) & (km_from_centre(north, east) <= max_distance_km)
     cause = (
         F.when((east == 0) & (north == 0), "zero")
-        .when(is_position(north, east) & (km_from_centre(north, east) <= max_distance_km), "swapped")
+        .when(fits_swapped, "swapped")
         .when(km_from_centre(-east, north) <= max_distance_km, "sign")
         .otherwise("other")
     )
     return (
         lookup(points, centres, city, "inner")
-        .select(*points.columns, km_from_centre(east, north).alias("distance_km"), cause.alias("cause"))
+        .withColumn("distance_km", km_from_centre(east, north))
         .where(F.col("distance_km") > max_distance_km)
+        .select(*points.columns, "distance_km", cause.alias("cause"))
     )

@@ -82,7 +82,7 @@ def _varies(value: Column) -> Column:
 
 
 def explain_repeated_ids(records: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
-    """For each id that a load holds more than once, whether its records really differ, and where."""
+    """For each id that a load repeats, whether its records really differ, and where."""
     key = ["load_date", "_id"]
     keyed = records.withColumn("_id", trimmed_or_null("id")).where(F.isnotnull("_id"))
     copies = each_record_once(with_repeated_keys(keyed, key), *key, "feed_id", *spec.fields)

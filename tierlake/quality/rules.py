@@ -81,7 +81,7 @@ def _failure(spark: SparkSession, setting: Row, fields: Collection[str]) -> Colu
 
 
 def compile_rules(settings: DataFrame, fields: Collection[str]) -> RuleSet:
-    """Turn a settings table into rules over the given fields. Unusable ones are logged and skipped."""
+    """Turn a settings table into rules over the given fields, logging the unusable ones."""
     rows = settings.limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} rules; split them over several runs")

@@ -127,7 +127,8 @@ WITH {_RULE_VERDICTS},
 failures AS (
     SELECT record_id, string_agg(rule_name, ',' ORDER BY rule_name) AS failed_rules
     FROM verdicts WHERE blocking AND fails GROUP BY 1),
-held AS (SELECT DISTINCT feed_id, load_date, true AS is_held FROM results WHERE blocking AND breached)
+held AS (SELECT DISTINCT feed_id, load_date, true AS is_held
+         FROM results WHERE blocking AND breached)
 SELECT record_id, feed_id, CASE WHEN failed_rules IS NOT NULL THEN 'quarantined'
                                 WHEN is_held THEN 'held' ELSE 'published' END AS outcome,
        failed_rules
@@ -194,7 +195,8 @@ _KM_FROM_CENTRE = {
 LISTINGS_FAR_FROM_THEIR_CITY = f"""
 WITH points AS (
     SELECT DISTINCT id, country, city, longitude, latitude FROM stored_breweries
-    WHERE id <> '' AND country <> '' AND city <> '' AND abs(longitude) <= 180 AND abs(latitude) <= 90),
+    WHERE id <> '' AND country <> '' AND city <> ''
+      AND abs(longitude) <= 180 AND abs(latitude) <= 90),
 centres AS (
     SELECT country, city, list_sort(list(longitude))[(count(*) + 1) // 2] AS east,
            list_sort(list(latitude))[(count(*) + 1) // 2] AS north
@@ -210,7 +212,8 @@ ANNOUNCED_AND_DELIVERED = f"""
 SELECT r.run_id, r.feed_id, r.announced, count(DISTINCT page) AS good_pages,
        count(page) AS record_count, count(DISTINCT {sql.filled("id")}) AS distinct_ids,
        CASE WHEN r.announced IS NULL THEN 'no_total' WHEN count(page) < r.announced THEN 'short'
-            WHEN count(page) > r.announced THEN 'over' WHEN distinct_ids < count(page) THEN 'id_gaps'
+            WHEN count(page) > r.announced THEN 'over'
+            WHEN distinct_ids < count(page) THEN 'id_gaps'
             ELSE 'complete' END AS verdict
 FROM {PLANNED_RUNS} r LEFT JOIN {elements_of(GOOD_PAGES)} e ON e.run_id = r.run_id GROUP BY 1, 2, 3
 """

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw pages are small files. The default would give each task only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
     # A row can be a whole page of JSON, and the default batch of 4,096 of those fills a heap.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streaming state grows with the number of distinct records and must not live on the heap.

@@ -1,4 +1,4 @@
-"""A folder of Parquet exports of a lake, one `NAME.parquet` per table. The named queries read it."""
+"""The input of the named queries: a folder of exports of a lake, one `NAME.parquet` per table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,4 +55,4 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_feed_log(spark: SparkSession, folder: str) -> FeedLog:
     """The exported runs and page responses, as a source that can be played again."""
-    return FeedLog(read_export(spark, folder, "feed_runs"), read_export(spark, folder, "feed_pages"))
+    return FeedLog(*(read_export(spark, folder, name) for name in ("feed_runs", "feed_pages")))

@@ -95,7 +95,7 @@ def unpack_records(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def announced_total() -> Column:
-    """The `total` in a run's metadata, quoted or bare; null unless it is an integer of 0 or more."""
+    """The `total` in a run's metadata, quoted or bare; null unless it is 0, 1, 2 and so on."""
     total = parse_document(ok_body(), "struct<total: string>")["total"]
     return F.regexp_substr(total, F.lit(r"\A[0-9]+\z")).try_cast("long")
 

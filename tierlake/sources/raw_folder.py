@@ -66,7 +66,7 @@ class RawFolder:
 
     @property
     def pages_path(self) -> str:
-        """Where the pages lie now: in the folder itself, or in the edition that the journal names."""
+        """Where the pages lie now: in the folder itself or in the journal's latest edition."""
         edition = self.journal.marks.get(_EDITION)
         return f"{self.path}/{edition}" if edition else str(self.path)
 

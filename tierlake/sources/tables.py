@@ -107,7 +107,7 @@ class Table:
 
         `audit` is shown the written rows before any reader is, and stops the write by raising.
         `rebalance` shuffles the rows so that a small partition becomes one file and a large one is
-        written by many tasks. Turn it off for rows that are arranged already or have few partitions.
+        written by many tasks. Turn it off for rows that are arranged or have few partitions.
         """
         if self.has(marks):
             return self

@@ -70,7 +70,7 @@ class DatasetSpec:
 
     @property
     def text_schema(self) -> str:
-        """The raw fields, all as text: feeds send the same field quoted one day and bare the next."""
+        """The raw fields, all as text: a feed may send a field quoted today and bare tomorrow."""
         return ", ".join(f"`{name}` string" for name in self.fields)
 
     def with_blanks_as_null(self) -> "DatasetSpec":

@@ -4,14 +4,12 @@ Each returns a writer. Give it a checkpoint location and a trigger, and start it
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierlake.breweries import BREWERIES
 from tierlake.functions.documents import array_length, array_records
 from tierlake.operators.cleaning import clean, coerce_fields
 from tierlake.operators.counting import apply_moves, count_moves
-from tierlake.operators.joins import without_keys_of
 from tierlake.operators.merge import newer_than_stored, replace_by_keys
 from tierlake.operators.ranking import drop_copies
 from tierlake.scratch import materialize
@@ -33,13 +31,15 @@ def unpack_pages(pages: DataFrame, path: str, spec: DatasetSpec = BREWERIES) ->
     def append(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
         seen = table.side("responses")
-        news = without_keys_of(batch, seen.read(), PAGE_KEY) if seen.exists else batch
-        news = drop_copies(news, PAGE_KEY)
+        news = drop_copies(batch, PAGE_KEY)
+        if seen.exists:
+            news = news.join(seen.read(), PAGE_KEY, "left_anti")
         parsed = news.withColumn("records", array_records(ok_body(), spec.fields))
         table.append(coerce_fields(unpack_records(parsed, [*PAGE_KEY, "fetched_at"]), spec), marks)
         # The responses are noted last, so that a batch that is offered again is still news.
         reason = failure_reason(array_length(ok_body())).alias("reason")
-        seen.append(news.select(*PAGE_KEY, "fetched_at", "http_status", reason), marks)
+        responses = batch.select(*PAGE_KEY, "fetched_at", "http_status", reason)
+        append_new_keys(seen, responses, PAGE_KEY, marks)
 
     return for_each_batch_once(pages, append)
 
@@ -60,7 +60,9 @@ def append_distinct_records(
     return for_each_batch_once(first_arrivals(records.select(*spec.fields)), append)
 
 
-def upsert_curated(records: DataFrame, path: str, spec: DatasetSpec = BREWERIES) -> DataStreamWriter:
+def upsert_curated(
+    records: DataFrame, path: str, spec: DatasetSpec = BREWERIES
+) -> DataStreamWriter:
     """Keep a curated table at the latest record of each key, whatever the order of arrival.
 
     A row is stamped with its record's `fetched_at` and also keeps its `record_id`; together they

@@ -92,7 +92,7 @@ def track_runs(
     """Keep, per run, whether all its due pages have arrived within the time limit.
 
     Runs and good pages are reduced to small events and kept in the side table `events`. Each batch
-    judges again only the runs that it mentions, so a page may come any time before or after its run.
+    judges again only the runs that it mentions, so a page may come long before or after its run.
     """
     announced = plan_runs(runs, page_size).select("run_id", "started_at", "due_pages")
     delivered = pages.where(array_length(ok_body()) > 0).select(*PAGE_KEY, "fetched_at")

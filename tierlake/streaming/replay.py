@@ -1,6 +1,8 @@
 """Playing archived tables through a streaming job, as for a backfill or a rehearsal."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +17,15 @@ def replay(
 ) -> None:
     """Run `job` on one stream per archive, given as (rows, the timestamp at which each arrived).
 
-    The time that the archives span is cut into `deliveries` periods. The rows of each period are
-    dropped into the folders that the streams watch; the job then starts from its checkpoint, takes
-    in what is new and stops.
+    The rows are cut, in order of arrival, into `deliveries` of similar size. Each is dropped into
+    the folders that the streams watch; the job then starts from its checkpoint, takes in what is
+    new and stops.
     """
     spark = archives[0][0].sparkSession
-    spans = [
-        rows.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-        for rows, arrival in archives
-    ]
-    moments = [moment for span in spans for moment in span if moment is not None] or [0]
-    first, length = min(moments), max(moments) + 1 - min(moments)
-    cuts = [
-        F.timestamp_micros(F.lit(first + length * number // deliveries))
-        for number in range(deliveries + 1)
-    ]
+    times = (rows.select(F.unix_micros(arrival).alias("micros")) for rows, arrival in archives)
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    ends = reduce(DataFrame.union, times).agg(F.percentile_approx("micros", shares, 100)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(end)) for end in (ends or [])[:-1]]
 
     inboxes = [scratch_folder(spark, "inbox") for _ in archives]
     streams = [
@@ -37,8 +33,11 @@ def replay(
         for (rows, _), inbox in zip(archives, inboxes)
     ]
     writer = job(*streams).option("checkpointLocation", scratch_folder(spark, "stream"))
-    for start, end in zip(cuts, cuts[1:]):
+    for start, end in pairwise([None, *cuts, None]):
         for (rows, arrival), inbox in zip(archives, inboxes):
-            due = rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-            due.write.mode("append").options(**QUICK_PARQUET).parquet(inbox)
+            if start is not None:
+                rows = rows.where(F.col(arrival) > start)
+            if end is not None:
+                rows = rows.where(F.col(arrival) <= end)
+            rows.write.mode("append").options(**QUICK_PARQUET).parquet(inbox)
         writer.trigger(availableNow=True).start().awaitTermination()
