@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 from tierlake.catalog import QUERIES
-from tierlake.operators.joins import lookup, without_keys_of
+from tierlake.operators import joins
+from tierlake.operators.joins import broadcast_if_small, lookup, without_keys_of
+from tierlake.quality.sql import REPEATED_IDS
 from tierlake.sources.archive import latest_records
 from tierlake.sources.exports import read_export
 from tierlake.sources.tables import write_partitioned
@@ -57,6 +59,20 @@ def test_joins_split_a_hot_key(skewed):
     assert "skew=true" in final_plan(without_keys_of(skewed, skewed.where("key < '2'"), ["key"]))
 
 
+def test_a_side_is_broadcast_only_while_it_is_small(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    keys = skewed.select("key").distinct()
+    few = broadcast_if_small(keys.where("length(key) < 3"))
+    assert "BroadcastHashJoin" in final_plan(lookup(skewed, few, ["key"], "inner"))
+    assert "Broadcast" not in final_plan(lookup(skewed, broadcast_if_small(keys), ["key"], "inner"))
+
+
+def test_repeated_ids_are_the_same_without_a_broadcast(spark, awkward_exports, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    report = QUERIES["repeated_id_report"](spark, awkward_exports)
+    assert_matches_sql(report, REPEATED_IDS, awkward_exports)
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, path):
     rows = skewed.withColumn("place", F.when(F.length("key") > 2, "large").otherwise("small"))
     files = write_partitioned(rows, path, ["place"]).read().inputFiles()

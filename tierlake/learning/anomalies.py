@@ -13,7 +13,7 @@ from tierlake.functions.conditions import any_of
 from tierlake.functions.text import phone_key, shape_of
 from tierlake.learning.suggestions import map_square
 from tierlake.operators.cleaning import coerce_numeric, trim_strings
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.operators.ranking import number_rows
 from tierlake.scratch import materialize
 
@@ -69,10 +69,10 @@ def score_records(records: DataFrame, model: DataFrame) -> DataFrame:
     """Each record's `anomaly_score`: the bits by which its traits surprise more than is usual."""
     seen, total = F.col("seen"), F.sum("seen")
     usual = (F.sum(seen * F.log2(seen)) / total).alias("usual_log_count")
-    contexts = model.groupBy(*_CONTEXT).agg(usual)
+    contexts = broadcast_if_small(model.groupBy(*_CONTEXT).agg(usual))
     origin = ["record_id", "feed_id", "id"]
     traits = _traits(records.select("record_id", "feed_id", *RECORD_FIELDS).distinct(), *origin)
-    traits = lookup(traits, model, [*_CONTEXT, "value"], null_safe=True)
+    traits = lookup(traits, broadcast_if_small(model), [*_CONTEXT, "value"], null_safe=True)
     excess = F.col("usual_log_count") - F.log2(F.coalesce(seen, F.lit(_UNSEEN)))
     oddest = F.max(F.struct("bits", "trait", "value"))
     return (

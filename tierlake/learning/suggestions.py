@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierlake.breweries import USUAL_TYPES
 from tierlake.functions.geo import is_position
 from tierlake.functions.text import has_text, phone_key, shape_of
-from tierlake.operators.joins import lookup, with_keys_of, without_keys_of
+from tierlake.operators.joins import broadcast_if_small, lookup, with_keys_of, without_keys_of
 from tierlake.scratch import materialize_counted
 from tierlake.sources.archive import latest_records
 
@@ -92,14 +92,14 @@ def suggest_values(
     learns from those `clues` that at least `min_share` of them have. The result has `id`, the value
     that is `listed` if that is a class, the `predicted` one and the model's `confidence`.
     """
-    classes = classes.select(F.col(column).alias("label"))
     label = F.col(column).alias("label")
+    classes = broadcast_if_small(classes.select(label))
     # Every row has this one clue, so the vocabulary is never empty.
     clues = F.array_append(clues, "listing").alias("clues")
     training = with_keys_of(curated.select("id", label, clues), classes, ["label"])
-    unseen = without_keys_of(records.withColumn("id", F.trim("id")), training, ["id"])
+    unseen = without_keys_of(latest_records(records), training, ["id"])
     listed = classes.withColumn("listed", F.col("label"))
-    scored = lookup(latest_records(unseen).select("id", label, clues), listed, ["label"])
+    scored = lookup(unseen.select("id", label, clues), listed, ["label"])
     predict = _fit(training.drop("id"), classes, min_share)
     return predict(scored.drop("label")).select("id", "listed", "predicted", "confidence")
 

@@ -1,8 +1,8 @@
 """Equi-joins against one row per key that stay balanced when a key is hot.
 
-No join here is hinted. Spark broadcasts the keyed side when its measured size is under the
-broadcast threshold and shuffles it otherwise. In the shuffled case adaptive execution splits a hot
-partition, but only if both sides come straight out of an exchange, which a side that was just
+Spark broadcasts the keyed side when it is under the broadcast threshold or has passed
+`broadcast_if_small`, and shuffles it otherwise. In the shuffled case adaptive execution splits a
+hot partition, but only if both sides come straight out of an exchange, which a side that was just
 grouped by the same key does not. Joining with `<=>` hashes on other expressions than the grouping
 did, so the keyed side gets an exchange of its own and the split always applies.
 """
@@ -12,6 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that this library asks Spark to send to every executor, measured as JSON text.
+BROADCAST_BYTES = 32 << 20
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows that are stored and usually few, such as settings or exceptions."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return (rows.agg(size).first()[0] or 0) < BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcasting if they fit. Otherwise a join shuffles them as usual."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
 
 def _join(rows: DataFrame, keyed: DataFrame, keys: Sequence[str], how: str, null_safe: bool):
     if not null_safe:

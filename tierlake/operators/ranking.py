@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.text import ColumnOrName, as_column
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.scratch import materialize
 
 # The most rows that one input row is expanded to inside a single task.
@@ -88,12 +88,12 @@ def number_slices(
         Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     )
     before = F.coalesce(F.sum("_rows").over(earlier), F.lit(0))
-    offsets = (
+    offsets = materialize(
         placed.groupBy(*within, "_part")
         .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
         .select(*within, "_part", (before - F.col("_first") + 1).alias("_offset"))
     )
-    return lookup(placed, offsets, [*within, "_part"], null_safe=True).select(
+    return lookup(placed, broadcast_if_small(offsets), [*within, "_part"], null_safe=True).select(
         *rows.columns, (F.col("_index") + F.col("_offset")).alias(name)
     )
 

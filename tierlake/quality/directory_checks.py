@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tierlake.breweries import ADDRESS_LINES, BREWERIES, RECORD_FIELDS, REQUIRED_FIELDS, USUAL_TYPES
 from tierlake.functions.text import decimal_number, digits_of, first_non_null, fits_shape, has_text
 from tierlake.operators.cleaning import trim_strings
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.quality.checks import (
     check_accuracy,
     check_completeness,
@@ -41,7 +41,8 @@ def related_fields_per_load(records: DataFrame) -> DataFrame:
 
 def plausible_values_per_load(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Values outside their range, set or pattern, or at odds with the record's country."""
-    rows = lookup(trim_strings(records, RECORD_FIELDS), countries, ["country"]).withColumns(
+    trimmed = trim_strings(records, RECORD_FIELDS)
+    rows = lookup(trimmed, broadcast_if_small(countries), ["country"]).withColumns(
         {"east": decimal_number("longitude"), "north": decimal_number("latitude")}
     )
     east, north, known_country = F.col("east"), F.col("north"), F.isnotnull("area")

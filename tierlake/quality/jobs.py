@@ -10,10 +10,10 @@ from tierlake.breweries import BREWERIES
 from tierlake.functions.text import names_where
 from tierlake.functions.utc import at_hour
 from tierlake.operators.cleaning import stamp_run_time
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.operators.ranking import drop_copies
 from tierlake.quality.checks import count_failures
-from tierlake.quality.rules import compile_rules
+from tierlake.quality.rules import compile_rules, with_breaches
 from tierlake.scratch import materialize
 from tierlake.sources.tables import Table
 from tierlake.sources.upserts import append_new_keys
@@ -43,8 +43,7 @@ def _judge_loads(
 ) -> DataFrame:
     """Per feed, load and rule: the counts, and whether they `breached` the rule's limit."""
     counts = count_failures(records, failures, by=FEED_LOAD, once_per="record_id")
-    breached = F.col("failed") / F.col("checked") > F.col("max_failed_share")
-    return lookup(counts, settings, ["rule_name"], "inner").withColumn("breached", breached)
+    return with_breaches(counts, settings)
 
 
 def monitor_loads(
@@ -82,7 +81,7 @@ def gate_loads(
         .otherwise("published")
     )
     judged = (
-        lookup(drop_copies(records, ["record_id"]), held_loads, FEED_LOAD)
+        lookup(drop_copies(records, ["record_id"]), broadcast_if_small(held_loads), FEED_LOAD)
         .withColumn("failed_rules", names_where(failures))
         .select(*records.columns, "failed_rules", outcome.alias("outcome"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.conditions import within
 from tierlake.functions.text import DECIMAL_NUMBER, decimal_number, matches_whole, trimmed_or_null
+from tierlake.operators.joins import broadcast_if_small, lookup
 
 logger = logging.getLogger(__name__)
 
@@ -93,3 +94,10 @@ def compile_rules(settings: DataFrame, fields: Collection[str]) -> RuleSet:
             logger.warning("Rule %s is skipped: %s", row.rule_name, problem)
             skipped[row.rule_name] = str(problem)
     return RuleSet(failures, skipped)
+
+
+def with_breaches(results: DataFrame, settings: DataFrame) -> DataFrame:
+    """The results of configured rules, each with its settings and whether it `breached` them."""
+    breached = F.col("failed") / F.col("checked") > F.col("max_failed_share")
+    configured = lookup(results, broadcast_if_small(settings), ["rule_name"], "inner")
+    return configured.withColumn("breached", breached)

@@ -7,6 +7,7 @@ from tierlake.functions.text import empty_as_null
 from tierlake.functions.utc import utc_date
 from tierlake.operators.joins import lookup
 from tierlake.operators.ranking import latest_by_key, sort_into_stretches
+from tierlake.quality.rules import with_breaches
 
 CHECK = ["feed_id", "rule_name"]
 
@@ -51,10 +52,8 @@ def incidents(log: DataFrame, settings: DataFrame) -> DataFrame:
     within one stretch of the sorted log first and then among the stretches, so a check with a very
     long history is spread over many tasks.
     """
-    share = F.col("failed") / F.col("checked")
-    limits = settings.select("rule_name", "max_failed_share")
-    breach = F.when(share > F.col("max_failed_share"), share).alias("breach")
-    judged = lookup(_finished(log), limits, ["rule_name"], "inner").select(*CHECK, "run_at", breach)
+    breach = F.when(F.col("breached"), F.col("failed") / F.col("checked")).alias("breach")
+    judged = with_breaches(_finished(log), settings).select(*CHECK, "run_at", breach)
     results = sort_into_stretches(judged.distinct(), [*CHECK, "run_at"])
     passed_at = F.when(F.isnull("breach"), F.col("run_at"))
     breached_at = F.when(F.isnotnull("breach"), F.col("run_at"))
@@ -100,7 +99,6 @@ def alert_digest(log: DataFrame, settings: DataFrame) -> DataFrame:
     Rules that only stay in breach raise no row, so a lasting fault is not sent again every day.
     `severity` is `critical` if a blocking rule broke, `warning` if another did, else `recovered`.
     """
-    limits = settings.select("rule_name", "max_failed_share", "blocking")
     now, before = F.col("breached"), F.col("was_breached")
     history = Window.partitionBy(*CHECK).orderBy("run_date")
 
@@ -115,8 +113,7 @@ def alert_digest(log: DataFrame, settings: DataFrame) -> DataFrame:
         .otherwise("recovered")
     )
     return (
-        lookup(_last_of_each_day(log), limits, ["rule_name"], "inner")
-        .withColumn("breached", F.col("failed") / F.col("checked") > F.col("max_failed_share"))
+        with_breaches(_last_of_each_day(log), settings)
         .withColumn("was_breached", F.lag(now, default=False).over(history))
         .where(now | before)
         .groupBy("feed_id", "run_date")

@@ -14,7 +14,7 @@ from tierlake.breweries import BREWERIES
 from tierlake.functions.conditions import all_of
 from tierlake.functions.text import ColumnOrName, has_text
 from tierlake.operators.cleaning import curated_columns
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import fits_broadcast, lookup
 from tierlake.operators.ranking import drop_copies, latest_by_key
 from tierlake.scratch import materialize
 from tierlake.spec import DatasetSpec
@@ -34,12 +34,14 @@ def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def with_repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The records whose key is on another record too; copies of one record are no repeat.
 
-    The repeated keys are found from the key columns alone. While they are few enough for Spark to
-    broadcast them, no other record is shuffled.
+    The repeated keys are found from the key columns alone. While they fit a broadcast, no record
+    is shuffled. Beyond that, copies are dropped first, so that they do not meet in one task.
     """
     several = (F.min("record_id") < F.max("record_id")).alias("_several")
-    repeated = records.groupBy(*keys).agg(several).where("_several").select(*keys)
-    return lookup(records, materialize(repeated), keys, "left_semi")
+    repeated = materialize(records.groupBy(*keys).agg(several).where("_several").select(*keys))
+    if fits_broadcast(repeated):
+        return lookup(records, F.broadcast(repeated), keys, "left_semi")
+    return lookup(drop_copies(records, ["record_id"]), repeated, keys, "left_semi")
 
 
 def distinct_dates(rows: DataFrame, column: str = "load_date") -> list[date]:

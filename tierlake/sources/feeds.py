@@ -5,7 +5,7 @@ pages are due, and then for each of those pages.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from typing import Literal, Protocol
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.functions.documents import array_length, array_records, parse_document
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import lookup, with_keys_of
 from tierlake.operators.ranking import count_up, drop_copies
 
 DEFAULT_PAGE_SIZE = 50
@@ -37,8 +37,8 @@ class FeedLog:
     Attributes:
         runs: One row per run: `run_id`, `feed_id`, `run_date`, `started_at` and the `http_status`
             and `body` of the metadata response.
-        pages: `run_id`, `page`, `http_status` and `body` of each page response. Rows that share
-            a run and page are copies.
+        pages: `run_id`, `page`, `fetched_at`, `http_status` and `body` of each page response.
+            Rows that share a run and page are copies.
     """
 
     runs: DataFrame
@@ -49,8 +49,12 @@ class FeedLog:
         return self
 
     def on(self, day: date) -> "FeedLog":
-        """The runs of one day."""
-        return replace(self, runs=self.runs.where(F.col("run_date") == day))
+        """The runs of one day. Responses from before or after all of theirs are not read."""
+        runs = self.runs.where(F.col("run_date") == day)
+        micros = F.unix_micros("fetched_at")
+        span = with_keys_of(self.pages, runs, ["run_id"]).agg(F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+        return FeedLog(runs, self.pages.where(F.col("fetched_at").between(first, last)))
 
     def bodies(self, chosen: DataFrame) -> DataFrame:
         """The chosen pages with their `body`, as often as each was logged."""

@@ -106,8 +106,8 @@ class RawFolder:
     def prepare_edition(self, feeds: DataFrame, pages: DataFrame) -> Marks:
         """Write a new edition of the folder in which `pages` are the only files of `feeds`.
 
-        The files of the other feeds are copied into it. Readers go on seeing the old files until
-        the returned marks are given to `log`, and then see all the new ones at once.
+        The files of the other feeds are copied into it, and so count as modified now. Readers see
+        the old files until the returned marks are given to `log`, and then all new ones at once.
         """
         edition = f"_editions/{uuid.uuid4().hex}"
         path = f"{self.path}/{edition}"
