@@ -37,6 +37,13 @@ def test_plain_parquet_is_read_with_the_given_schema(spark, rows, path):
     assert_rows(table_scan(spark, path, SCHEMA), [("a", "007", 1)])
 
 
+def test_a_delta_table_is_never_read_as_plain_parquet(spark, rows, path):
+    rows(("superseded", "x", 1)).write.parquet(path)
+    Path(path, "_delta_log").mkdir()
+    with pytest.raises(Exception, match="(?i)delta"):
+        table_scan(spark, path)
+
+
 def test_a_folder_with_other_data_is_not_taken_over(rows, path):
     rows(("a", "x", 1)).write.parquet(path)
     with pytest.raises(FileExistsError):

@@ -123,6 +123,9 @@ def number_rows(
 
 
 def number_as_stored(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 as they lie in their Parquet files, without sorting them."""
+    """Number each group's rows from 1 as they lie in their Parquet files, without sorting them.
+
+    `rows` must be read straight from files that each hold a single group.
+    """
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     return number_slices(rows, within, file, row, name)

@@ -177,9 +177,14 @@ def summary_replace_with_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def summary_incremental_update(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ids that entered and left each group in each load, as applied to a stored summary."""
-    records = read_export(spark, sf_dir, "raw_breweries")
-    return summarize.apply_loads_to_summary(records, scratch_folder(spark)).side("moves").read()
+    """The ids that entered and left each group in each load, as applied to a stored summary.
+
+    The earlier loads are caught up with in one run, and the newest is then applied as on any day.
+    """
+    records, path = read_export(spark, sf_dir, "raw_breweries"), scratch_folder(spark)
+    if earlier := distinct_dates(records)[:-1]:
+        summarize.apply_loads_to_summary(records, path, last=earlier[-1])
+    return summarize.apply_loads_to_summary(records, path).side("moves").read()
 
 
 def summary_daily_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:

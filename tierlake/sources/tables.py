@@ -193,7 +193,7 @@ def _partition(folder: str) -> Partition:
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a table of this library, or plain Parquet from elsewhere.
+    """Read a table of this library, plain Parquet, or a Delta table if the session has Delta Lake.
 
     Give the `schema` of partitioned plain Parquet: it keeps the column order and stops a partition
     value like `007` from being read as a number.
@@ -203,6 +203,8 @@ def table_scan(spark: SparkSession, path: str, schema: StructType | str | None =
         return table.read()
     if table.unused_folders():
         raise FileNotFoundError(f"The first write to {path} has not finished")
+    if Location(spark, f"{path}/_delta_log").exists():
+        return spark.read.format("delta").load(path)
     if schema is None:
         return spark.read.parquet(path)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
