@@ -38,6 +38,8 @@ BROKEN_BODIES = [
     "[{'id': 'quoted'}]",
     '[1, null, "text", [], {"id": "among others"}, "{\\"id\\": \\"in a string\\"}"]',
     '[{"id": "beside null"}, null]',
+    '[{"id": "sent"}][{"id": "twice"}]',
+    '{"id": "head cut off"}, {"id": "rest"}]',
 ]
 TOTALS = ['"450"', "450", "200", "201", '"1"', "0", "-1", "2.5", '"many"', "null", "[1]"]
 

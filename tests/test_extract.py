@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, at, day, one_run, raw_files, tuples
 from tierlake.plans.archiving import archive_new_files
@@ -71,6 +72,14 @@ def test_an_edition_is_unseen_until_it_is_logged(spark, path):
     assert ids_in(spark, path) == "ab"
 
 
+def test_a_malformed_file_can_fail_the_scan_by_name(spark, path):
+    folder = land_pages(raw_files(spark, A, " "), path)
+    assert folder.records("id string", "FAILFAST").count() == 1
+    folder.land(raw_files(spark, A, json.dumps(B) + "<html>"))
+    with pytest.raises(PySparkException, match="feed_1_page_2.json"):
+        folder.records("id string", "FAILFAST").count()
+
+
 def test_a_task_that_is_lost_midway_writes_its_files_again(spark, settings, path):
     def lose_first_attempt(batches):
         for number, batch in enumerate(batches):

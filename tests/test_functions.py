@@ -52,7 +52,7 @@ def test_site_keys(assert_maps):
 
 def test_array_length_needs_a_whole_valid_array(assert_maps):
     arrays = {"[]": 0, " [\n] ": 0, '[{"a": 1}, {"unused": {}}]': 2, '[1, null, "x", []]': 4}
-    others = ["", "null", "{}", "[1", "[1] x", "[1][2]", "['a']", "[NaN]", "[1,]", None]
+    others = ["", "null", "{}", "[1", "[1] x", "[1],[2]", '[1],"a":2', "['a']", "[NaN]", None]
     assert_maps(documents.array_length, arrays | dict.fromkeys(others))
 
 

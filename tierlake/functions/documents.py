@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import ColumnOrName
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # What JSON allows between the quotes of a string.
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -27,11 +27,25 @@ def parse_document(text: ColumnOrName, data_type: str) -> Column:
     # from_json stops after the first value. A field placed behind the document is only reached
     # when nothing trails it.
     wrapped = F.from_json(
-        F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')),
-        f"value {data_type}, whole boolean, fault string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
+        F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')),
+        f"values array<{data_type}>, whole boolean, fault string",
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
+    )
+
+    def unwrap(parsed: Column) -> Column:
+        is_valid = parsed["whole"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
+        return F.when(is_valid, F.get(parsed["values"], 0))
+
+    return _once(wrapped, unwrap)
+
+
+def all_objects(text: ColumnOrName, object_type: str) -> Column:
+    """An array of nothing but objects, or a lone object as an array of one; otherwise null."""
+    listed, lone = parse_document(text, f"array<{object_type}>"), parse_document(text, object_type)
+    return F.coalesce(
+        _once(listed, lambda objects: F.when(F.forall(objects, F.isnotnull), objects)),
+        _once(lone, lambda only: F.when(only.isNotNull(), F.array(only))),
     )
-    return _once(wrapped, lambda doc: F.when(doc["whole"] & doc["fault"].isNull(), doc["value"]))
 
 
 def array_elements(text: ColumnOrName) -> Column:
@@ -76,7 +90,7 @@ def _array_objects(text: ColumnOrName, object_type: str) -> Column:
         array_elements(text),
         array_elements(outline(text)),
         lambda element, outlined: F.when(
-            outlined.startswith("{"), F.from_json(element, object_type, STRICT_JSON)
+            outlined.startswith("{"), F.from_json(element, object_type, _STRICT_JSON)
         ),
     )
     return F.coalesce(parse_document(text, f"array<{object_type}>"), one_by_one)

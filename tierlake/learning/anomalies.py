@@ -74,15 +74,17 @@ def score_records(records: DataFrame, model: DataFrame) -> DataFrame:
     traits = _traits(records.select("record_id", "feed_id", *RECORD_FIELDS).distinct(), *origin)
     traits = lookup(traits, broadcast_if_small(model), [*_CONTEXT, "value"], null_safe=True)
     excess = F.col("usual_log_count") - F.log2(F.coalesce(seen, F.lit(_UNSEEN)))
-    oddest = F.max(F.when(F.col("bits") > 0, F.struct("bits", "trait", "value")))
+    surprising = F.col("microbits") > 0
+    oddest = F.max(F.when(surprising, F.struct("microbits", "trait", "value")))
     return (
         lookup(traits, contexts, _CONTEXT, null_safe=True)
-        .withColumn("bits", F.greatest(excess, F.lit(0.0)).cast("decimal(12, 6)"))
+        # Whole numbers add up to the same score in any order, so equal records tie exactly.
+        .withColumn("microbits", F.greatest(F.floor(excess * 1e6), F.lit(0)))
         # Unsurprising traits add nothing, but one must stay for a record that has no others.
-        .where((F.col("bits") > 0) | (F.col("trait") == "padded"))
+        .where(surprising | (F.col("trait") == "padded"))
         .groupBy(*origin)
         .agg(
-            F.sum("bits").cast("double").alias("anomaly_score"),
+            (F.sum("microbits") / 1e6).alias("anomaly_score"),
             oddest["trait"].alias("oddest_trait"),
             oddest["value"].alias("oddest_value"),
         )

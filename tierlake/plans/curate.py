@@ -15,7 +15,7 @@ from tierlake.operators.merge import replace_by_keys, widen
 from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import latest_records
 from tierlake.sources.feeds import unpack_records
-from tierlake.sources.raw_folder import FILE_KEY, RawFolder
+from tierlake.sources.raw_folder import FILE_KEY, ParseMode, RawFolder
 from tierlake.sources.tables import Audit, Marks, Table
 from tierlake.sources.upserts import OnConflict, create_or_upsert, upsert_touched_partitions
 from tierlake.spec import DatasetSpec
@@ -31,7 +31,7 @@ def raw_to_curated(
     at: datetime | None = None,
     spec: DatasetSpec = BREWERIES,
     *,
-    mode: str = "PERMISSIVE",
+    mode: ParseMode = "PERMISSIVE",
     on_conflict: OnConflict = "set_aside",
     null_safe: bool = False,
     marks: Marks | None = None,

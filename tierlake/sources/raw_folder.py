@@ -10,33 +10,47 @@ parallel, and the work is even whether there are very many small feeds or a sing
 
 import uuid
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierlake.filesystem import Location
-from tierlake.functions.documents import STRICT_JSON, array_length
+from tierlake.functions.documents import all_objects, array_length
 from tierlake.operators.joins import without_keys_of
 from tierlake.sources.named_files import write_named_files
 from tierlake.sources.tables import Marks, Table
 
 FILE_KEY = ["feed_id", "page"]
 
+ParseMode = Literal["PERMISSIVE", "DROPMALFORMED", "FAILFAST"]
+
 _FOLDERS = 64
 _EDITION = "edition"
 
 
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
+
+
 def json_scan(
-    spark: SparkSession, path: str, schema: StructType | str, mode: str = "PERMISSIVE"
+    spark: SparkSession, path: str, schema: str, mode: ParseMode = "PERMISSIVE"
 ) -> DataFrame:
     """Read all JSON files under a folder, one row per array element or lone object.
 
-    Unknown fields are ignored and missing ones are null. A file that cannot be parsed gives one
-    all-null row; with `mode="DROPMALFORMED"` it gives none, and `"FAILFAST"` raises.
+    Fields that `schema` lacks are ignored and missing ones are null. A blank file gives nothing.
+    A file that is invalid or holds anything but objects gives one all-null row; with
+    `mode="DROPMALFORMED"` it gives none, and `"FAILFAST"` raises. Unlike `spark.read.json`, which
+    stops after the first value, this also notices a file with something trailing it.
     """
-    reader = spark.read.schema(schema).options(**STRICT_JSON)
-    return reader.json(path, mode=mode, recursiveFileLookup=True)
+    complaint = F.concat(F.lit("Malformed JSON in "), "_metadata.file_path")
+    if_malformed = {
+        "PERMISSIVE": F.array(F.lit(None)),
+        "DROPMALFORMED": F.array(),
+        "FAILFAST": F.raise_error(complaint),
+    }
+    records = F.coalesce(all_objects("value", f"struct<{schema}>"), if_malformed[mode])
+    return _whole_files(spark, path).where(F.col("value").rlike(r"\S")).select(F.inline(records))
 
 
 def _write_pages(pages: DataFrame, path: str) -> None:
@@ -70,7 +84,7 @@ class RawFolder:
         edition = self.journal.marks.get(_EDITION)
         return f"{self.path}/{edition}" if edition else str(self.path)
 
-    def records(self, schema: StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
+    def records(self, schema: str, mode: ParseMode = "PERMISSIVE") -> DataFrame:
         """The records of all files, read as `json_scan` does."""
         return json_scan(self.spark, self.pages_path, schema, mode)
 
@@ -79,8 +93,7 @@ class RawFolder:
 
         A filter on `modified_at` is applied to the listing, so the other files are not opened.
         """
-        texts = self.spark.read.text(self.pages_path, wholetext=True, recursiveFileLookup=True)
-        return texts.select(
+        return _whole_files(self.spark, self.pages_path).select(
             _number_in_name("feed").try_cast("long").alias("feed_id"),
             _number_in_name("page").try_cast("int").alias("page"),
             F.col("_metadata.file_modification_time").alias("modified_at"),

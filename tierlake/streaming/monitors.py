@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tierlake.breweries import DAILY_PAGE_SIZE
 from tierlake.functions.documents import array_length
 from tierlake.functions.text import decimal_number, trimmed_or_null
-from tierlake.functions.utc import seconds_between, utc_hour
+from tierlake.functions.utc import seconds_between, utc_date, utc_hour
 from tierlake.operators.counting import count_where
 from tierlake.operators.joins import lookup, with_keys_of
-from tierlake.operators.merge import replace_by_keys
 from tierlake.scratch import materialize, materialize_counted
 from tierlake.sources.feeds import PAGE_KEY, ok_body, plan_runs
 from tierlake.sources.tables import Marks, Table
+from tierlake.sources.upserts import upsert_touched_partitions
 from tierlake.streaming.sinks import first_arrivals, for_each_batch_once
 
 
@@ -77,7 +77,7 @@ def _run_status(events: DataFrame, limit_minutes: int) -> DataFrame:
     return (
         runs.join(delivered, "run_id", "left")
         .fillna({"good_pages": 0})
-        .withColumns({"status": status, "completed_at": finish})
+        .withColumns({"status": status, "completed_at": finish, "run_date": utc_date("started_at")})
         .drop("started_at", "last_page_at")
     )
 
@@ -93,6 +93,7 @@ def track_runs(
 
     Runs and good pages are reduced to small events and kept in the side table `events`. Each batch
     judges again only the runs that it mentions, so a page may come long before or after its run.
+    The table is stored by `run_date`, and only the days of those runs are rewritten.
     """
     announced = plan_runs(runs, page_size).select("run_id", "started_at", "due_pages")
     delivered = pages.where(array_length(ok_body()) > 0).select(*PAGE_KEY, "fetched_at")
@@ -102,6 +103,9 @@ def track_runs(
         batch = materialize(batch.distinct())
         events = table.side("events").append(batch, marks).read()
         judged = _run_status(with_keys_of(events, batch, ["run_id"]), limit_minutes)
-        table.replace(replace_by_keys(table.read_or_empty(judged), judged, ["run_id"]), marks=marks)
+        if table.exists:
+            upsert_touched_partitions(table, materialize(judged), ["run_id"], marks=marks)
+        else:
+            table.replace(judged, ["run_date"], marks)
 
     return for_each_batch_once(announced.unionByName(delivered, allowMissingColumns=True), update)

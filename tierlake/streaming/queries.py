@@ -62,4 +62,5 @@ def stream_quality_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_run_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which runs delivered every page in time, from the streams of runs and of pages."""
     log = read_feed_log(spark, sf_dir)
-    return _replayed(monitors.track_runs, (log.runs, "started_at"), (log.pages, "fetched_at"))
+    runs = _replayed(monitors.track_runs, (log.runs, "started_at"), (log.pages, "fetched_at"))
+    return runs.drop("run_date")
