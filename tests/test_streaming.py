@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import archive, assert_rows, at, one_run
+from tests.support import archive, assert_rows, at, day, one_run
 from tierlake.sources.tables import Table
 from tierlake.streaming import ingest, monitors
 
@@ -94,4 +94,4 @@ def test_a_page_may_arrive_before_its_run(spark, run_interrupted):
     log = one_run(spark, 1, 201, [{"id": "a"}], [{"id": "b"}])
     deliveries = [log.runs.limit(0), log.pages.where("page = 2")], [log.runs, log.pages]
     table = run_interrupted(monitors.track_runs, *deliveries)
-    assert_rows(table.read(), [(1, 2, 2, "complete", at(1))])
+    assert_rows(table.read(), [(1, 2, 2, "complete", at(1), day(1))])
