@@ -1,6 +1,7 @@
 """Landing pages in the raw folder. The cut-off bodies are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,17 @@ def test_an_edition_is_unseen_until_it_is_logged(spark, path):
     assert ids_in(spark, path) == "ab"
 
 
+def test_a_filter_on_the_time_opens_no_older_file(spark, path):
+    folder = land_pages(raw_files(spark, A, B), path)
+    (old,) = Path(path).glob("*/*_page_1.json")
+    os.utime(old, (at(1).timestamp(),) * 2)
+    files = folder.files()
+    # The file is listed by now, so any attempt to open it would fail.
+    old.unlink()
+    newer = files.where(files["modified_at"] > at(2))
+    assert_rows(newer.select("page", "body"), [(2, json.dumps(B))])
+
+
 def test_a_malformed_file_can_fail_the_scan_by_name(spark, path):
     folder = land_pages(raw_files(spark, A, " "), path)
     assert folder.records("id string", "FAILFAST").count() == 1
