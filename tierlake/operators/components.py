@@ -27,7 +27,7 @@ ship_to_executors(__name__)
 EDGES_PER_CHUNK = 1_000_000
 
 
-def _lowest_reachable(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that the edges connect each of them to."""
     parent = np.arange(size)
     while (apart := parent[starts] != parent[ends]).any():
@@ -51,7 +51,7 @@ def _pieces_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
     by_lot = np.argsort(lots)
     nodes = encoded.dictionary.take(by_lot)
     starts, ends = np.split(np.argsort(by_lot)[codes], 2)
-    roots = nodes.take(_lowest_reachable(starts, ends, len(nodes)))
+    roots = nodes.take(lowest_reachable(starts, ends, len(nodes)))
     return pa.record_batch({"node": nodes, "piece": roots})
 
 

@@ -3,7 +3,7 @@
 What is written there outlives any executor, so a lost executor costs only its running tasks.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,6 +17,10 @@ from tierlake.session import runs_on_one_machine
 # Without dictionaries, files are faster to write and closer to the size of their rows in memory.
 QUICK_PARQUET = {"parquet.enable.dictionary": "false"}
 
+# The environment variable that names a folder for sessions on one machine that have no checkpoint
+# folder. Without it they use their warehouse folder.
+LOCAL_FOLDER_VARIABLE = "TIERLAKE_LOCAL_SCRATCH"
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -25,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder := configured or spark.sparkContext.getCheckpointDir():
         return folder
     if runs_on_one_machine(spark):
-        return tempfile.gettempdir()
+        return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
 
 
@@ -53,16 +57,29 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").options(**QUICK_PARQUET).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
     This cuts their lineage, lets later steps read single columns, and tells Spark their real size
     when it chooses between a broadcast and a shuffled join.
     """
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def materialized_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for large results whose space is given back when the block ends."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").options(**QUICK_PARQUET).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = OwnFolder(spark, _shared_folder(spark), "tierlake-scratch")
+    try:
+        yield _stored_in(folder.qualified(), rows)
+    finally:
+        folder.remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
