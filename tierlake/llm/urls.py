@@ -143,7 +143,7 @@ def _with_best_rule(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     labels = count_characters(F.col("domain"), ".") + 1
     found = parsed.withColumn("best", F.lit(None).cast(by_host.schema[1].dataType.elementType))
     for (count,) in sorted(by_host.select(labels).distinct().collect()):
-        domains = found.withColumn("domain", F.substring_index("host", ".", count))
+        domains = found.withColumn("domain", F.substring_index("host", ".", -count))
         fitting = F.filter("entries", lambda rule: path.startswith(rule.path))
         found = (
             lookup(domains, broadcast_if_small(by_host.where(labels == count)), ["domain"])
