@@ -41,6 +41,8 @@ BROKEN_BODIES = [
     '[{"id": "sent"}][{"id": "twice"}]',
     '{"id": "head cut off"}, {"id": "rest"}]',
 ]
+# Invalid, although it would be valid inside the brackets of a larger document.
+CLOSES_OUTER_BRACKET = '[{"id": "z"}]], "x": [1'
 TOTALS = ['"450"', "450", "200", "201", '"1"', "0", "-1", "2.5", '"many"', "null", "[1]"]
 
 
@@ -131,6 +133,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "raw_files": [
             *((feed, n, moment([1, 8, 8]), _body(rng)) for feed in range(5) for n in (1, 2, 5)),
             *((7, page, moment([1, 8]), body) for page, body in enumerate(BROKEN_BODIES)),
+            (8, 1, START, CLOSES_OUTER_BRACKET),
         ],
         "stored_breweries": _with_copies(rng, [r for r in stored if r[0] not in ("id0", "id1")]),
         "stored_counts": _with_copies(

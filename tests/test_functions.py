@@ -56,6 +56,17 @@ def test_array_length_needs_a_whole_valid_array(assert_maps):
     assert_maps(documents.array_length, arrays | dict.fromkeys(others))
 
 
+def test_a_document_cannot_close_the_brackets_around_it(assert_maps):
+    endings = ['],"x":[1', "]}}", ']},"around":{"x":[[1]', ']},"y":{"x":[1', '],"whole":true}']
+    assert_maps(documents.array_length, {f"[1]{ending}": None for ending in endings})
+
+
+def test_only_the_numbers_of_named_fields_are_quoted(assert_maps):
+    unchanged = ['{"id": 12}', '{"other": 1.50}', '{"x": "\\"id\\": 1.50"}']
+    expected = {'{"id" : -0, "id":1.50E+1}': '{"id" : "-0", "id":"1.50E+1"}'}
+    assert_maps(lambda v: documents.quote_numbers(v, ["id"]), expected | {u: u for u in unchanged})
+
+
 def test_array_records_keep_objects_in_their_places(assert_maps):
     expected = {
         '[{"id": 7, "other": [1]}, {}]': [{"id": "7"}, {"id": None}],

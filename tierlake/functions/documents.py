@@ -4,10 +4,12 @@ Feeds answer with cut-off bodies, HTML and error objects under status 200. Every
 gives null for a document that is not wholly valid, and never a part of it.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tierlake.functions.text import ColumnOrName
 
@@ -16,6 +18,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What JSON allows between the quotes of a string.
 _STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 
+# The JSON numbers that a parser would spell differently: all but plain whole ones.
+_RESPELT_NUMBER = r"(?=-0|-?[0-9]++[.eE])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` a single time, however often `use` refers to it."""
@@ -24,28 +29,49 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def parse_document(text: ColumnOrName, data_type: str) -> Column:
     """The document as a value of `data_type`, or null if it is invalid or of another type."""
-    # from_json stops after the first value. A field placed behind the document is only reached
-    # when nothing trails it.
+    # from_json stops after the first value, so the document is put between two keys of one map.
+    # Both are only found there, alone, if nothing trails the document or closes a bracket around
+    # it. They are made from its hash, so that it cannot forge them.
+    key = F.xxhash64(text).cast("string")
+    opening = F.concat(F.lit('{"around":{"'), key, F.lit('":['))
+    closing = F.concat(F.lit('],"'), key, F.lit('.":[]}}'))
     wrapped = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}')),
-        f"values array<{data_type}>, whole boolean, fault string",
+        F.concat(opening, text, closing),
+        f"around map<string, array<{data_type}>>, fault string",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"},
     )
 
-    def unwrap(parsed: Column) -> Column:
-        is_valid = parsed["whole"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_valid, F.get(parsed["values"], 0))
+    def unwrap(found: Column) -> Column:
+        around, keys = found.parsed.around, F.array(found.key, F.concat(found.key, F.lit(".")))
+        values = F.get(F.map_values(around), 0)
+        is_valid = found.parsed.fault.isNull() & (F.map_keys(around) == keys)
+        return F.when(is_valid & (F.size(values) == 1), F.get(values, 0))
+
+    return _once(F.struct(wrapped.alias("parsed"), key.alias("key")), unwrap)
+
+
+def quote_numbers(text: ColumnOrName, fields: Iterable[str]) -> Column:
+    """The document with the named fields' numbers in quotes, so that `12.50` stays `12.50`.
 
-    return _once(wrapped, unwrap)
+    Inside a string every quote is escaped, so only real names match, and validity doesn't change.
+    """
+    names = "|".join(map(re.escape, fields))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_RESPELT_NUMBER})', '$1"$2"')
 
 
 def all_objects(text: ColumnOrName, object_type: str) -> Column:
     """An array of nothing but objects, or a lone object as an array of one; otherwise null."""
-    listed, lone = parse_document(text, f"array<{object_type}>"), parse_document(text, object_type)
-    return F.coalesce(
-        _once(listed, lambda objects: F.when(F.forall(objects, F.isnotnull), objects)),
-        _once(lone, lambda only: F.when(only.isNotNull(), F.array(only))),
-    )
+
+    def objects_in(document: Column) -> Column:
+        listed = parse_document(document, f"array<{object_type}>")
+        lone = parse_document(document, object_type)
+        return F.coalesce(
+            _once(listed, lambda objects: F.when(F.forall(objects, F.isnotnull), objects)),
+            _once(lone, lambda only: F.when(only.isNotNull(), F.array(only))),
+        )
+
+    texts = [f.name for f in StructType.fromDDL(object_type) if f.dataType == StringType()]
+    return _once(quote_numbers(text, texts), objects_in)
 
 
 def array_elements(text: ColumnOrName) -> Column:
@@ -106,4 +132,5 @@ def array_records(
     """
     types = {**dict.fromkeys(fields, "string"), **(typed or {})}
     members = ", ".join(f"`{name}`: {data_type}" for name, data_type in types.items())
-    return _array_objects(text, f"struct<{members}>")
+    quoted = quote_numbers(text, [name for name in types if name not in (typed or {})])
+    return _once(quoted, lambda document: _array_objects(document, f"struct<{members}>"))

@@ -46,11 +46,11 @@ def schema_drift(pages: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     Records are first counted by their outline, of which there are few, and only those are split by
     field.
     """
-    answers = pages.select(*PAGE_KEY, "fetched_at", ok_body().alias("body"))
+    answers = pages.select(*PAGE_KEY, "fetched_at", outline(ok_body()).alias("body"))
     fields = F.from_json("outline", "map<string, string>")
     layouts = (
         drop_copies(answers, PAGE_KEY)
-        .withColumn("outline", F.explode(array_elements(outline("body"))))
+        .withColumn("outline", F.explode(array_elements("body")))
         .where(F.col("outline").startswith("{"))
         .groupBy(utc_date("fetched_at").alias("fetch_date"), "outline")
         .count()
