@@ -1,5 +1,8 @@
 """The models, judged on rows that they did not learn from."""
 
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +59,22 @@ def test_without_training_rows_a_class_is_still_suggested(spark):
     assert_rows(scored, [("a", None, "N", 1.0)])
 
 
+def test_a_town_seen_once_decides_among_very_many_clues(spark):
+    stored = [{"id": f"k{n}", "city": f"town {n % 40_000}", "country": "N"} for n in range(80_000)]
+    curated = frame(spark, "stored_breweries", [*stored, {"city": "Rare", "country": "S"}])
+    records = archive(spark, {4: [{"id": "a", "city": "rare"}, {"id": "b", "city": "unheard of"}]})
+    countries = frame(spark, "countries", [("N",), ("S",)])
+    scored = suggestions.suggest_countries(curated, records, countries)
+    assert_rows(scored.select("id", "predicted_country"), [("a", "S"), ("b", "N")])
+
+
+def test_long_names_many_edits_apart_are_still_alike(spark):
+    name = "".join(random.Random(0).choices(string.ascii_lowercase, k=2000))
+    edited = "".join("-" if place % 50 == 0 else letter for place, letter in enumerate(name))
+    likeness = matching.spelling_likeness(F.lit(name), F.lit(edited))
+    assert spark.range(1).select(likeness).first()[0] > 0.85
+
+
 def test_the_matcher_finds_the_same_places(spark, large_exports):
     scored = queries.learn_duplicate_matcher(spark, large_exports).dropna().collect()
     hits = sum(row.same_place and row.predicted_same for row in scored)

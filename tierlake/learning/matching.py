@@ -15,8 +15,6 @@ from tierlake.operators.joins import lookup, with_keys_of
 from tierlake.operators.ranking import latest_by_key
 from tierlake.scratch import materialize
 
-# Texts that are more edits apart than this are simply different, which keeps long ones cheap.
-_MAX_EDITS = 32
 _COMPARED_EXACTLY = ("house_number", "city", "postal_code", "country", "phone", "site", "type")
 
 
@@ -40,6 +38,20 @@ def _profile() -> Column:
     return F.struct(*(value.alias(name) for name, value in values.items()))
 
 
+def _shared(ours: Column, theirs: Column) -> Column:
+    return F.array_size(F.array_intersect(ours, theirs)) / F.array_size(F.array_union(ours, theirs))
+
+
+def spelling_likeness(a: Column, b: Column) -> Column:
+    """The share of two whole texts' three-letter sequences that both have, in linear time."""
+
+    def trigrams(text: Column) -> Column:
+        padded = F.concat(F.lit("  "), text, F.lit(" "))
+        return F.regexp_extract_all(padded, F.lit("(?s)(?=(...))."))
+
+    return _shared(trigrams(a), trigrams(b))
+
+
 def _evidence(a: Column, b: Column) -> Column:
     """How alike two profiles are in each respect, from -1 to 1, and 0 where one has no value.
 
@@ -47,14 +59,10 @@ def _evidence(a: Column, b: Column) -> Column:
     """
 
     def spelling(name: str) -> Column:
-        edits = F.levenshtein(a[name], b[name], _MAX_EDITS)
-        longest = F.greatest(F.length(a[name]), F.length(b[name]))
-        return F.when(edits < 0, 0.0).otherwise(1 - edits / longest)
+        return spelling_likeness(a[name], b[name])
 
     def shared_words(name: str) -> Column:
-        ours, theirs = F.split(a[name], " "), F.split(b[name], " ")
-        both = F.array_size(F.array_intersect(ours, theirs))
-        return both / F.array_size(F.array_union(ours, theirs))
+        return _shared(F.split(a[name], " "), F.split(b[name], " "))
 
     metres = great_circle_m(a["longitude"], a["latitude"], b["longitude"], b["latitude"])
     likeness = [

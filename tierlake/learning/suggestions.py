@@ -1,11 +1,5 @@
 """Suggesting a type or a country for listings, learnt from the curated rows that have one."""
 
-from collections.abc import Callable
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +7,13 @@ from tierlake.breweries import USUAL_TYPES
 from tierlake.functions.geo import is_position
 from tierlake.functions.text import has_text, phone_key, shape_of
 from tierlake.operators.joins import broadcast_if_small, lookup, with_keys_of, without_keys_of
-from tierlake.scratch import materialize_counted
+from tierlake.scratch import materialize, materialize_measured
 from tierlake.sources.archive import latest_records
 
-# Only this many of the commonest clues are learnt, which bounds the size of the model.
-VOCABULARY_SIZE = 1 << 15
+# A clue must have been seen about this often to count as much as what is known without it. Rare
+# words in a name are mostly place names and say nothing of the type; a rare town fixes the country.
+TYPE_SMOOTHING = 200.0
+COUNTRY_SMOOTHING = 0.1
 
 
 def _clue(name: str, value: Column) -> Column:
@@ -51,31 +47,43 @@ def country_clues() -> Column:
     return F.array_compact(F.array(*(_clue(name, value) for name, value in clues.items())))
 
 
-def _fit(examples: DataFrame, classes: DataFrame, min_share: float) -> Callable:
-    """Learn `label` from `clues`. Returns a function that adds `predicted` and `confidence`."""
-    examples, size = materialize_counted(examples)
-    if not size:
-        first, number = classes.agg(F.min("label"), F.count("*")).first()
-        guess = {"predicted": F.lit(first).cast("string"), "confidence": F.lit(1 / max(number, 1))}
-        return lambda rows: rows.withColumns(guess)
-
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="class"),
-            CountVectorizer(
-                inputCol="clues",
-                outputCol="features",
-                vocabSize=VOCABULARY_SIZE,
-                minDF=min_share,
-                binary=True,
-            ),
-            NaiveBayes(labelCol="class", smoothing=0.1),
-        ]
-    ).fit(examples)
-    labels = model.stages[0].labels
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    confidence = F.array_max(vector_to_array("probability"))
-    return lambda rows: names.transform(model.transform(rows)).withColumn("confidence", confidence)
+def _weights(examples: DataFrame, classes: DataFrame, smoothing: float) -> DataFrame:
+    """Naive Bayes as a table: for each `clue`, what it adds to the log-odds of each `label`.
+
+    A clue's shares of the labels are drawn towards the overall shares by `smoothing` made-up rows,
+    so none is dropped and a label that it was never seen with needs no entry. The empty clue, which
+    every row is given, carries the overall shares themselves.
+    """
+    labels = examples.select("label").union(classes).groupBy("label").count()
+    labels, measured = materialize_measured(labels, total=F.sum("count"))
+    priors = labels.select("label", (F.col("count") / F.lit(measured["total"])).alias("prior"))
+    seen = examples.withColumn("clue", F.explode("clues")).groupBy("clue", "label").count()
+    gain = F.log1p(F.col("count") / (smoothing * F.col("prior")))
+    return (
+        lookup(seen, priors, ["label"])
+        .select("clue", "label", gain.alias("weight"))
+        .union(priors.select(F.lit(""), "label", F.log("prior")))
+        .groupBy("clue")
+        .agg(F.collect_list(F.struct("label", "weight")).alias("weights"))
+    )
+
+
+def _predictions(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each `id` with its likeliest label as `predicted`, and that one's probability."""
+    clues = rows.select("id", F.explode(F.array_append("clues", "")).alias("clue"))
+    # A sum of decimals does not depend on its order, so ties fall the same way in every run.
+    cost = -F.sum(F.col("weight").cast("decimal(18, 9)")).cast("double")
+    best = F.col("costs")[0]
+    odds = F.aggregate("costs", F.lit(0.0), lambda total, one: total + F.exp(best.cost - one.cost))
+    return (
+        lookup(clues, weights, ["clue"], "inner")
+        .select("id", F.inline("weights"))
+        .groupBy("id", "label")
+        .agg(cost.alias("cost"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("cost", "label"))).alias("costs"))
+        .select("id", best.label.alias("predicted"), (1 / odds).alias("confidence"))
+    )
 
 
 def suggest_values(
@@ -84,24 +92,22 @@ def suggest_values(
     column: str,
     classes: DataFrame,
     clues: Column,
-    min_share: float = 0.0,
+    smoothing: float,
 ) -> DataFrame:
     """Predict `column` for every archived id that is on no training row, from its latest record.
 
     The training rows are the curated ones whose `column` is among `classes`. A naive Bayes model
-    learns from those `clues` that at least `min_share` of them have. The result has `id`, the value
-    that is `listed` if that is a class, the `predicted` one and the model's `confidence`.
+    learns from all their `clues`. The result has `id`, the value that is `listed` if that is a
+    class, the `predicted` one and the model's `confidence`.
     """
-    label = F.col(column).alias("label")
+    label, clues = F.col(column).alias("label"), F.array_distinct(clues).alias("clues")
     classes = broadcast_if_small(classes.select(label))
-    # Every row has this one clue, so the vocabulary is never empty.
-    clues = F.array_append(clues, "listing").alias("clues")
-    training = with_keys_of(curated.select("id", label, clues), classes, ["label"])
+    training = materialize(with_keys_of(curated.select("id", label, clues), classes, ["label"]))
     unseen = without_keys_of(latest_records(records), training, ["id"])
     listed = classes.withColumn("listed", F.col("label"))
-    scored = lookup(unseen.select("id", label, clues), listed, ["label"])
-    predict = _fit(training.drop("id"), classes, min_share)
-    return predict(scored.drop("label")).select("id", "listed", "predicted", "confidence")
+    scored = materialize(lookup(unseen.select("id", label, clues), listed, ["label"]))
+    weights = materialize(_weights(training, classes, smoothing))
+    return lookup(scored.select("id", "listed"), _predictions(scored, weights), ["id"])
 
 
 def suggest_types(curated: DataFrame, records: DataFrame) -> DataFrame:
@@ -109,12 +115,13 @@ def suggest_types(curated: DataFrame, records: DataFrame) -> DataFrame:
     types = curated.sparkSession.range(1).select(
         F.explode(F.lit(list(USUAL_TYPES))).alias("brewery_type")
     )
-    # Rare words are place names and the like, which say nothing about the type.
-    suggested = suggest_values(curated, records, "brewery_type", types, type_clues(), 0.004)
+    clues = type_clues()
+    suggested = suggest_values(curated, records, "brewery_type", types, clues, TYPE_SMOOTHING)
     return suggested.toDF("id", "listed_type", "predicted_type", "confidence")
 
 
 def suggest_countries(curated: DataFrame, records: DataFrame, countries: DataFrame) -> DataFrame:
     """A country for each listing that is new or is not filed under a known one."""
-    suggested = suggest_values(curated, records, "country", countries, country_clues())
+    clues = country_clues()
+    suggested = suggest_values(curated, records, "country", countries, clues, COUNTRY_SMOOTHING)
     return suggested.toDF("id", "listed_country", "predicted_country", "confidence")
