@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the exports at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -79,17 +81,17 @@ def settings(spark):
 @pytest.fixture
 def stop_before_writing(monkeypatch):
     """Expect a block to be killed when it has written a table's rows but not yet published them."""
-    create_text = Location.create_text
+    write_text = Location.write_text
 
     @contextmanager
     def stopping(table_path: str):
-        def create_or_stop(file: Location, text: str) -> None:
-            if f"{table_path}/_versions/" in file.qualified():
+        def write_or_stop(file: Location, text: str) -> None:
+            if f"{table_path}/_pointer/" in file.qualified():
                 raise RuntimeError("killed by the test")
-            create_text(file, text)
+            write_text(file, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="killed by the test"):
-            patch.setattr(Location, "create_text", create_or_stop)
+            patch.setattr(Location, "write_text", write_or_stop)
             yield
 
     return stopping

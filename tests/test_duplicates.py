@@ -8,10 +8,12 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, edit_distance, frame, groups_of, tuples
+from tests.support import assert_rows, at, edit_distance, frame, groups_of, tuples
 from tierlake.analytics import duplicates, queries
 from tierlake.operators.components import connected_components
 from tierlake.operators.similarity import SMALL_BLOCK, similar_texts
+from tierlake.plans.consolidate import consolidate_listings
+from tierlake.plans.queries import consolidate_duplicate_listings
 from tierlake.quality.places import misspelt_countries
 from tierlake.sources.exports import read_export
 
@@ -136,3 +138,47 @@ def test_misspelt_countries_get_the_nearest_listed_one(spark):
     spellings = [name for name, rows, *_ in expected for _ in range(rows)]
     curated = frame(spark, "country string", [(c,) for c in [*spellings, "Oz", "Unknown", None]])
     assert_rows(misspelt_countries(curated, listed), expected)
+
+
+def places_by_hand(curated, reviews) -> list[tuple]:
+    rows = [row for row in tuples(curated) if row[0]]
+    ids = {row[0] for row in rows}
+    verdicts = {(a, b): True for a, b, _ in name_pairs_by_hand(curated)}
+    for _, a, b, _, same in sorted(tuples(reviews), key=lambda review: (review[3], review[0])):
+        if same is not None and {a, b} <= ids:
+            verdicts[min(a, b), max(a, b)] = same
+
+    def preference(row: tuple) -> list:
+        return [-row[-1].timestamp(), *((value is None, value) for value in row[:-1])]
+
+    places = []
+    for group in groups_of(ids, [pair for pair, same in verdicts.items() if same]):
+        best = min((row for row in rows if row[0] in group), key=preference)
+        places.append((*best[:7], best[7] or None, *best[8:], len(group)))
+    return places
+
+
+def test_places_on_the_exports(spark, exports):
+    tables = [read_export(spark, exports, name) for name in ("stored_breweries", "pair_reviews")]
+    assert_rows(consolidate_duplicate_listings(spark, exports), places_by_hand(*tables))
+
+
+def test_a_false_verdict_removes_only_the_direct_link(spark, path):
+    rng = random.Random(0)
+    listings = [
+        {"id": f"{n % 150:03}", "name": "old mill" + "s" * rng.randrange(7)}
+        | {"city": f"c{n % 150 // 3}", "country": rng.choice(["N"] * 9 + [""])}
+        | {"updated_at": at(rng.randint(1, 2))}
+        for n in range(181)
+    ]
+    verdicts = [
+        (number, f"{n:03}", f"{n + rng.choice([-1, 1, 2]):03}", at(rng.randint(1, 2)), verdict)
+        for number, verdict in enumerate([False, False, False, False, None, True] * 30)
+        for n in [rng.randrange(155)]
+    ]
+    tables = frame(spark, "stored_breweries", listings), frame(spark, "pair_reviews", verdicts)
+    places = consolidate_listings(*tables, path)
+    assert_rows(places.read(), places_by_hand(*tables))
+    sizes = places.side("id_map").read().groupBy("place_id").count()
+    assert_rows(sizes, tuples(places.read().select("id", "listing_count")))
+    assert places.side("counts").read().groupBy().sum().first()[0] == sizes.count()

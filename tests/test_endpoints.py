@@ -2,16 +2,18 @@
 
 import io
 import json
+import time
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, mirror_feed
+from tests.support import assert_rows, at, day, frame, mirror_feed, one_run
+from tierlake.quality.fetching import daily_availability, outstanding_pages
 from tierlake.sources import endpoints
 from tierlake.sources.endpoints import Client, Endpoints
-from tierlake.sources.feeds import grade_runs, plan_runs
+from tierlake.sources.feeds import FeedLog, grade_runs, plan_runs
 
 
 @pytest.fixture
@@ -75,3 +77,37 @@ def test_a_failed_page_or_feed_does_not_stop_the_others(spark, tmp_path):
     graded = grade_runs(Endpoints.at(spark, urls).fetch(1), 1)
     expected = [(1, 1, "ok", None), (1, 2, "failed", "http"), (3, None, "failed", "no_total")]
     assert_rows(graded.select("feed_id", "page", "status", "reason"), expected)
+
+
+@pytest.mark.parametrize("limit", [1, 2])
+def test_no_more_requests_are_in_flight_than_the_limit(spark, limit):
+    class Timing(Client):
+        def get(self, url: str) -> tuple[int, bytes]:
+            began = time.time()
+            time.sleep(0.2)
+            answer = {"total": 12} if url.endswith("meta") else [began, time.time()]
+            return 200, json.dumps(answer).encode()
+
+    pages = Endpoints.at(spark, {1: "stub"}, Timing(max_concurrent=limit)).fetch(1).pages
+    spans = [json.loads(page.body) for page in pages.collect()]
+    assert max(sum(start <= moment < end for start, end in spans) for moment, _ in spans) == limit
+
+
+def test_availability_counts_tries_waits_and_days_down(spark):
+    total = '{"total": 1}'
+    tries = [(1, 0, 503, ""), (1, 0.5, 200, total), (2, 0, None, None), (4, 0, 200, "{}")]
+    runs = [(n, 7, day(d), 1, at(d, hour), *answer) for n, (d, hour, *answer) in enumerate(tries)]
+    expected = [
+        (7, day(1), 2, 1, "http", True, 1800.0, 0),
+        (7, day(2), 1, 1, "no_reply", False, None, 1),
+        (7, day(4), 1, 1, "bad_body", False, None, 2),
+    ]
+    assert_rows(daily_availability(frame(spark, "feed_runs", runs)), expected)
+
+
+def test_only_pages_that_the_latest_run_missed_are_to_be_fetched_again(spark):
+    good = [{"id": "a"}]
+    first, last = one_run(spark, 1, 4, "<html>", good, "<html>"), one_run(spark, 2, 3, good, "[")
+    log = FeedLog(first.runs.union(last.runs), first.pages.union(last.pages))
+    expected = [(1, 2, 2, "bad_body", 1, at(1)), (1, 3, 2, "missing", 2, None)]
+    assert_rows(outstanding_pages(log, 1), expected)

@@ -2,24 +2,27 @@
 
 import json
 import os
+import re
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, day, one_run, raw_files, tuples
+from tests.support import assert_rows, at, day, final_plan, one_run, raw_files, tuples
 from tierlake.plans.archiving import archive_new_files
+from tierlake.plans.curate import screen_files
 from tierlake.plans.extract import extract_complete_runs, extract_to_raw
-from tierlake.sources.feeds import FeedFailure
+from tierlake.sources.feeds import FeedFailure, FeedLog
 from tierlake.sources.named_files import arrow_uri, write_named_files
-from tierlake.sources.raw_folder import RawFolder, land_pages
+from tierlake.sources.raw_folder import RawFolder, json_scan, land_pages
 
 A, B, C = ([{"id": name}] for name in "abc")
 
 
 def ids_in(spark, path: str) -> str:
-    return "".join(key for (key,) in tuples(RawFolder(spark, path).records("id string")))
+    return "".join(key for (key,) in tuples(json_scan(spark, path, "id string")))
 
 
 def test_a_page_becomes_one_line_with_all_its_fields(spark, path):
@@ -67,21 +70,66 @@ def test_only_a_complete_run_replaces_a_feed(spark, path):
     assert ids_in(spark, path) == "ac"
 
 
-def test_an_edition_is_unseen_until_it_is_logged(spark, path):
-    folder = land_pages(raw_files(spark, A, B), path)
-    folder.prepare_edition(raw_files(spark, C), raw_files(spark, C))
-    assert ids_in(spark, path) == "ab"
+def test_replacing_a_feed_leaves_the_others_untouched(spark, lake, path):
+    extract_to_raw(one_run(spark, 1, 2, A, B), path, page_size=1)
+    extract_to_raw(one_run(spark, 2, 1, A, feed_id=2), path, page_size=1)
+    folder, (other,) = RawFolder(spark, path), Path(path).glob("*/feed_2_*")
+    archive_new_files(folder.files(), lake.curated, at(4))
+    written = other.stat().st_mtime_ns
+
+    extract_complete_runs(one_run(spark, 3, 1, C), path, page_size=1)
+    assert other.stat().st_mtime_ns == written
+    assert ids_in(spark, path) == "ac"
+    assert_rows(folder.withdrawn_files().select("feed_id", "page"), [(1, 2)])
+    archive = archive_new_files(folder.files(), lake.curated, at(5)).read()
+    assert_rows(archive.where("day(load_date) = 5").select("id"), [("c",)])
+
+    extract_to_raw(one_run(spark, 4, 2, C, C), path, page_size=1)
+    assert ids_in(spark, path) == "acc"
+
+
+def test_a_feed_whose_replacement_fails_is_never_seen_mixed(spark, path, monkeypatch):
+    def land_one_page(files, folder):
+        write_named_files(files.where("name LIKE '%page_1.json'"), folder)
+        raise OSError("disk full")
+
+    land_pages(raw_files(spark, A, B), path)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("tierlake.sources.raw_folder.write_named_files", land_one_page)
+        extract_complete_runs(one_run(spark, 1, 2, C, C), path, page_size=1)
+    assert ids_in(spark, path) == ""
+    extract_complete_runs(one_run(spark, 1, 2, C, C), path, page_size=1)
+    assert ids_in(spark, path) == "cc"
+
+
+def test_an_inflated_total_costs_one_row_and_stops_no_feed(spark, path):
+    logs = one_run(spark, 1, 2 * 10**9, A, B, C), one_run(spark, 2, 2**53 - 1, B, feed_id=2)
+    pages = logs[0].pages.where("page != 2").union(logs[1].pages)
+    report = extract_to_raw(FeedLog(logs[0].runs.union(logs[1].runs), pages), path, page_size=1)
+    expected = [(2, 1, "missing"), (4, 2 * 10**9 - 3, "missing"), (None, 1, "absurd_total")]
+    assert_rows(report.where("NOT landed").select("page", "page_count", "reason"), expected)
+    assert ids_in(spark, path) == "ac"
+
+
+def test_tasks_list_the_files_and_filter_them_before_opening_any(spark, path):
+    folder = RawFolder.create(spark, path, subfolders=1)
+    folder.land(raw_files(spark, A, B))
+    os.utime(Path(path, "00", "feed_1_page_1.json"), (at(1).timestamp(),) * 2)
+    newer = folder.files().where(F.col("modified_at") > at(2)).select("page", "body")
+    assert_rows(newer, [(2, json.dumps(B))])
+    steps = re.findall("ArrowEvalPython|Filter|MapInArrow|FileScan", final_plan(newer))
+    assert steps == ["ArrowEvalPython", "Filter", "MapInArrow", "MapInArrow"]
 
 
-def test_a_filter_on_the_time_opens_no_older_file(spark, path):
-    folder = land_pages(raw_files(spark, A, B), path)
-    (old,) = Path(path).glob("*/*_page_1.json")
-    os.utime(old, (at(1).timestamp(),) * 2)
-    files = folder.files()
-    # The file is listed by now, so any attempt to open it would fail.
-    old.unlink()
-    newer = files.where(files["modified_at"] > at(2))
-    assert_rows(newer.select("page", "body"), [(2, json.dumps(B))])
+def test_bare_numbers_keep_their_text_in_every_reader(spark, lake, path):
+    numbers = ["12.50", "1e3", "12345678.5", "-0", "7"]
+    log = one_run(spark, 1, 1, "[" + ", ".join(f'{{"id": {n}}}' for n in numbers) + "]")
+    extract_to_raw(log, path)
+    files = RawFolder(spark, path).files()
+    archive = archive_new_files(files, lake.curated).read()
+    scanned = json_scan(spark, path, "id string")
+    for records in (scanned, screen_files(files), archive, log.records(["id"])):
+        assert_rows(records.select("id"), [(number,) for number in numbers])
 
 
 def test_a_malformed_file_can_fail_the_scan_by_name(spark, path):
@@ -120,9 +168,10 @@ def test_addresses_are_translated_for_arrow(hadoop, arrow):
 
 
 def test_the_archive_takes_each_file_once_and_numbers_on(spark, path):
-    first = raw_files(spark, A + B, "<html>", modified=at(4))
+    first = raw_files(spark, A + B, modified=at(4, 23.9))
     both = first.union(raw_files(spark, C, modified=at(5)))
-    for files in (first, both, both):
-        archive = archive_new_files(files, path)
+    unreadable = both.union(raw_files(spark, "<html>", " ", modified=at(6)))
+    for number, files in enumerate([first, both, both, unreadable], 5):
+        archive = archive_new_files(files, path, at(number))
     found = archive.read().select("record_id", "load_date", "id")
-    assert_rows(found, [(1, day(4), "a"), (2, day(4), "b"), (3, day(5), "c")])
+    assert_rows(found, [(1, day(5), "a"), (2, day(5), "b"), (3, day(6), "c"), (4, day(8), None)])

@@ -90,6 +90,24 @@ def test_loads_applied_in_steps_or_twice_equal_a_recount(moving, lake, path):
     assert_rows(summary.side("moves").read(), tuples(at_once.side("moves").read()))
 
 
+@pytest.mark.parametrize("order", [(7, 4, 5), (4, 7, 5), (5, 4)])
+def test_loads_that_come_late_still_give_a_recount(moving, lake, path, order):
+    for number in order:
+        summary = summarize.apply_loads_to_summary(moving.where(f"day(load_date) = {number}"), path)
+    in_order = summarize.apply_loads_to_summary(moving, lake.summary, day(max(order)))
+    assert_rows(summary.read(), tuples(in_order.read()))
+    assert summary.read().groupBy().sum().first()[0] == 2
+
+
+def test_a_small_load_rewrites_no_members(spark, path):
+    records = archive(spark, {4: [listing(f"k{n}") for n in range(300)], 5: [listing("k1", "S")]})
+    before, after = (
+        set(summarize.apply_loads_to_summary(records, path, d).side("members").read().inputFiles())
+        for d in (day(4), day(5))
+    )
+    assert len(before) > 10 and len(after - before) == 1 and before < after
+
+
 def test_a_summary_update_that_stopped_midway_is_finished(spark, moving, path, stop_before_writing):
     summarize.apply_loads_to_summary(moving, path, day(4))
     with stop_before_writing(f"{path}/_members"):

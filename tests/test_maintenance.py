@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, tuples
 from tierlake.plans import queries
 from tierlake.plans.file_reports import files_per_partition, with_file_number
 from tierlake.plans.maintenance import compact_files, write_zordered
+from tierlake.plans.sql import GROUP_POSITIONS_AFTER_DAILY_REFRESHES
 from tierlake.sources.exports import read_export
 from tierlake.sources.tables import Table, table_scan
 
@@ -63,6 +64,17 @@ def test_clustering_puts_the_types_of_a_country_in_order(spark, settings, reques
     assert all(files <= 1 + math.ceil(size / 40) for _, _, size, _, _, files in tuples(spans))
 
 
+@pytest.mark.parametrize("folder", ["exports", "awkward_exports"])
+def test_both_layouts_survive_the_daily_merges(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    groups = queries.refresh_keeps_clustering(spark, folder, rows_per_file=40)
+    exact = groups.drop("file_count", "summary_file_no")
+    assert_matches_sql(exact, GROUP_POSITIONS_AFTER_DAILY_REFRESHES, folder)
+    assert groups.where("file_count > 1 + ceil(row_count / 40)").isEmpty()
+    placed = groups.where("summary_rows > 0").select("country", "brewery_type", "summary_file_no")
+    assert max(share_of_files_to_read(tuples(placed), column) for column in (0, 1)) <= 0.75
+
+
 def test_positions_cluster_in_both_coordinates(spark, exports):
     placed = queries.zorder_curated_by_position(spark, exports)
     stored = read_export(spark, exports, "stored_breweries").select("id", "longitude", "latitude")

@@ -74,6 +74,45 @@ def test_the_gate_holds_back_the_rest_of_a_bad_load(spark, rules, path):
     assert_rows(judged.where("outcome = 'held'").select("name", "failed_rules"), [(" x ", None)])
 
 
+def test_gating_a_date_leaves_the_other_dates(spark, rules, path):
+    for number, name in [(4, None), (5, None), (5, "mended")]:
+        judged = jobs.gate_loads(archive(spark, {number: [{"name": name}]}), rules(NAMED), path)
+    expected = [(day(4), "quarantined"), (day(5), "published")]
+    assert_rows(judged.read().select("load_date", "outcome"), expected)
+
+
+def test_any_number_of_rules_is_applied_in_passes(spark, rules, lake, path, monkeypatch):
+    monkeypatch.setattr("tierlake.quality.rules.RULES_PER_PASS", 2)
+    fields = ["state", "name", "id", "phone", "city"]
+    settings = rules(*((name, "k", name, "present", [], True, 0.0) for name in fields))
+    records = archive(spark, {4: [{"name": "x", "phone": "1"}]})
+    judged = jobs.gate_loads(records, settings, path, log_path=lake.summary).read()
+    assert_rows(judged.select("failed_rules"), [("city,id,state",)])
+    logged = table_scan(spark, lake.summary).select("rule_name", "failed")
+    assert_rows(logged, zip(fields, [1, 0, 1, 0, 1]))
+
+
+def test_all_four_checks_share_the_log_of_the_configured_rules(spark, history, path):
+    write_table(history(3), path)
+    rows = frame(spark, "a string, b string", [("x", "x"), ("x", None)])
+    reports = {
+        "completeness": checks.check_completeness(rows, ["b"]),
+        "consistency": checks.check_consistency(rows, {"b": ("a", "b")}, by=["b"]),
+        "accuracy": checks.check_accuracy(rows, {"is_x": (F.isnotnull("b"), F.col("a") == "x")}),
+        "integrity": checks.check_integrity(rows, ["a"]),
+    }
+    for kind in [*reports, "accuracy"]:
+        log = jobs.log_quality(reports[kind], path, at(2), kind)
+    expected = [
+        (1, at(1), "k", "named", 10, 3),
+        (None, at(2), "completeness", "b", 2, 1),
+        (None, at(2), "consistency", "b", 2, 1),
+        (None, at(2), "accuracy", "is_x", 1, 0),
+        (None, at(2), "integrity", "key_unique", 2, 2),
+    ]
+    assert_rows(log.read(), expected)
+
+
 def test_an_incident_may_span_many_tasks(settings, rules, history):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     log = history(0, *[5] * 10, None, *[9] * 10, 4, 6)

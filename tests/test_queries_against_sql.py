@@ -41,6 +41,8 @@ EXPECTED = {
     plans.summary_daily_snapshots: plans_sql.COUNTS_PER_LOAD_AND_GROUP,
     plans.full_refresh_from_empty: plans_sql.SUMMARY_OF_LANDED_PAGES,
     plans.daily_refresh_day_by_day: plans_sql.SUMMARY_AFTER_DAILY_REFRESHES,
+    plans.daily_refresh_then_quality: plans_sql.LOG_AFTER_DAILY_CHECKS,
+    plans.curate_through_quality_gate: plans_sql.TABLE_OF_PUBLISHED_RECORDS,
     sources.page_fetch_report: sources_sql.PAGE_STATUSES,
     sources.page_triage: sources_sql.PAGES_PER_STATUS,
     sources.land_pages: sources_sql.FILE_CHECKSUMS,
@@ -64,7 +66,7 @@ EXPECTED = {
     quality.check_consistency: quality_sql.DISAGREEING_FIELDS,
     quality.check_accuracy: quality_sql.IMPLAUSIBLE_VALUES,
     quality.check_integrity: quality_sql.REPEATED_AND_ORPHAN_KEYS,
-    quality.log_quality: quality_sql.LOGGED_DISAGREEMENTS,
+    quality.log_quality: quality_sql.LOG_OF_ALL_CHECKS,
     quality.quality_monitor_run: quality_sql.RULE_RESULTS,
     quality.quality_gate_publish: quality_sql.GATE_OUTCOMES,
     quality.column_profile: quality_sql.FIELD_PROFILES,

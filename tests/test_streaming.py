@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import archive, assert_rows, at, day, one_run
+from tests.support import archive, assert_rows, at, curated_table, day, one_run
 from tierlake.sources.tables import Table
 from tierlake.streaming import ingest, monitors
 
@@ -68,13 +68,37 @@ def test_each_distinct_record_is_passed_on_once(run_interrupted, newest_first):
     assert_rows(table.read().select("id", "country"), expected)
 
 
-def test_a_late_record_does_not_overwrite_a_newer_one(run_interrupted, newest_first):
-    table = run_interrupted(ingest.upsert_curated, *newest_first)
+@pytest.mark.parametrize("victim", ["", "/_recency"])
+def test_a_late_record_does_not_overwrite_a_newer_one(run_interrupted, newest_first, victim):
+    table = run_interrupted(ingest.upsert_curated, *newest_first, victim=victim)
     found = table.read().select("id", "country", "updated_at")
     assert_rows(found, [("a", "N", at(5, 12)), ("b", "N", at(6, 12))])
     assert_rows(table.side("quarantine").read().select("name"), [("no id",)])
 
 
+def test_a_stream_takes_over_the_table_of_a_batch_job(spark, path, run_interrupted, newest_first):
+    stored = [{"id": "a", "country": "Newer", "updated_at": at(9)}, {"id": "b", "country": "Old"}]
+    before = curated_table(spark, path, stored)
+    table = run_interrupted(ingest.upsert_curated, *newest_first)
+    assert table.read().dtypes == before.read().dtypes
+    assert_rows(table.read().select("id", "country"), [("a", "Newer"), ("b", "N")])
+
+
+@pytest.mark.parametrize(
+    ("job", "memory"),
+    [
+        (ingest.upsert_curated, "recency"),
+        (ingest.maintain_summary, "members"),
+        (monitors.watch_quality, "seen"),
+    ],
+)
+def test_one_record_after_a_long_history_adds_one_file(spark, run_interrupted, job, memory):
+    records = archive(spark, {d: [{"id": f"{d} {n}"} for n in range(20)] for d in range(1, 13)})
+    deliveries = [records.where("record_id > 0")], [records.where("record_id = 0")]
+    files = run_interrupted(job, *deliveries).side(memory).read().inputFiles()
+    assert len(files) > 10 and sum("_write=v1-" not in file for file in files) == 1
+
+
 @pytest.mark.parametrize("victim", ["", "/_members"])
 def test_a_listing_leaves_its_old_group_once(run_interrupted, newest_first, victim):
     table = run_interrupted(ingest.maintain_summary, *newest_first, victim=victim)
@@ -90,6 +114,12 @@ def test_late_records_are_kept_apart(spark, run_interrupted):
     assert_rows(table.side("late").read().select("id"), [("late",)])
 
 
+def test_a_record_far_out_of_order_is_counted_once(run_interrupted, newest_first):
+    table = run_interrupted(monitors.watch_quality, *newest_first, victim="/_seen")
+    expected = [(at(4, 12), 2), (at(5, 12), 2), (at(6, 12), 1)]
+    assert_rows(table.read().select("window_start", "checked"), expected)
+
+
 def test_a_page_may_arrive_before_its_run(spark, run_interrupted):
     log = one_run(spark, 1, 201, [{"id": "a"}], [{"id": "b"}])
     deliveries = [log.runs.limit(0), log.pages.where("page = 2")], [log.runs, log.pages]

@@ -1,13 +1,17 @@
 """Stored tables: round trips, and what readers see when a write fails or is repeated."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, final_plan, frame
 from tierlake.operators.merge import AmbiguousMerge, SchemaMismatch
+from tierlake.plans.maintenance import compact_files
+from tierlake.sources import tables
+from tierlake.sources.keyed_log import KeyedLog
 from tierlake.sources.tables import Table, table_scan, write_partitioned, write_table
 from tierlake.sources.upserts import create_or_upsert, upsert_touched_partitions
 
@@ -87,11 +91,64 @@ def test_appended_rows_must_fit(rows, path):
         write_table(rows(), path).append(rows().drop("value"))
 
 
-def test_earlier_versions_stay_readable_and_are_listed_as_unused(spark, rows, path):
-    first = write_table(rows(("a", "x", 1)), path)
-    second = write_table(rows(("a", "x", 2)), path)
-    assert_rows(Table.open(spark, path, version=1).read(), [("a", "x", 1)])
-    assert second.unused_folders() == first.folders
+def test_values_that_cannot_name_a_folder_are_stored_exactly(spark, rows, path):
+    long, other = "é" * 300, "é" * 301
+    stored = [(key, place, 0) for key, place in zip("abcde", [long, other, "\0", "sha256-", "x"])]
+    table = write_partitioned(rows(*stored), path, ["place"])
+    assert_rows(table.read().where(F.col("place") == long), stored[:1])
+    plan = final_plan(table.read().where("place = 'x'"))
+    assert re.search(r"PartitionFilters: \[isnotnull\(place", plan)
+
+    upsert_touched_partitions(table, rows(("a", other, 1)), ["key"])
+    assert_rows(compact_files(spark, path, 10).read(), [("a", other, 1), *stored[1:]])
+
+
+def test_a_reader_of_the_old_rows_is_not_disturbed_and_no_history_is_kept(rows, path):
+    first, *later = (write_table(rows(("a", "x", number)), path) for number in range(3))
+    assert_rows(first.read(), [("a", "x", 0)])
+    assert later[1].unused_folders() == [*first.folders, *later[0].folders]
+    assert len(list(Path(path, "_pointer").glob("*.json"))) == 2
+
+
+def test_after_an_expiry_plain_parquet_has_only_the_current_rows(spark, rows, path):
+    for place in "xyz":
+        table = create_or_upsert(rows(("a", place, 1)), path, ["key"], ["place"])
+    assert table.expire() == []
+    assert_rows(spark.read.parquet(path).select("key", "place"), [("a", "z")])
+
+
+def test_an_expiry_only_reports_what_it_may_not_remove(rows, path):
+    first = write_partitioned(rows(("a", "x", 1), ("b", "y", 1)), path, ["place"])
+    Path(path, "_write=v0-earlier").mkdir()
+    table = upsert_touched_partitions(first, rows(("a", "x", 2)), ["key"])
+    assert table.expire() == ["_write=v0-earlier", f"{first.folders[0]}/place=x"]
+    assert_rows(table.read(), [("a", "x", 2), ("b", "y", 1)])
+
+
+def test_many_appends_leave_few_folders(spark, rows, path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 3)
+    table = Table.open(spark, path)
+    for number in range(13):
+        table = table.append(rows(("a", "x", number)), partition_by=["place"])
+    assert len(table.folders) == 3
+    assert_rows(table.read().select("value"), [(number,) for number in range(13)])
+
+
+def test_a_keyed_log_reads_and_writes_only_the_slot_of_a_lone_key(spark, rows, path, monkeypatch):
+    def log() -> KeyedLog:
+        return KeyedLog(Table.open(spark, path), ["key"], recency=["value"])
+
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    for batch in (0, 1):
+        log().add(rows(*((f"k{number}", "x", batch) for number in range(200))), {"batch": batch})
+    assert log().table.read().count() == 200
+    history, one = set(Path(path).glob("*/*/*.parquet")), rows(("k7", "y", 2))
+    log().add(one, {"batch": 2})
+    (written,) = set(Path(path).glob("*/*/*.parquet")) - history
+    for file in history:
+        if file.parent.name != written.parent.name:
+            file.write_text("deliberately corrupted, so that reading it would fail")
+    assert_rows(log().entries_for(one), [("k7", "y", 2)])
 
 
 def test_upsert_creates_then_moves_a_row_between_partitions(rows, path):

@@ -5,53 +5,100 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import ascii_lower, has_text, phone_key, site_key
 from tierlake.operators.components import connected_components
-from tierlake.operators.joins import lookup
+from tierlake.operators.joins import lookup, with_keys_of, without_keys_of
+from tierlake.operators.ranking import latest_by_key, shuffle_partitions
 from tierlake.operators.similarity import similar_texts
 from tierlake.scratch import materialize
 
 # The ids that bear one name are paired with their matches in groups of about this size.
 _IDS_PER_TILE = 128
 
+MAX_EDITS = 2
+MIN_NAME_LENGTH = 8
 
-def similar_name_pairs(curated: DataFrame, max_edits: int = 2, min_length: int = 8) -> DataFrame:
-    """The pairs of ids in one city whose names are at most `max_edits` apart, ignoring A-Z case.
+_CITY = ["country", "city"]
+_NAME = [*_CITY, "text"]
+_PAIR = ["left_id", "right_id"]
 
-    Distinct names are matched first and ids are attached afterwards. When very many ids share a
-    name, their pairs are produced in tiles by many tasks.
-    """
-    city, name = ["country", "city"], ["country", "city", "text"]
-    bearers = materialize(
+
+def _name_bearers(curated: DataFrame, min_length: int) -> DataFrame:
+    return materialize(
         curated.where(has_text("id") & has_text("country") & has_text("city"))
         .where(F.length("name") >= min_length)
         .withColumns({"city": ascii_lower("city"), "text": ascii_lower("name")})
-        .select("id", *name)
+        .select("id", *_NAME)
         .distinct()
     )
-    names = materialize(bearers.groupBy(*name).count())
+
+
+def similar_name_pairs(
+    curated: DataFrame, max_edits: int = MAX_EDITS, min_length: int = MIN_NAME_LENGTH
+) -> DataFrame:
+    """The pairs of ids in one city whose names are at most `max_edits` apart, ignoring A-Z case.
+
+    Distinct names are matched first and ids are attached afterwards. When very many ids share a
+    name, their pairs are produced in tiles by many tasks.
+    """
+    return _pairs_of(_name_bearers(curated, min_length), max_edits)
+
+
+def _pairs_of(bearers: DataFrame, max_edits: int) -> DataFrame:
+    names = materialize(bearers.groupBy(*_NAME).count())
     shared = names.where(F.col("count") > 1).withColumns(
         {"other_text": F.col("text"), "edit_distance": F.lit(0)}
     )
     matches = materialize(
-        lookup(similar_texts(names, None, max_edits, within=city), names, name)
+        lookup(similar_texts(names, None, max_edits, within=_CITY), names, _NAME)
         .unionByName(shared)
         .withColumn("tiles", F.ceil(F.col("count") / _IDS_PER_TILE))
     )
-    first = bearers.join(matches, name).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    first = bearers.join(matches, _NAME).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
     second = (
         bearers.withColumnsRenamed({"id": "other_id", "text": "other_text"})
-        .join(matches, [*city, "other_text"])
+        .join(matches, [*_CITY, "other_text"])
+        .repartition(shuffle_partitions(bearers), "other_id")
         .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(*name, "other_text", "tile", "other_id")
+        .select(*_NAME, "other_text", "tile", "other_id")
     )
     ids = ["id", "other_id"]
     return (
-        first.join(second, [*name, "other_text", "tile"])
+        first.join(second, [*_NAME, "other_text", "tile"])
         .where(F.col("id") != F.col("other_id"))
         .groupBy(F.least(*ids).alias("left_id"), F.greatest(*ids).alias("right_id"))
         .agg(F.min("edit_distance").alias("edit_distance"))
     )
 
 
+def _latest_verdicts(reviews: DataFrame, listed: DataFrame) -> DataFrame:
+    ordered = reviews.withColumns({"left_id": F.least(*_PAIR), "right_id": F.greatest(*_PAIR)})
+    decided = ordered.where(F.isnotnull("same_place"))
+    for side in _PAIR:
+        decided = with_keys_of(decided, listed.select(F.col("id").alias(side)), [side])
+    return materialize(latest_by_key(decided, _PAIR, ["queued_at", "review_id"]))
+
+
+def same_place_links(listed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Edges `a`, `b` that connect the ids which people or, failing them, similar names pair.
+
+    Not every pair is made. An id that no verdict parts from another is paired with all who bear
+    its name or a similar one, so it stands for them all. Only a name whose ids are all disputed
+    has each of them paired.
+    """
+    verdicts = _latest_verdicts(reviews, listed)
+    parted = verdicts.where("NOT same_place")
+    bearers = _name_bearers(listed, MIN_NAME_LENGTH)
+    disputed = parted.select(F.explode(F.array(*_PAIR)).alias("id"))
+    hubs = without_keys_of(bearers, disputed, ["id"]).groupBy(*_NAME).agg(F.min("id").alias("hub"))
+    stood_for = materialize(lookup(bearers, hubs, _NAME).withColumn("hub", F.coalesce("hub", "id")))
+    similar = _pairs_of(stood_for.where("id = hub").drop("hub"), MAX_EDITS)
+    return (
+        without_keys_of(similar.select(*_PAIR), parted, _PAIR)
+        .union(verdicts.where("same_place").select(*_PAIR))
+        .union(stood_for.select("id", "hub"))
+        .toDF("a", "b")
+    )
+
+
 def linked_groups(curated: DataFrame) -> DataFrame:
     """Group the ids that chains of shared phone numbers and websites connect.
 

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES, DAILY_PAGE_SIZE
 from tierlake.catalog import QUERIES
 from tierlake.plans.archiving import archive_new_files
+from tierlake.plans.checked import curate_through_gate, refresh_then_check
+from tierlake.plans.consolidate import consolidate_listings
 from tierlake.plans.curate import raw_to_curated
 from tierlake.plans.extract import extract_complete_runs, extract_to_raw
 from tierlake.plans.maintenance import compact_files, write_clustered, write_zordered
@@ -58,6 +60,24 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     print(done.report())
 
 
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Refresh, archive the day's pages, and log all four kinds of quality check."""
+    done = refresh_then_check(
+        spark,
+        _endpoints(spark, args),
+        Lake(args.raw, args.curated, args.summary),
+        args.archive,
+        args.log,
+        table_scan(spark, args.countries, SCHEMAS["countries"]),
+        args.at,
+        spec=args.dataset,
+        page_size=args.page_size,
+        on_error=args.on_error,
+        retry_delay=args.retry_delay,
+    )
+    print(done.report())
+
+
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy the pages of the feeds into the raw folder."""
     job = extract_complete_runs if args.all_or_nothing else extract_to_raw
@@ -82,18 +102,42 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     archive_new_files(RawFolder(spark, args.raw).files(), args.archive, args.at, args.dataset)
 
 
+def _records_rules_and_day(
+    spark: SparkSession, args: Namespace
+) -> tuple[DataFrame, DataFrame, date]:
+    records = table_scan(spark, args.archive)
+    rules = spark.read.json(args.rules, SCHEMAS["quality_rules"], multiLine=True, mode="FAILFAST")
+    return records, rules, args.load_date or records.agg(F.max("load_date")).first()[0]
+
+
+def gate(spark: SparkSession, args: Namespace) -> None:
+    """Gate an archived load by the blocking rules, and curate and summarize what passes."""
+    paths = args.gate, args.log, args.curated, args.summary
+    curate_through_gate(*_records_rules_and_day(spark, args), *paths, args.dataset)
+
+
 def check(spark: SparkSession, args: Namespace) -> int:
     """Apply quality rules to an archived load, log the results and show the breaches."""
-    records = table_scan(spark, args.archive)
-    day = args.load_date or records.agg(F.max("load_date")).first()[0]
+    records, rules, day = _records_rules_and_day(spark, args)
     load = records.where(F.col("load_date") == day)
-    rules = spark.read.json(args.rules, SCHEMAS["quality_rules"], multiLine=True, mode="FAILFAST")
     results, _ = monitor_loads(load, rules, args.log, args.dataset)
     breaches = results.where("breached")
     breaches.show(truncate=False)
     return 0 if breaches.isEmpty() else BREACHED
 
 
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Fold listings entered under several ids into a table with one row per place."""
+    reviews = table_scan(spark, args.reviews, SCHEMAS["pair_reviews"])
+    consolidate_listings(table_scan(spark, args.curated), reviews, args.places)
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses, for a retention policy to remove."""
+    for folder in Table.open(spark, args.table).unused_folders():
+        print(f"{args.table}/{folder}")
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite each partition of a table as few, full files."""
     if args.sort_by:
@@ -129,6 +173,10 @@ _OPTIONS = {
     "--curated": dict(required=True, help="the curated table"),
     "--summary": dict(required=True, help="the summary table"),
     "--archive": dict(required=True, help="the archive table"),
+    "--countries": dict(required=True, help="the table of known countries"),
+    "--gate": dict(required=True, help="the table of published, quarantined and held records"),
+    "--reviews": dict(required=True, help="the table of people's verdicts on suspected duplicates"),
+    "--places": dict(required=True, help="the table of places to write"),
     "--at": dict(type=datetime.fromisoformat, help="the run time, by default now"),
     "--dataset": dict(type=dataset, default=BREWERIES, help="a JSON file of dataset settings"),
     "--strict": dict(action="store_true", help="fail if several records match one stored key"),
@@ -149,13 +197,18 @@ _OPTIONS = {
 
 _FETCHING = ("--feed", "--page-size", "--max-concurrent", "--raw")
 _FAILING = ("--on-error", "--retry-delay")
+_TABLES = ("--curated", "--summary", "--dataset")
 _COMMANDS = {
-    refresh: (*_FETCHING, "--curated", "--summary", "--at", "--dataset", *_FAILING),
+    refresh: (*_FETCHING, *_TABLES, "--at", *_FAILING),
+    daily: (*_FETCHING, *_TABLES, "--archive", "--log", "--countries", "--at", *_FAILING),
     extract: (*_FETCHING, "--all-or-nothing"),
     curate: ("--raw", "--curated", "--at", "--dataset", "--strict"),
     summarize: ("--curated", "--summary", "--dataset", "--replace"),
     archive: ("--raw", "--archive", "--at", "--dataset"),
     check: ("--archive", "--rules", "--log", "--load-date", "--dataset"),
+    gate: ("--archive", "--rules", "--gate", "--log", *_TABLES, "--load-date"),
+    consolidate: ("--curated", "--reviews", "--places"),
+    unused: ("table",),
     compact: ("table", "--rows-per-file", "--sort-by"),
     zorder: ("table", "--to", "--by", "--files"),
     query: ("name", "--exports", "--output"),

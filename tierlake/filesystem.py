@@ -26,10 +26,9 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def last_match(self) -> str | None:
-        """The name that sorts last among those that this path matches as a pattern."""
-        matches = self._fs.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
+    def has_match(self) -> bool:
+        """Whether this path, read as a pattern, matches anything."""
+        return bool(self._fs.globStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -38,16 +37,19 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
+    def write_text(self, text: str) -> None:
+        """Write this file so that it appears whole. An older one may be absent for a moment."""
         draft = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")._path
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
+        rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.rename(self._fs, draft, self._path, options)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -56,12 +58,14 @@ class Location:
 class OwnFolder(Location):
     """A new, uniquely named folder made by this run: the only thing the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str, temporary: bool = True):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
-        self._fs.deleteOnExit(self._path)
+        if temporary:
+            self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        """Remove the folder now, rather than when the application ends."""
+        """Remove the folder now. A temporary one is otherwise removed when the application ends."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

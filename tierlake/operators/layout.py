@@ -2,11 +2,13 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.ranking import tie_breaker
+from tierlake.operators.ranking import number_rows, tie_breaker
+from tierlake.scratch import materialize
 
 # Each column is cut this many times finer than the files need, so that files can be balanced.
 _SPARE_BITS = 4
@@ -81,3 +83,30 @@ def zorder_layout(
         .sortWithinPartitions(*order)
         .select(*rows.columns)
     )
+
+
+@dataclass(frozen=True)
+class Clustered:
+    """A table layout: each partition sorted by `order_by`, within and across its full files."""
+
+    order_by: Sequence[str]
+    rows_per_file: int
+
+    def arrange(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        numbered = number_rows(rows, partition_by, self.order_by, "_position")
+        return pack_files(numbered, partition_by, "_position", self.rows_per_file)
+
+
+@dataclass(frozen=True)
+class ZOrdered:
+    """A table layout: at most `n_files` files in Z-order, equal `columns` sharing a file."""
+
+    columns: Sequence[str]
+    n_files: int
+    rows_per_file = None
+
+    def arrange(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        return zorder_layout(materialize(rows), self.columns, self.n_files, split_ties=False)
+
+
+Layout = Clustered | ZOrdered

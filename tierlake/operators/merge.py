@@ -7,12 +7,12 @@ that no source row matches always stays.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.operators.joins import lookup, without_keys_of
-from tierlake.operators.ranking import count_up, drop_copies
+from tierlake.operators.ranking import EXPANSION_STEP, count_up
 from tierlake.scratch import materialize_measured
 
 
@@ -79,10 +79,10 @@ def replace_by_keys(
     return without_keys_of(target, source, keys, null_safe).unionByName(source)
 
 
-def _repeated_matches(
+def _matched_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool
 ) -> DataFrame:
-    """The keys found on both sides and more than once on either, with their row counts."""
+    """The keys found on both sides, with their row counts."""
     sides = source.select(*keys, F.lit(True).alias("_offered")).unionByName(
         target.select(*keys, F.lit(False).alias("_offered"))
     )
@@ -92,8 +92,7 @@ def _repeated_matches(
         F.count_if("_offered").alias("source_rows"),
         F.count_if(~F.col("_offered")).alias("target_rows"),
     )
-    counts = ["source_rows", "target_rows"]
-    return tally.where((F.least(*counts) > 0) & (F.greatest(*counts) > 1))
+    return tally.where(F.least("source_rows", "target_rows") > 0)
 
 
 def merge_rows(
@@ -104,27 +103,33 @@ def merge_rows(
     Every target row matched by exactly one source row takes that row's values. Unmatched source
     rows are all inserted. A key that several source rows match is left as it is and reported.
 
-    Repeated keys are found from the key columns alone. With them settled, the merge is one
-    anti-join, and no row is ever paired with more than one other.
+    Matches are counted from the key columns alone. The target then loses its replaced keys and the
+    source is tagged with its counts, each in one pass, and no row is paired with several others.
     """
     require_same_columns(target.schema, source.schema)
     ambiguous = F.col("source_rows") > 1
-    repeated, found = materialize_measured(
-        _repeated_matches(target, source, keys, null_safe),
-        in_source=F.count_if(ambiguous),
-        in_target=F.count_if(~ambiguous),
+    matched, found = materialize_measured(
+        _matched_keys(target, source, keys, null_safe),
+        conflicts=F.count_if(ambiguous),
+        most_copies=F.coalesce(F.max("target_rows"), F.lit(1)),
+    )
+    repeated = matched.where(F.greatest("source_rows", "target_rows") > 1)
+    copies = F.when(ambiguous, 0).otherwise(F.col("target_rows")).alias("_copies")
+    tagged = lookup(source, repeated.select(*keys, copies), keys, null_safe=null_safe)
+    tagged = tagged.fillna({"_copies": 1})
+    # Only a key that is stored very often is worth a shuffle that spreads the making of its copies.
+    if found["most_copies"] > EXPANSION_STEP:
+        accepted = count_up(tagged, "_copies", "_copy")
+    else:
+        each = F.array_repeat(F.lit(1), F.col("_copies").cast("int"))
+        accepted = tagged.withColumn("_copy", F.explode(each))
+    kept = lookup(target, matched.where(~ambiguous).select(*keys), keys, "left_anti", null_safe)
+    return Merge(
+        kept.unionByName(accepted.select(*source.columns)),
+        bool(found["conflicts"]),
+        matched.where(ambiguous),
+        tagged.where(F.col("_copies") == 0).drop("_copies"),
     )
-    conflicts = repeated.where(ambiguous)
-    accepted = source
-    if found["in_source"]:
-        accepted = lookup(source, conflicts, keys, "left_anti", null_safe)
-    rows = replace_by_keys(target, accepted, keys, null_safe)
-    if found["in_target"]:
-        stored_often = lookup(source, repeated.where(~ambiguous), keys, "inner", null_safe)
-        further_copies = count_up(stored_often, F.col("target_rows") - 1, "_copy")
-        rows = rows.unionByName(further_copies.select(*source.columns))
-    refused = lookup(source, conflicts, keys, "left_semi", null_safe)
-    return Merge(rows, bool(found["in_source"]), conflicts, refused)
 
 
 def upsert_by_keys(
@@ -141,33 +146,29 @@ def upsert_by_key(
     return upsert_by_keys(target, source, [key], null_safe)
 
 
-def _beside_offer(target: DataFrame, source: DataFrame, keys: Sequence[str], how: str):
-    require_same_columns(target.schema, source.schema)
-    offers = source.select(*keys, F.struct(*target.columns).alias("_offer"))
-    return lookup(target, offers, keys, how)
-
-
-def _offer_differs(compared: Sequence[str]) -> Column:
-    return F.struct(*compared) != F.struct(*(f"_offer.{name}" for name in compared))
-
-
-def real_changes(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], compared: Sequence[str]
-) -> DataFrame:
-    """The source rows, one per key, that are new or differ in `compared` from a stored row."""
-    differing = _beside_offer(target, source, keys, "inner").where(_offer_differs(compared))
-    changed = drop_copies(differing.select("_offer.*"), keys)
-    return changed.unionByName(without_keys_of(source, target, keys))
-
-
 def update_changed(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], compared: Sequence[str]
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    remember: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert a source with one row per key, but keep stored rows that equal it in `compared`."""
-    outdated = F.col("_offer").isNotNull() & _offer_differs(compared)
-    current = F.when(outdated, F.col("_offer")).otherwise(F.struct(*target.columns))
-    updated = _beside_offer(target, source, keys, "left").select(current.alias("_row"))
-    return updated.select("_row.*").unionByName(without_keys_of(source, target, keys))
+    """Upsert a source with one row per key, but keep stored rows that equal it in `compared`.
+
+    The rows that change get the struct `previous` with the keys and the `remember` columns that
+    they had before, or have now if they are new. For all others it is null.
+    """
+    require_same_columns(target.schema, source.schema)
+    offers = source.select(*keys, F.struct(*target.columns).alias("_offer"))
+    differs = F.struct(*compared) != F.struct(*(f"_offer.{name}" for name in compared))
+    outdated, previous = F.col("_offer").isNotNull() & differs, F.struct(*keys, *remember)
+    updated = lookup(target, offers, keys).select(
+        F.when(outdated, F.col("_offer")).otherwise(F.struct(*target.columns)).alias("_row"),
+        F.when(outdated, previous).alias("previous"),
+    )
+    # A full join would find the new keys too, but adaptive execution cannot split its hot keys.
+    inserted = without_keys_of(source, target, keys).withColumn("previous", previous)
+    return updated.select("_row.*", "previous").unionByName(inserted)
 
 
 def newer_than_stored(

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
-from tierlake.functions.documents import array_records
-from tierlake.functions.utc import run_time, utc_date
+from tierlake.functions.documents import all_objects, array_records
+from tierlake.functions.utc import run_time
 from tierlake.operators.ranking import number_as_stored
 from tierlake.scratch import materialize_measured, scratch_scope
 from tierlake.sources.feeds import unpack_records
 from tierlake.sources.raw_folder import FILE_KEY
-from tierlake.sources.tables import Table
+from tierlake.sources.tables import Marks, Table
 from tierlake.spec import DatasetSpec
 
 NEWEST_FILE = "newest_file_micros"
@@ -20,23 +20,32 @@ LAST_RECORD = "last_record_id"
 
 
 @scratch_scope()
-def archive_new_files(
-    files: DataFrame, archive_path: str, at: datetime | None = None, spec: DatasetSpec = BREWERIES
+def archive_files(
+    files: DataFrame,
+    archive_path: str,
+    at: datetime | None = None,
+    spec: DatasetSpec = BREWERIES,
+    marks: Marks | None = None,
 ) -> Table:
-    """Append the records of the raw files that were written since the last call to the archive.
+    """Append the records of raw files to the archive, as the load of the run at `at` (UTC).
 
-    `files` are as `RawFolder.files` gives them; call this after an extraction has finished. The
-    archive is partitioned by `load_date` and is the input of the quality, history and replay jobs.
-    Records are numbered in sequence and count as fetched when their file was written.
+    `files` are as `RawFolder.files` gives them. The archive is partitioned by `load_date` and is
+    the input of the quality, history and replay jobs. Records are numbered in sequence and count as
+    fetched when their file was written. A file that cannot be read leaves one all-null record.
     """
-    table = Table.open(files.sparkSession, archive_path)
-    if (newest := table.marks.get(NEWEST_FILE)) is not None:
-        files = files.where(F.col("modified_at") > F.timestamp_micros(F.lit(newest)))
-    parsed = files.withColumn("records", array_records("body", spec.fields))
+    table, at = Table.open(files.sparkSession, archive_path), run_time(at)
+    if table.has(marks):
+        return table
+    unreadable = F.struct(*(F.lit(None).cast("string").alias(name) for name in spec.fields))
+    parsed = F.coalesce(
+        array_records("body", spec.fields),
+        all_objects("body", f"struct<{spec.text_schema}>"),
+        F.when(F.col("body").rlike(r"\S"), F.array(unreadable)),
+    )
     records, found = materialize_measured(
-        unpack_records(parsed, ["modified_at", *FILE_KEY]),
+        unpack_records(files.withColumn("records", parsed), ["modified_at", *FILE_KEY]),
         count=F.count("*"),
-        newest=F.max(F.unix_micros("modified_at")),
+        newest=F.greatest(F.max(F.unix_micros("modified_at")), F.lit(table.marks.get(NEWEST_FILE))),
     )
     if table.exists and not found["count"]:
         return table
@@ -45,11 +54,21 @@ def archive_new_files(
     rows = number_as_stored(records, [], "_number").select(
         (F.col("_number") + last_id).alias("record_id"),
         "feed_id",
-        utc_date("modified_at").alias("load_date"),
+        F.lit(at.date()).alias("load_date"),
         "page",
         F.col("modified_at").alias("fetched_at"),
-        F.lit(run_time(at)).alias("landed_at"),
+        F.lit(at).alias("landed_at"),
         *spec.fields,
     )
-    marks = {NEWEST_FILE: found["newest"], LAST_RECORD: last_id + found["count"]}
-    return table.append(rows, marks) if table.exists else table.replace(rows, ["load_date"], marks)
+    progress = {NEWEST_FILE: found["newest"], LAST_RECORD: last_id + found["count"]}
+    return table.append(rows, {**progress, **(marks or {})}, ["load_date"])
+
+
+def archive_new_files(
+    files: DataFrame, archive_path: str, at: datetime | None = None, spec: DatasetSpec = BREWERIES
+) -> Table:
+    """`archive_files` for those written since the last call. Call it after an extraction ends."""
+    newest = Table.open(files.sparkSession, archive_path).marks.get(NEWEST_FILE)
+    if newest is not None:
+        files = files.where(F.col("modified_at") > F.timestamp_micros(F.lit(newest)))
+    return archive_files(files, archive_path, at, spec)

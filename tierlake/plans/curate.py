@@ -54,6 +54,7 @@ def raw_to_curated(
         null_safe=null_safe,
         marks=marks,
         audit=audit,
+        layout=spec.curated_layout,
     )
 
 
@@ -80,8 +81,9 @@ def curate_changed_files(
     stamp = F.col("modified_at").alias(spec.stamp)
     changes = _last_records(files, spec, {}).select(*spec.column_names, stamp)
     if not table.exists:
-        return table.replace(changes, spec.partition_by)
-    return upsert_touched_partitions(table, materialize(changes), spec.keys)
+        return table.replace(changes, spec.partition_by, layout=spec.curated_layout)
+    changes = materialize(changes)
+    return upsert_touched_partitions(table, changes, spec.keys, layout=spec.curated_layout)
 
 
 @scratch_scope()
@@ -108,7 +110,8 @@ def curate_with_new_fields(
     target = table.read_or_empty(source)
     if allow_widening:
         target = widen(target, source)
-    return table.replace(replace_by_keys(target, materialize(source), spec.keys), spec.partition_by)
+    merged = replace_by_keys(target, materialize(source), spec.keys)
+    return table.replace(merged, spec.partition_by, layout=spec.curated_layout)
 
 
 def screen_files(files: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:

@@ -32,8 +32,8 @@ def extract_to_raw(
     When several runs deliver the same page, only that of the latest is written, which leaves the
     folder as playing them one after another would.
 
-    Returns the report that is also kept in the folder's journal: one row per due page, and one
-    per run with unusable metadata, each with its `status`, `reason` and whether it was `landed`.
+    Returns the report that is also kept in the folder's journal: the rows of `grade_runs`, each
+    with whether its page was `landed`.
     """
     log = source.fetch(page_size)
     graded = materialize(grade_runs(log, page_size))
@@ -66,5 +66,6 @@ def extract_complete_runs(
     pages = with_keys_of(good.select("run_id", *FILE_KEY), chosen, ["run_id"])
 
     folder = RawFolder(log.runs.sparkSession, raw_path)
-    folder.log(graded, pages, folder.prepare_edition(chosen, log.bodies(pages)))
+    folder.replace_feeds(chosen, log.bodies(pages))
+    folder.log(graded, pages)
     return runs

@@ -8,7 +8,7 @@ from tierlake.sources.tables import Table
 
 def _with_file_position(table: Table) -> DataFrame:
     """The table's rows with the `file` that holds each and its `file_row` there, from 0."""
-    return table.read().withColumns(
+    return table.read(with_metadata=True).withColumns(
         {"file": F.col("_metadata.file_path"), "file_row": F.col("_metadata.row_index")}
     )
 
@@ -71,7 +71,20 @@ def value_spans(table: Table, column: str) -> DataFrame:
 
 def with_file_number(table: Table) -> DataFrame:
     """The rows of an unpartitioned table, each with the `file_no` of its file, from 1."""
-    rows = table.read()
+    rows = table.read(with_metadata=True)
     names = "/".join(sorted(path.rsplit("/", 1)[1] for path in rows.inputFiles()))
     number = F.array_position(F.split(F.lit(names), "/"), F.col("_metadata.file_name"))
-    return rows.withColumn("file_no", number.cast("int"))
+    return rows.withColumn("file_no", number.cast("int")).drop("_metadata")
+
+
+def group_layouts(curated: Table, column: str, summary: Table, count: str) -> DataFrame:
+    """Per group of either table: its `value_spans` in one, and its rows and file in the other."""
+    group = [*curated.partition_by, column]
+    both = value_spans(curated, column).unionByName(with_file_number(summary), True)
+    return both.groupBy(*group).agg(
+        *(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("row_count", "file_count")),
+        *(F.max(name).alias(name) for name in ("first_row", "last_row")),
+        F.count("file_no").alias("summary_rows"),
+        F.sum(count).alias("summary_total"),
+        F.max("file_no").alias("summary_file_no"),
+    )

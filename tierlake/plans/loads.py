@@ -1,7 +1,7 @@
 """Jobs that merge archived daily loads into the curated table, each under its own policy."""
 
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from tierlake.operators.cleaning import clean, clean_distinct, coerce_fields, st
 from tierlake.operators.joins import lookup
 from tierlake.operators.merge import (
     SchemaMismatch,
-    real_changes,
     replace_by_keys,
     require_same_columns,
     update_changed,
@@ -22,19 +21,22 @@ from tierlake.operators.merge import (
 from tierlake.operators.ranking import top_per_group
 from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import (
+    APPLIED_LOADS,
     CURATION_HOUR,
     RECENCY,
+    applied_loads,
     distinct_dates,
     has_key,
     latest_records,
     load_snapshots,
     with_repeated_keys,
 )
-from tierlake.sources.tables import Table
-from tierlake.sources.upserts import upsert_touched_partitions
+from tierlake.sources.tables import Marks, Table
 from tierlake.spec import DatasetSpec
 
-APPLIED_LOADS = "applied_loads"
+
+def _store(table: Table, rows: DataFrame, spec: DatasetSpec, marks: Marks | None = None) -> Table:
+    return table.replace(rows, spec.partition_by, marks, layout=spec.curated_layout)
 
 
 def _stamp_by_load(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -93,7 +95,7 @@ def merge_loads_strictly(
             return outcomes, reduce(DataFrame.union, refusals)
         day, *pending = pending[len(failed) :]
         merged = upsert_by_keys(stored, materialize(load_of(day)), spec.keys)
-        table = table.replace(merged, spec.partition_by)
+        table = _store(table, merged, spec)
         stored, outcomes[day] = table.read(), "merged"
 
 
@@ -130,7 +132,7 @@ def merge_with_repairs(
     }
     survivors = top_per_group(stored.where(has_key(spec)), spec.keys, preference, 1, "_rank")
     target = survivors.drop("_rank").withColumns(defaults)
-    return table.replace(replace_by_keys(target, source, spec.keys), spec.partition_by)
+    return _store(table, replace_by_keys(target, source, spec.keys), spec)
 
 
 @scratch_scope()
@@ -148,7 +150,7 @@ def replay_loads(
     A load that is filled in late does not overwrite the newer ones that were applied before it.
     """
     table = Table.open(records.sparkSession, curated_path)
-    applied = {date.fromisoformat(day) for day in table.marks.get(APPLIED_LOADS, [])}
+    applied = applied_loads(table)
     pending = {day for day in distinct_dates(records) if first <= day <= last} - applied
     if not pending:
         return table
@@ -159,7 +161,7 @@ def replay_loads(
     source = materialize(_stamp_by_load(newest, spec))
     merged = replace_by_keys(table.read_or_empty(source), source, spec.keys)
     marks = {APPLIED_LOADS: sorted(map(str, applied | pending))}
-    return table.replace(merged, spec.partition_by, marks)
+    return _store(table, merged, spec, marks)
 
 
 @scratch_scope()
@@ -173,10 +175,15 @@ def merge_changes_only(
     source = _latest_stamped(records, spec, at)
     table = Table.open(records.sparkSession, curated_path)
     if not table.exists:
-        return table.replace(source, spec.partition_by)
-    changes = materialize(real_changes(table.read(), source, spec.keys, spec.value_names))
-    merge = partial(update_changed, compared=spec.value_names)
-    return upsert_touched_partitions(table, changes, spec.keys, merge)
+        return _store(table, source, spec)
+    places = [name for name in table.partition_by if name not in spec.keys]
+    merged = materialize(update_changed(table.read(), source, spec.keys, spec.value_names, places))
+    left_and_entered = F.inline(F.array("previous", F.struct(*spec.keys, *places)))
+    touched = table.partitions_of(merged.where(F.isnotnull("previous")).select(left_and_entered))
+    if not touched:
+        return table
+    rewritten = table.within_partitions(merged.drop("previous"), touched)
+    return table.replace_partitions(rewritten, touched, layout=spec.curated_layout)
 
 
 @scratch_scope()
@@ -208,7 +215,7 @@ def sync_with_deletes(
         deleted.withColumn("deleted_on", F.lit(recent[-1])), {"sync_of_version": table.version}
     )
     kept = stored.where(F.col("last_seen") < recent[-1]).drop("last_seen")
-    return table.replace(kept.unionByName(source), spec.partition_by)
+    return _store(table, kept.unionByName(source), spec)
 
 
 def preview_merge(

@@ -3,11 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tierlake.operators.layout import pack_files, zorder_layout
-from tierlake.operators.ranking import number_as_stored, number_rows
-from tierlake.scratch import scratch_scope
+from tierlake.operators.layout import Clustered, pack_files, zorder_layout
+from tierlake.operators.ranking import number_as_stored
 from tierlake.sources.tables import Table, write_table
 
 
@@ -18,12 +16,11 @@ def compact_files(spark: SparkSession, path: str, rows_per_file: int) -> Table:
     once, and a large partition is written by many tasks.
     """
     table = Table.open(spark, path)
-    numbered = number_as_stored(table.read(), table.partition_by, "_position")
-    packed = pack_files(numbered, table.partition_by, "_position", rows_per_file)
+    numbered = number_as_stored(table.read(with_metadata=True), table.partition_by, "_position")
+    packed = pack_files(numbered.drop("_metadata"), table.partition_by, "_position", rows_per_file)
     return table.replace(packed, table.partition_by, rebalance=False, rows_per_file=rows_per_file)
 
 
-@scratch_scope()
 def write_clustered(
     rows: DataFrame,
     path: str,
@@ -32,12 +29,8 @@ def write_clustered(
     rows_per_file: int,
 ) -> Table:
     """Make `rows` the table at `path`, each partition sorted within and across its full files."""
-    types = dict(rows.dtypes)
-    as_stored = {c: F.nullif(c, F.lit("")) for c in partition_by if types[c] == "string"}
-    numbered = number_rows(rows.withColumns(as_stored), partition_by, order_by, "_position")
-    packed = pack_files(numbered, partition_by, "_position", rows_per_file)
-    table = Table.open(rows.sparkSession, path)
-    return table.replace(packed, partition_by, rebalance=False, rows_per_file=rows_per_file)
+    layout = Clustered(order_by, rows_per_file)
+    return Table.open(rows.sparkSession, path).replace(rows, partition_by, layout=layout)
 
 
 def write_zordered(

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES, DAILY_PAGE_SIZE
-from tierlake.functions.utc import run_time_on
+from tierlake.functions.utc import run_time_on, utc_date
+from tierlake.operators.layout import Clustered, ZOrdered
 from tierlake.operators.merge import row_differences
 from tierlake.plans import archiving, curate, extract, file_reports, loads, maintenance, summarize
+from tierlake.plans.checked import check_day, curate_through_gate, refresh_then_check
+from tierlake.plans.consolidate import consolidate_listings
 from tierlake.plans.refresh import refresh_lake
 from tierlake.plans.sandbox import CURATION_TIME, REFRESH_TIME, sandbox_lake
 from tierlake.scratch import scratch_folder
@@ -210,6 +213,55 @@ def daily_refresh_day_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Table.open(spark, lake.summary).read()
 
 
+def daily_refresh_then_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality log after each day's refresh was archived and checked, the last one twice."""
+    lake = sandbox_lake(spark, sf_dir, raw=True, curated=True, summary=True)
+    feeds, countries = read_feed_log(spark, sf_dir), read_export(spark, sf_dir, "countries")
+    archive = scratch_folder(spark)
+    log = write_table(read_export(spark, sf_dir, "quality_log").limit(0), scratch_folder(spark))
+    days = distinct_dates(feeds.runs, "run_date")
+    for day in days:
+        at = run_time_on(day, REFRESH_TIME.hour)
+        refresh_then_check(spark, feeds.on(day), lake, archive, log.path, countries, at)
+    if days:
+        log = check_day(spark, lake, archive, log.path, countries, days[-1])
+    run_date = utc_date("run_at").alias("run_date")
+    return log.read().select(run_date, "kind", "rule_name", "checked", "failed")
+
+
+def curate_through_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The curated table after each archived load was gated and its published records merged."""
+    lake = sandbox_lake(spark, sf_dir, curated=True, summary=True)
+    records, rules = (read_export(spark, sf_dir, n) for n in ("raw_breweries", "quality_rules"))
+    gate, log = scratch_folder(spark), scratch_folder(spark)
+    for day in distinct_dates(records):
+        curate_through_gate(records, rules, day, gate, log, lake.curated, lake.summary)
+    return Table.open(spark, lake.curated).read()
+
+
+def refresh_keeps_clustering(
+    spark: SparkSession, sf_dir: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Where each group lies in both tables' files after daily merges that keep their layouts."""
+    spec = replace(
+        BREWERIES,
+        curated_layout=Clustered(["brewery_type"], rows_per_file),
+        summary_layout=ZOrdered(BREWERIES.group_by, ZORDER_FILES),
+    )
+    lake = sandbox_lake(spark, sf_dir, spec, raw=True, curated=True, summary=True)
+    log = read_feed_log(spark, sf_dir)
+    for day in distinct_dates(log.runs, "run_date"):
+        refresh_lake(spark, log.on(day), lake, run_time_on(day, REFRESH_TIME.hour), spec)
+    curated, summary = Table.open(spark, lake.curated), Table.open(spark, lake.summary)
+    return file_reports.group_layouts(curated, "brewery_type", summary, spec.count_name)
+
+
+def consolidate_duplicate_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per place, with the number of ids under which the curated table lists it."""
+    curated, reviews = (read_export(spark, sf_dir, n) for n in ("stored_breweries", "pair_reviews"))
+    return consolidate_listings(curated, reviews, scratch_folder(spark)).read()
+
+
 def cluster_curated_by_type(
     spark: SparkSession, sf_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:

@@ -62,7 +62,8 @@ class Refresh:
 
     def report(self) -> str:
         """One line on what the refresh left out."""
-        pages, rows = self.skipped_pages().count(), self.refused_rows().count()
+        pages = self.skipped_pages().agg(F.sum("page_count")).first()[0] or 0
+        rows = self.refused_rows().count()
         return f"Refreshed at {self.at.isoformat()}: {pages} pages skipped, {rows} records refused"
 
 

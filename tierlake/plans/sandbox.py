@@ -9,7 +9,8 @@ from tierlake.plans.refresh import Lake
 from tierlake.scratch import scratch_folder
 from tierlake.sources.exports import read_export
 from tierlake.sources.raw_folder import land_pages
-from tierlake.sources.tables import write_partitioned, write_table
+from tierlake.sources.tables import Table
+from tierlake.spec import DatasetSpec
 
 # The named queries run at fixed times, so that their results can be compared between runs.
 CURATION_TIME = datetime(2024, 3, 12, 21, tzinfo=UTC)
@@ -19,6 +20,7 @@ REFRESH_TIME = datetime(2024, 3, 15, 23, tzinfo=UTC)
 def sandbox_lake(
     spark: SparkSession,
     exports: str,
+    spec: DatasetSpec = BREWERIES,
     *,
     raw: bool = False,
     curated: bool = False,
@@ -30,7 +32,8 @@ def sandbox_lake(
         land_pages(read_export(spark, exports, "raw_files"), lake.raw)
     if curated:
         rows = read_export(spark, exports, "stored_breweries")
-        write_partitioned(rows, lake.curated, BREWERIES.partition_by)
+        Table.open(spark, lake.curated).replace(rows, spec.partition_by, layout=spec.curated_layout)
     if summary:
-        write_table(read_export(spark, exports, "stored_counts"), lake.summary)
+        rows = read_export(spark, exports, "stored_counts")
+        Table.open(spark, lake.summary).replace(rows, layout=spec.summary_layout)
     return lake

@@ -2,6 +2,7 @@
 
 from tierlake.functions import sql
 from tierlake.operators.sql import IDS_PER_GROUP
+from tierlake.quality.sql import GATE_OUTCOMES, RESULTS_OF_ALL_CHECKS
 from tierlake.sources.sql import GOOD_PAGES, PLANNED_RUNS, elements_of, records_of
 
 _OLD_FILES = "(SELECT feed_id, page, NULL::BIGINT AS run_id, body FROM raw_files)"
@@ -37,10 +38,15 @@ SELECT {_INVENTORY} FROM good SEMI JOIN chosen USING (run_id)
 UNION ALL SELECT {_INVENTORY} FROM {_OLD_FILES} ANTI JOIN chosen USING (feed_id)
 """
 
+_FILES_AS_ARRAYS = f"""(
+    SELECT * REPLACE (CASE json_type({sql.document("body")})
+        WHEN 'ARRAY' THEN body WHEN 'OBJECT' THEN '[' || body || ']' ELSE '[{{}}]' END AS body)
+    FROM raw_files WHERE regexp_matches(body, '\\S'))"""
+
 ARCHIVED_RECORDS = f"""
-SELECT feed_id, {sql.utc_date("modified_at")} AS load_date, page, modified_at AS fetched_at,
+SELECT feed_id, {sql.utc_date(sql.CURATION_TIME)} AS load_date, page, modified_at AS fetched_at,
        {sql.CURATION_TIME} AS landed_at, {", ".join(sql.FIELDS)}
-FROM {elements_of("raw_files")} WHERE is_object
+FROM {elements_of(_FILES_AS_ARRAYS)} WHERE is_object
 """
 
 FIRST_CURATED_TABLE = curated_from("raw_files", sql.CURATION_TIME)
@@ -75,14 +81,54 @@ def _one_more_day(day: int) -> str:
 
 
 # Written out for up to four days with runs.
-SUMMARY_AFTER_DAILY_REFRESHES = f"""
-WITH good AS {GOOD_PAGES},
+_DAYS = (1, 2, 3, 4)
+
+_LAYERS_DAY_BY_DAY = f"""
+good AS {GOOD_PAGES},
 days AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS day_no
          FROM (SELECT DISTINCT run_date FROM feed_runs)),
 curated_0 AS (SELECT id, brewery_type, country FROM {sql.STORED}),
 summary_0 AS (SELECT * FROM stored_counts),
-{",".join(_one_more_day(day) for day in (1, 2, 3, 4))}
-SELECT * FROM summary_4
+{",".join(map(_one_more_day, _DAYS))}"""
+
+SUMMARY_AFTER_DAILY_REFRESHES = f"WITH {_LAYERS_DAY_BY_DAY} SELECT * FROM summary_4"
+
+
+def _checks_after(day: int) -> str:
+    """The checks' own statement, with that day's layers under the names of the exports."""
+    return f"""(
+        WITH raw_breweries AS (FROM archive WHERE day_no <= {day}),
+            stored_breweries AS (FROM curated_{day}), stored_counts AS (FROM summary_{day})
+        SELECT run_date, kind, rule_name, checked, failed FROM ({RESULTS_OF_ALL_CHECKS})
+        JOIN days ON day_no = {day} AND coalesce(load_date, run_date) = run_date)"""
+
+
+LOG_AFTER_DAILY_CHECKS = f"""
+WITH {_LAYERS_DAY_BY_DAY},
+written AS (
+    SELECT run_date AS load_date, day_no, feed_id, body FROM good JOIN days USING (run_date)
+    QUALIFY row_number() OVER (PARTITION BY run_date, feed_id, page
+                               ORDER BY started_at DESC, run_id DESC) = 1),
+archive AS MATERIALIZED (
+    SELECT row_number() OVER () AS record_id, * FROM {elements_of("written")} WHERE is_object)
+{" UNION ALL ".join(map(_checks_after, _DAYS))}
+"""
+
+# Which files hold a group is open, so the two columns on that are left out.
+GROUP_POSITIONS_AFTER_DAILY_REFRESHES = f"""
+WITH {_LAYERS_DAY_BY_DAY},
+groups AS (
+    SELECT country, brewery_type, count(is_curated) AS row_count,
+           count(brewery_count) AS summary_rows, sum(brewery_count)::BIGINT AS summary_total
+    FROM (SELECT *, true AS is_curated FROM curated_4 UNION ALL BY NAME FROM summary_4)
+    GROUP BY 1, 2),
+placed AS (
+    SELECT *, CASE WHEN row_count > 0 THEN sum(row_count) OVER (
+        PARTITION BY country ORDER BY brewery_type NULLS FIRST)::BIGINT END AS last_row
+    FROM groups)
+SELECT country, brewery_type, row_count, last_row - row_count + 1 AS first_row, last_row,
+       summary_rows, summary_total
+FROM placed
 """
 
 SCREENED_ELEMENTS = f"""
@@ -177,6 +223,16 @@ WITH source AS (
 {sql.replaced_by_id(sql.STORED, "source")}
 """
 
+TABLE_OF_PUBLISHED_RECORDS = f"""
+WITH published AS (SELECT record_id FROM ({GATE_OUTCOMES}) WHERE outcome = 'published'),
+source AS (
+    SELECT {sql.CURATED}, {sql.at_hour("load_date", 21)} AS updated_at
+    FROM {sql.CLEAN_ARCHIVE} SEMI JOIN published USING (record_id) WHERE id <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY load_date DESC, fetched_at DESC, record_id DESC) = 1)
+{sql.replaced_by_id(sql.STORED, "source")}
+"""
+
 _UNCHANGED = " AND ".join(f"s.{name} IS NOT DISTINCT FROM t.{name}" for name in sql.VALUES)
 
 TABLE_WITH_REAL_CHANGES = f"""

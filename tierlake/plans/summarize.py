@@ -9,15 +9,20 @@ from tierlake.breweries import BREWERIES
 from tierlake.operators.cleaning import project
 from tierlake.operators.counting import apply_moves, count_by, count_moves
 from tierlake.operators.joins import lookup
-from tierlake.operators.merge import replace_by_keys
+from tierlake.operators.merge import newer_than_stored, replace_by_keys
 from tierlake.scratch import materialize, scratch_scope
-from tierlake.sources.archive import date_array, distinct_dates, load_snapshots
+from tierlake.sources.archive import (
+    APPLIED_LOADS,
+    applied_loads,
+    date_array,
+    distinct_dates,
+    load_snapshots,
+)
+from tierlake.sources.keyed_log import KeyedLog
 from tierlake.sources.tables import Marks, Table, table_scan
 from tierlake.sources.upserts import create_or_upsert
 from tierlake.spec import DatasetSpec
 
-COUNTED_THROUGH = "counted_through"
-
 
 def recount(curated: DataFrame, spec: DatasetSpec = BREWERIES) -> DataFrame:
     """The summary of some curated rows."""
@@ -43,14 +48,15 @@ def curated_to_summary(
     becomes exactly the recount.
     """
     counts = recount(table_scan(spark, curated_path), spec)
+    options = {"marks": marks, "layout": spec.summary_layout}
     if not replace and not spec.null_safe_summary:
-        return create_or_upsert(counts, summary_path, spec.group_by, marks=marks)
+        return create_or_upsert(counts, summary_path, spec.group_by, **options)
     table = Table.open(spark, summary_path)
     if table.exists and not replace:
         greatest = F.max(spec.count_name).alias(spec.count_name)
         stored = table.read().groupBy(*spec.group_by).agg(greatest)
         counts = replace_by_keys(stored, materialize(counts), spec.group_by, null_safe=True)
-    return table.replace(counts, marks=marks)
+    return table.replace(counts, **options)
 
 
 def replace_summary_with_audit(
@@ -80,40 +86,20 @@ def replace_summary_with_audit(
     )
 
 
-def _not_counted_yet(rows: DataFrame, table: Table) -> DataFrame:
-    through = table.marks.get(COUNTED_THROUGH)
-    return rows.where(F.col("load_date") > date.fromisoformat(through)) if through else rows
-
-
 @scratch_scope()
-def apply_loads_to_summary(
-    records: DataFrame, summary_path: str, last: date = date.max, spec: DatasetSpec = BREWERIES
-) -> Table:
-    """Bring the summary up to the load `last` from the keys that changed group, without a recount.
-
-    Two side tables go with the summary: `members` has the current group of every key, and `moves`
-    has, per load and group, how many keys entered and left and the size afterwards. Each of the
-    three remembers the newest load it has taken in and ignores that and all earlier ones, so a
-    repeated load counts once and an interrupted run is finished by the next.
-    """
-    summary = Table.open(records.sparkSession, summary_path)
-    members, log = summary.side("members"), summary.side("moves")
-    records = _not_counted_yet(records, members)
-    pending = [day for day in distinct_dates(records) if day <= last]
-    if not pending and members.exists:
-        return summary
-    marks = {COUNTED_THROUGH: str(pending[-1])} if pending else None
-
+def _apply_loads(records: DataFrame, summary: Table, days: set[date], spec: DatasetSpec) -> Table:
     groups, size = spec.group_by, spec.count_name
-    snapshots = load_snapshots(records.where(F.col("load_date").isin(pending)), spec, groups)
-    timeline = Window.partitionBy(*spec.keys).orderBy("load_date")
-    steps = materialize(
-        members.read_or_empty(snapshots)
-        .unionByName(snapshots)
-        .withColumn("previous", F.lag(F.struct(*groups)).over(timeline))
-        .withColumn("is_current", F.lead("load_date").over(timeline).isNull())
+    members = KeyedLog(summary.side("members"), spec.keys, recency=["load_date"])
+    marks = {APPLIED_LOADS: sorted(map(str, applied_loads(members.table) | days))}
+    of_days = records.where(F.col("load_date").isin(sorted(days)))
+    snapshots = materialize(load_snapshots(of_days, spec, groups))
+    known = members.entries_for(snapshots)
+    in_earlier_load = F.lag(F.struct("load_date", *groups)).over(
+        Window.partitionBy(*spec.keys).orderBy("load_date")
     )
-    moves = count_moves(_not_counted_yet(steps, summary), groups, per=["load_date"])
+    steps = newer_than_stored(known, snapshots, spec.keys, ["load_date"], groups)
+    steps = steps.withColumn("previous", F.coalesce(in_earlier_load, "previous"))
+    moves = materialize(count_moves(steps, groups, per=["load_date"]))
 
     counts = summary.read_or_empty(moves.select(*groups, F.col("entered_count").alias(size)))
     growth = F.sum(F.col("entered_count") - F.col("left_count")).over(
@@ -122,9 +108,31 @@ def apply_loads_to_summary(
     sized = lookup(moves, counts, groups, null_safe=True).withColumn(
         size, F.coalesce(size, F.lit(0)) + growth
     )
-    log.append(_not_counted_yet(sized, log), marks)
+    summary.side("moves").append(sized, marks)
     summary = summary.replace(apply_moves(counts, moves, groups, size), marks=marks)
-    members.replace(steps.where("is_current").select(*snapshots.columns), marks=marks)
+    # The members are written last, so that an interrupted run finds the same moves again.
+    members.add(snapshots, marks)
+    return summary
+
+
+def apply_loads_to_summary(
+    records: DataFrame, summary_path: str, last: date = date.max, spec: DatasetSpec = BREWERIES
+) -> Table:
+    """Apply the loads up to `last` that the summary lacks, from the keys that changed group.
+
+    Two side tables go with the summary: `members` has the newest load and group of every key, and
+    `moves` has, per load and group, how many keys entered and left and the size afterwards. All
+    three list the loads that they have taken in, so a repeated load counts once and an interrupted
+    run is finished by the next. A load that comes late moves only the keys that no newer load has,
+    so the summary always equals a recount.
+    """
+    summary = Table.open(records.sparkSession, summary_path)
+    begun = applied_loads(summary.side("moves"))
+    if unfinished := begun - applied_loads(summary.side("members")):
+        summary = _apply_loads(records, summary, unfinished, spec)
+    pending = {day for day in distinct_dates(records) if day <= last} - begun
+    if pending or not summary.exists:
+        summary = _apply_loads(records, summary, pending, spec)
     return summary
 
 

@@ -1,5 +1,8 @@
 """What must hold for the brewery directory, within a record and between the layers."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tierlake.quality.checks import (
     check_consistency,
     check_integrity,
 )
+from tierlake.quality.jobs import log_entries
 
 _PER_LOAD = {"by": ["load_date"], "once_per": "record_id"}
 
@@ -86,3 +90,21 @@ def keys_between_layers(
         in_parent="summary_group_in_curated",
     )
     return ids.union(places).union(groups)
+
+
+def all_checks(
+    loads: DataFrame,
+    archive: DataFrame,
+    curated: DataFrame,
+    summary: DataFrame,
+    countries: DataFrame,
+    at: datetime,
+) -> DataFrame:
+    """The log entries of all four kinds: three for each of `loads`, and the layers' as of `at`."""
+    reports = {
+        "completeness": required_fields_per_load(loads),
+        "consistency": related_fields_per_load(loads),
+        "accuracy": plausible_values_per_load(loads, countries),
+        "integrity": keys_between_layers(archive, curated, summary, countries),
+    }
+    return reduce(DataFrame.union, (log_entries(rows, kind, at) for kind, rows in reports.items()))

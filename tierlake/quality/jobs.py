@@ -1,49 +1,74 @@
 """Jobs that apply the configured rules: one logs how each load did, one gates what is published."""
 
-from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
-from tierlake.functions.text import names_where
-from tierlake.functions.utc import at_hour
-from tierlake.operators.cleaning import stamp_run_time
-from tierlake.operators.joins import broadcast_if_small, lookup
+from tierlake.functions.text import empty_as_null, names_where
+from tierlake.functions.utc import at_hour, run_time
+from tierlake.operators.joins import broadcast_if_small, lookup, without_keys_of
 from tierlake.operators.ranking import drop_copies
 from tierlake.quality.checks import count_failures
-from tierlake.quality.rules import compile_rules, with_breaches
-from tierlake.scratch import materialize
+from tierlake.quality.rules import RuleSet, compile_rules, with_breaches
+from tierlake.scratch import materialize, materialize_measured, scratch_scope
+from tierlake.sources.archive import distinct_dates
 from tierlake.sources.tables import Table
-from tierlake.sources.upserts import append_new_keys
 from tierlake.spec import DatasetSpec
 
 # The UTC hour at which a day's load is checked.
 CHECK_HOUR = 22
 
 FEED_LOAD = ["feed_id", "load_date"]
-_NOT_IDENTIFYING = ("kind", "checked", "failed", "null_count", "blank_count")
+LOG_KEY = ["feed_id", "run_at", "kind", "rule_name"]
+OUTCOMES = ("published", "quarantined", "held")
 
 
-def log_quality(report: DataFrame, path: str, at: datetime | None = None) -> Table:
-    """Append check results to a history table, stamped `run_at` unless they have that column.
+def log_entries(
+    report: DataFrame, kind: str | None = None, at: datetime | None = None
+) -> DataFrame:
+    """The report of any check in the one shape of the log: `LOG_KEY`, `checked` and `failed`.
 
-    A result is identified by everything but its counts. One that is already in the history is not
-    added again, so a retried run is logged once.
+    What the report lacks is filled in. A field's name stands for the rule's, the feed is null, and
+    the time is the check hour of its `load_date`, or else `at`.
     """
-    if "run_at" not in report.columns:
-        report = stamp_run_time(report, "run_at", at)
-    identity = [name for name in report.columns if name not in _NOT_IDENTIFYING]
-    return append_new_keys(Table.open(report.sparkSession, path), report, identity)
+    columns = set(report.columns)
+    time = at_hour("load_date", CHECK_HOUR) if "load_date" in columns else F.lit(run_time(at))
+    defaults = [F.lit(None).cast("long"), time, F.lit(kind).cast("string"), F.col("field_name")]
+    key = [name if name in columns else value.alias(name) for name, value in zip(LOG_KEY, defaults)]
+    return report.select(*key, "checked", "failed")
 
 
-def _judge_loads(
-    records: DataFrame, failures: Mapping[str, Column], settings: DataFrame
-) -> DataFrame:
-    """Per feed, load and rule: the counts, and whether they `breached` the rule's limit."""
-    counts = count_failures(records, failures, by=FEED_LOAD, once_per="record_id")
-    return with_breaches(counts, settings)
+@scratch_scope()
+def log_quality(
+    report: DataFrame, path: str, at: datetime | None = None, kind: str | None = None
+) -> Table:
+    """Append the `log_entries` of a report to a history table, adding up those with one key.
+
+    An entry whose key is already there is not added again, so a retried run is logged once. Only
+    the stretch of the history that the report's times span is searched for them.
+    """
+    totals = [F.sum(name).alias(name) for name in ("checked", "failed")]
+    micros = F.unix_micros("run_at")
+    entries, span = materialize_measured(
+        log_entries(report, kind, at).groupBy(*LOG_KEY).agg(*totals),
+        first=F.min(micros),
+        last=F.max(micros),
+    )
+    log = Table.open(report.sparkSession, path)
+    if log.exists:
+        ends = (F.timestamp_micros(F.lit(span[end]).cast("long")) for end in ("first", "last"))
+        logged = log.read().where(F.col("run_at").between(*ends))
+        entries = without_keys_of(entries, logged, LOG_KEY, null_safe=True)
+    return log.append(entries)
+
+
+def _judge_loads(records: DataFrame, rules: RuleSet, settings: DataFrame) -> DataFrame:
+    """Per feed, load and rule: the stored counts, and whether they `breached` the rule's limit."""
+    counts = (count_failures(records, some, FEED_LOAD, "record_id") for some in rules.passes())
+    return with_breaches(reduce(DataFrame.union, map(materialize, counts)), settings)
 
 
 def monitor_loads(
@@ -54,36 +79,55 @@ def monitor_loads(
     Returns the results, with whether each `breached` its rule's limit, and the skipped rules.
     """
     rules = compile_rules(settings, spec.fields)
-    results = materialize(
-        _judge_loads(records, rules.failures, settings)
+    results = (
+        _judge_loads(records, rules, settings)
         .withColumn("run_at", at_hour("load_date", CHECK_HOUR))
         .select("feed_id", "run_at", "rule_name", "kind", "checked", "failed", "breached")
     )
-    log_quality(results.drop("breached"), log_path)
+    log_quality(results, log_path)
     return results, rules.skipped
 
 
+def _with_failed_rules(records: DataFrame, rules: RuleSet) -> DataFrame:
+    first, *further = rules.passes()
+    judged = records.withColumn("failed_rules", names_where(first))
+    for failures in further:
+        both = empty_as_null(F.concat_ws(",", "failed_rules", names_where(failures)))
+        judged = materialize(judged).withColumn("failed_rules", both)
+    return judged
+
+
+@scratch_scope()
 def gate_loads(
-    records: DataFrame, settings: DataFrame, output_path: str, spec: DatasetSpec = BREWERIES
+    records: DataFrame,
+    settings: DataFrame,
+    output_path: str,
+    spec: DatasetSpec = BREWERIES,
+    log_path: str | None = None,
 ) -> Table:
-    """Sort the records by the blocking rules into a table with three `outcome` partitions.
+    """Sort the records by the blocking rules into a table stored by `outcome` and `load_date`.
 
     A record that fails a rule is `quarantined`, with its `failed_rules`. When too many of a feed's
     records in a load fail one, the rest of them are `held`. All others are `published`. The three
-    become visible together, and only after every load has been judged.
+    become visible together and replace only the dates that were judged. The rules' counts go to
+    the quality log at `log_path`, if one is given.
     """
-    failures = compile_rules(settings.where("blocking"), spec.fields).failures
-    breaches = _judge_loads(records, failures, settings).where("breached")
-    held_loads = materialize(breaches.select(*FEED_LOAD, "breached").distinct())
+    rules = compile_rules(settings.where("blocking"), spec.fields)
+    results = _judge_loads(records, rules, settings)
+    if log_path:
+        log_quality(results, log_path)
+    held_loads = materialize(results.where("breached").select(*FEED_LOAD, "breached").distinct())
     outcome = (
         F.when(F.isnotnull("failed_rules"), "quarantined")
         .when(F.col("breached"), "held")
         .otherwise("published")
     )
-    judged = (
-        lookup(drop_copies(records, ["record_id"]), broadcast_if_small(held_loads), FEED_LOAD)
-        .withColumn("failed_rules", names_where(failures))
-        .select(*records.columns, "failed_rules", outcome.alias("outcome"))
+    judged = _with_failed_rules(drop_copies(records, ["record_id"]), rules)
+    judged = lookup(judged, broadcast_if_small(held_loads), FEED_LOAD).select(
+        *records.columns, "failed_rules", outcome.alias("outcome")
     )
     output = Table.open(records.sparkSession, output_path)
-    return output.replace(judged, ["outcome"], rebalance=False)
+    if not output.exists:
+        return output.replace(judged, ["outcome", "load_date"])
+    replaced = [(name, str(day)) for day in distinct_dates(records) for name in OUTCOMES]
+    return output.replace_partitions(judged, replaced)

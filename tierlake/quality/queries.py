@@ -35,9 +35,11 @@ def check_integrity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def log_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A new quality history after the consistency results of every load were logged in it."""
-    report = check_consistency(spark, sf_dir)
-    return jobs.log_quality(report, scratch_folder(spark), CURATION_TIME).read()
+    """A new quality history after the results of all four kinds of check were logged in it."""
+    names = ("raw_breweries", "stored_breweries", "stored_counts", "countries")
+    records, *others = (read_export(spark, sf_dir, name) for name in names)
+    entries = directory_checks.all_checks(records, records, *others, CURATION_TIME)
+    return jobs.log_quality(entries, scratch_folder(spark)).read()
 
 
 def quality_monitor_run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ from tierlake.operators.joins import broadcast_if_small, lookup
 
 logger = logging.getLogger(__name__)
 
-# Rules become one expression each, so their table is settings and not data.
-MAX_RULES = 5_000
+# Each rule is an expression, and a plan with too many of them is slow to compile.
+RULES_PER_PASS = 200
 
 
 class UnusableRule(ValueError):
@@ -40,6 +40,12 @@ class RuleSet:
     failures: dict[str, Column]
     skipped: dict[str, str]
 
+    def passes(self) -> list[dict[str, Column]]:
+        """The failures in order of name, cut into as many as one pass over the records applies."""
+        named = sorted(self.failures.items())
+        starts = range(0, len(named) or 1, RULES_PER_PASS)
+        return [dict(named[start : start + RULES_PER_PASS]) for start in starts]
+
 
 def _field(name: str, fields: Collection[str]) -> Column:
     if name not in fields:
@@ -83,11 +89,8 @@ def _failure(spark: SparkSession, setting: Row, fields: Collection[str]) -> Colu
 
 def compile_rules(settings: DataFrame, fields: Collection[str]) -> RuleSet:
     """Turn a settings table into rules over the given fields, logging the unusable ones."""
-    rows = settings.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"More than {MAX_RULES} rules; split them over several runs")
     failures, skipped = {}, {}
-    for row in sorted(rows, key=lambda row: row.rule_name):
+    for row in settings.collect():
         try:
             failures[row.rule_name] = _failure(settings.sparkSession, row, fields)
         except UnusableRule as problem:

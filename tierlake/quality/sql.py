@@ -48,8 +48,6 @@ DISAGREEING_FIELDS = _per_load(
     },
 )
 
-LOGGED_DISAGREEMENTS = f"SELECT *, {sql.CURATION_TIME} AS run_at FROM ({DISAGREEING_FIELDS})"
-
 IMPLAUSIBLE_VALUES = _per_load(
     f"""(SELECT *, {sql.decimal("longitude")} AS x, {sql.decimal("latitude")} AS y
          FROM {_TRIMMED} LEFT JOIN countries USING (country))""",
@@ -97,6 +95,21 @@ SELECT 'summary_group_in_curated', count(*),
 FROM stored_counts s
 """
 
+RESULTS_OF_ALL_CHECKS = f"""
+SELECT load_date, 'completeness' AS kind, field_name AS rule_name, checked, failed
+FROM ({GAPS_IN_REQUIRED_FIELDS})
+UNION ALL BY NAME SELECT 'consistency' AS kind, * FROM ({DISAGREEING_FIELDS})
+UNION ALL BY NAME SELECT 'accuracy' AS kind, * FROM ({IMPLAUSIBLE_VALUES})
+UNION ALL BY NAME SELECT 'integrity' AS kind, * FROM ({REPEATED_AND_ORPHAN_KEYS})
+"""
+
+LOG_OF_ALL_CHECKS = f"""
+SELECT NULL::BIGINT AS feed_id,
+       coalesce({sql.at_hour("load_date", 22)}, {sql.CURATION_TIME}) AS run_at,
+       kind, rule_name, checked, failed
+FROM ({RESULTS_OF_ALL_CHECKS})
+"""
+
 _RULE_VERDICTS = f"""
 field_values AS (
     SELECT * REPLACE (coalesce({sql.trim("value")}, '') AS value) FROM {_FIELD_VALUES}),

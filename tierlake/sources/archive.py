@@ -14,9 +14,10 @@ from tierlake.breweries import BREWERIES
 from tierlake.functions.conditions import all_of
 from tierlake.functions.text import ColumnOrName, has_text
 from tierlake.operators.cleaning import curated_columns
-from tierlake.operators.joins import fits_broadcast, lookup
+from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.operators.ranking import drop_copies, latest_by_key
 from tierlake.scratch import materialize
+from tierlake.sources.tables import Table
 from tierlake.spec import DatasetSpec
 
 # Of two records, the one that is greater in these columns is the later.
@@ -25,6 +26,13 @@ RECENCY = ("fetched_at", "record_id")
 # The UTC hour at which a day's load is curated.
 CURATION_HOUR = 21
 
+# The mark under which a table lists the dates of the loads that it has taken in.
+APPLIED_LOADS = "applied_loads"
+
+
+def applied_loads(table: Table) -> set[date]:
+    return {date.fromisoformat(day) for day in table.marks.get(APPLIED_LOADS, [])}
+
 
 def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns with one row per `record_id`. Only they are shuffled, not the record."""
@@ -32,16 +40,13 @@ def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 
 def with_repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The records whose key is on another record too; copies of one record are no repeat.
+    """The rows, copies included, whose key is on another record too. A copy is no other record.
 
-    The repeated keys are found from the key columns alone. While they fit a broadcast, no record
-    is shuffled. Beyond that, copies are dropped first, so that they do not meet in one task.
+    The repeated keys are found from the key columns alone.
     """
     several = (F.min("record_id") < F.max("record_id")).alias("_several")
     repeated = materialize(records.groupBy(*keys).agg(several).where("_several").select(*keys))
-    if fits_broadcast(repeated):
-        return lookup(records, F.broadcast(repeated), keys, "left_semi")
-    return lookup(drop_copies(records, ["record_id"]), repeated, keys, "left_semi")
+    return lookup(records, broadcast_if_small(repeated), keys, "left_semi")
 
 
 def distinct_dates(rows: DataFrame, column: str = "load_date") -> list[date]:

@@ -9,17 +9,21 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.documents import array_length, array_records, parse_document
 from tierlake.operators.joins import lookup, with_keys_of
 from tierlake.operators.ranking import count_up, drop_copies
+from tierlake.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 50
 HTTP_OK = 200
 PAGE_KEY = ["run_id", "page"]
 
+# Page numbers are 32-bit integers. A total that calls for more pages is that run's failure.
+LAST_PAGE_NUMBER = 2**31 - 1
+
 # Of two runs, the one that is greater in these columns is the later.
 RUN_ORDER = ["started_at", "run_id"]
 
@@ -57,8 +61,9 @@ class FeedLog:
         return FeedLog(runs, self.pages.where(F.col("fetched_at").between(first, last)))
 
     def bodies(self, chosen: DataFrame) -> DataFrame:
-        """The chosen pages with their `body`, as often as each was logged."""
-        return lookup(self.pages.select(*PAGE_KEY, "body"), chosen, PAGE_KEY, "inner")
+        """The chosen good pages with their `body`, as often as each was logged."""
+        answered = self.pages.where(F.col("http_status") == HTTP_OK)
+        return lookup(answered.select(*PAGE_KEY, "body"), chosen, PAGE_KEY, "inner")
 
     def records(self, fields: Sequence[str]) -> DataFrame:
         """One row per object received: its feed, run, page, `element_no` and text `fields`."""
@@ -113,52 +118,98 @@ def plan_runs(runs: DataFrame, page_size: int) -> DataFrame:
     return planned.withColumn("due_pages", due_pages)
 
 
+def _with_pages_due(planned_runs: DataFrame) -> DataFrame:
+    return planned_runs.where(F.col("due_pages").between(1, LAST_PAGE_NUMBER))
+
+
 def plan_pages(planned_runs: DataFrame) -> DataFrame:
     """One row for every `page` that is due in the given runs."""
-    due = count_up(planned_runs, "due_pages", "page")
+    due = count_up(_with_pages_due(planned_runs), "due_pages", "page")
     return due.withColumn("page", F.col("page").cast("int"))
 
 
+def _graded_answers(log: FeedLog) -> DataFrame:
+    """Each response once. Bodies are reduced to their record count and never shuffled."""
+    records = F.col("record_count")
+    status = F.when(records > 0, "ok").when(records == 0, "empty").otherwise("failed")
+    return (
+        log.pages.select(*PAGE_KEY, "http_status", array_length(ok_body()).alias("record_count"))
+        .distinct()
+        .withColumns({"status": status, "reason": failure_reason(records)})
+    )
+
+
 def grade_pages(log: FeedLog, page_size: int) -> DataFrame:
     """Every due page with its `status` (ok, empty or failed), `reason` and `record_count`.
 
     A page fails because it is `missing` from the log, got `no_reply`, got an `http` error or has
-    a `bad_body`. Bodies are reduced to their record count where they are read and never shuffled.
+    a `bad_body`.
     """
-    answers = log.pages.select(
-        *PAGE_KEY,
-        "http_status",
-        array_length(ok_body()).alias("record_count"),
-        F.lit(True).alias("logged"),
-    ).distinct()
-    records = F.col("record_count")
-    status = F.when(records > 0, "ok").when(records == 0, "empty").otherwise("failed")
-    reason = F.when(F.isnull("logged"), "missing").otherwise(failure_reason(records))
+    reason = F.when(F.isnull("status"), "missing").otherwise(F.col("reason"))
     return (
         plan_pages(plan_runs(log.runs, page_size))
-        .join(answers, PAGE_KEY, "left")
-        .withColumns({"status": status, "reason": reason})
+        .join(_graded_answers(log), PAGE_KEY, "left")
+        .withColumns({"status": F.coalesce("status", F.lit("failed")), "reason": reason})
         .select(*PAGE_KEY, "feed_id", "started_at", "status", "reason", "record_count")
     )
 
 
+def _missing_ranges(runs: DataFrame, answered: DataFrame) -> DataFrame:
+    """The first `page` and the `page_count` of each stretch of due pages that has no response.
+
+    A run opens a gap at 1 and closes it after its last page, and a response does the opposite
+    around its own page. Neighbours cancel out, so only the ends of real gaps meet in a window.
+    """
+    run = ["run_id", "feed_id", "started_at"]
+
+    def ends(rows: DataFrame, opens: Column, closes: Column) -> DataFrame:
+        both = F.stack(F.lit(2), opens.cast("long"), F.lit(1), closes.cast("long"), F.lit(-1))
+        return rows.select(*run, both.alias("page", "step"))
+
+    page = F.col("page").cast("long")
+    length = F.lead("page").over(Window.partitionBy("run_id").orderBy("page")) - page
+    return (
+        ends(runs, F.lit(1), F.col("due_pages") + 1)
+        .union(ends(answered, page + 1, page))
+        .groupBy(*run, "page")
+        .agg(F.sum("step").alias("step"))
+        .where(F.col("step") != 0)
+        .withColumn("page_count", length)
+        .where(F.col("step") > 0)
+        .select(*run, F.col("page").cast("int"), "page_count")
+    )
+
+
 def grade_runs(log: FeedLog, page_size: int) -> DataFrame:
-    """`grade_pages`, plus one failed row without a page for each run that has `no_total`."""
-    unplanned = (
-        plan_runs(log.runs, page_size)
-        .where(F.col("announced").isNull())
-        .select("run_id", "feed_id", "started_at")
-        .withColumns({"status": F.lit("failed"), "reason": F.lit("no_total")})
+    """Like `grade_pages`, with work that follows what the feeds sent and not what they claim.
+
+    Missing pages come as one row per stretch, with their `page_count`, which is otherwise 1. A run
+    that has `no_total`, or an `absurd_total`, gives one failed row without a page.
+    """
+    planned, one = plan_runs(log.runs, page_size), F.lit(1).cast("long").alias("page_count")
+    answered = materialize(
+        lookup(_graded_answers(log), _with_pages_due(planned), ["run_id"], "inner")
+        .where(F.col("page").between(1, F.col("due_pages")))
+        .select(*PAGE_KEY, "feed_id", "started_at", "status", "reason", "record_count", one)
+    )
+    due = F.col("due_pages")
+    reason = F.when(due.isNull(), "no_total").when(due > LAST_PAGE_NUMBER, "absurd_total")
+    unplanned = planned.select("run_id", "feed_id", "started_at", reason.alias("reason"), one)
+    failed = (
+        _missing_ranges(_with_pages_due(planned), answered)
+        .withColumn("reason", F.lit("missing"))
+        .unionByName(unplanned.where(F.isnotnull("reason")), allowMissingColumns=True)
+        .withColumn("status", F.lit("failed"))
     )
-    return grade_pages(log, page_size).unionByName(unplanned, allowMissingColumns=True)
+    return answered.unionByName(failed, allowMissingColumns=True)
 
 
 def page_triage(graded: DataFrame, on_error: OnError = "skip") -> tuple[DataFrame, DataFrame]:
-    """Split graded pages into those worth keeping and a count per status and reason.
+    """Split the result of `grade_runs` into the good pages and a count per status and reason.
 
     Empty and failed pages are skipped. With `on_error="fail"` a failure raises `FeedFailure`.
     """
     if on_error == "fail" and (failed := graded.where(F.col("status") == "failed").first()):
         raise FeedFailure(f"Feed {failed.feed_id} failed on page {failed.page}: {failed.reason}")
-    report = graded.groupBy("status", "reason").agg(F.count("*").alias("page_count"))
+    report = graded.groupBy("status", "reason").agg(F.sum("page_count").alias("page_count"))
     return graded.where(F.col("status") == "ok"), report

@@ -1,8 +1,8 @@
-"""A sink that writes each row as a file of its own, under a name that the row chooses.
+"""A source and a sink with one file for each row, under a name that the row chooses.
 
-Spark's writers pick the file names themselves and move every file into place from one process.
-Here each task writes its files directly, so the work grows with the cluster, and a task that is
-run twice only writes the same files again.
+Spark lists input files in one process, picks the names of output files itself and moves them into
+place from one process. Here tasks list, read and write the files directly, so the work grows with
+the cluster, and a task that is run twice only writes the same files again.
 """
 
 import posixpath
@@ -12,10 +12,13 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierlake.filesystem import Location
+from tierlake.operators.ranking import shuffle_partitions
 from tierlake.shipping import ship_to_executors
 
 ship_to_executors(__name__)
@@ -23,6 +26,11 @@ ship_to_executors(__name__)
 # Stores that have no folders and show an object only once it is complete.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
+_FILES_PER_BATCH = 64
+_ENTRY = pa.schema(
+    {"name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()}
+)
+
 
 def arrow_uri(uri: str) -> str:
     """A Hadoop address as Arrow spells it. The two differ for S3 and for Azure's blob endpoint."""
@@ -30,13 +38,70 @@ def arrow_uri(uri: str) -> str:
     return re.sub(r"^wasb(s?://[^/.]+)\.blob\.", r"abfs\1.dfs.", uri)
 
 
-def read_named_file(uri: str) -> bytes:
-    """The content of one file, for use inside a task."""
-    store, path = FileSystem.from_uri(arrow_uri(uri))
+def _get(store: FileSystem, path: str) -> bytes:
     with store.open_input_stream(path, compression=None) as stream:
         return stream.read()
 
 
+def read_named_file(uri: str) -> bytes:
+    """The content of one file, for use inside a task."""
+    return _get(*FileSystem.from_uri(arrow_uri(uri)))
+
+
+def _uri_of(spark: SparkSession, folder: str) -> str:
+    return arrow_uri(quote(Location(spark, folder).qualified(), safe=":/@"))
+
+
+def _entries(store: FileSystem, root: str, folder: str, recursive: bool) -> pa.RecordBatch:
+    found = store.get_file_info(FileSelector(posixpath.join(root, folder), recursive=recursive))
+    named = ((entry.path[len(root) :].lstrip("/"), entry) for entry in found)
+    rows = [
+        {"name": name, "modified_at": entry.mtime, "is_file": entry.is_file}
+        for name, entry in named
+        if not re.search(r"(^|/)[._]", name)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _ENTRY)
+
+
+def list_named_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `name` and the `modified_at` of all files under a folder.
+
+    Its subfolders are dealt out to tasks, which list them. As in Spark's own readers, files and
+    folders whose name begins with `.` or `_` are left out.
+    """
+    uri = _uri_of(spark, folder)
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _entries(*FileSystem.from_uri(uri), "", recursive=False)
+
+    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.cast(_ENTRY)
+            for entry in batch.to_pylist():
+                if not entry["is_file"]:
+                    yield _entries(store, root, entry["name"], recursive=True)
+
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, from_arrow_schema(_ENTRY))
+    entries = top.repartition(shuffle_partitions(top)).mapInArrow(list_below, top.schema)
+    return entries.where("is_file").drop("is_file")
+
+
+def file_text(spark: SparkSession, folder: str, name: Column) -> Column:
+    """The content of the folder's file of that name. Rows that a filter removes open no file."""
+    uri = _uri_of(spark, folder)
+
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, root = FileSystem.from_uri(uri)
+        for names in batches:
+            for start in range(0, len(names), _FILES_PER_BATCH):
+                few = names.slice(start, _FILES_PER_BATCH).to_pylist()
+                yield pa.array([_get(store, f"{root}/{one}") for one in few], pa.binary())
+
+    return read_files(name).cast("string")
+
+
 def _put(store: FileSystem, path: str, content: pa.Buffer) -> None:
     if store.type_name in _OBJECT_STORES:
         draft = path
@@ -55,12 +120,11 @@ def write_named_files(files: DataFrame, folder: str) -> None:
 
     Rows that share a name must be copies. They need no shuffle: each task writes one of its own.
     """
-    target = Location(files.sparkSession, folder)
-    target.make_folder()
-    uri = quote(target.qualified(), safe=":/@")
+    Location(files.sparkSession, folder).make_folder()
+    uri = _uri_of(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = FileSystem.from_uri(arrow_uri(uri))
+        store, root = FileSystem.from_uri(uri)
         done = set()
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):

@@ -1,14 +1,13 @@
 """The raw layer: one single-line JSON file per feed and page.
 
-    raw/41/feed_7_page_1.json                 pages, replaced by name
-    raw/_editions/3f2a/41/feed_7_page_1.json  the same, once feeds have been replaced as a whole
-    raw/_journal/                             table: what each run delivered and what was landed
+    raw/41/feed_7_page_1.json   pages, replaced by name
+    raw/_journal/               table: what each run delivered and what was landed
+    raw/_withdrawn/             table: the files that no longer count, such as a shrunken feed's
 
-A checksum of its name puts each file into one of a fixed number of folders. Spark lists these in
-parallel, and the work is even whether there are very many small feeds or a single huge one.
+A checksum of its name puts each file into one of a fixed number of subfolders. Tasks list and read
+these, and the work is even whether there are very many small feeds or a single huge one.
 """
 
-import uuid
 from dataclasses import dataclass
 from typing import Literal
 
@@ -17,20 +16,15 @@ from pyspark.sql import functions as F
 
 from tierlake.filesystem import Location
 from tierlake.functions.documents import all_objects, array_length
-from tierlake.operators.joins import without_keys_of
-from tierlake.sources.named_files import write_named_files
+from tierlake.operators.joins import with_keys_of, without_keys_of
+from tierlake.sources.named_files import file_text, list_named_files, write_named_files
 from tierlake.sources.tables import Marks, Table
 
 FILE_KEY = ["feed_id", "page"]
 
 ParseMode = Literal["PERMISSIVE", "DROPMALFORMED", "FAILFAST"]
 
-_FOLDERS = 64
-_EDITION = "edition"
-
-
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
+DEFAULT_SUBFOLDERS = 64
 
 
 def json_scan(
@@ -41,29 +35,23 @@ def json_scan(
     Fields that `schema` lacks are ignored and missing ones are null. A blank file gives nothing.
     A file that is invalid or holds anything but objects gives one all-null row; with
     `mode="DROPMALFORMED"` it gives none, and `"FAILFAST"` raises. Unlike `spark.read.json`, which
-    stops after the first value, this also notices a file with something trailing it.
+    stops after the first value, this also notices a file with something trailing it. The withdrawn
+    files of a raw folder are skipped.
     """
-    complaint = F.concat(F.lit("Malformed JSON in "), "_metadata.file_path")
+    complaint = F.concat(F.lit("Malformed JSON in "), "name")
     if_malformed = {
         "PERMISSIVE": F.array(F.lit(None)),
         "DROPMALFORMED": F.array(),
         "FAILFAST": F.raise_error(complaint),
     }
     records = F.coalesce(all_objects("value", f"struct<{schema}>"), if_malformed[mode])
-    return _whole_files(spark, path).where(F.col("value").rlike(r"\S")).select(F.inline(records))
-
-
-def _write_pages(pages: DataFrame, path: str) -> None:
-    file = F.format_string("feed_%d_page_%d.json", *FILE_KEY)
-    name = F.format_string("%02d/%s", F.crc32(file) % _FOLDERS, file)
-    # JSON allows a tab exactly where it allows a line break, so no value changes.
-    line = F.replace(F.replace("body", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    content = F.concat(line, F.lit("\n"))
-    write_named_files(pages.select(name.alias("name"), content.alias("content")), path)
+    listing = RawFolder(spark, path).listing()
+    texts = listing.withColumn("value", file_text(spark, path, F.col("name")))
+    return texts.select(F.inline(F.when(F.col("value").rlike(r"\S"), records)))
 
 
 def _number_in_name(label: str) -> Column:
-    return F.regexp_extract("_metadata.file_name", f"{label}_(-?[0-9]+)", 1)
+    return F.regexp_extract(F.substring_index("name", "/", -1), f"{label}_(-?[0-9]+)", 1)
 
 
 @dataclass(frozen=True)
@@ -73,32 +61,57 @@ class RawFolder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, subfolders: int) -> "RawFolder":
+        """Start a folder with its own number of subfolders: about one for every 10,000 pages."""
+        if Location(spark, path).names():
+            raise FileExistsError(f"{path} is in use, so its pages already have their places")
+        Location(spark, f"{path}/_subfolders").write_text(f"{subfolders:d}")
+        return cls(spark, path)
+
+    @property
+    def subfolders(self) -> int:
+        setting = Location(self.spark, f"{self.path}/_subfolders")
+        return int(setting.read_text()) if setting.exists() else DEFAULT_SUBFOLDERS
+
     @property
     def journal(self) -> Table:
         """Every page that a run was due, its status and whether it was landed."""
         return Table.open(self.spark, f"{self.path}/_journal")
 
     @property
-    def pages_path(self) -> str:
-        """Where the pages lie now: in the folder itself or in the journal's latest edition."""
-        edition = self.journal.marks.get(_EDITION)
-        return f"{self.path}/{edition}" if edition else str(self.path)
+    def _withdrawn(self) -> Table:
+        return Table.open(self.spark, f"{self.path}/_withdrawn")
+
+    def _stored_files(self) -> DataFrame:
+        return list_named_files(self.spark, self.path).select(
+            _number_in_name("feed").try_cast("long").alias("feed_id"),
+            _number_in_name("page").try_cast("int").alias("page"),
+            "modified_at",
+            "name",
+        )
+
+    def listing(self) -> DataFrame:
+        """The `feed_id`, `page`, `modified_at` and relative `name` of each file that counts."""
+        stored, withdrawn = self._stored_files(), self._withdrawn
+        return without_keys_of(stored, withdrawn.read(), FILE_KEY) if withdrawn.exists else stored
+
+    def withdrawn_files(self) -> DataFrame:
+        """Like `listing`, for the files that no longer count and a retention policy may remove."""
+        stored = self._stored_files()
+        return with_keys_of(stored, self._withdrawn.read_or_empty(stored), FILE_KEY)
 
     def records(self, schema: str, mode: ParseMode = "PERMISSIVE") -> DataFrame:
         """The records of all files, read as `json_scan` does."""
-        return json_scan(self.spark, self.pages_path, schema, mode)
+        return json_scan(self.spark, self.path, schema, mode)
 
     def files(self) -> DataFrame:
         """One row per file: `feed_id`, `page`, `modified_at` and `body`.
 
-        A filter on `modified_at` is applied to the listing, so the other files are not opened.
+        A filter on the first three is applied to the listing, so the other files are not opened.
         """
-        return _whole_files(self.spark, self.pages_path).select(
-            _number_in_name("feed").try_cast("long").alias("feed_id"),
-            _number_in_name("page").try_cast("int").alias("page"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.rtrim("value", F.lit("\n")).alias("body"),
-        )
+        body = F.rtrim(file_text(self.spark, self.path, F.col("name")), F.lit("\n"))
+        return self.listing().select(*FILE_KEY, "modified_at", body.alias("body"))
 
     def inventory(self) -> DataFrame:
         """Each file with the `run_id` that delivered it and its `record_count` as it is now."""
@@ -114,20 +127,25 @@ class RawFolder:
 
     def land(self, pages: DataFrame) -> None:
         """Write each `body` as the file of its `feed_id` and `page`, and leave the other files."""
-        _write_pages(pages, self.pages_path)
-
-    def prepare_edition(self, feeds: DataFrame, pages: DataFrame) -> Marks:
-        """Write a new edition of the folder in which `pages` are the only files of `feeds`.
-
-        The files of the other feeds are copied into it, and so count as modified now. Readers see
-        the old files until the returned marks are given to `log`, and then all new ones at once.
+        file = F.format_string("feed_%d_page_%d.json", *FILE_KEY)
+        name = F.format_string("%02d/%s", F.crc32(file) % self.subfolders, file)
+        # JSON allows a tab exactly where it allows a line break, so no value changes.
+        line = F.replace(F.replace("body", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+        content = F.concat(line, F.lit("\n"))
+        write_named_files(pages.select(name.alias("name"), content.alias("content")), self.path)
+        if (withdrawn := self._withdrawn).exists:
+            withdrawn.replace(without_keys_of(withdrawn.read(), pages, FILE_KEY))
+
+    def replace_feeds(self, feeds: DataFrame, pages: DataFrame) -> None:
+        """Make `pages` the only files of `feeds`, without touching those of any other feed.
+
+        The feeds' old and new files are first withdrawn, and the new ones count again once all are
+        written. If the job fails in between, readers see nothing of these feeds, and never a mix.
         """
-        edition = f"_editions/{uuid.uuid4().hex}"
-        path = f"{self.path}/{edition}"
-        Location(self.spark, path).make_folder()
-        _write_pages(without_keys_of(self.files(), feeds, ["feed_id"]), path)
-        _write_pages(pages, path)
-        return {_EDITION: edition}
+        old = with_keys_of(self._stored_files(), feeds, ["feed_id"])
+        names, withdrawn = old.select(*FILE_KEY).union(pages.select(*FILE_KEY)), self._withdrawn
+        withdrawn.replace(withdrawn.read_or_empty(names).union(names).distinct())
+        self.land(pages)
 
     def log(self, graded: DataFrame, landed: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add graded pages to the journal, noting which of them were landed, and return them."""

@@ -1,39 +1,44 @@
 """Parquet tables that readers see either wholly before or wholly after a write.
 
 Overwriting a Parquet folder in place destroys the table if the job fails, and cannot be done at
-all by a job that also reads it. So Spark writes every change to a new folder, and a small numbered
-file then names the folders that make up the table:
+all by a job that also reads it. So Spark writes every change to a new folder, and a small pointer
+then names the folders that make up the table:
 
     curated/_write=v1-3f2a/country=Norland/part-0.parquet
     curated/_write=v2-9c1e/country=Norland/part-0.parquet
-    curated/_versions/000000002.json
+    curated/_pointer/0.json
 
-Nothing is ever overwritten or deleted. A table expects one writer at a time.
+Not every file system can replace a file in one step, so the pointer alternates between two names
+and readers take the newer. No history is kept. A table expects one writer at a time.
 """
 
+import dataclasses
 import json
-import uuid
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import cached_property
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.filesystem import Location
+from tierlake.filesystem import Location, OwnFolder
+from tierlake.operators.layout import Layout
 from tierlake.operators.merge import require_same_columns
+from tierlake.scratch import scratch_scope
+from tierlake.sources import partition_names
+from tierlake.sources.partition_names import Partition, partition_in
 
 Marks = Mapping[str, object]
 Audit = Callable[[DataFrame], None]
-Partition = tuple[str | None, ...]
 
-# The folder name under which Spark stores a null or empty partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Every 16th append takes in the 15 before it, every 256th the 255 before it, and so on.
+FOLD_EVERY = 16
 
+_written_by_this_run: dict[tuple[str, str], OwnFolder] = {}
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Table:
     """A table as it was when it was opened. Every write returns the table as it is afterwards.
 
@@ -48,19 +53,18 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     folders: Sequence[str] = ()
-    marks: Marks = field(default_factory=dict)
+    marks: Marks = dataclasses.field(default_factory=dict)
+    has_stand_ins: bool = False
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, version: int | None = None) -> "Table":
-        """Open the current or an earlier version of a table, which need not exist yet."""
-        if version is None:
-            newest = Location(spark, f"{path}/_versions/[0-9]*.json").last_match()
-            if newest is None:
-                return cls(spark, str(path))
-            version = int(newest.removesuffix(".json"))
-        state = json.loads(_version_file(spark, path, version).read_text())
-        schema = StructType.fromJson(state.pop("schema"))
-        return cls(spark, str(path), version, schema, **state)
+    def open(cls, spark: SparkSession, path: str) -> "Table":
+        """Open a table, which need not exist yet."""
+        pointers = [_pointer(spark, path, version) for version in (0, 1)]
+        states = [json.loads(pointer.read_text()) for pointer in pointers if pointer.exists()]
+        if not states:
+            return cls(spark, str(path))
+        state = max(states, key=lambda state: state["version"])
+        return cls(spark, str(path), **state | {"schema": StructType.fromJson(state["schema"])})
 
     @property
     def exists(self) -> bool:
@@ -74,11 +78,11 @@ class Table:
         """A table kept beside this one, for the rows and reports that its jobs set aside."""
         return Table.open(self.spark, f"{self.path}/_{name}")
 
-    def read(self) -> DataFrame:
-        """The rows, with the column order and types in which they were written."""
+    def read(self, with_metadata: bool = False) -> DataFrame:
+        """The rows as they were written, on request with Spark's `_metadata` on their files."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self._listed_files.select(*self.schema.names)
+        return self._rows_of(self._listed_files, ["_metadata"] if with_metadata else [])
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The rows, or no rows with the columns of `like` if the table does not exist yet."""
@@ -86,12 +90,18 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions; the files of the others are not opened."""
-        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
-        return self.read().where(F.array_contains(wanted, F.array(*self._partition_values())))
+        return self._rows_of(self._listed_files.where(self._lies_in(partitions)))
+
+    def within_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+        """Those of the given rows that would lie in one of the partitions."""
+        placed = rows.select(F.struct("*").alias("_row"), *self.partition_by)
+        stored = partition_names.as_stored(placed, self.partition_by)
+        return stored.where(self._lies_in(partitions)).select("_row.*")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which the given rows lie or would lie: one entry per folder."""
-        return {tuple(row) for row in rows.select(*self._partition_values()).distinct().collect()}
+        stored = partition_names.as_stored(rows, self.partition_by)
+        return {tuple(row) for row in stored.select(*self._partition_values()).distinct().collect()}
 
     def replace(
         self,
@@ -100,96 +110,162 @@ class Table:
         marks: Marks | None = None,
         audit: Audit | None = None,
         *,
+        layout: Layout | None = None,
         rebalance: bool = True,
         rows_per_file: int | None = None,
     ) -> "Table":
-        """Make `rows` the whole table.
+        """Make `rows` the whole table, arranged as `layout` says.
 
         `audit` is shown the written rows before any reader is, and stops the write by raising.
-        `rebalance` shuffles the rows so that a small partition becomes one file and a large one is
-        written by many tasks. Turn it off for rows that are arranged or have few partitions.
+        Without a layout, `rebalance` shuffles the rows so that a small partition becomes one file
+        and a large one is written by many tasks. Turn it off for rows that are arranged already.
         """
         if self.has(marks):
             return self
-        folder = self._write(rows, partition_by, rebalance, rows_per_file)
-        return self._publish(rows.schema, partition_by, [folder], marks, audit)
+        folder = self._write(rows, partition_by, layout, rebalance, rows_per_file)
+        return self._publish(rows.schema, partition_by, [], folder, marks, audit)
+
+    def append(
+        self,
+        rows: DataFrame,
+        marks: Marks | None = None,
+        partition_by: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> "Table":
+        """Add rows, to a new table stored by `partition_by` if there is none yet.
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
-        """Add rows and leave the stored files as they are."""
-        return self.replace_partitions(rows, (), marks)
+        Now and then the recent appends are rewritten as one, after `condense` has dropped what it
+        likes of them. The number of folders thus grows with the logarithm of the appends.
+        """
+        if not self.exists or self.has(marks):
+            return self.replace(rows, partition_by, marks)
+        require_same_columns(self.schema, rows.schema)
+        version, span = self.version + 1, 1
+        while version % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+        kept = [folder for folder in self.folders if _version_in(folder) <= version - span]
+        if recent := self.folders[len(kept) :]:
+            rows = condense(dataclasses.replace(self, folders=recent).read().unionByName(rows))
+        folder = self._write(rows, self.partition_by)
+        return self._publish(self.schema, self.partition_by, kept, folder, marks)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], marks: Marks | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        marks: Marks | None = None,
+        layout: Layout | None = None,
     ) -> "Table":
         """Drop the given partitions and add `rows`. The files of the others stay in use."""
-        if not self.exists or self.has(marks):
-            return self.replace(rows, marks=marks)
+        if not self.partition_by or self.has(marks):
+            return self.replace(rows, marks=marks, layout=layout)
         require_same_columns(self.schema, rows.schema)
-        kept = list(self.folders)
-        if dropped := set(partitions):
-            kept = [leaf for leaf in self._partition_folders() if _partition(leaf) not in dropped]
-        folder = self._write(rows, self.partition_by)
-        return self._publish(self.schema, self.partition_by, [*kept, folder], marks)
+        dropped = set(partitions)
+        kept = [leaf for leaf in self._leaves(self.folders) if partition_in(leaf) not in dropped]
+        folder = self._write(rows, self.partition_by, layout)
+        return self._publish(self.schema, self.partition_by, kept, folder, marks)
 
     def unused_folders(self) -> list[str]:
-        """The written folders that this version does not use, for a retention policy to expire."""
-        used = {folder.split("/")[0] for folder in self.folders}
-        names = Location(self.spark, self.path).names()
-        return sorted(name for name in names if name.startswith("_write=") and name not in used)
+        """The writes, and partitions of writes, that the table no longer uses.
+
+        Once they are gone, any Parquet reader sees exactly the table's rows.
+        """
+        used, in_part = set(self.folders), {folder.split("/")[0] for folder in self.folders}
+        writes = {n for n in Location(self.spark, self.path).names() if n.startswith("_write=")}
+        return sorted((writes - in_part) | set(self._leaves(in_part - used)) - used)
+
+    def expire(self) -> list[str]:
+        """Remove the unused writes that this run made, and return the other `unused_folders`.
+
+        Call it when nothing reads an earlier state any more. What earlier runs wrote is never
+        removed here; that is left to the storage's retention policy.
+        """
+        current = Table.open(self.spark, self.path)
+        for name in current.unused_folders():
+            if own := _written_by_this_run.pop((self.path, name), None):
+                own.remove()
+        return current.unused_folders()
 
     @cached_property
     def _listed_files(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        schema = partition_names.stored_schema(self.schema, self.partition_by)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in self.folders))
 
+    def _rows_of(self, files: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        columns = [*self.schema.names, *extra]
+        if self.has_stand_ins:
+            return partition_names.restored(files, self.partition_by, columns)
+        return files.select(*columns)
+
     def _partition_values(self) -> list[Column]:
-        return [F.nullif(F.col(name).cast("string"), F.lit("")) for name in self.partition_by]
+        return [F.col(name).cast("string") for name in self.partition_by]
 
-    def _partition_folders(self) -> list[str]:
-        def leaves(folder: str) -> list[str]:
-            if folder.count("/") == len(self.partition_by):
-                return [folder]
-            names = Location(self.spark, f"{self.path}/{folder}").names()
-            return [leaf for name in names if "=" in name for leaf in leaves(f"{folder}/{name}")]
+    def _lies_in(self, partitions: Iterable[Partition]) -> Column:
+        wanted = F.from_json(F.lit(json.dumps(list(partitions))), "array<array<string>>")
+        return F.array_contains(wanted, F.array(*self._partition_values()))
 
-        return [leaf for folder in self.folders for leaf in leaves(folder)]
+    def _leaves(self, folders: Iterable[str]) -> list[str]:
+        """The folders of single partitions that lie in the given ones."""
+        leaves = []
+        for folder in folders:
+            if folder.count("/") == len(self.partition_by):
+                leaves.append(folder)
+            else:
+                names = Location(self.spark, f"{self.path}/{folder}").names()
+                leaves += self._leaves(f"{folder}/{name}" for name in names if "=" in name)
+        return leaves
 
     def _holds_other_data(self) -> bool:
         return any(name[0] not in "._" for name in Location(self.spark, self.path).names())
 
-    def _write(self, rows, partition_by, rebalance=True, rows_per_file=None) -> str:
+    @scratch_scope()
+    def _write(self, rows, partition_by, layout=None, rebalance=True, rows_per_file=None) -> str:
         if not self.exists and self._holds_other_data():
             raise FileExistsError(f"{self.path} holds other data; write the table to a new folder")
-        if partition_by and rebalance:
+        rows = partition_names.as_stored(rows, partition_by)
+        if layout:
+            rows, rows_per_file = layout.arrange(rows, partition_by), layout.rows_per_file
+        elif partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.partitionBy(*partition_by)
+        writer = rows.write.mode("append").partitionBy(*partition_by)
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        folder = f"_write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _publish(self, schema, partition_by, folders, marks, audit=None) -> "Table":
+        folder = OwnFolder(self.spark, self.path, f"_write=v{self.version + 1}", temporary=False)
+        _written_by_this_run[self.path, folder.name] = folder
+        writer.parquet(f"{self.path}/{folder.name}")
+        return folder.name
+
+    def _publish(self, schema, partition_by, kept, folder, marks, audit=None) -> "Table":
+        def holds_stand_in(name: str) -> bool:
+            above = "*/" * partition_by.index(name)
+            pattern = f"{self.path}/{folder}/{above}*={partition_names.STAND_IN}*"
+            return Location(self.spark, pattern).has_match()
+
+        texts = partition_names.text_columns(schema, partition_by)
         state = {
+            "version": self.version + 1,
             "partition_by": list(partition_by),
-            "folders": folders,
+            "folders": [*kept, folder],
             "marks": {**self.marks, **(marks or {})},
+            "has_stand_ins": bool(kept and self.has_stand_ins) or any(map(holds_stand_in, texts)),
         }
-        written = Table(self.spark, self.path, self.version + 1, schema, **state)
+        written = Table(self.spark, self.path, schema=schema, **state)
         if audit:
             audit(written.read())
+        if Table.open(self.spark, self.path).version != self.version:
+            raise FileExistsError(f"Another writer has changed {self.path}")
         text = json.dumps({"schema": schema.jsonValue(), **state})
-        _version_file(self.spark, self.path, written.version).create_text(text)
+        _pointer(self.spark, self.path, written.version).write_text(text)
         return written
 
 
-def _version_file(spark: SparkSession, path: str, version: int) -> Location:
-    return Location(spark, f"{path}/_versions/{version:09d}.json")
+def _pointer(spark: SparkSession, path: str, version: int) -> Location:
+    return Location(spark, f"{path}/_pointer/{version % 2}.json")
 
 
-def _partition(folder: str) -> Partition:
-    values = [unquote(level.split("=", 1)[1]) for level in folder.split("/")[1:]]
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+def _version_in(folder: str) -> int:
+    return int(re.match(r"_write=v(\d+)", folder)[1])
 
 
 def table_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

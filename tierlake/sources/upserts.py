@@ -1,11 +1,12 @@
 """Merging rows into stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tierlake.operators.joins import with_keys_of, without_keys_of
+from tierlake.operators.joins import with_keys_of
+from tierlake.operators.layout import Layout
 from tierlake.operators.merge import merge_rows, replace_by_keys
 from tierlake.scratch import materialize
 from tierlake.sources.tables import Audit, Marks, Table
@@ -23,50 +24,44 @@ def create_or_upsert(
     on_conflict: OnConflict = "fail",
     marks: Marks | None = None,
     audit: Audit | None = None,
+    layout: Layout | None = None,
 ) -> Table:
     """Write the rows as a new table, or merge them into the one at `path` as `merge_rows` does.
 
     When several rows match one stored key, `on_conflict="fail"` raises `AmbiguousMerge` before
     anything is written; `"set_aside"` adds them to the side table `refused` and merges the rest.
-    The whole table is rewritten, which suits a source that is a full snapshot.
+    The whole table is rewritten, in `layout`, which suits a source that is a full snapshot.
     """
     table = Table.open(rows.sparkSession, path)
     if not table.exists or table.has(marks):
-        return table.replace(rows, partition_by, marks, audit)
+        return table.replace(rows, partition_by, marks, audit, layout=layout)
     merge = merge_rows(table.read(), materialize(rows), keys, null_safe)
-    if merge.has_conflicts and on_conflict == "set_aside":
+    merged = merge.rows if on_conflict == "set_aside" else merge.rows_or_raise()
+    if merge.has_conflicts:
         table.side("refused").append(merge.refused, marks)
-        return table.replace(merge.rows, table.partition_by, marks, audit)
-    return table.replace(merge.rows_or_raise(), table.partition_by, marks, audit)
-
-
-def append_new_keys(
-    table: Table, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None
-) -> Table:
-    """Append the distinct rows whose key the table does not hold yet. Null equals null."""
-    if table.exists:
-        rows = without_keys_of(rows, table.read(), keys, null_safe=True)
-    return table.append(rows.distinct(), marks)
+    return table.replace(merged, table.partition_by, marks, audit, layout=layout)
 
 
 def upsert_touched_partitions(
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
-    merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = replace_by_keys,
     marks: Marks | None = None,
+    layout: Layout | None = None,
+    replaced: DataFrame | None = None,
 ) -> Table:
     """Merge a few changes, rewriting only the partitions that they enter or leave.
 
-    A row may move, so the partitions it leaves are found by searching the key columns of the
-    whole table. `changes` is read several times and should be materialised.
+    A row may move. Unless the caller has found the partition columns of the `replaced` rows, the
+    key columns of the whole table are searched for them. `changes` should be materialised.
     """
-    stored = table.read()
     if not table.partition_by:
-        return table.replace(merge(stored, changes, keys), marks=marks)
-    left = with_keys_of(stored, changes, keys).select(*table.partition_by)
-    touched = table.partitions_of(left.union(changes.select(*table.partition_by)))
-    if not touched:
+        merged = replace_by_keys(table.read(), changes, keys)
+        return table.replace(merged, marks=marks, layout=layout)
+    if replaced is None:
+        replaced = with_keys_of(table.read(), changes, keys)
+    places = [rows.select(*table.partition_by) for rows in (replaced, changes)]
+    if not (touched := table.partitions_of(DataFrame.union(*places))):
         return table
-    merged = merge(table.read_partitions(touched), changes, keys)
-    return table.replace_partitions(merged, touched, marks)
+    merged = replace_by_keys(table.read_partitions(touched), changes, keys)
+    return table.replace_partitions(merged, touched, marks, layout)

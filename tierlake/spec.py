@@ -3,6 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from tierlake.operators.layout import Clustered, ZOrdered
+
 
 @dataclass(frozen=True)
 class CuratedColumn:
@@ -32,6 +34,8 @@ class DatasetSpec:
         count_name: The name of that count.
         null_safe_summary: Whether a summary group with a null key matches its stored row.
         stamp: The name of the processing time that follows the curated columns.
+        curated_layout: The order in which every merge stores the curated table, if any.
+        summary_layout: The order in which every merge stores the summary, if any.
     """
 
     fields: Mapping[str, str]
@@ -43,6 +47,8 @@ class DatasetSpec:
     count_name: str
     null_safe_summary: bool = False
     stamp: str = "updated_at"
+    curated_layout: Clustered | None = None
+    summary_layout: ZOrdered | None = None
 
     def __post_init__(self):
         sources = {name for column in self.columns for name in column.sources or [column.name]}
@@ -57,7 +63,9 @@ class DatasetSpec:
             CuratedColumn(column) if isinstance(column, str) else CuratedColumn(**column)
             for column in settings["columns"]
         ]
-        return cls(**{**settings, "columns": columns})
+        kinds = {"curated_layout": Clustered, "summary_layout": ZOrdered}
+        layouts = {name: kind(**settings[name]) for name, kind in kinds.items() if name in settings}
+        return cls(**{**settings, "columns": columns, **layouts})
 
     @property
     def column_names(self) -> list[str]:

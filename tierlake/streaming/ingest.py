@@ -4,19 +4,23 @@ Each returns a writer. Give it a checkpoint location and a trigger, and start it
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tierlake.breweries import BREWERIES
-from tierlake.functions.documents import array_length, array_records
+from tierlake.functions.documents import array_records
+from tierlake.functions.utc import utc_date
 from tierlake.operators.cleaning import clean, coerce_fields
 from tierlake.operators.counting import apply_moves, count_moves
-from tierlake.operators.merge import newer_than_stored, replace_by_keys
+from tierlake.operators.joins import lookup, with_keys_of
+from tierlake.operators.merge import newer_than_stored
 from tierlake.operators.ranking import drop_copies
 from tierlake.scratch import materialize
 from tierlake.sources.archive import RECENCY, has_key, latest_records
 from tierlake.sources.feeds import PAGE_KEY, failure_reason, ok_body, unpack_records
+from tierlake.sources.keyed_log import KeyedLog
 from tierlake.sources.tables import Marks, Table
-from tierlake.sources.upserts import append_new_keys, upsert_touched_partitions
+from tierlake.sources.upserts import upsert_touched_partitions
 from tierlake.spec import DatasetSpec
 from tierlake.streaming.sinks import first_arrivals, for_each_batch_once
 
@@ -26,20 +30,19 @@ def unpack_pages(pages: DataFrame, path: str, spec: DatasetSpec = BREWERIES) ->
 
     The side table `responses` has every response taken in, with the `reason` why it gave no
     records if it failed. It is also the memory by which a page delivered again is recognised.
+    Copies share their fetch date, so a batch looks only at the responses of its own dates.
     """
 
     def append(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
-        seen = table.side("responses")
-        news = drop_copies(batch, PAGE_KEY)
-        if seen.exists:
-            news = news.join(seen.read(), PAGE_KEY, "left_anti")
-        parsed = news.withColumn("records", array_records(ok_body(), spec.fields))
-        table.append(coerce_fields(unpack_records(parsed, [*PAGE_KEY, "fetched_at"]), spec), marks)
+        seen = KeyedLog(table.side("responses"), PAGE_KEY, utc_date("fetched_at"))
+        origin, records = [*PAGE_KEY, "fetched_at"], array_records(ok_body(), spec.fields)
+        parsed = materialize(batch.select(*origin, "http_status", records.alias("records")))
+        news = drop_copies(seen.unseen(parsed), PAGE_KEY)
+        table.append(coerce_fields(unpack_records(news, origin), spec), marks)
         # The responses are noted last, so that a batch that is offered again is still news.
-        reason = failure_reason(array_length(ok_body())).alias("reason")
-        responses = batch.select(*PAGE_KEY, "fetched_at", "http_status", reason)
-        append_new_keys(seen, responses, PAGE_KEY, marks)
+        reason = failure_reason(F.col("records")).alias("reason")
+        seen.add(news.select(*origin, "http_status", reason), marks)
 
     return for_each_batch_once(pages, append)
 
@@ -60,27 +63,44 @@ def append_distinct_records(
     return for_each_batch_once(first_arrivals(records.select(*spec.fields)), append)
 
 
+def _merge_unless_older(table: Table, rows: DataFrame, spec: DatasetSpec, marks: Marks) -> None:
+    """Merge the rows not stamped before the stored ones, which a batch job may have written."""
+    needed = dict.fromkeys([*spec.keys, *table.partition_by, spec.stamp])
+    stored = materialize(with_keys_of(table.read().select(*needed), rows, spec.keys).distinct())
+    stamps = stored.groupBy(*spec.keys).agg(F.max(spec.stamp).alias("_stored_at"))
+    is_due = F.isnull("_stored_at") | (F.col(spec.stamp) >= F.col("_stored_at"))
+    changes = materialize(lookup(rows, stamps, spec.keys).where(is_due).drop("_stored_at"))
+    replaced = with_keys_of(stored, changes, spec.keys)
+    upsert_touched_partitions(table, changes, spec.keys, marks, spec.curated_layout, replaced)
+
+
 def upsert_curated(
     records: DataFrame, path: str, spec: DatasetSpec = BREWERIES
 ) -> DataStreamWriter:
     """Keep a curated table at the latest record of each key, whatever the order of arrival.
 
-    A row is stamped with its record's `fetched_at` and also keeps its `record_id`; together they
-    tell whether a record that arrives later is newer. Records without a key go to the side table
-    `quarantine`.
+    A row is stamped with its record's `fetched_at`. The side table `recency` has that time and the
+    `record_id` of each key's latest record, so the table itself is one that the batch jobs can use
+    too. Records without a key go to the side table `quarantine`.
     """
-    recency = [spec.stamp, "record_id"]
 
     def upsert(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
-        keyless = clean(batch, spec, keep=RECENCY).where(~has_key(spec))
-        append_new_keys(table.side("quarantine"), keyless, ["record_id"], marks)
-        latest = latest_records(batch, spec).withColumnRenamed("fetched_at", spec.stamp)
-        if not table.exists:
-            table.replace(latest, spec.partition_by, marks)
-            return
-        newer = newer_than_stored(table.read(), latest, spec.keys, recency).drop("previous")
-        upsert_touched_partitions(table, materialize(newer), spec.keys, marks=marks)
+        quarantine = KeyedLog(table.side("quarantine"), ["record_id"], utc_date("fetched_at"))
+        keyless = materialize(clean(batch, spec, keep=RECENCY).where(~has_key(spec)).distinct())
+        quarantine.add(quarantine.unseen(keyless), marks)
+
+        recency = KeyedLog(table.side("recency"), spec.keys, recency=RECENCY)
+        latest = materialize(latest_records(batch, spec))
+        newer = newer_than_stored(recency.entries_for(latest), latest, spec.keys, RECENCY)
+        newer = materialize(newer.drop("previous"))
+        rows = newer.select(*spec.column_names, F.col("fetched_at").alias(spec.stamp))
+        if table.exists:
+            _merge_unless_older(table, rows, spec, marks)
+        else:
+            table.replace(rows, spec.partition_by, marks, layout=spec.curated_layout)
+        # The recency is noted last, so that a batch that is offered again is still newer.
+        recency.add(newer.select(*spec.keys, *RECENCY), marks)
 
     return for_each_batch_once(records, upsert)
 
@@ -96,14 +116,14 @@ def maintain_summary(
 
     def update(batch: DataFrame, marks: Marks) -> None:
         summary = Table.open(batch.sparkSession, path)
-        members = summary.side("members")
-        latest = latest_records(batch, spec, groups)
-        known = members.read_or_empty(latest)
+        members = KeyedLog(summary.side("members"), spec.keys, recency=RECENCY)
+        latest = materialize(latest_records(batch, spec, groups))
+        known = members.entries_for(latest)
         newer = materialize(newer_than_stored(known, latest, spec.keys, RECENCY, groups))
         moves = count_moves(newer, groups)
         counts = summary.read() if summary.exists else None
         # The members are written last, so that a batch that is offered again gives the same moves.
         summary.replace(apply_moves(counts, moves, groups, spec.count_name), marks=marks)
-        members.replace(replace_by_keys(known, newer.drop("previous"), spec.keys), marks=marks)
+        members.add(newer.drop("previous"), marks)
 
     return for_each_batch_once(records, update)

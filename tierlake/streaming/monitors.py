@@ -12,23 +12,23 @@ from tierlake.functions.documents import array_length
 from tierlake.functions.text import decimal_number, trimmed_or_null
 from tierlake.functions.utc import seconds_between, utc_date, utc_hour
 from tierlake.operators.counting import count_where
-from tierlake.operators.joins import lookup, with_keys_of
-from tierlake.scratch import materialize, materialize_counted
+from tierlake.operators.joins import lookup
+from tierlake.operators.ranking import drop_copies
+from tierlake.scratch import materialize
 from tierlake.sources.feeds import PAGE_KEY, ok_body, plan_runs
+from tierlake.sources.keyed_log import KeyedLog
 from tierlake.sources.tables import Marks, Table
 from tierlake.sources.upserts import upsert_touched_partitions
-from tierlake.streaming.sinks import first_arrivals, for_each_batch_once
+from tierlake.streaming.sinks import for_each_batch_once
 
 
-def watch_quality(
-    records: DataFrame, path: str, late_after_minutes: int = 60, disorder: str = "1 hour"
-) -> DataStreamWriter:
+def watch_quality(records: DataFrame, path: str, late_after_minutes: int = 60) -> DataStreamWriter:
     """Keep counts of incomplete records per UTC hour of `fetched_at`.
 
     A record that landed more than `late_after_minutes` after it was fetched is only counted as
     late, and goes to the side table `late`. Lateness is thus a fact about the record and not about
-    the batch it came in, and an hour is never closed. Records must arrive in `landed_at` order,
-    give or take `disorder`, which is also how long they are remembered to recognise copies.
+    the batch it came in, and an hour is never closed. Records may arrive in any order: the side
+    table `seen` has their ids by landing date, which copies share, and a batch reads its own dates.
     """
     late = seconds_between("fetched_at", "landed_at") > 60 * late_after_minutes
     faults = {
@@ -38,8 +38,7 @@ def watch_quality(
         "no_position": decimal_number("longitude").isNull() | decimal_number("latitude").isNull(),
     }
     tallies = {"checked": ~late, **{n: ~late & f for n, f in faults.items()}, "late_count": late}
-    # The stream's state holds a few flags of each record, and the whole of a late one only.
-    judged = records.withWatermark("landed_at", disorder).select(
+    judged = records.select(
         "record_id",
         "landed_at",
         utc_hour("fetched_at").alias("window_start"),
@@ -49,15 +48,16 @@ def watch_quality(
 
     def update(batch: DataFrame, marks: Marks) -> None:
         hours = Table.open(batch.sparkSession, path)
-        batch, size = materialize_counted(batch)
-        if hours.exists and not size:
-            return
-        hours.side("late").append(batch.where("late_count").select("late_record.*"), marks)
-        news = count_where(batch, {name: F.col(name) for name in tallies}, ["window_start"])
-        by_hour = hours.read_or_empty(news).union(news).groupBy("window_start")
+        seen = KeyedLog(hours.side("seen"), ["record_id"], utc_date("landed_at"))
+        news = materialize(drop_copies(seen.unseen(materialize(batch)), ["record_id"]))
+        hours.side("late").append(news.where("late_count").select("late_record.*"), marks)
+        counts = count_where(news, {name: F.col(name) for name in tallies}, ["window_start"])
+        by_hour = hours.read_or_empty(counts).union(counts).groupBy("window_start")
         hours.replace(by_hour.agg(*(F.sum(name).alias(name) for name in tallies)), marks=marks)
+        # The ids are noted last, so that a batch that is offered again is still news.
+        seen.add(news.select("record_id", "landed_at"), marks)
 
-    return for_each_batch_once(first_arrivals(judged), update)
+    return for_each_batch_once(judged, update)
 
 
 def _run_status(events: DataFrame, limit_minutes: int) -> DataFrame:
@@ -101,10 +101,11 @@ def track_runs(
     def update(batch: DataFrame, marks: Marks) -> None:
         table = Table.open(batch.sparkSession, path)
         batch = materialize(batch.distinct())
-        events = table.side("events").append(batch, marks).read()
-        judged = _run_status(with_keys_of(events, batch, ["run_id"]), limit_minutes)
+        events = KeyedLog(table.side("events"), ["run_id"])
+        judged = _run_status(events.entries_for(batch).unionByName(batch), limit_minutes)
+        events.add(batch, marks)
         if table.exists:
-            upsert_touched_partitions(table, materialize(judged), ["run_id"], marks=marks)
+            upsert_touched_partitions(table, materialize(judged), ["run_id"], marks)
         else:
             table.replace(judged, ["run_date"], marks)
 

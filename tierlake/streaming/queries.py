@@ -43,7 +43,7 @@ def stream_distinct_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_curated_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated table that a stream of raw records leaves, late records notwithstanding."""
     records = read_export(spark, sf_dir, "raw_breweries")
-    return _replayed(ingest.upsert_curated, (records, "landed_at")).drop("record_id")
+    return _replayed(ingest.upsert_curated, (records, "landed_at"))
 
 
 def stream_summary_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
