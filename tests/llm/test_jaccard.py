@@ -99,7 +99,24 @@ def test_pairs_equal_brute_force(spark, corpus):
     assert_rows(members.select("doc_id", "original"), enumerate(originals))
 
 
-def test_a_large_family_of_near_copies_costs_no_work_per_pair(spark, monkeypatch):
+def crowd(kind: str, size: int) -> list[str]:
+    """Texts that all stem from one model."""
+    rng, model = random.Random(0), made_up_words(100, seed=1)
+
+    def variant(number: int) -> list[str]:
+        if kind == "alike to the model only":
+            places = rng.sample(range(100), 2)
+            return [f"new{number}" if n in places else word for n, word in enumerate(model)]
+        return model + [f"new{number}.{n}" for n in range(1 if kind == "all alike" else 15)]
+
+    models = [model] * (kind == "alike to the model only")
+    return [" ".join(words) for words in [*map(variant, range(size)), *models]]
+
+
+@pytest.mark.parametrize(
+    ("kind", "classes"), [("all alike", 1), ("alike to the model only", 1), ("not quite", 1500)]
+)
+def test_a_crowd_of_texts_costs_no_work_per_pair(spark, monkeypatch, kind, classes):
     sent, links = [], jaccard._links
 
     def counting(tasks, *others, **options):
@@ -107,9 +124,9 @@ def test_a_large_family_of_near_copies_costs_no_work_per_pair(spark, monkeypatch
         return links(tasks, *others, **options)
 
     monkeypatch.setattr(jaccard, "_links", counting)
-    family = documents(spark, [f"{prose(100, seed=1)} {number}" for number in range(2000)])
-    assert similarity_classes(family, tile_documents=16).where("component_id > 0").count() == 0
-    assert sum(sent) < 5 * 2000
+    found = similarity_classes(documents(spark, crowd(kind, 1500)), tile_documents=16)
+    assert found.select("component_id").distinct().count() == classes
+    assert sum(sent) < 15 * 1500
 
 
 def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):

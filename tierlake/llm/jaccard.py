@@ -1,17 +1,21 @@
 """The exact Jaccard self-join of documents over word shingles, by signature trees.
 
 Documents with equal sets are folded into one original, and the originals are grouped into
-neighbourhoods that lose no similar pair. A neighbourhood is cut into tiles of bounded size. A task
-takes one tile or two, builds a signature tree over each and traverses them together.
+neighbourhoods that lose no similar pair. The top of each neighbourhood's tree is a table of
+branches, whose pairs are pruned by their size ranges and greatest possible overlap. Branches are
+cut into tiles of bounded size. A task takes one tile or two, builds the rest of the tree, with
+bitmaps, and traverses both sides together.
 
 Finding classes does not need every link. A crowded neighbourhood is first dealt into random tiles,
-twice, and each tile is joined only with itself. That connects a family of near copies with work in
+each of which is joined only with itself. That connects a family of near copies with work in
 proportion to its size, and afterwards only tiles that may still be unconnected are paired.
 """
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.documents import without
@@ -39,50 +43,90 @@ def _tile_share(tile_documents: int) -> Column:
     return F.least(share, F.lit(0.25)).cast("decimal(9, 8)")
 
 
+def _each_tile(tiles: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), tiles - 1))
+
+
 def _random_tiles(members: DataFrame) -> DataFrame:
-    """Two independent deals of each crowded neighbourhood, whose tiles therefore overlap."""
-    tiles = members.groupBy("leader").agg(F.ceil(F.sum("share")).cast("long").alias("tiles"))
-    tile = F.pmod(F.xxhash64("doc_id", "leader", "deal"), F.col("tiles"))
-    return (
-        lookup(members, tiles.where(F.col("tiles") > FEW_TILES), ["leader"], "inner")
+    """Two independent deals of each crowded neighbourhood, whose tiles therefore overlap.
+
+    Every tile also gets the member with the fewest oddities, since near copies may be like their
+    model without being like each other.
+    """
+    model = F.max(F.struct("rarest", "doc_id"))["doc_id"].alias("model")
+    crowded = (
+        members.groupBy("leader")
+        .agg(F.ceil(F.sum("share")).cast("long").alias("tiles"), model)
+        .where(F.col("tiles") > FEW_TILES)
         .withColumn("deal", F.explode(F.lit([0, 1])))
-        .select("doc_id", F.struct("leader", "deal", tile.alias("tile")).alias("task"))
-        .withColumn("side", F.lit(0))
     )
+    tile = F.pmod(F.xxhash64("doc_id", "leader", "deal"), F.col("tiles"))
+    dealt = lookup(members, crowded, ["leader"], "inner").withColumn("tile", tile)
+    models = crowded.withColumn("tile", _each_tile(F.col("tiles")))
+    task = [F.struct("leader", "deal", "tile").alias("task"), F.lit(0).alias("side")]
+    return dealt.select("doc_id", *task).union(models.select("model", *task))
 
 
-def _tile_pairs(members: DataFrame) -> DataFrame:
-    """Each member once for every `task` that its tile is in, with the `side` that it takes there.
+def _branches(members: DataFrame) -> DataFrame:
+    """For each `leader`, `kin` and `n_shingles`, the `branch` that holds those members.
 
-    Members of one `family` are known to be connected. A family that fills a tile is a branch of
-    its own, whose tiles are not paired with each other. All smaller ones share the null branch.
+    A size that fills a tile is a branch of its own, and the other sizes of a kin share one.
     """
-    families = (
-        members.groupBy("leader", "family")
-        .agg(F.sum("share").alias("share"))
-        .withColumn("branch", F.when(F.col("share") >= 1, F.col("family")))
+    sizes = members.groupBy("leader", "kin", "n_shingles").agg(
+        F.sum("share").alias("share"),
+        F.max("reach").alias("reach"),
+        F.min("family").alias("first"),
+        F.max("family").alias("last"),
     )
-    branches = families.groupBy("leader", "branch").agg(
-        F.ceil(F.sum("share")).cast("long").alias("tiles"), F.count("*").alias("families")
+    own_size = F.when(F.col("share") >= 1, F.col("n_shingles"))
+    together = Window.partitionBy("leader", "kin", own_size)
+    branch = F.struct(
+        F.struct("kin", own_size.alias("size")).alias("name"),
+        F.ceil(F.sum("share").over(together)).cast("long").alias("tiles"),
+        F.min("n_shingles").over(together).alias("smallest"),
+        F.max("reach").over(together).alias("reach"),
+        F.min("first").over(together).alias("first_family"),
+        F.max("last").over(together).alias("last_family"),
     )
-    others = branches.drop("families").toDF("leader", "other_branch", "other_tiles")
-    is_open = ~F.col("branch").eqNullSafe(F.col("other_branch")) | (F.col("families") > 1)
-    tile_pairs = (
-        branches.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .join(others, "leader")
-        .where(is_open)
+    return materialize(sizes.select("leader", "kin", "n_shingles", branch.alias("branch")))
+
+
+def _may_link(ours: Column, theirs: Column, threshold: Fraction) -> Column:
+    """Whether two branches may hold similar sets that are not known to be connected."""
+    overlap = F.least(ours.reach, theirs.reach)
+    union = F.greatest(ours.smallest, overlap) + F.greatest(theirs.smallest, overlap) - overlap
+    families = [side[end] for side in (ours, theirs) for end in ("first_family", "last_family")]
+    hopeful = overlap * threshold.denominator >= union * threshold.numerator
+    return hopeful & (F.least(*families) < F.greatest(*families))
+
+
+def _tile_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member once for every `task` that its tile is in, with the `side` that it takes there.
+
+    Members of one `family` are known to be connected. A family that fills a tile is kept apart as
+    a `kin`, so that its tiles need not be paired with each other.
+    """
+    shares = members.groupBy("leader", "family").agg(F.sum("share").alias("share"))
+    kins = shares.where("share >= 1").select("leader", "family", F.col("family").alias("kin"))
+    members = lookup(members, kins, ["leader", "family"])
+    by_size = _branches(members)
+    branches = by_size.select("leader", "branch").distinct()
+    ours, theirs = F.col("branch"), F.col("other")
+    hopeful = (
+        branches.join(branches.toDF("leader", "other"), "leader")
+        .where(_may_link(ours, theirs, threshold))
+        .withColumn("tile", _each_tile(ours.tiles))
     )
-    placed = lookup(members, families.drop("share"), ["leader", "family"])
-    placed = lookup(placed, branches, ["leader", "branch"], null_safe=True).select(
-        "doc_id", "leader", "branch", F.pmod(F.xxhash64("doc_id"), F.col("tiles")).alias("tile")
+    placed = lookup(members, by_size, ["leader", "kin", "n_shingles"], null_safe=True).select(
+        "doc_id", "leader", ours, F.pmod(F.xxhash64("doc_id"), ours.tiles).alias("tile")
     )
-    own = F.struct("branch", "tile")
-    other = F.struct(F.col("other_branch").alias("branch"), F.col("other_tile").alias("tile"))
+    own = F.struct(ours["name"].alias("name"), "tile")
+    other = F.struct(theirs["name"].alias("name"), F.col("other_tile").alias("tile"))
     task = F.struct("leader", F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
     side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
     return (
-        lookup(placed, tile_pairs, ["leader", "branch", "tile"], "inner", null_safe=True)
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("other_tiles") - 1)))
+        placed.join(hopeful, ["leader", "branch", "tile"])
+        .withColumn("other_tile", _each_tile(theirs.tiles))
         .select("doc_id", task.alias("task"), side.alias("side"))
     )
 
@@ -132,7 +176,7 @@ def similar_pairs(
     large families, whose links grow with the square of their size.
     """
     sets, members, texts = _prepare(docs, likeness, tile_documents)
-    tasks = _tile_pairs(members.withColumn("family", F.col("doc_id")))
+    tasks = _tile_pairs(members.withColumn("family", F.col("doc_id")), likeness.ratio)
     return _links(tasks, texts, likeness, every_link=True).distinct(), sets
 
 
@@ -152,14 +196,14 @@ def similarity_classes(
     members = members.withColumn("family", F.col("doc_id"))
     deals, crowded = materialize_counted(_random_tiles(members))
     if crowded:
-        early = materialize(_links(deals, texts, likeness, every_link=False))
-        families = materialize(connected_components(early).toDF("doc_id", "component"))
+        early = _links(deals, texts, likeness, every_link=False)
+        families = connected_components(early).toDF("doc_id", "component")
         edges = edges.union(families)
         members = lookup(members, families, ["doc_id"])
-        members = members.withColumn("family", F.coalesce("component", "doc_id"))
-    links = materialize(_links(_tile_pairs(members), texts, likeness, every_link=False))
+        members = materialize(members.withColumn("family", F.coalesce("component", "doc_id")))
+    links = _links(_tile_pairs(members, likeness.ratio), texts, likeness, every_link=False)
 
-    labels = materialize(connected_components(edges.union(links)).toDF("doc_id", "component"))
+    labels = connected_components(edges.union(links)).toDF("doc_id", "component")
     smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return lookup(sets, lookup(labels, smallest, ["component"]), ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

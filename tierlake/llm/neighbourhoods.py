@@ -126,22 +126,24 @@ def _prefixes(texts: DataFrame, counts: np.ndarray, likeness: Likeness) -> DataF
 
 def _with_originals(prefixes: DataFrame) -> DataFrame:
     """Add the `original`: the smallest id with the same set, or the own id if the set is empty."""
-    sets = prefixes.drop("prefix")
+    sets = prefixes.withColumn("rarest", F.get("prefix", 0)).drop("prefix")
     filled = sets.where(F.col("n_shingles") > 0)
     originals = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
     original = F.when(F.col("doc_id").isNotNull(), F.coalesce("original", "doc_id"))
     return lookup(sets, originals, ["fingerprint"]).select(
-        "doc_id", "n_shingles", "spare", original.alias("original")
+        "doc_id", "n_shingles", "spare", "rarest", original.alias("original")
     )
 
 
 def _without_lone_tokens(prefixes: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Rows of `doc_id` and `token`, without most tokens that only one document lists.
+    """Each `doc_id`, `token` and its shingles `from_here` on, without most tokens of one holder.
 
     A token has no more holders than its counter says. Those of ordinary counters can therefore be
     brought together safely; those of outstanding ones may be hot, and pass without a shuffle.
     """
-    listed = prefixes.select("doc_id", F.explode("prefix").alias("token"))
+    listed = prefixes.select("*", F.posexplode("prefix").alias("position", "token")).select(
+        "doc_id", "token", (F.col("n_shingles") - F.col("position")).alias("from_here")
+    )
     ordinary_counters = int((counts <= 2 * counts.mean() + 64).sum())
     is_ordinary = F.shiftright("token", OTHER_BITS) < ordinary_counters
     accompanied = (
@@ -158,12 +160,18 @@ def _members(listed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
         .where(F.col("holders") > 1)
     )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("token"))
+    document, spare = Window.partitionBy("doc_id"), F.col("spare")
+    in_order = document.orderBy(F.desc("from_here"))
+    commonest_first = document.orderBy(F.desc("holders"), F.desc("token"))
+    # Partners both list their first `spare` + 1 common shingles, so none before those is common.
+    reach = F.when(F.col("number") == spare + 1, F.col("from_here") + spare)
     return (
         lookup(listed, tokens, ["token"], "inner")
+        .withColumn("number", F.row_number().over(in_order))
+        .withColumn("reach", F.max(reach).over(document))
         .withColumn("place", F.dense_rank().over(commonest_first))
-        .where(F.col("place") > F.col("spare"))
-        .select("leader", "doc_id", "n_shingles")
+        .where(F.col("place") > spare)
+        .select("leader", "doc_id", "n_shingles", "reach", "rarest")
         .distinct()
     )
 
@@ -172,7 +180,8 @@ def find_neighbourhoods(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame
     """Two stored tables for rows of a long `doc_id` and a binary `text`.
 
     The first has each row's `doc_id`, `n_shingles` and `original`. The second has a row of
-    `leader`, `doc_id` and `n_shingles` for each original and each neighbourhood that it is in.
+    `leader`, `doc_id` and `n_shingles` for each original and each neighbourhood that it is in, with
+    its `rarest` token and its `reach`, the most shingles that it can share with a similar set.
     """
     counts = _count_shingles(texts, likeness)
     with materialized_briefly(_prefixes(texts, counts, likeness)) as prefixes:
@@ -180,8 +189,8 @@ def find_neighbourhoods(texts: DataFrame, likeness: Likeness) -> tuple[DataFrame
         originals = (
             sets.where(F.col("doc_id") == F.col("original"))
             .groupBy("doc_id")
-            .agg(F.max("n_shingles").alias("n_shingles"), F.min("spare").alias("spare"))
+            .agg(*(F.min(name).alias(name) for name in ("n_shingles", "spare", "rarest")))
         )
         listed = lookup(_without_lone_tokens(prefixes, counts), originals, ["doc_id"], "inner")
         listed = materialize(listed)
-    return sets.drop("spare"), materialize(_members(listed))
+    return sets.drop("spare", "rarest"), materialize(_members(listed))
