@@ -6,7 +6,7 @@ of passes grows with the logarithm of the graph and not with the length of its c
 Brand and Todor, "In-database connected component analysis", 2020).
 
 The result does not depend on which task gets which edges, so a node with very many edges is simply
-split over several.
+split over several. Once the graph has shrunk to a single chunk, one task finishes it.
 """
 
 from collections.abc import Iterator
@@ -68,13 +68,13 @@ def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         if chunk:
             yield _pieces_of(chunk)
 
+    lots = {f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    return edges.withColumns(lots).mapInArrow(contract, edges.toDF("node", "piece").schema)
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
     both_ways = F.array(F.struct("a", "b"), F.struct(edges["b"].alias("a"), edges["a"].alias("b")))
-    return (
-        edges.select(F.inline(both_ways))
-        .hint("rebalance", "a")
-        .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .mapInArrow(contract, edges.toDF("node", "piece").schema)
-    )
+    return edges.select(F.inline(both_ways)).hint("rebalance", "a")
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -85,14 +85,16 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges = edges.select("a", "b").where(F.col("a") != F.col("b"))
     passes = []
     for seed in count():
-        pieces = materialize(_contract(edges, seed, edges_per_chunk))
+        edges, remaining = materialize_counted(edges)
+        if remaining <= edges_per_chunk:
+            break
+        pieces = materialize(_contract(_by_node(edges), seed, edges_per_chunk))
         passes.append(pieces.groupBy("node").agg(F.min("piece").alias("component")))
         overlaps = lookup(pieces, passes[-1], ["node"]).where(F.col("piece") != F.col("component"))
-        edges, remaining = materialize_counted(overlaps.drop("node").toDF("a", "b").distinct())
-        if not remaining:
-            break
+        edges = overlaps.drop("node").toDF("a", "b").distinct()
 
-    labels = passes.pop()
+    last_pieces = _contract(edges.coalesce(1), seed, edges_per_chunk)
+    labels = materialize(last_pieces.toDF("node", "component"))
     for earlier in reversed(passes):
         labels = lookup(earlier, labels.toDF("component", "merged"), ["component"]).select(
             "node", F.coalesce("merged", "component").alias("component")
