@@ -89,8 +89,8 @@ def _directory(buckets: DataFrame, global_depth: int, label: str) -> DataFrame:
     )
 
 
-def _place(rows: DataFrame, max_bytes: int, label: str) -> DataFrame:
-    """Add its `shard` and `shard_bytes` to each `doc`, which has an `address` and `n_bytes`."""
+def _place(rows: DataFrame, max_bytes: int, label: str) -> tuple[DataFrame, int]:
+    """Each `doc`, given with `address` and `n_bytes`, beside its bucket; and the buckets' count."""
     buckets = _split_until_fitting(materialize(rows.select("address", "n_bytes")), max_bytes)
     count, deepest, overflowing = buckets.agg(
         F.count("*"),
@@ -102,15 +102,30 @@ def _place(rows: DataFrame, max_bytes: int, label: str) -> DataFrame:
     directory = broadcast_if_small(_directory(buckets, global_depth, label))
     in_slot = _prefix("address", global_depth) == F.col("slot")
     placed = rows.join(directory, in_slot & F.col("address").between(F.col("first"), F.col("last")))
-    columns = ["doc", "n_bytes", "shard", "shard_bytes"]
+    columns = ["doc", "n_bytes", "shard", "shard_bytes", "first"]
     if not overflowing:
-        return placed.select(columns)
+        return placed.select(columns), count
 
     # No bit parts rows with one address. They get new ones, stored so that retries see the same.
     overflows = (F.col("shard_bytes") > max_bytes) & (F.col("n_rows") > 1)
     own_address = _address(F.monotonically_increasing_id()).alias("address")
     overflow = materialize(placed.where(overflows).select("doc", own_address, "n_bytes"))
-    return placed.where(~overflows).select(columns).union(_place(overflow, max_bytes, f"{label}x"))
+    further, further_count = _place(overflow, max_bytes, f"{label}x")
+    return placed.where(~overflows).select(columns).union(further), count + further_count
+
+
+def _assigned(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """Each finished `doc` with the `first` address of its shard, and the number of shards."""
+    rows = docs.select(
+        F.struct("*").alias("doc"),
+        _address(F.col("doc_id")).alias("address"),
+        (F.octet_length(F.to_json(F.struct("*"))).cast("long") + 1).alias("n_bytes"),
+    )
+    placed, count = _place(rows, max_bytes, "h")
+    doc = F.col("doc")
+    for name in ("n_bytes", "shard", "shard_bytes"):
+        doc = doc.withField(name, F.col(name))
+    return placed.select(doc.alias("doc"), "first"), count
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
@@ -122,19 +137,17 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFram
     shards named `hx` and some bits. Every row is kept as often as it comes, columns with the three
     names are replaced, and no rows give no rows.
     """
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        _address(F.col("doc_id")).alias("address"),
-        (F.octet_length(F.to_json(F.struct("*"))).cast("long") + 1).alias("n_bytes"),
-    )
-    doc = F.col("doc")
-    for name in ("n_bytes", "shard", "shard_bytes"):
-        doc = doc.withField(name, F.col(name))
-    return _place(rows, max_bytes, "h").select(doc.alias("doc")).select("doc.*")
+    assigned, _ = _assigned(docs, max_bytes)
+    return assigned.select("doc.*")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write `assign_shards` to a new folder, one Parquet file per shard, and read it back."""
-    assigned = assign_shards(docs, max_bytes)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(assigned.schema).parquet(path)
+    """Write `assign_shards` to a new folder, one Parquet file per shard, and read it back.
+
+    There is a task for each slot of the directory, so a task's load doesn't grow with the data.
+    """
+    assigned, count = _assigned(docs, max_bytes)
+    depth = count.bit_length()
+    rows = assigned.repartitionById(1 << depth, _prefix("first", depth).cast("int")).select("doc.*")
+    rows.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(rows.schema).parquet(path)
