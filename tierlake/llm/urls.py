@@ -117,8 +117,8 @@ def train_url_model(
     if blocked_share in (0, 1):
         return untrained
 
-    drawn = untrained.with_features(bounded_sample(examples, "url", max_examples))
-    ordered = drawn.repartition(TRAINING_TASKS, "url").sortWithinPartitions("url")
+    drawn = bounded_sample(examples, "url", max_examples).repartition(TRAINING_TASKS, "url")
+    ordered = untrained.with_features(drawn).sortWithinPartitions("url")
     stored = materialize(ordered.select("features", "label")).coalesce(TRAINING_TASKS)
     booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
     return UrlModel(booster.fit(stored), suffixes, blocked_share)
