@@ -1,16 +1,23 @@
 """Paths on whatever file system Spark is set up for: local, HDFS or an object store."""
 
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=32)
+def _hadoop_class(context: SparkContext, name: str):
+    return getattr(context._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._path = _hadoop_class(spark.sparkContext, "Path")(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -45,11 +52,11 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        rename = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        context = self._spark.sparkContext
+        rename = _hadoop_class(context, "Options$Rename")
+        options = context._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        files.rename(self._fs, draft, self._path, options)
+        _hadoop_class(context, "FileUtil").rename(self._fs, draft, self._path, options)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

@@ -56,7 +56,9 @@ def quote_numbers(text: ColumnOrName, fields: Iterable[str]) -> Column:
     Inside a string every quote is escaped, so only real names match, and validity doesn't change.
     """
     names = "|".join(map(re.escape, fields))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_RESPELT_NUMBER})', '$1"$2"')
+    # Most values are strings, so a name is only looked at once a digit is known to follow it.
+    end_of_name = rf'"(?=\s*+:\s*+-?[0-9])(?<="(?:{names})")\s*+:\s*+'
+    return F.regexp_replace(text, f"({end_of_name})({_RESPELT_NUMBER})", '$1"$2"')
 
 
 def all_objects(text: ColumnOrName, object_type: str) -> Column:

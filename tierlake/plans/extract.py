@@ -36,7 +36,7 @@ def extract_to_raw(
     with whether its page was `landed`.
     """
     log = source.fetch(page_size)
-    graded = materialize(grade_runs(log, page_size))
+    graded = grade_runs(log, page_size)
     good, _ = page_triage(graded, on_error)
     latest = latest_by_key(good.select(*FILE_KEY, *RUN_ORDER), FILE_KEY, RUN_ORDER)
     return land_pages(log.bodies(latest), raw_path).log(graded, latest, marks)
@@ -54,7 +54,7 @@ def extract_complete_runs(
     became of each page is in the folder's journal.
     """
     log = source.fetch(page_size)
-    graded = materialize(grade_runs(log, page_size))
+    graded = grade_runs(log, page_size)
     good, _ = page_triage(graded)
     runs = materialize(
         plan_runs(log.runs, page_size)

@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
@@ -41,6 +41,21 @@ def log_entries(
     return report.select(*key, "checked", "failed")
 
 
+def _stored_with_span(entries: DataFrame) -> tuple[DataFrame, Column]:
+    """The entries, stored, and whether a `run_at` lies between their first and their last."""
+    micros = F.unix_micros("run_at")
+    stored, span = materialize_measured(entries, first=F.min(micros), last=F.max(micros))
+    ends = (F.timestamp_micros(F.lit(span[end]).cast("long")) for end in ("first", "last"))
+    return stored, F.col("run_at").between(*ends)
+
+
+def _append_unlogged(path: str, entries: DataFrame, in_span: Column) -> Table:
+    log = Table.open(entries.sparkSession, path)
+    if log.exists:
+        entries = without_keys_of(entries, log.read().where(in_span), LOG_KEY, null_safe=True)
+    return log.append(entries.select(*LOG_KEY, "checked", "failed"))
+
+
 @scratch_scope()
 def log_quality(
     report: DataFrame, path: str, at: datetime | None = None, kind: str | None = None
@@ -51,24 +66,21 @@ def log_quality(
     the stretch of the history that the report's times span is searched for them.
     """
     totals = [F.sum(name).alias(name) for name in ("checked", "failed")]
-    micros = F.unix_micros("run_at")
-    entries, span = materialize_measured(
-        log_entries(report, kind, at).groupBy(*LOG_KEY).agg(*totals),
-        first=F.min(micros),
-        last=F.max(micros),
-    )
-    log = Table.open(report.sparkSession, path)
-    if log.exists:
-        ends = (F.timestamp_micros(F.lit(span[end]).cast("long")) for end in ("first", "last"))
-        logged = log.read().where(F.col("run_at").between(*ends))
-        entries = without_keys_of(entries, logged, LOG_KEY, null_safe=True)
-    return log.append(entries)
+    entries = log_entries(report, kind, at).groupBy(*LOG_KEY).agg(*totals)
+    return _append_unlogged(path, *_stored_with_span(entries))
 
 
-def _judge_loads(records: DataFrame, rules: RuleSet, settings: DataFrame) -> DataFrame:
-    """Per feed, load and rule: the stored counts, and whether they `breached` the rule's limit."""
-    counts = (count_failures(records, some, FEED_LOAD, "record_id") for some in rules.passes())
-    return with_breaches(reduce(DataFrame.union, map(materialize, counts)), settings)
+def _judge_loads(
+    records: DataFrame, rules: RuleSet, settings: DataFrame, log_path: str | None
+) -> DataFrame:
+    """Per feed, load and rule: the counts, which are logged, and whether they `breached` it."""
+    first, *further = (count_failures(records, f, FEED_LOAD, "record_id") for f in rules.passes())
+    counts = reduce(DataFrame.union, map(materialize, further), first)
+    timed = counts.withColumn("run_at", at_hour("load_date", CHECK_HOUR))
+    results, in_span = _stored_with_span(with_breaches(timed, settings))
+    if log_path:
+        _append_unlogged(log_path, results, in_span)
+    return results
 
 
 def monitor_loads(
@@ -79,13 +91,9 @@ def monitor_loads(
     Returns the results, with whether each `breached` its rule's limit, and the skipped rules.
     """
     rules = compile_rules(settings, spec.fields)
-    results = (
-        _judge_loads(records, rules, settings)
-        .withColumn("run_at", at_hour("load_date", CHECK_HOUR))
-        .select("feed_id", "run_at", "rule_name", "kind", "checked", "failed", "breached")
-    )
-    log_quality(results, log_path)
-    return results, rules.skipped
+    results = _judge_loads(records, rules, settings, log_path)
+    columns = ["feed_id", "run_at", "rule_name", "kind", "checked", "failed", "breached"]
+    return results.select(columns), rules.skipped
 
 
 def _with_failed_rules(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -113,9 +121,7 @@ def gate_loads(
     the quality log at `log_path`, if one is given.
     """
     rules = compile_rules(settings.where("blocking"), spec.fields)
-    results = _judge_loads(records, rules, settings)
-    if log_path:
-        log_quality(results, log_path)
+    results = _judge_loads(records, rules, settings, log_path)
     held_loads = materialize(results.where("breached").select(*FEED_LOAD, "breached").distinct())
     outcome = (
         F.when(F.isnotnull("failed_rules"), "quarantined")
