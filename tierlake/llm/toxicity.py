@@ -138,7 +138,8 @@ def train_toxicity(
     shards = math.ceil(measured["size"] / training.shard_bytes)
     mean_weights = (
         examples.withColumn("lot", F.xxhash64("text"))
-        .withColumn("shard", F.pmod("lot", F.lit(shards)))
+        .withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+        .repartitionById(shards, F.col("shard"))
         .groupBy("shard")
         .applyInArrow(fit_shard, "feature long, weight double")
         .groupBy("feature")
