@@ -14,6 +14,7 @@ from tierlake.llm.toxicity import (
     THRESHOLD,
     Training,
     drop_toxic,
+    feature_scales,
     fit_weights,
     score_toxicity,
     train_toxicity,
@@ -42,6 +43,28 @@ def test_words_and_skip_grams_are_learned_with_few_weights(model):
     assert len(model.features) < 100
 
 
+def test_an_unseen_inflection_is_known_by_its_stem(model):
+    assert model.probability("grargish") >= THRESHOLD > model.probability("grarish")
+
+
+def test_ordinary_words_neither_raise_an_alarm_nor_hide_one(model):
+    padding = prose(50_000, seed=7)
+    assert model.probability(f"{padding} grarg") >= THRESHOLD > model.probability(padding)
+
+
+def test_a_feature_is_scaled_by_its_evidence():
+    everywhere, often, seldom, in_clean = range(4)
+    rows = [([often], 1.0)] * 18 + [([often, seldom], 1.0)] * 2 + [([in_clean], 0.0)] * 80
+    scales = feature_scales([(np.array([everywhere, *f, INTERCEPT]), y) for f, y in rows], 2.0)
+    assert 0 == scales[everywhere] == scales[in_clean] < scales[seldom] < scales[often] < 1
+
+
+def test_without_a_clean_example_everything_is_toxic(spark):
+    docs = documents(spark, [prose(5, seed) for seed in range(9)])
+    labels = frame(spark, LABELS, [(doc_id, 1) for doc_id in range(6)])
+    assert drop_toxic(docs, train_toxicity(docs, labels)).count() == 0
+
+
 def test_updates_follow_the_published_algorithm():
     training = Training(epochs=4, alpha=0.5, beta=1.0, l1=0.4, l2=0.1)
     examples = [([1, 2], 1.0), ([2, 3], 0.0), ([1], 1.0), ([3, 4], 1.0), ([4], 0.0)]
@@ -57,7 +80,8 @@ def test_updates_follow_the_published_algorithm():
             z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.5 * weight(i)
             n[i] += gradient**2
 
-    found = dict(zip(*fit_weights([(np.array(f), label) for f, label in examples], training)))
+    arrays = [(np.array(features), label) for features, label in examples]
+    found = dict(zip(*fit_weights(arrays, np.ones(INTERCEPT + 1, np.float32), training)))
     expected = {i: weight(i) for i in range(5) if weight(i)} | {INTERCEPT: 0}
     assert found == pytest.approx(expected, rel=1e-4)
 

@@ -4,6 +4,10 @@ Weights are learned with FTRL-proximal (McMahan et al., "Ad click prediction: a
 trenches", 2013). Its rate per coordinate lets a rare slur gain weight as fast as a common one, and
 its L1 term leaves all but a few hundred of the millions of weights at exactly zero. Tasks fit
 shards of the examples side by side, and the mean of their weights is sent out to score documents.
+
+Each feature is scaled by how surely it goes with toxic examples (after Wang and Manning, "Baselines
+and bigrams", 2012). Ordinary words then get no weight, so that they neither add up to a false alarm
+in a long text nor drown an insult in it.
 """
 
 import math
@@ -33,22 +37,31 @@ INTERCEPT = 2 << HASH_BITS
 # Neighbouring words, and pairs that skip one or two words.
 PAIR_OFFSETS = ((0, 1), (0, 2), (0, 3))
 
-# The value of a word, a pair and the intercept where they occur. A pair's is lower, so that the L1
-# term prefers a word to the many pairs that hold it.
-FEATURE_VALUES = np.array([1.0, 0.5, 1.0], np.float32)
+# A word also counts as its stem of this many characters, which its unseen inflections share.
+STEM_LENGTH = 5
+
+# A pair is worth less than a word, so that the L1 term prefers a word to the pairs that hold it.
+PAIR_VALUE = 0.5
+
+# The features of each text, with its label between 0 and 1.
+Examples = Sequence[tuple[np.ndarray, float]]
 
 
 @dataclass(frozen=True)
 class Training:
-    """At most `max_examples` labelled ids are drawn; a task fits `shard_bytes` of their text."""
+    """At most `max_examples` labelled ids are drawn; a task fits `shard_bytes` of their text.
+
+    A feature's share of toxic examples is discounted by `doubt` standard errors.
+    """
 
     max_examples: int = 30_000
     shard_bytes: int = 24 << 20
     epochs: int = 3
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 0.5
     l2: float = 0.01
+    doubt: float = 2.0
 
     def weights(self, features: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights for the adjusted gradient sums `z` and squared gradient sums `n`."""
@@ -58,10 +71,13 @@ class Training:
 
 def features_of(text: str) -> np.ndarray:
     """The numbers of the features that occur in the text, in order and each once."""
-    words = word_hashes(map(str.encode, re.findall(r"\w+", text.casefold())))
+    spelt = re.findall(r"\w+", text.casefold())
+    words = word_hashes(map(str.encode, spelt))
+    stems = word_hashes(map(str.encode, {word[:STEM_LENGTH] for word in spelt}))
     pairs = np.concatenate([gram_hashes(words, offsets) for offsets in PAIR_OFFSETS])
     shift = 64 - HASH_BITS
-    numbers = [words >> shift, (pairs >> shift) + FIRST_PAIR, np.array([INTERCEPT], np.uint64)]
+    singles = np.concatenate([words, stems])
+    numbers = [singles >> shift, (pairs >> shift) + FIRST_PAIR, np.array([INTERCEPT], np.uint64)]
     return sorted_distinct(np.concatenate(numbers).astype(np.int32))
 
 
@@ -69,20 +85,43 @@ def _probability(logit: float) -> float:
     return 1 / (1 + math.exp(-max(float(logit), -700.0)))
 
 
+def feature_scales(examples: Examples, doubt: float) -> np.ndarray:
+    """Every feature's value where it occurs: 0 if it is no sign of toxicity, and 1 at most.
+
+    It is the lower Wilson bound of the feature's share of toxic examples, above the usual share.
+    """
+    seen, toxic = np.zeros((2, INTERCEPT + 1), np.float32)
+    for features, label in examples:
+        seen[features] += 1
+        toxic[features] += label
+    # Where toxic texts are the longer ones, an ordinary word is in more than their share of texts.
+    usual = max(toxic.sum() / (seen.sum() + 1), toxic[INTERCEPT] / (seen[INTERCEPT] + 1))
+    suspects = np.flatnonzero(toxic > usual * seen)
+    hits, count = toxic[suspects], seen[suspects]
+    margin = doubt * np.sqrt(hits * (count - hits) / count + doubt**2 / 4)
+    least_share = (hits + doubt**2 / 2 - margin) / (count + doubt**2)
+    scales = np.zeros(INTERCEPT + 1, np.float32)
+    scales[suspects] = np.maximum(least_share - usual, 0) / (1 - usual)
+    scales[FIRST_PAIR:] *= PAIR_VALUE
+    scales[INTERCEPT] = 1
+    return scales
+
+
 def fit_weights(
-    examples: Sequence[tuple[np.ndarray, float]], training: Training
+    examples: Examples, scales: np.ndarray, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Run FTRL-proximal over features and labels; returns the features with a weight, and those."""
+    """Run FTRL-proximal; returns the features with a weight, and what each adds to the logit."""
+    scaled = [(features[scales[features] > 0], label) for features, label in examples]
     sums, squares = np.zeros((2, INTERCEPT + 1), np.float32)
     for _ in range(training.epochs):
-        for features, label in examples:
-            z, n, values = sums[features], squares[features], FEATURE_VALUES[features >> HASH_BITS]
+        for features, label in scaled:
+            z, n, values = sums[features], squares[features], scales[features]
             weights = training.weights(features, z, n)
             gradient = (_probability((weights * values).sum()) - label) * values
             squares[features] = grown = n + gradient**2
             sums[features] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / training.alpha * weights
     kept = np.union1d(np.flatnonzero(np.abs(sums) > training.l1), [INTERCEPT])
-    return kept, training.weights(kept, sums[kept], squares[kept])
+    return kept, training.weights(kept, sums[kept], squares[kept]) * scales[kept]
 
 
 @dataclass(frozen=True)
@@ -95,8 +134,7 @@ class ToxicityModel:
     def probability(self, text: str) -> float:
         found = features_of(text)
         places = np.searchsorted(self.features, found)
-        terms = self.weights[places] * FEATURE_VALUES[found >> HASH_BITS]
-        return _probability(terms[self.features[places] == found].sum())
+        return _probability(self.weights[places][self.features[places] == found].sum())
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. The weights are broadcast with the tasks."""
@@ -132,7 +170,8 @@ def train_toxicity(
         found = [features_of(text.as_py()) for text in shard["text"]]
         toxic = shard["toxic"].to_pylist()
         shuffled = [(found[row], toxic[row]) for row in np.argsort(shard["lot"].to_numpy())]
-        features, weights = fit_weights(shuffled, training)
+        scales = feature_scales(shuffled, training.doubt)
+        features, weights = fit_weights(shuffled, scales, training)
         return pa.table({"feature": features, "weight": weights.astype(np.float64)})
 
     shards = math.ceil(measured["size"] / training.shard_bytes)
