@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import odd_documents, prose
 from tests.support import assert_rows, frame, tuples
 from tierlake.llm import bpe, queries
-from tierlake.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip
+from tierlake.llm.bpe import SPLIT_PATTERN, Vocabulary, decode, encode, round_trip, split_pieces
 from tierlake.llm.merging import merge_long_piece, merge_pieces
 
 BYTES = [bytes([value]) for value in range(256)]
@@ -36,13 +36,29 @@ def expected_ids(vocabulary):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(AWKWARD_SIGNS) | st.text(st.characters(codec="cp1251"))))
+@given(st.lists(st.text(AWKWARD_SIGNS) | st.text(st.characters(codec="cp1251")) | st.text()))
 def test_ids_equal_those_of_the_library(vocabulary, expected_ids, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(kind):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ranks = {token: rank for rank, token in enumerate(BYTES)}
+    library = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    [found] = split_pieces(pa.array([text]), kind)
+    assert not set(found) ^ set(library.decode(library.encode_ordinary(text)))
+
+
+def test_recently_added_letters_keep_their_bytes(vocabulary, expected_ids):
+    texts = ["a\u088f's \U000323b0're 7\U00011de0'll", "it's"]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == [expected_ids(text) for text in texts]
+    assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
+
+
 def test_pieces_of_every_length(vocabulary, expected_ids):
     letters = prose(4000, seed=1).replace(" ", "")
     sizes = [*range(70), 511, 512, 513, 9999]

@@ -24,10 +24,34 @@ ship_to_executors(__name__)
 # The split pattern of the GPT-2 family: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and then the numbers, that Unicode added after version 16. tiktoken splits by that
+# version, in which they are other signs, whereas the regex package already knows them.
+NEWER_CODE_POINTS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+""".split()
+_NEWER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in NEWER_CODE_POINTS) + "]"
+
 # About this many bytes or ids are worked on at a time.
 CHUNK_SIZE = 2 << 20
 
 
+def split_pieces(texts: pa.Array, pattern: str) -> list[list[str]]:
+    """Each text's matches of the pattern, with letters and numbers as Unicode 16 has them."""
+
+    def pieces(text: str, masked: str) -> list[str]:
+        if text == masked:
+            return regex.findall(pattern, text)
+        return [text[slice(*match.span())] for match in regex.finditer(pattern, masked)]
+
+    masked = pc.replace_substring_regex(texts, _NEWER, "\N{REPLACEMENT CHARACTER}")
+    return [pieces(text.as_py(), mask.as_py()) for text, mask in zip(texts, masked)]
+
+
 class Vocabulary:
     """Tokens by rank. The ranks are also the ids, and every single byte must have one."""
 
@@ -47,8 +71,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """A piece that is a token as a whole is taken as such; all others are merged."""
-        split = [regex.findall(self.pattern, text.as_py()) for text in texts]
-        pieces = pa.array(split, pa.list_(pa.binary()))
+        pieces = pa.array(split_pieces(texts, self.pattern), pa.list_(pa.binary()))
         coded = pieces.values.dictionary_encode()
         whole = pc.index_in(coded.dictionary, self.tokens)
         singles = pa.ListArray.from_arrays(np.arange(len(whole) + 1, dtype=np.int32), whole)
