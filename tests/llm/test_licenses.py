@@ -61,6 +61,18 @@ def test_a_tie_at_the_threshold_goes_to_the_first_identifier(spark):
     assert licenses_of(spark, ["a b c d", "x"], templates, 0.8) == [[("A", 0.8)], []]
 
 
+@pytest.mark.parametrize("characters", [3, 10])
+def test_templates_beyond_one_broadcast_take_several_passes(spark, monkeypatch, characters):
+    monkeypatch.setattr("tierlake.llm.licenses.CHARACTERS_PER_PASS", characters)
+    templates = [Template("B", "a b c"), Template("C", "x y z"), Template("A", "b c d")]
+    found = licenses_of(spark, ["a b c d", "a b c\nx y z"], templates, 0.8)
+    assert found == [[("A", 0.8)], [("B", 1.0), ("C", 1.0)]]
+
+
+def test_no_templates_match_nothing(spark):
+    assert licenses_of(spark, ["a b c"], []) == [[]]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, "Released under the MIT License.")
     found = scan_licenses(docs).select("doc_id", "licenses.license")

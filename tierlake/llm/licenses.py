@@ -11,6 +11,7 @@ The templates are broadcast, so texts are compared where they are read and only
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from tierlake.llm.documents import VERSION, literal_table, per_version, with_fin
 from tierlake.llm.expressions import let, lines_of, tokens_of
 from tierlake.llm.license_templates import TEMPLATES, Template
 
-# The most template text that is broadcast. The whole SPDX list is well below it.
-MAX_TEMPLATE_CHARACTERS = 16 << 20
+# This much template text is broadcast for one pass over the documents. The whole SPDX list fits.
+CHARACTERS_PER_PASS = 16 << 20
 
 # A line without letters or digits: an empty one, a rule or a bare comment sign.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -44,12 +45,22 @@ def _passages(docs: DataFrame) -> DataFrame:
     )
 
 
+def _batches(templates: Sequence[Template]) -> list[list[Template]]:
+    """The templates of each pass. One that is too large by itself has a pass of its own."""
+    batches, size = [[]], 0
+    for template in templates:
+        if batches[-1] and size + len(template.text) > CHARACTERS_PER_PASS:
+            batches.append([])
+            size = 0
+        batches[-1].append(template)
+        size += len(template.text)
+    return batches
+
+
 def _template_table(
     spark: SparkSession, templates: Sequence[Template], threshold: Fraction
 ) -> DataFrame:
     """Each template's bigrams, the sizes that a passage may have, and the bigrams to `look_for`."""
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
-        raise ValueError("The templates are too large to broadcast; scan with a part at a time")
 
     def by_length(first: Column, second: Column) -> Column:
         length = F.length(first) + F.length(second)
@@ -71,14 +82,17 @@ def _matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -
     """The passages and templates that reach the threshold, once for each bigram that led there."""
     table = _template_table(docs.sparkSession, templates, Fraction(str(threshold)))
     index = table.select("template", "smallest", "largest", F.explode("look_for").alias("bigram"))
+    wordings = table.select("template", "license", "expected")
+    if sum(len(template.text) for template in templates) <= CHARACTERS_PER_PASS:
+        index, wordings = F.broadcast(index), F.broadcast(wordings)
     size = F.size("bigrams")
     dice = 2 * F.size(F.array_intersect("bigrams", "expected")) / (size + F.size("expected"))
     return (
         _passages(docs)
         .withColumn("bigram", F.explode_outer("bigrams"))
-        .join(F.broadcast(index), "bigram")
+        .join(index, "bigram")
         .where(size.between(F.col("smallest"), F.col("largest")))
-        .join(F.broadcast(table.select("template", "license", "expected")), "template")
+        .join(wordings, "template")
         .select(*VERSION, "passage", "license", dice.alias("dice"))
         .where(F.col("dice") >= threshold)
     )
@@ -97,7 +111,7 @@ def scan_licenses(
     """
     ranked = F.struct((-F.col("dice")).alias("rank"), "license")
     found = (
-        _matches(docs, templates, threshold)
+        reduce(DataFrame.union, (_matches(docs, batch, threshold) for batch in _batches(templates)))
         .groupBy(*VERSION, "passage")
         .agg(F.min(ranked).alias("best"))
         .groupBy(*VERSION, "best.license")
