@@ -71,8 +71,10 @@ def list_named_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     uri = _uri_of(spark, folder)
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _entries(*FileSystem.from_uri(uri), "", recursive=False)
+    def list_top(one_row: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark keeps a Python worker for the next task only if it has read all of its input.
+        for _ in one_row:
+            yield _entries(*FileSystem.from_uri(uri), "", recursive=False)
 
     def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(uri)
