@@ -35,12 +35,17 @@ def test_pruning_loses_no_match(spark, threshold):
         kept = [word for word in template.text.split() if rng.random() > 0.05]
         texts.append(" ".join([*kept, prose(rng.randrange(len(kept) // 3 + 1), seed=1)]))
     known = [(name, bigrams(text)) for name, text in TEMPLATES]
-    best = [
-        min((-2 * len(ours & theirs) / (len(ours) + len(theirs)), name) for name, theirs in known)
-        for ours in map(bigrams, texts)
-    ]
-    expected = [[(name, -rank)] if -rank >= threshold else [] for rank, name in best]
-    assert licenses_of(spark, texts, TEMPLATES, threshold) == expected
+
+    def best_match(ours: set) -> tuple[float, str]:
+        return min((-2 * len(ours & its) / (len(ours) + len(its)), name) for name, its in known)
+
+    def expected(text: str) -> list[tuple]:
+        passages, best = [text, *re.split(r"[.!?|] ", text)], {}
+        for rank, name in sorted(best_match(bigrams(passage)) for passage in passages):
+            best.setdefault(name, -rank)
+        return [(name, dice) for name, dice in best.items() if dice >= threshold]
+
+    assert licenses_of(spark, texts, TEMPLATES, threshold) == list(map(expected, texts))
 
 
 def test_a_licence_may_be_a_file_a_comment_or_a_line(spark):
@@ -56,6 +61,18 @@ def test_a_licence_may_be_a_file_a_comment_or_a_line(spark):
     assert names == [["MIT"], ["GPL-3.0"], ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"], []]
 
 
+def test_a_notice_may_be_one_sentence_of_a_long_line(spark):
+    before, after = prose(200, seed=1), prose(200, seed=2)
+    texts = [
+        f"{before}. Licensed under the Apache License, Version 2.0. {after}",
+        f"{before}\nCopyright 2024 Ann Other. All rights reserved\n{after}",
+        "Home | Contact | Licensed under CC BY-NC 4.0 | Imprint",
+        f"{before} not all rights reserved by law apply. {after}",
+    ]
+    names = [[name for name, _ in found] for found in licenses_of(spark, texts)]
+    assert names == [["Apache-2.0"], ["LicenseRef-All-Rights-Reserved"], ["CC-BY-NC-4.0"], []]
+
+
 def test_a_tie_at_the_threshold_goes_to_the_first_identifier(spark):
     templates = [Template("B", "a b c"), Template("A", "b c d"), Template("Wordless", "x")]
     assert licenses_of(spark, ["a b c d", "x"], templates, 0.8) == [[("A", 0.8)], []]

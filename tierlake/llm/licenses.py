@@ -1,6 +1,6 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only.
 
-A licence may be a whole file, a paragraph or a line, so each of these passages is compared with
+A licence may be a whole file, a paragraph, a line or a sentence, so each such passage is held to
 the templates. Two bounds, which lose no match, keep a passage from meeting most of them. For a
 coefficient of t, neither set of bigrams can be smaller than t / (2 - t) of the other. The passage
 must also hold that share of the template's bigrams, and hence one of any selection that is larger
@@ -26,6 +26,9 @@ CHARACTERS_PER_PASS = 16 << 20
 # A line without letters or digits: an empty one, a rule or a bare comment sign.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
+# The dot in a version number ends no sentence. A bar parts the items of a footer.
+_SENTENCE_BREAK = r"[.!?|]\s|\n"
+
 
 def _bigrams(text: Column, describe=lambda first, second: F.xxhash64(first, second)) -> Column:
     def of_tokens(tokens: Column) -> Column:
@@ -37,7 +40,8 @@ def _bigrams(text: Column, describe=lambda first, second: F.xxhash64(first, seco
 
 def _passages(docs: DataFrame) -> DataFrame:
     text = F.col("text")
-    passages = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), lines_of(text))
+    paragraphs, sentences = F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
+    passages = F.concat(F.array(text), paragraphs, lines_of(text), sentences)
     return (
         per_version(docs, text)
         .select(*VERSION, F.posexplode(F.array_distinct(passages)).alias("passage", "text"))
