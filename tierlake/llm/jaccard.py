@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tierlake.llm.documents import without
 from tierlake.llm.neighbourhoods import Likeness, find_neighbourhoods
+from tierlake.llm.salting import group_size, salted_lookup, with_salts
 from tierlake.llm.signature_tree import similar_sets
 from tierlake.operators.components import connected_components, lowest_reachable
 from tierlake.operators.joins import broadcast_if_small, lookup
@@ -54,15 +55,18 @@ def _random_tiles(members: DataFrame) -> DataFrame:
     model without being like each other.
     """
     model = F.max(F.struct("rarest", "doc_id"))["doc_id"].alias("model")
-    crowded = (
+    crowded = with_salts(
         members.groupBy("leader")
-        .agg(F.ceil(F.sum("share")).cast("long").alias("tiles"), model)
+        .agg(group_size(), F.ceil(F.sum("share")).cast("long").alias("tiles"), model)
         .where(F.col("tiles") > FEW_TILES)
-        .withColumn("deal", F.explode(F.lit([0, 1])))
     )
-    tile = F.pmod(F.xxhash64("doc_id", "leader", "deal"), F.col("tiles"))
-    dealt = lookup(members, crowded, ["leader"], "inner").withColumn("tile", tile)
-    models = crowded.withColumn("tile", _each_tile(F.col("tiles")))
+    each_deal = F.explode(F.lit([0, 1]))
+    dealt = (
+        salted_lookup(members, crowded, ["leader"], "inner")
+        .withColumn("deal", each_deal)
+        .withColumn("tile", F.pmod(F.xxhash64("doc_id", "leader", "deal"), F.col("tiles")))
+    )
+    models = crowded.withColumn("deal", each_deal).withColumn("tile", _each_tile(F.col("tiles")))
     task = [F.struct("leader", "deal", "tile").alias("task"), F.lit(0).alias("side")]
     return dealt.select("doc_id", *task).union(models.select("model", *task))
 
@@ -73,6 +77,7 @@ def _branches(members: DataFrame) -> DataFrame:
     A size that fills a tile is a branch of its own, and the other sizes of a kin share one.
     """
     sizes = members.groupBy("leader", "kin", "n_shingles").agg(
+        group_size(),
         F.sum("share").alias("share"),
         F.max("reach").alias("reach"),
         F.min("family").alias("first"),
@@ -87,8 +92,8 @@ def _branches(members: DataFrame) -> DataFrame:
         F.max("reach").over(together).alias("reach"),
         F.min("first").over(together).alias("first_family"),
         F.max("last").over(together).alias("last_family"),
-    )
-    return materialize(sizes.select("leader", "kin", "n_shingles", branch.alias("branch")))
+    ).alias("branch")
+    return with_salts(sizes.select("leader", "kin", "n_shingles", "group_size", branch))
 
 
 def _may_link(ours: Column, theirs: Column, threshold: Fraction) -> Column:
@@ -106,9 +111,9 @@ def _tile_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     Members of one `family` are known to be connected. A family that fills a tile is kept apart as
     a `kin`, so that its tiles need not be paired with each other.
     """
-    shares = members.groupBy("leader", "family").agg(F.sum("share").alias("share"))
-    kins = shares.where("share >= 1").select("leader", "family", F.col("family").alias("kin"))
-    members = lookup(members, kins, ["leader", "family"])
+    shares = members.groupBy("leader", "family").agg(group_size(), F.sum("share").alias("share"))
+    kins = with_salts(shares.where("share >= 1").drop("share").withColumn("kin", F.col("family")))
+    members = salted_lookup(members, kins, ["leader", "family"])
     by_size = _branches(members)
     branches = by_size.select("leader", "branch").distinct()
     ours, theirs = F.col("branch"), F.col("other")
@@ -117,7 +122,8 @@ def _tile_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_may_link(ours, theirs, threshold))
         .withColumn("tile", _each_tile(ours.tiles))
     )
-    placed = lookup(members, by_size, ["leader", "kin", "n_shingles"], null_safe=True).select(
+    branched = salted_lookup(members, by_size, ["leader", "kin", "n_shingles"], null_safe=True)
+    placed = branched.select(
         "doc_id", "leader", ours, F.pmod(F.xxhash64("doc_id"), ours.tiles).alias("tile")
     )
     own = F.struct(ours["name"].alias("name"), "tile")
@@ -204,8 +210,9 @@ def similarity_classes(
     links = _links(_tile_pairs(members, likeness.ratio), texts, likeness, every_link=False)
 
     labels = connected_components(edges.union(links)).toDF("doc_id", "component")
-    smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup(sets, lookup(labels, smallest, ["component"]), ["doc_id"]).select(
+    smallest = labels.groupBy("component").agg(group_size(), F.min("doc_id").alias("component_id"))
+    classes = salted_lookup(labels, with_salts(smallest), ["component"])
+    return lookup(sets, classes, ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

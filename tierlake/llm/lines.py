@@ -2,7 +2,7 @@
 
 Lines travel as 128-bit hashes. A document gets back only the positions that it loses and is put
 together again in place, so no line of text is shuffled on its own. The documents of a very common
-line are counted in parts before they meet, and adaptive execution splits that line's join.
+line are counted in parts before they meet, and that line's join is salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.text import ascii_lower
 from tierlake.llm.documents import VERSION, per_version, with_findings
 from tierlake.llm.expressions import WHITE_SPACE, let, lines_of
-from tierlake.operators.joins import lookup
+from tierlake.llm.salting import group_size, salted_lookup, with_salts
 from tierlake.scratch import materialize, materialized_briefly
 
 
@@ -30,13 +30,14 @@ def _positions_to_drop(docs: DataFrame, min_documents: int, min_length: int) ->
         .select(*VERSION, "position", _line_hash(F.col("line")).alias("line_hash"))
     )
     with materialized_briefly(hashed) as lines:
-        common = (
+        n_documents = F.count_distinct("doc_id").alias("n_documents")
+        common = with_salts(
             lines.groupBy("line_hash")
-            .agg(F.count_distinct("doc_id").alias("n_documents"), F.max("doc_id").alias("keeper"))
+            .agg(group_size(), n_documents, F.max("doc_id").alias("keeper"))
             .where(F.col("n_documents") >= min_documents)
         )
         return materialize(
-            lookup(lines, common, ["line_hash"], "inner")
+            salted_lookup(lines, common, ["line_hash"], "inner")
             .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
             .groupBy(*VERSION)
             .agg(F.collect_set("position").alias("dropped"))

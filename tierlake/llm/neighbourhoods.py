@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tierlake.llm.hashing import gram_hashes, sorted_distinct, word_hashes
+from tierlake.llm.salting import group_size, salted_lookup, with_salts
 from tierlake.operators.joins import lookup
 from tierlake.scratch import materialize, materialized_briefly
 from tierlake.shipping import ship_to_executors
@@ -127,10 +128,10 @@ def _prefixes(texts: DataFrame, counts: np.ndarray, likeness: Likeness) -> DataF
 def _with_originals(prefixes: DataFrame) -> DataFrame:
     """Add the `original`: the smallest id with the same set, or the own id if the set is empty."""
     sets = prefixes.withColumn("rarest", F.get("prefix", 0)).drop("prefix")
-    filled = sets.where(F.col("n_shingles") > 0)
-    originals = filled.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
+    smallest = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id"))).alias("original")
+    copied = sets.groupBy("fingerprint").agg(group_size(), smallest).where("group_size > 1")
     original = F.when(F.col("doc_id").isNotNull(), F.coalesce("original", "doc_id"))
-    return lookup(sets, originals, ["fingerprint"]).select(
+    return salted_lookup(sets, with_salts(copied), ["fingerprint"]).select(
         "doc_id", "n_shingles", "spare", "rarest", original.alias("original")
     )
 
@@ -155,9 +156,9 @@ def _without_lone_tokens(prefixes: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def _members(listed: DataFrame) -> DataFrame:
-    tokens = (
+    tokens = with_salts(
         listed.groupBy("token")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
+        .agg(group_size(), F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
         .where(F.col("holders") > 1)
     )
     document, spare = Window.partitionBy("doc_id"), F.col("spare")
@@ -166,7 +167,7 @@ def _members(listed: DataFrame) -> DataFrame:
     # Partners both list their first `spare` + 1 common shingles, so none before those is common.
     reach = F.when(F.col("number") == spare + 1, F.col("from_here") + spare)
     return (
-        lookup(listed, tokens, ["token"], "inner")
+        salted_lookup(listed, tokens, ["token"], "inner")
         .withColumn("number", F.row_number().over(in_order))
         .withColumn("reach", F.max(reach).over(document))
         .withColumn("place", F.dense_rank().over(commonest_first))
