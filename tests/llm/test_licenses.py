@@ -2,6 +2,8 @@
 
 import random
 import re
+import textwrap
+from itertools import accumulate, combinations
 
 import pytest
 
@@ -23,29 +25,87 @@ def licenses_of(spark, texts, *settings) -> list[list[tuple]]:
     return [list(map(tuple, licenses)) for _, licenses in sorted(found.collect())]
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    words = re.findall(r"[a-z0-9]+", text.lower())
+def words_in(text: str) -> list[str]:
+    return re.findall(r"[a-z0-9]+", text.lower())
+
+
+def bigrams(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:]))
 
 
+KNOWN = [(name, bigrams(words_in(text))) for name, text in TEMPLATES]
+
+
+def compare_all_runs(text: str, threshold: float) -> list[tuple]:
+    words, sentences = words_in(text), re.split(r"[.!?|]\s|\n", text)
+    cuts = sorted({0, *accumulate(len(words_in(sentence)) for sentence in sentences)})
+
+    def best_match(start: int, end: int) -> tuple:
+        ours = bigrams(words[start:end])
+        counts = ((name, len(ours & its), len(ours) + len(its)) for name, its in KNOWN)
+        return min((-2 * n / total, name, end - start, start, end, n) for name, n, total in counts)
+
+    taken, best = [], {}
+    matches = sorted(best_match(*run) for run in combinations(cuts, 2))
+    for rank, name, _, start, end, shared in matches:
+        is_explained = any(a < end and start < b and n >= shared for a, b, n in taken)
+        if -rank >= threshold and not is_explained:
+            taken.append((start, end, shared))
+            best.setdefault(name, -rank)
+    return list(best.items())
+
+
 @pytest.mark.parametrize("threshold", [0.85, 0.5])
 def test_pruning_loses_no_match(spark, threshold):
     rng, texts = random.Random(0), []
     for template in [*TEMPLATES[:14] * 8, *TEMPLATES]:
         kept = [word for word in template.text.split() if rng.random() > 0.05]
         texts.append(" ".join([*kept, prose(rng.randrange(len(kept) // 3 + 1), seed=1)]))
-    known = [(name, bigrams(text)) for name, text in TEMPLATES]
-
-    def best_match(ours: set) -> tuple[float, str]:
-        return min((-2 * len(ours & its) / (len(ours) + len(its)), name) for name, its in known)
+    expected = [compare_all_runs(text, threshold) for text in texts]
+    assert licenses_of(spark, texts, TEMPLATES, threshold) == expected
+
+
+def test_edited_wrapped_and_repeated_licences_equal_brute_force(spark):
+    rng, texts = random.Random(1), []
+    for seed in range(30):
+        parts = [rng.choice(TEMPLATES[:14]).text, prose(seed, seed), rng.choice(TEMPLATES).text]
+        kept = [word for word in " ".join(parts).split() if rng.random() > 0.02]
+        lines = textwrap.wrap(" ".join(kept), rng.randrange(40, 90))
+        texts.append("\n".join(line for line in lines for _ in range(rng.choice([1, 1, 1, 3]))))
+    expected = [compare_all_runs(text, 0.85) for text in texts]
+    assert sum(map(bool, expected)) > 15
+    assert licenses_of(spark, texts) == expected
+
+
+def test_every_template_is_found_anywhere_in_a_long_document(spark):
+    before, after = (textwrap.fill(prose(400, seed), 70) for seed in (1, 2))
+    texts, expected = [], []
+    for name, text in TEMPLATES:
+        comment = textwrap.indent(textwrap.fill(text, 25, break_long_words=False), "# ")
+        placed = [
+            f"{text}\n\n{after}",
+            f"{before}\n\n{text}\n\n{after}",
+            f"{before}\n{comment}\n{after}",
+            f"{before}. {' '.join(text.split())} | {after}",
+        ]
+        texts += placed
+        expected += [[(name, 1.0)]] * len(placed)
+    assert licenses_of(spark, texts) == expected
+
+
+def test_neighbouring_licences_are_neither_lost_nor_mixed(spark):
+    two, three, isc = (template.text for template in TEMPLATES[2:5])
+    assert licenses_of(spark, [three + three, two + three + isc]) == [
+        [("BSD-3-Clause", 1.0)],
+        [("BSD-2-Clause", 1.0), ("BSD-3-Clause", 1.0), ("ISC", 1.0)],
+    ]
 
-    def expected(text: str) -> list[tuple]:
-        passages, best = [text, *re.split(r"[.!?|] ", text)], {}
-        for rank, name in sorted(best_match(bigrams(passage)) for passage in passages):
-            best.setdefault(name, -rank)
-        return [(name, dice) for name, dice in best.items() if dice >= threshold]
 
-    assert licenses_of(spark, texts, TEMPLATES, threshold) == list(map(expected, texts))
+def test_a_passage_may_have_any_number_of_lines(spark):
+    terms = textwrap.fill(prose(3000, seed=1), 70)
+    templates = [Template("Long", terms), Template("Short", "a b b c")]
+    texts = [f"{prose(2000, seed=2)}\n{terms}", "x y z\na\n" + "b\n" * 20_000 + "c"]
+    assert licenses_of(spark, texts, templates) == [[("Long", 1.0)], [("Short", 1.0)]]
 
 
 def test_a_licence_may_be_a_file_a_comment_or_a_line(spark):

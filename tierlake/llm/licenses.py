@@ -1,34 +1,42 @@
 """Recognising licences by the Dice coefficient of word bigrams, in built-in functions only.
 
-A licence may be a whole file, a paragraph, a line or a sentence, so each such passage is held to
-the templates. Two bounds, which lose no match, keep a passage from meeting most of them. For a
-coefficient of t, neither set of bigrams can be smaller than t / (2 - t) of the other. The passage
-must also hold that share of the template's bigrams, and hence one of any selection that is larger
-than the rest. The longest bigrams are selected, because ordinary prose has them least.
+A passage is any run of consecutive sentences, where the end of a line also ends a sentence. Lines,
+paragraphs, runs of either and the whole text are thus passages, and all are held to the templates.
+
+Bounds that lose no match spare most of that work. For a coefficient of t, a passage must hold
+t / (2 - t) of a template's bigrams, and hence one of any selection that is larger than the rest. So
+must the text around it. The longest bigrams are selected, because ordinary prose has them least.
+A text that passes is read once for that template, and a run is given up as soon as it has more
+foreign bigrams than a match can have.
 
 The templates are broadcast, so texts are compared where they are read and only matches shuffled.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.documents import VERSION, literal_table, per_version, with_findings
-from tierlake.llm.expressions import let, lines_of, tokens_of
+from tierlake.llm.expressions import let, tokens_of
 from tierlake.llm.license_templates import TEMPLATES, Template
 
 # This much template text is broadcast for one pass over the documents. The whole SPDX list fits.
 CHARACTERS_PER_PASS = 16 << 20
 
-# A line without letters or digits: an empty one, a rule or a bare comment sign.
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-
 # The dot in a version number ends no sentence. A bar parts the items of a footer.
 _SENTENCE_BREAK = r"[.!?|]\s|\n"
 
+# Runs go by the positions of their tokens, and count their distinct bigrams and those `shared`.
+_OPEN_RUNS = "array<struct<start: int, size: int, shared: int>>"
+_MATCHES = "array<struct<start: int, end: int, shared: int, dice: double>>"
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
 
 def _bigrams(text: Column, describe=lambda first, second: F.xxhash64(first, second)) -> Column:
     def of_tokens(tokens: Column) -> Column:
@@ -38,15 +46,76 @@ def _bigrams(text: Column, describe=lambda first, second: F.xxhash64(first, seco
     return F.array_distinct(let(tokens_of(text), of_tokens))
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    text = F.col("text")
-    paragraphs, sentences = F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
-    passages = F.concat(F.array(text), paragraphs, lines_of(text), sentences)
-    return (
-        per_version(docs, text)
-        .select(*VERSION, F.posexplode(F.array_distinct(passages)).alias("passage", "text"))
-        .select(*VERSION, "passage", _bigrams(text).alias("bigrams"))
-    )
+def _occurrences(tokens: Column) -> Column:
+    """Of the bigram that ends at each `position`: where it ended `earlier`, and if `is_shared`."""
+
+    def ending_at(token: Column, position: Column) -> Column:
+        return _record(bigram=F.xxhash64(F.get(tokens, position - 1), token), position=position)
+
+    def in_text_order(by_bigram: Column) -> Column:
+        def describe(own: Column, place: Column) -> Column:
+            before = F.get(by_bigram, place - 1)
+            earlier = F.when(before.bigram == own.bigram, before.position).otherwise(0)
+            is_shared = F.array_contains("expected", own.bigram)
+            return _record(position=own.position, earlier=earlier, is_shared=is_shared)
+
+        return F.sort_array(F.transform(by_bigram, describe))
+
+    return let(F.sort_array(F.transform(tokens, ending_at)), in_text_order)
+
+
+def _extended(runs: Column, added: Column) -> Column:
+    """The runs that can still match after taking in the `added` occurrences."""
+
+    def extend(run: Column) -> Column:
+        def take_in(new: Column) -> Column:
+            shared = F.size(F.filter(new, lambda bigram: bigram.is_shared))
+            return _record(start=run.start, size=run.size + F.size(new), shared=run.shared + shared)
+
+        def is_new(bigram: Column) -> Column:
+            return (bigram.earlier <= run.start) & (run.start < bigram.position)
+
+        return let(F.filter(added, is_new), take_in)
+
+    def promising(grown: Column) -> Column:
+        def stays(run: Column, place: Column) -> Column:
+            # Nested runs of one size have the same bigrams, so the shortest stands for them all.
+            is_redundant = F.get(grown, place + 1).size.eqNullSafe(run.size)
+            return ~is_redundant & (run.size - run.shared <= F.col("largest") - F.size("expected"))
+
+        return F.filter(grown, stays)
+
+    return let(F.transform(runs, extend), promising)
+
+
+def _matching_passages(sentences: Column, threshold: float) -> Column:
+    """The runs of sentences, each given as its tokens, that are like the `expected` bigrams."""
+
+    def dice(run: Column) -> Column:
+        return 2 * run.shared / (run.size + F.size("expected"))
+
+    def sweep(occurrences: Column) -> Column:
+        def read_sentence(state: Column, sentence: Column) -> Column:
+            end = state.end + F.size(sentence)
+
+            def as_match(run: Column) -> Column:
+                return _record(start=run.start, end=end, shared=run.shared, dice=dice(run))
+
+            def next_state(runs: Column) -> Column:
+                matches = F.filter(runs, lambda run: dice(run) >= threshold)
+                more = F.concat(state.found, F.transform(matches, as_match))
+                found = F.when(F.size(matches) > 0, more).otherwise(state.found)
+                return _record(end=end, runs=runs, found=found)
+
+            begun = F.array(_record(start=state.end, size=F.lit(0), shared=F.lit(0)))
+            added = F.slice(occurrences, state.end + 1, F.size(sentence))
+            return let(let(added, partial(_extended, F.concat(state.runs, begun))), next_state)
+
+        runs, found = F.array().cast(_OPEN_RUNS), F.array().cast(_MATCHES)
+        unread = _record(end=F.lit(0), runs=runs, found=found)
+        return F.aggregate(sentences, unread, read_sentence, lambda state: state.found)
+
+    return let(let(F.flatten(sentences), _occurrences), sweep)
 
 
 def _batches(templates: Sequence[Template]) -> list[list[Template]]:
@@ -83,22 +152,49 @@ def _template_table(
 
 
 def _matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
-    """The passages and templates that reach the threshold, once for each bigram that led there."""
+    """The passages and templates that reach the threshold."""
     table = _template_table(docs.sparkSession, templates, Fraction(str(threshold)))
-    index = table.select("template", "smallest", "largest", F.explode("look_for").alias("bigram"))
-    wordings = table.select("template", "license", "expected")
+    index = table.select("template", F.explode("look_for").alias("bigram"))
     if sum(len(template.text) for template in templates) <= CHARACTERS_PER_PASS:
-        index, wordings = F.broadcast(index), F.broadcast(wordings)
-    size = F.size("bigrams")
-    dice = 2 * F.size(F.array_intersect("bigrams", "expected")) / (size + F.size("expected"))
+        index, table = F.broadcast(index), F.broadcast(table)
+    text = F.col("text")
+    is_first_hit = F.col("bigram") == F.get(F.array_intersect("bigrams", "look_for"), 0)
+    holds_enough = F.size(F.array_intersect("bigrams", "expected")) >= F.col("smallest")
+    pieces = F.transform(F.split(text, _SENTENCE_BREAK), tokens_of)
+    sentences = F.filter(pieces, lambda tokens: F.size(tokens) > 0)
+    passages = let(sentences, partial(_matching_passages, threshold=threshold))
     return (
-        _passages(docs)
+        per_version(docs, text, _bigrams(text).alias("bigrams"))
         .withColumn("bigram", F.explode_outer("bigrams"))
         .join(index, "bigram")
-        .where(size.between(F.col("smallest"), F.col("largest")))
-        .join(wordings, "template")
-        .select(*VERSION, "passage", "license", dice.alias("dice"))
-        .where(F.col("dice") >= threshold)
+        .join(table, "template")
+        .where(is_first_hit & holds_enough)
+        .select(*VERSION, "license", F.inline(passages))
+    )
+
+
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """The `best` match of each passage, unless a better one that overlaps it accounts for it."""
+
+    def keep_if_unexplained(kept: Column, own: Column) -> Column:
+        def explains(other: Column) -> Column:
+            return (other.start < own.end) & (own.start < other.end) & (other.shared >= own.shared)
+
+        return F.when(F.exists(kept, explains), kept).otherwise(F.concat(kept, F.array(own)))
+
+    rank, length = -F.col("dice"), F.col("end") - F.col("start")
+    order = [rank.alias("rank"), "license", length.alias("length"), "start", "end", "shared"]
+    in_text = Window.partitionBy(*VERSION).orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    kept = F.aggregate("rivals", F.slice("rivals", 1, 1), keep_if_unexplained)
+    return (
+        matches.groupBy(*VERSION, "start", "end")
+        .agg(F.min(F.struct(*order)).alias("best"))
+        .withColumn("follows_gap", reached <= F.col("start"))
+        .withColumn("stretch", F.count_if("follows_gap").over(in_text))
+        .groupBy(*VERSION, "stretch")
+        .agg(F.sort_array(F.collect_list("best")).alias("rivals"))
+        .select(*VERSION, F.explode(kept).alias("best"))
     )
 
 
@@ -108,16 +204,17 @@ def scan_licenses(
     """Each document's `doc_id` and its `licenses`, as structs of `license` and `dice`, best first.
 
     A passage counts for the one licence that it is most like, if their coefficient is at least
-    the threshold. Ties go to the identifier that sorts first. Case, punctuation and comment signs
-    don't count. Null and empty texts have no licence, and texts of any length are searched whole.
-    Each input row gives one row, also if it is repeated or has no id; other columns are ignored,
-    and no rows give no rows.
+    the threshold. Ties go to the identifier that sorts first. Passages are taken best first, and
+    one is left out if it overlaps a taken one that shares at least as many bigrams with its
+    template, so that a part of one licence is not reported as a related one.
+
+    Case, punctuation and comment signs don't count. Null and empty texts have no licence, and texts
+    of any length are searched whole. Each input row gives one row, also if it is repeated or has no
+    id; other columns are ignored, and no rows give no rows.
     """
-    ranked = F.struct((-F.col("dice")).alias("rank"), "license")
+    passes = (_matches(docs, batch, threshold) for batch in _batches(templates))
     found = (
-        reduce(DataFrame.union, (_matches(docs, batch, threshold) for batch in _batches(templates)))
-        .groupBy(*VERSION, "passage")
-        .agg(F.min(ranked).alias("best"))
+        _best_readings(reduce(DataFrame.union, passes))
         .groupBy(*VERSION, "best.license")
         .agg(F.min("best").alias("best"))
         .groupBy(*VERSION)
