@@ -29,13 +29,15 @@ def overlaps_found(spark, texts, items, seeding: Seeding = Seeding()) -> list[li
 
 
 def compare_all_windows(doc: list[str], items: list[list[str]], seeding: Seeding) -> list[tuple]:
-    size, found = seeding.window, []
+    found = []
     for item_id, item in enumerate(items):
+        size = min(len(item), seeding.window)
+        allowed = size * seeding.substitutions // seeding.window
         starts = [
             start
             for start in range(len(doc) - size + 1)
             for other in range(len(item) - size + 1)
-            if sum(doc[start + n] != item[other + n] for n in range(size)) <= seeding.substitutions
+            if sum(doc[start + n] != item[other + n] for n in range(size)) <= allowed
         ]
         if starts:
             found.append((item_id, min(starts), max(starts) + size))
@@ -63,7 +65,23 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 def test_short_equal_and_missing_items(spark):
     short, tiny = prose(8, seed=1), prose(6, seed=2)
     texts = ["So: " + short.upper().replace(" ", ",\n"), short[:-1] + " x x x x x", tiny]
-    assert overlaps_found(spark, texts, [None, short, short, tiny, ""]) == [[(1, 1, 9)], [], []]
+    found = overlaps_found(spark, texts, [None, short, short, tiny, ""])
+    assert found == [[(1, 1, 9)], [(1, 0, 8)], [(3, 0, 6)]]
+
+
+@pytest.mark.parametrize("seeding", [Seeding(), Seeding(9, 3, ("##",)), Seeding(5, 0, ("#####",))])
+def test_items_of_every_length_equal_brute_force(spark, seeding):
+    items = [made_up_words(size, seed=size) for size in range(1, 15)]
+    quotes = [
+        ["x" if n in gone else word for n, word in enumerate(item)]
+        for item in items
+        for changes in range(3)
+        for gone in combinations(range(len(item)), changes)
+    ]
+    docs = [*quotes, *(["y", *quote, "z"] for quote in quotes), *(item[1:] for item in items)]
+    expected = [compare_all_windows(doc, items, seeding) for doc in docs]
+    assert {item_id for found in expected for item_id, _, _ in found} == set(range(len(items)))
+    assert overlaps_found(spark, map(" ".join, docs), map(" ".join, items), seeding) == expected
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

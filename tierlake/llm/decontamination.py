@@ -4,11 +4,13 @@ A seed is the hash of the tokens under the `#` of a mask, so a token changed und
 intact (Burkhardt and Kärkkäinen, "Better filtering with gapped q-grams", 2003). The masks are
 chosen so that every overlap keeps at least one seed, wherever its substitutions fall. Seeds of the
 documents are joined with those of the benchmark, and the tokens around each hit are compared.
+An item shorter than the window is a window of its own, with a mask that suits its length.
 
 A Bloom filter of fixed size sheds nearly all of the documents' seeds where they are made. Only
 hits are ever shuffled, however large the benchmark is.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -25,6 +27,9 @@ from tierlake.scratch import materialize
 FILTER_WORD_BITS = 21
 BITS_PER_SEED = 3
 
+# The masks that a benchmark needs, each with the sizes of the windows that it serves.
+MaskWindows = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Seeding:
@@ -35,46 +40,68 @@ class Seeding:
     masks: tuple[str, ...] = ("##-####", "##--#-###")
 
     def __post_init__(self):
-        placements = [
-            {start + offset for offset in _offsets(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"No mask survives substitutions at {changed}")
+        if (changed := _fatal_changes(self.masks, self.window, self.substitutions)) is not None:
+            raise ValueError(f"No mask survives substitutions at {changed}")
+
+    def substitutions_in(self, window: int) -> int:
+        """How many tokens may differ in a window of any size: the same share, rounded down."""
+        return window * self.substitutions // self.window
 
-    @property
-    def reach(self) -> int:
-        """How many tokens before a seed an overlap that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+    def masks_for(self, window: int) -> tuple[str, ...]:
+        """Masks that miss no overlap of this size. Those with more `#` meet fewer by chance."""
+        if window == self.window:
+            return self.masks
+        gap, sizes = self.substitutions_in(window), range(1, window + 1)
+        patterns = [("#" * block + "-" * gap) * window for block in sizes]
+        masks = {pattern[:span].rstrip("-") for pattern in patterns for span in sizes}
+        ranked = sorted(masks, key=lambda mask: (-mask.count("#"), len(mask), mask))
+        return (next(mask for mask in ranked if _fatal_changes([mask], window, gap) is None),)
 
 
 def _offsets(mask: str) -> list[int]:
     return [offset for offset, sign in enumerate(mask) if sign == "#"]
 
 
+def _fatal_changes(masks: Sequence[str], window: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places in a window at which substitutions would leave no seed intact, if there are any."""
+    placements = [
+        {start + offset for offset in _offsets(mask)}
+        for mask in masks
+        for start in range(window - len(mask) + 1)
+    ]
+    for changed in combinations(range(window), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            return changed
+    return None
+
+
+def _reach(masks: MaskWindows) -> int:
+    """How many tokens before a seed an overlap that holds it can begin."""
+    return max(max(windows) - len(mask) for mask, windows in masks.items())
+
+
 def _token_at(offset: int) -> Column:
     return F.get("tokens", F.col("position") + offset)
 
 
-def _with_seeds(tokenized: DataFrame, seeding: Seeding) -> DataFrame:
-    """One row for each mask and each `position` of the `tokens` at which it fits."""
+def _with_seeds(tokenized: DataFrame, masks: MaskWindows) -> DataFrame:
+    """One row for the number of each `mask` and each `position` of the `tokens` where it fits."""
     seeds = [
         F.when(
             F.col("position") + len(mask) <= F.size("tokens"),
             F.xxhash64(F.lit(number), *map(_token_at, _offsets(mask))),
         )
-        for number, mask in enumerate(seeding.masks)
+        for number, mask in enumerate(masks)
     ]
     # With an inner explode, Spark would tokenize twice in order to filter out empty arrays first.
     positions = tokenized.select("*", F.posexplode_outer("tokens").alias("position", "token"))
-    return positions.withColumn("seed", F.explode(F.array(*seeds))).where("seed IS NOT NULL")
+    seeded = positions.select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
+    return seeded.where("seed IS NOT NULL")
 
 
-def _context(seeding: Seeding) -> Column:
+def _context(seeding: Seeding, masks: MaskWindows) -> Column:
     """The tokens of all windows that can hold a seed, with nulls beyond the ends of the text."""
-    return F.array(*map(_token_at, range(-seeding.reach, seeding.window)))
+    return F.array(*map(_token_at, range(-_reach(masks), seeding.window)))
 
 
 def _maybe_among(seeds: DataFrame, known: DataFrame) -> DataFrame:
@@ -88,20 +115,35 @@ def _maybe_among(seeds: DataFrame, known: DataFrame) -> DataFrame:
     return seeds.join(F.broadcast(words), passes, "semi")
 
 
-def _benchmark_seeds(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
+def _distinct_items(benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     items = benchmark.select("item_id", tokens_of(F.col("text")).alias("tokens"))
-    distinct_items = items.groupBy("tokens").agg(F.min("item_id").alias("item_id"))
-    is_short = F.size("tokens") < seeding.window
-    return _with_seeds(distinct_items, seeding).select(
+    window = F.least(F.size("tokens"), F.lit(seeding.window))
+    worded = items.where(F.size("tokens") > 0)
+    return worded.groupBy("tokens").agg(F.min("item_id").alias("item_id"), window.alias("window"))
+
+
+def _masks_needed(items: DataFrame, seeding: Seeding) -> MaskWindows:
+    masks = {}
+    for window in sorted({seeding.window, *items.agg(F.collect_set("window")).first()[0]}):
+        for mask in seeding.masks_for(window):
+            masks.setdefault(mask, []).append(window)
+    return masks
+
+
+def _benchmark_seeds(items: DataFrame, seeding: Seeding, masks: MaskWindows) -> DataFrame:
+    served = F.get(F.array(*map(F.lit, masks.values())), F.col("mask"))
+    seeds = _with_seeds(items, masks).where(F.array_contains(served, F.col("window")))
+    allowed = F.lit([seeding.substitutions_in(window) for window in range(seeding.window + 1)])
+    return seeds.select(
         "seed",
         "item_id",
-        _context(seeding).alias("item_context"),
-        F.least(F.size("tokens"), F.lit(seeding.window)).alias("window"),
-        F.when(is_short, 0).otherwise(seeding.substitutions).alias("substitutions"),
+        _context(seeding, masks).alias("item_context"),
+        "window",
+        F.get(allowed, F.col("window")).alias("substitutions"),
     )
 
 
-def _verified_starts(seeding: Seeding) -> Column:
+def _verified_starts(reach: int) -> Column:
     """The positions in the document at which an overlap begins around a hit."""
 
     def starts(differs: Column) -> Column:
@@ -109,21 +151,23 @@ def _verified_starts(seeding: Seeding) -> Column:
             window = F.slice(differs, shift + 1, F.col("window"))
             return F.aggregate(window, F.lit(0), lambda a, b: a + b) <= F.col("substitutions")
 
-        shifts = F.filter(F.lit(list(range(seeding.reach + 1))), is_overlap)
-        return F.transform(shifts, lambda shift: F.col("position") - seeding.reach + shift)
+        shifts = F.filter(F.lit(list(range(reach + 1))), is_overlap)
+        return F.transform(shifts, lambda shift: F.col("position") - reach + shift)
 
     return let(F.zip_with("context", "item_context", lambda a, b: (a != b).cast("int")), starts)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeding: Seeding) -> DataFrame:
     """One row per document version and item, from its first overlapping token to its last."""
-    known = materialize(_benchmark_seeds(benchmark, seeding))
-    seeds = _with_seeds(per_version(docs, tokens_of(F.col("text")).alias("tokens")), seeding)
+    items = _distinct_items(benchmark, seeding)
+    masks = _masks_needed(items, seeding)
+    known = materialize(_benchmark_seeds(items, seeding, masks))
+    seeds = _with_seeds(per_version(docs, tokens_of(F.col("text")).alias("tokens")), masks)
     return (
         _maybe_among(seeds, known)
-        .select(*VERSION, "position", "seed", _context(seeding).alias("context"))
+        .select(*VERSION, "position", "seed", _context(seeding, masks).alias("context"))
         .join(broadcast_if_small(known), "seed")
-        .withColumn("starts", _verified_starts(seeding))
+        .withColumn("starts", _verified_starts(_reach(masks)))
         .where(F.size("starts") > 0)
         .groupBy(*VERSION, "item_id")
         .agg(
@@ -140,8 +184,9 @@ def find_contamination(
 
     An entry names an item, and the `start` and exclusive `end` of the document's tokens from its
     first overlap with that item to its last. Case and punctuation don't count. An item shorter
-    than the window must occur whole and unchanged; one shorter than every mask cannot be told from
-    chance and matches nothing. Items with equal tokens go by their smallest id.
+    than the window must occur whole, with at most the same share of substitutions: by default one
+    in 7 to 12 tokens and none in fewer. Every item that has a token is searched, so one of a single
+    word overlaps with all texts that use the word. Items with equal tokens go by their smallest id.
 
     Each input row gives one row, also if it is repeated or has no id. Null and empty texts overlap
     with nothing, texts of any length are searched whole, other columns are ignored, and either
