@@ -6,6 +6,7 @@ import time
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,3 +112,13 @@ def test_only_pages_that_the_latest_run_missed_are_to_be_fetched_again(spark):
     log = FeedLog(first.runs.union(last.runs), first.pages.union(last.pages))
     expected = [(1, 2, 2, "bad_body", 1, at(1)), (1, 3, 2, "missing", 2, None)]
     assert_rows(outstanding_pages(log, 1), expected)
+
+
+def test_fetched_pages_are_stored_in_row_groups_that_a_reader_can_hold(spark, tmp_path):
+    records = [{"id": number, "name": "made up " * 2000} for number in range(1000)]
+    url = mirror_feed(tmp_path / "feed", records, page_size=1)
+    pages = Endpoints.at(spark, {1: url}, Client(max_concurrent=1)).fetch(1).pages
+    files = [pq.read_metadata(file) for file in pages.inputFiles()]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    assert pages.where("http_status = 200").count() == len(records)
+    assert max(group.total_byte_size for group in groups) < 5 << 20
