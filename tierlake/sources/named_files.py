@@ -9,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ ship_to_executors(__name__)
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 
 _FILES_PER_BATCH = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _ENTRY = pa.schema(
     {"name": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()}
 )
@@ -117,10 +119,22 @@ def _put(store: FileSystem, path: str, content: pa.Buffer) -> None:
         store.move(draft, path)
 
 
+@contextmanager
+def _few_files_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Spark's default batch for Python is meant for short rows, and only a setting changes it."""
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _FILES_PER_BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each row's `content` to its relative path `name`; a file appears whole or not at all.
 
     Rows that share a name must be copies. They need no shuffle: each task writes one of its own.
+    A task holds the content of only a few files at a time.
     """
     Location(files.sparkSession, folder).make_folder()
     uri = _uri_of(files.sparkSession, folder)
@@ -136,4 +150,5 @@ def write_named_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     written = files.select("name", "content").mapInArrow(write, "name string")
-    written.write.format("noop").mode("append").save()
+    with _few_files_per_batch(files.sparkSession):
+        written.write.format("noop").mode("append").save()
