@@ -7,12 +7,13 @@ that no source row matches always stays.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierlake.operators.joins import lookup, without_keys_of
 from tierlake.operators.ranking import EXPANSION_STEP, count_up
+from tierlake.operators.sieve import sparse_lookup
 from tierlake.scratch import materialize_measured
 
 
@@ -71,28 +72,45 @@ def widen(target: DataFrame, source: DataFrame) -> DataFrame:
     return widened.select(*source.columns)
 
 
-def replace_by_keys(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
-) -> DataFrame:
-    """Put the source's rows in the place of all target rows that have the same key."""
-    require_same_columns(target.schema, source.schema)
-    return without_keys_of(target, source, keys, null_safe).unionByName(source)
-
-
-def _matched_keys(
+def _stored_keys(
     target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool
 ) -> DataFrame:
-    """The keys found on both sides, with their row counts."""
-    sides = source.select(*keys, F.lit(True).alias("_offered")).unionByName(
-        target.select(*keys, F.lit(False).alias("_offered"))
-    )
+    """The keys of the target, with their numbers of `target_rows` and matching `source_rows`."""
+    offered = source.select(*keys, F.lit(True).alias("_offered"))
     for key in () if null_safe else keys:
-        sides = sides.where(F.col(key).isNotNull())
+        offered = offered.where(F.col(key).isNotNull())
+    sides = offered.unionByName(target.select(*keys, F.lit(False).alias("_offered")))
     tally = sides.groupBy(*keys).agg(
         F.count_if("_offered").alias("source_rows"),
         F.count_if(~F.col("_offered")).alias("target_rows"),
     )
-    return tally.where(F.least("source_rows", "target_rows") > 0)
+    return tally.where(F.col("target_rows") > 0)
+
+
+def _mostly(replaced: Column) -> Column:
+    """The aggregate of `_stored_keys` that says whether most target rows are replaced."""
+    return F.sum(F.when(replaced, 1).otherwise(-1) * F.col("target_rows")) > 0
+
+
+def replace_by_keys(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], null_safe: bool = False
+) -> DataFrame:
+    """Put the source's rows in the place of all target rows that have the same key.
+
+    The keys are matched at once, from the key columns alone. Of the target rows that go and those
+    that stay, only the fewer are then shuffled.
+    """
+    require_same_columns(target.schema, source.schema)
+    replaced = F.col("source_rows") > 0
+    staying = F.when(~replaced, F.struct(*keys)).alias("staying")
+    tally = _stored_keys(target, source, keys, null_safe).select(staying, "target_rows")
+    stored, found = materialize_measured(tally, mostly=_mostly(F.isnull("staying")))
+    if found["mostly"]:
+        names = stored.where(F.isnotnull("staying")).select("staying.*")
+        kept = sparse_lookup(target, names, keys, "left_semi", null_safe=True)
+    else:
+        kept = sparse_lookup(target, source.select(*keys).distinct(), keys, "left_anti", null_safe)
+    return kept.unionByName(source)
 
 
 def merge_rows(
@@ -107,15 +125,17 @@ def merge_rows(
     source is tagged with its counts, each in one pass, and no row is paired with several others.
     """
     require_same_columns(target.schema, source.schema)
-    ambiguous = F.col("source_rows") > 1
-    matched, found = materialize_measured(
-        _matched_keys(target, source, keys, null_safe),
+    offers = F.col("source_rows")
+    matched, replaced, ambiguous = offers > 0, offers == 1, offers > 1
+    stored, found = materialize_measured(
+        _stored_keys(target, source, keys, null_safe),
+        mostly=_mostly(replaced),
         conflicts=F.count_if(ambiguous),
-        most_copies=F.coalesce(F.max("target_rows"), F.lit(1)),
+        most_copies=F.coalesce(F.max(F.when(matched, F.col("target_rows"))), F.lit(1)),
     )
-    repeated = matched.where(F.greatest("source_rows", "target_rows") > 1)
+    repeated = stored.where(matched & (F.greatest("source_rows", "target_rows") > 1))
     copies = F.when(ambiguous, 0).otherwise(F.col("target_rows")).alias("_copies")
-    tagged = lookup(source, repeated.select(*keys, copies), keys, null_safe=null_safe)
+    tagged = sparse_lookup(source, repeated.select(*keys, copies), keys, null_safe=null_safe)
     tagged = tagged.fillna({"_copies": 1})
     # Only a key that is stored very often is worth a shuffle that spreads the making of its copies.
     if found["most_copies"] > EXPANSION_STEP:
@@ -123,11 +143,12 @@ def merge_rows(
     else:
         each = F.array_repeat(F.lit(1), F.col("_copies").cast("int"))
         accepted = tagged.withColumn("_copy", F.explode(each))
-    kept = lookup(target, matched.where(~ambiguous).select(*keys), keys, "left_anti", null_safe)
+    fewer, how = (~replaced, "left_semi") if found["mostly"] else (replaced, "left_anti")
+    kept = sparse_lookup(target, stored.where(fewer).select(*keys), keys, how, null_safe=True)
     return Merge(
         kept.unionByName(accepted.select(*source.columns)),
         bool(found["conflicts"]),
-        matched.where(ambiguous),
+        stored.where(ambiguous),
         tagged.where(F.col("_copies") == 0).drop("_copies"),
     )
 

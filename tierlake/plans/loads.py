@@ -155,10 +155,11 @@ def replay_loads(
     if not pending:
         return table
     due = [day for day in applied | pending if day >= min(pending)]
-    newest = latest_records(
-        records.where(F.col("load_date").isin(due)), spec, order=["load_date", *RECENCY]
-    )
-    source = materialize(_stamp_by_load(newest, spec))
+    of_days, one_load = records.where(F.col("load_date").isin(due)), len(due) == 1
+    newest = latest_records(of_days, spec, order=["load_date", *RECENCY], few_repeats=one_load)
+    # Most rows of one load come straight from their files, so a stored copy would save nothing.
+    source = _stamp_by_load(newest, spec)
+    source = source if one_load else materialize(source)
     merged = replace_by_keys(table.read_or_empty(source), source, spec.keys)
     marks = {APPLIED_LOADS: sorted(map(str, applied | pending))}
     return _store(table, merged, spec, marks)

@@ -11,6 +11,7 @@ from tierlake.functions.text import empty_as_null, names_where
 from tierlake.functions.utc import at_hour, run_time
 from tierlake.operators.joins import broadcast_if_small, lookup, without_keys_of
 from tierlake.operators.ranking import drop_copies
+from tierlake.operators.sieve import sift_repeats
 from tierlake.quality.checks import count_failures
 from tierlake.quality.rules import RuleSet, compile_rules, with_breaches
 from tierlake.scratch import materialize, materialize_measured, scratch_scope
@@ -128,12 +129,14 @@ def gate_loads(
         .when(F.col("breached"), "held")
         .otherwise("published")
     )
-    judged = _with_failed_rules(drop_copies(records, ["record_id"]), rules)
+    copied, single = sift_repeats(records, ["record_id"])
+    judged = _with_failed_rules(drop_copies(copied, ["record_id"]).unionByName(single), rules)
     judged = lookup(judged, broadcast_if_small(held_loads), FEED_LOAD).select(
         *records.columns, "failed_rules", outcome.alias("outcome")
     )
     output = Table.open(records.sparkSession, output_path)
+    # A load has only three partitions, so each task can write the records that it has read.
     if not output.exists:
-        return output.replace(judged, ["outcome", "load_date"])
+        return output.replace(judged, ["outcome", "load_date"], rebalance=False)
     replaced = [(name, str(day)) for day in distinct_dates(records) for name in OUTCOMES]
-    return output.replace_partitions(judged, replaced)
+    return output.replace_partitions(judged, replaced, rebalance=False)

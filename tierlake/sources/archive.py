@@ -16,6 +16,7 @@ from tierlake.functions.text import ColumnOrName, has_text
 from tierlake.operators.cleaning import curated_columns
 from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.operators.ranking import drop_copies, latest_by_key
+from tierlake.operators.sieve import sift_repeats
 from tierlake.scratch import materialize
 from tierlake.sources.tables import Table
 from tierlake.spec import DatasetSpec
@@ -70,18 +71,29 @@ def latest_records(
     values: Sequence[str] | None = None,
     per: Sequence[str] = (),
     order: Sequence[str] = RECENCY,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """The latest cleaned record of each key, or of each key and `per`.
 
     Records without a key are left out. The result has `per`, the key, `values` (by default all
     other curated columns) and `order`. Only the key is cleaned before the choice is made.
+    Set `few_repeats` for stored records of which most have a key of their own, as in a single load.
+    Only the others are then shuffled.
     """
     values = spec.value_names if values is None else values
     curated = curated_columns(records, spec)
-    keys = [curated[name] for name in spec.keys]
-    keyed = records.where(all_of(key.cast("string") != "" for key in keys))
+    keys = {f"_key_{name}": curated[name] for name in spec.keys}
+    keyed = records.withColumns(keys).where(all_of(F.col(key).cast("string") != "" for key in keys))
+    group = [*per, *keys]
+    if few_repeats:
+        repeated, single = sift_repeats(keyed, group)
+        latest = latest_by_key(repeated, group, order).unionByName(single)
+    else:
+        latest = latest_by_key(keyed, group, order)
+    # With the very columns that were shuffled as its key, a join on it needs no further shuffle.
+    curated |= {name: F.col(key) for name, key in zip(spec.keys, keys)}
     wanted = [value.alias(name) for name, value in curated.items() if name in {*spec.keys, *values}]
-    return latest_by_key(keyed, [*per, *keys], order).select(*per, *wanted, *order)
+    return latest.select(*per, *wanted, *order)
 
 
 def load_snapshots(

@@ -35,6 +35,9 @@ Audit = Callable[[DataFrame], None]
 # Every 16th append takes in the 15 before it, every 256th the 255 before it, and so on.
 FOLD_EVERY = 16
 
+# Merges rewrite whole partitions, so files are compressed well unless the session names a codec.
+DEFAULT_CODEC = "zstd"
+
 _written_by_this_run: dict[tuple[str, str], OwnFolder] = {}
 
 
@@ -155,6 +158,7 @@ class Table:
         partitions: Iterable[Partition],
         marks: Marks | None = None,
         layout: Layout | None = None,
+        rebalance: bool = True,
     ) -> "Table":
         """Drop the given partitions and add `rows`. The files of the others stay in use."""
         if not self.partition_by or self.has(marks):
@@ -162,7 +166,7 @@ class Table:
         require_same_columns(self.schema, rows.schema)
         dropped = set(partitions)
         kept = [leaf for leaf in self._leaves(self.folders) if partition_in(leaf) not in dropped]
-        folder = self._write(rows, self.partition_by, layout)
+        folder = self._write(rows, self.partition_by, layout, rebalance)
         return self._publish(self.schema, self.partition_by, kept, folder, marks)
 
     def unused_folders(self) -> list[str]:
@@ -228,7 +232,8 @@ class Table:
             rows, rows_per_file = layout.arrange(rows, partition_by), layout.rows_per_file
         elif partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.mode("append").partitionBy(*partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        writer = rows.write.mode("append").partitionBy(*partition_by).option("compression", codec)
         if rows_per_file is not None:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
         folder = OwnFolder(self.spark, self.path, f"_write=v{self.version + 1}", temporary=False)
