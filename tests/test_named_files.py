@@ -2,7 +2,11 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from tests.support import raw_files
 from tierlake.sources import named_files
+from tierlake.sources.raw_folder import land_pages
 
 
 def test_a_writing_task_holds_few_files_at_a_time(spark, tmp_path, path, monkeypatch):
@@ -26,3 +30,12 @@ def test_a_writing_task_holds_few_files_at_a_time(spark, tmp_path, path, monkeyp
     assert [file.stat().st_size for file in Path(path).iterdir()] == [10_000] * 500
     assert max(map(int, batch_sizes.read_text().split())) < 1_000_000
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_chosen_files_are_read_by_all_tasks_without_a_broadcast(spark, path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 4})
+    pages = raw_files(spark, *([{"id": str(number)}] for number in range(60)))
+    files = land_pages(pages, path).files(among=pages.where("page > 10"))
+    found = files.select("page", "body", F.spark_partition_id().alias("task")).collect()
+    assert sorted(file.page for file in found) == list(range(11, 61))
+    assert len({file.task for file in found}) == 4

@@ -61,7 +61,8 @@ def archive_files(
         *spec.fields,
     )
     progress = {NEWEST_FILE: found["newest"], LAST_RECORD: last_id + found["count"]}
-    return table.append(rows, {**progress, **(marks or {})}, ["load_date"])
+    # All rows go to one partition, so no shuffle is needed to keep its files few.
+    return table.append(rows, {**progress, **(marks or {})}, ["load_date"], rebalance=False)
 
 
 def archive_new_files(

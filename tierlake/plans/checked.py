@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tierlake.breweries import BREWERIES
 from tierlake.functions.utc import run_time_on
-from tierlake.operators.joins import with_keys_of
 from tierlake.plans.archiving import archive_files
 from tierlake.plans.loads import replay_loads
 from tierlake.plans.refresh import Lake, Refresh, refresh_lake
@@ -15,7 +14,7 @@ from tierlake.plans.summarize import curated_to_summary
 from tierlake.quality.directory_checks import all_checks
 from tierlake.quality.jobs import CHECK_HOUR, gate_loads, log_quality
 from tierlake.sources.feeds import FeedSource
-from tierlake.sources.raw_folder import FILE_KEY, RawFolder, last_landing
+from tierlake.sources.raw_folder import RawFolder, last_landing
 from tierlake.sources.tables import Table, table_scan
 from tierlake.spec import DatasetSpec
 
@@ -52,7 +51,7 @@ def refresh_then_check(
     """
     done = refresh_lake(spark, source, lake, at, **options)
     landed = last_landing(done.journal).where("landed")
-    files = with_keys_of(RawFolder(spark, lake.raw).files(), landed, FILE_KEY)
+    files = RawFolder(spark, lake.raw).files(among=landed)
     archive_files(files, archive_path, done.at, done.spec, {"refreshed_at": done.at.isoformat()})
     check_day(spark, lake, archive_path, log_path, countries, done.at.date())
     return done

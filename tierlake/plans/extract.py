@@ -39,6 +39,7 @@ def extract_to_raw(
     graded = grade_runs(log, page_size)
     good, _ = page_triage(graded, on_error)
     latest = latest_by_key(good.select(*FILE_KEY, *RUN_ORDER), FILE_KEY, RUN_ORDER)
+    latest = latest.select("run_id", *FILE_KEY)
     return land_pages(log.bodies(latest), raw_path).log(graded, latest, marks)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.functions.documents import array_length, array_records, parse_document
-from tierlake.operators.joins import lookup, with_keys_of
+from tierlake.operators.joins import broadcast_if_small, lookup, with_keys_of
 from tierlake.operators.ranking import count_up, drop_copies
 from tierlake.scratch import materialize
 
@@ -62,8 +62,8 @@ class FeedLog:
 
     def bodies(self, chosen: DataFrame) -> DataFrame:
         """The chosen good pages with their `body`, as often as each was logged."""
-        answered = self.pages.where(F.col("http_status") == HTTP_OK)
-        return lookup(answered.select(*PAGE_KEY, "body"), chosen, PAGE_KEY, "inner")
+        answered = self.pages.where(F.col("http_status") == HTTP_OK).select(*PAGE_KEY, "body")
+        return lookup(answered, broadcast_if_small(chosen), PAGE_KEY, "inner")
 
     def records(self, fields: Sequence[str]) -> DataFrame:
         """One row per object received: its feed, run, page, `element_no` and text `fields`."""

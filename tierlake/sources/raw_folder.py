@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tierlake.filesystem import Location
 from tierlake.functions.documents import all_objects, array_length
 from tierlake.operators.joins import with_keys_of, without_keys_of
+from tierlake.operators.ranking import shuffle_partitions
 from tierlake.sources.named_files import file_text, list_named_files, write_named_files
 from tierlake.sources.tables import Marks, Table
 
@@ -91,10 +92,18 @@ class RawFolder:
             "name",
         )
 
-    def listing(self) -> DataFrame:
-        """The `feed_id`, `page`, `modified_at` and relative `name` of each file that counts."""
-        stored, withdrawn = self._stored_files(), self._withdrawn
-        return without_keys_of(stored, withdrawn.read(), FILE_KEY) if withdrawn.exists else stored
+    def listing(self, among: DataFrame | None = None) -> DataFrame:
+        """The `feed_id`, `page`, `modified_at` and relative `name` of each file that counts.
+
+        If `among` is given, only the files of its feeds and pages are listed.
+        """
+        files = stored = self._stored_files()
+        if (withdrawn := self._withdrawn).exists:
+            files = without_keys_of(files, withdrawn.read(), FILE_KEY)
+        if among is not None:
+            files = with_keys_of(files, among, FILE_KEY)
+        # After a join Spark gathers these short rows in few tasks, though each stands for a file.
+        return stored if files is stored else files.repartition(shuffle_partitions(files), "name")
 
     def withdrawn_files(self) -> DataFrame:
         """Like `listing`, for the files that no longer count and a retention policy may remove."""
@@ -105,13 +114,13 @@ class RawFolder:
         """The records of all files, read as `json_scan` does."""
         return json_scan(self.spark, self.path, schema, mode)
 
-    def files(self) -> DataFrame:
+    def files(self, among: DataFrame | None = None) -> DataFrame:
         """One row per file: `feed_id`, `page`, `modified_at` and `body`.
 
-        A filter on the first three is applied to the listing, so the other files are not opened.
+        `among` and filters on the first three apply to the listing, so other files are not opened.
         """
         body = F.rtrim(file_text(self.spark, self.path, F.col("name")), F.lit("\n"))
-        return self.listing().select(*FILE_KEY, "modified_at", body.alias("body"))
+        return self.listing(among).select(*FILE_KEY, "modified_at", body.alias("body"))
 
     def inventory(self) -> DataFrame:
         """Each file with the `run_id` that delivered it and its `record_count` as it is now."""

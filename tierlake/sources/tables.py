@@ -134,6 +134,7 @@ class Table:
         marks: Marks | None = None,
         partition_by: Sequence[str] = (),
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        rebalance: bool = True,
     ) -> "Table":
         """Add rows, to a new table stored by `partition_by` if there is none yet.
 
@@ -141,7 +142,7 @@ class Table:
         likes of them. The number of folders thus grows with the logarithm of the appends.
         """
         if not self.exists or self.has(marks):
-            return self.replace(rows, partition_by, marks)
+            return self.replace(rows, partition_by, marks, rebalance=rebalance)
         require_same_columns(self.schema, rows.schema)
         version, span = self.version + 1, 1
         while version % (span * FOLD_EVERY) == 0:
@@ -149,7 +150,7 @@ class Table:
         kept = [folder for folder in self.folders if _version_in(folder) <= version - span]
         if recent := self.folders[len(kept) :]:
             rows = condense(dataclasses.replace(self, folders=recent).read().unionByName(rows))
-        folder = self._write(rows, self.partition_by)
+        folder = self._write(rows, self.partition_by, rebalance=rebalance or bool(recent))
         return self._publish(self.schema, self.partition_by, kept, folder, marks)
 
     def replace_partitions(
