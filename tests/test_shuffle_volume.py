@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import archive, assert_rows, at, curated_table, day, frame, tuples
-from tierlake.operators import joins, sieve
+from tierlake.operators import joins, ranking, sieve
+from tierlake.operators.layout import Clustered
 from tierlake.plans.checked import curate_through_gate
 from tierlake.scratch import materialize
+from tierlake.sources.upserts import create_or_upsert
 
 LISTINGS = 400
 NAME_BYTES = 8000
@@ -65,3 +67,22 @@ def test_a_gated_load_is_shuffled_only_to_be_stored(spark, tmp_path, lake, shuff
     expected = [(row["id"], row["name"], at(4, 21)) for row in sent]
     expected += [("0", stored[0]["name"], at(1)), (None, "no id", at(1))]
     assert_rows(curated.read().select("id", "name", "updated_at"), expected)
+
+
+def test_a_clustered_merge_shuffles_its_rows_once(spark, path, shuffles_under, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    curated_table(spark, path, listings(1))
+    sent = [row | {"brewery_type": str(n % 4)} for n, row in enumerate(listings(2))]
+    rows, layout = frame(spark, "stored_breweries", sent), Clustered(["brewery_type"], 100)
+    with shuffles_under(1.5):
+        table = create_or_upsert(rows, path, ["id"], layout=layout)
+    files = table.read(with_metadata=True).groupBy("_metadata.file_path", "brewery_type").count()
+    assert_rows(files.drop("file_path"), [(str(kind), 100) for kind in range(4)])
+
+
+@pytest.mark.parametrize("max_runs", [0, 1000])
+def test_rows_are_numbered_in_order_with_few_and_with_many_values(spark, monkeypatch, max_runs):
+    monkeypatch.setattr(ranking, "MAX_RUNS", max_runs)
+    rows = spark.range(60, numPartitions=4).selectExpr("nullif(id % 2, 0) a", "nullif(id % 3, 0) b")
+    expected = [(a, n // 10 or None, n + 1) for a in (None, 1) for n in range(30)]
+    assert_rows(ranking.number_by_values(rows, ["a"], ["b"], "number"), expected)

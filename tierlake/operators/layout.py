@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.ranking import number_rows, tie_breaker
+from tierlake.operators.ranking import number_by_values, tie_breaker
 from tierlake.scratch import materialize
 
 # Each column is cut this many times finer than the files need, so that files can be balanced.
@@ -93,7 +93,7 @@ class Clustered:
     rows_per_file: int
 
     def arrange(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        numbered = number_rows(rows, partition_by, self.order_by, "_position")
+        numbered = number_by_values(rows, partition_by, self.order_by, "_position")
         return pack_files(numbered, partition_by, "_position", self.rows_per_file)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.text import ColumnOrName, as_column
 from tierlake.operators.joins import broadcast_if_small, lookup
-from tierlake.scratch import materialize
+from tierlake.scratch import materialize, materialize_measured
 
 # The most rows that one input row is expanded to inside a single task.
 EXPANSION_STEP = 10_000
@@ -15,6 +15,9 @@ EXPANSION_STEP = 10_000
 # monotonically_increasing_id keeps the partition above this many bits of row count.
 _ROW_BITS = 33
 
+# The most runs of equal values whose sizes `number_by_values` lets meet in a window.
+MAX_RUNS = 200_000
+
 
 def top_per_group(
     rows: DataFrame,
@@ -122,6 +125,26 @@ def number_rows(
     return numbered.drop("_stretch", "_place")
 
 
+def number_by_values(
+    rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Like `number_rows`, without shuffling the rows as long as the columns have few values.
+
+    Each task sorts its own rows into runs of equal values, and only the runs are put in order.
+    """
+    columns = [*within, *order]
+    place = F.monotonically_increasing_id()
+    stretch = F.shiftright("_place", _ROW_BITS).alias("_stretch")
+    placed, found = materialize_measured(
+        rows.sortWithinPartitions(*columns).withColumn("_place", place),
+        runs=F.approx_count_distinct(F.xxhash64(*columns, stretch)),
+    )
+    if found["runs"] > MAX_RUNS:
+        return number_rows(placed.drop("_place"), within, order, name)
+    run = F.struct(*order, stretch)
+    return number_slices(placed, within, run, F.col("_place"), name).drop("_place")
+
+
 def number_as_stored(rows: DataFrame, within: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 as they lie in their Parquet files, without sorting them.
 
