@@ -12,7 +12,10 @@ from tierlake.operators import joins, ranking, sieve
 from tierlake.operators.layout import Clustered
 from tierlake.plans.checked import curate_through_gate
 from tierlake.scratch import materialize
+from tierlake.sources.tables import table_scan
 from tierlake.sources.upserts import create_or_upsert
+from tierlake.streaming.ingest import upsert_curated
+from tierlake.streaming.replay import replay
 
 LISTINGS = 400
 NAME_BYTES = 8000
@@ -86,3 +89,13 @@ def test_rows_are_numbered_in_order_with_few_and_with_many_values(spark, monkeyp
     rows = spark.range(60, numPartitions=4).selectExpr("nullif(id % 2, 0) a", "nullif(id % 3, 0) b")
     expected = [(a, n // 10 or None, n + 1) for a in (None, 1) for n in range(30)]
     assert_rows(ranking.number_by_values(rows, ["a"], ["b"], "number"), expected)
+
+
+def test_a_stream_shuffles_a_batch_once_by_key_and_once_to_store_it(spark, path, shuffles_under):
+    curated_table(spark, path, listings(1))
+    sent = [row | {"country": "Moved"} for row in listings(2)]
+    records = archive(spark, {4: sent})
+    with shuffles_under(2.5):
+        replay(lambda stream: upsert_curated(stream, path), (records, "landed_at"), deliveries=1)
+    found = table_scan(spark, path).select("id", "name", "country")
+    assert_rows(found, [row.values() for row in sent])

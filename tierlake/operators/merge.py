@@ -202,11 +202,13 @@ def newer_than_stored(
     """The source rows that are new or come later in `order` than the one stored row of their key.
 
     Each gets the struct `previous` with the `order` and `remember` columns of the row that it
-    supersedes, null for a new key.
+    supersedes, null for a new key. The source should have few rows per key: no hot key is split,
+    so that a side which was just grouped by the keys is not shuffled again.
     """
     stored = target.select(*keys, F.struct(*order, *remember).alias("previous"))
     later = F.struct(*order) > F.struct(*(f"previous.{name}" for name in order))
-    return lookup(source, stored, keys).where(F.col("previous").isNull() | later)
+    compared = source.join(stored, list(keys), "left").select(*source.columns, "previous")
+    return compared.where(F.col("previous").isNull() | later)
 
 
 def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -37,7 +37,12 @@ class KeyedLog:
         if not self.table.exists:
             return batch.limit(0)
         stored = self.table.read_partitions(self.table.partitions_of(self._slotted(batch)))
-        return self._current(with_keys_of(stored.drop("slot"), batch, self.keys))
+        stored = stored.drop("slot")
+        if not self.recency:
+            return with_keys_of(stored, batch, self.keys)
+        # Folding leaves a key few entries, so none is hot and one shuffle serves both steps.
+        entries = stored.join(batch.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        return self._current(entries.select(*stored.columns))
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of a stored batch whose key has no entry."""

@@ -12,9 +12,9 @@ from tierlake.functions.documents import array_records
 from tierlake.functions.utc import utc_date
 from tierlake.operators.cleaning import clean, coerce_fields
 from tierlake.operators.counting import apply_moves, count_moves
-from tierlake.operators.joins import lookup, with_keys_of
 from tierlake.operators.merge import newer_than_stored
 from tierlake.operators.ranking import drop_copies
+from tierlake.operators.sieve import sift
 from tierlake.scratch import materialize
 from tierlake.sources.archive import RECENCY, has_key, latest_records
 from tierlake.sources.feeds import PAGE_KEY, failure_reason, ok_body, unpack_records
@@ -63,14 +63,25 @@ def append_distinct_records(
     return for_each_batch_once(first_arrivals(records.select(*spec.fields)), append)
 
 
+def _with_stored(rows: DataFrame, table: Table, keyed: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Add to rows, one for a key of `keyed`, when and in which partitions the table has stored it.
+
+    Both sides are grouped by the key already, so the join shuffles neither again.
+    """
+    stored, _ = sift(table.read(), keyed, spec.keys)
+    places = F.collect_set(F.struct(*(table.partition_by or spec.keys))).alias("_stored_in")
+    known = stored.groupBy(*spec.keys).agg(F.max(spec.stamp).alias("_stored_at"), places)
+    return rows.join(known, list(spec.keys), "left")
+
+
+def _stamped(records: DataFrame, spec: DatasetSpec) -> DataFrame:
+    return records.select(*spec.column_names, F.col("fetched_at").alias(spec.stamp))
+
+
 def _merge_unless_older(table: Table, rows: DataFrame, spec: DatasetSpec, marks: Marks) -> None:
     """Merge the rows not stamped before the stored ones, which a batch job may have written."""
-    needed = dict.fromkeys([*spec.keys, *table.partition_by, spec.stamp])
-    stored = materialize(with_keys_of(table.read().select(*needed), rows, spec.keys).distinct())
-    stamps = stored.groupBy(*spec.keys).agg(F.max(spec.stamp).alias("_stored_at"))
-    is_due = F.isnull("_stored_at") | (F.col(spec.stamp) >= F.col("_stored_at"))
-    changes = materialize(lookup(rows, stamps, spec.keys).where(is_due).drop("_stored_at"))
-    replaced = with_keys_of(stored, changes, spec.keys)
+    due = rows.where(F.isnull("_stored_at") | (F.col("fetched_at") >= F.col("_stored_at")))
+    changes, replaced = _stamped(due, spec), due.select(F.inline("_stored_in"))
     upsert_touched_partitions(table, changes, spec.keys, marks, spec.curated_layout, replaced)
 
 
@@ -91,13 +102,16 @@ def upsert_curated(
         quarantine.add(quarantine.unseen(keyless), marks)
 
         recency = KeyedLog(table.side("recency"), spec.keys, recency=RECENCY)
-        latest = materialize(latest_records(batch, spec))
-        newer = newer_than_stored(recency.entries_for(latest), latest, spec.keys, RECENCY)
-        newer = materialize(newer.drop("previous"))
-        rows = newer.select(*spec.column_names, F.col("fetched_at").alias(spec.stamp))
+        keyed = clean(batch, spec, keep=RECENCY).where(has_key(spec))
+        latest = latest_records(batch, spec)
+        newer = newer_than_stored(recency.entries_for(keyed), latest, spec.keys, RECENCY)
+        newer = newer.drop("previous")
         if table.exists:
-            _merge_unless_older(table, rows, spec, marks)
+            newer = materialize(_with_stored(newer, table, keyed, spec))
+            _merge_unless_older(table, newer, spec, marks)
         else:
+            newer = materialize(newer)
+            rows = _stamped(newer, spec)
             table.replace(rows, spec.partition_by, marks, layout=spec.curated_layout)
         # The recency is noted last, so that a batch that is offered again is still newer.
         recency.add(newer.select(*spec.keys, *RECENCY), marks)
