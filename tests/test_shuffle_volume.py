@@ -11,6 +11,7 @@ from tests.support import archive, assert_rows, at, curated_table, day, frame, t
 from tierlake.operators import joins, ranking, sieve
 from tierlake.operators.layout import Clustered
 from tierlake.plans.checked import curate_through_gate
+from tierlake.quality.profiling import explain_repeated_ids
 from tierlake.scratch import materialize
 from tierlake.sources.tables import table_scan
 from tierlake.sources.upserts import create_or_upsert
@@ -99,3 +100,10 @@ def test_a_stream_shuffles_a_batch_once_by_key_and_once_to_store_it(spark, path,
         replay(lambda stream: upsert_curated(stream, path), (records, "landed_at"), deliveries=1)
     found = table_scan(spark, path).select("id", "name", "country")
     assert_rows(found, [row.values() for row in sent])
+
+
+def test_only_repeated_ids_are_shuffled_to_be_explained(spark, shuffles_under):
+    records = materialize(archive(spark, {4: listings(1) + listings(2)[:10]}))
+    with shuffles_under(0.9):
+        report = explain_repeated_ids(records).toArrow()
+    assert_rows(report, [(day(4), str(n), 2, 1, "conflict", "name") for n in range(10)])

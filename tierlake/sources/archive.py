@@ -14,9 +14,8 @@ from tierlake.breweries import BREWERIES
 from tierlake.functions.conditions import all_of
 from tierlake.functions.text import ColumnOrName, has_text
 from tierlake.operators.cleaning import curated_columns
-from tierlake.operators.joins import broadcast_if_small, lookup
 from tierlake.operators.ranking import drop_copies, latest_by_key
-from tierlake.operators.sieve import sift_repeats
+from tierlake.operators.sieve import sift_repeats, sparse_lookup
 from tierlake.scratch import materialize
 from tierlake.sources.tables import Table
 from tierlake.spec import DatasetSpec
@@ -43,11 +42,11 @@ def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def with_repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, copies included, whose key is on another record too. A copy is no other record.
 
-    The repeated keys are found from the key columns alone.
+    The repeated keys are found from the key columns alone, and few rows but theirs are shuffled.
     """
     several = (F.min("record_id") < F.max("record_id")).alias("_several")
     repeated = materialize(records.groupBy(*keys).agg(several).where("_several").select(*keys))
-    return lookup(records, broadcast_if_small(repeated), keys, "left_semi")
+    return sparse_lookup(records, repeated, keys, "left_semi")
 
 
 def distinct_dates(rows: DataFrame, column: str = "load_date") -> list[date]:
