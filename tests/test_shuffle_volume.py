@@ -11,6 +11,7 @@ from tests.support import archive, assert_rows, at, curated_table, day, frame, t
 from tierlake.operators import joins, ranking, sieve
 from tierlake.operators.layout import Clustered
 from tierlake.plans.checked import curate_through_gate
+from tierlake.plans.loads import merge_loads_strictly
 from tierlake.quality.profiling import explain_repeated_ids
 from tierlake.scratch import materialize
 from tierlake.sources.tables import table_scan
@@ -107,3 +108,12 @@ def test_only_repeated_ids_are_shuffled_to_be_explained(spark, shuffles_under):
     with shuffles_under(0.9):
         report = explain_repeated_ids(records).toArrow()
     assert_rows(report, [(day(4), str(n), 2, 1, "conflict", "name") for n in range(10)])
+
+
+def test_only_repeated_ids_are_shuffled_to_refuse_a_load(spark, path, shuffles_under):
+    curated_table(spark, path, listings(3))
+    records = materialize(archive(spark, {4: listings(1) + listings(2)[:10]}))
+    with shuffles_under(0.5):
+        outcomes, conflicts = merge_loads_strictly(records, path)
+    assert outcomes == {day(4): "failed"}
+    assert_rows(conflicts, [(day(4), str(n), 2, 1) for n in range(10)])
