@@ -2,14 +2,19 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import raw_files
+from tests.support import mirror_feed, raw_files
+from tierlake.plans.extract import extract_to_raw
 from tierlake.sources import named_files
+from tierlake.sources.endpoints import Client, Endpoints
 from tierlake.sources.raw_folder import land_pages
 
 
-def test_a_writing_task_holds_few_files_at_a_time(spark, tmp_path, path, monkeypatch):
+@pytest.fixture
+def batch_sizes(spark, tmp_path, monkeypatch) -> Path:
+    """A file in which tasks note the bytes of each batch that Python is handed."""
     frames, batch_sizes = type(spark.range(0)), tmp_path / "batch sizes"
     map_in_arrow = frames.mapInArrow
 
@@ -22,6 +27,10 @@ def test_a_writing_task_holds_few_files_at_a_time(spark, tmp_path, path, monkeyp
         return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
 
     monkeypatch.setattr(frames, "mapInArrow", map_noting_sizes)
+    return batch_sizes
+
+
+def test_a_writing_task_holds_few_files_at_a_time(spark, path, batch_sizes):
     before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     files = spark.range(500, numPartitions=1).selectExpr(
         "string(id) AS name", "repeat('x', 10000) AS content"
@@ -39,3 +48,10 @@ def test_chosen_files_are_read_by_all_tasks_without_a_broadcast(spark, path, set
     found = files.select("page", "body", F.spark_partition_id().alias("task")).collect()
     assert sorted(file.page for file in found) == list(range(11, 61))
     assert len({file.task for file in found}) == 4
+
+
+def test_the_pages_of_one_long_feed_land_a_few_at_a_time(spark, tmp_path, path, batch_sizes):
+    url = mirror_feed(tmp_path / "feed", [{"id": "x" * 10_000}] * 200, page_size=1)
+    extract_to_raw(Endpoints.at(spark, {1: url}, Client(max_concurrent=1)), path, page_size=1)
+    assert len(list(Path(path).glob("*/feed_*.json"))) == 200
+    assert max(map(int, batch_sizes.read_text().split())) < 1_000_000
