@@ -55,3 +55,15 @@ def test_the_pages_of_one_long_feed_land_a_few_at_a_time(spark, tmp_path, path,
     extract_to_raw(Endpoints.at(spark, {1: url}, Client(max_concurrent=1)), path, page_size=1)
     assert len(list(Path(path).glob("*/feed_*.json"))) == 200
     assert max(map(int, batch_sizes.read_text().split())) < 1_000_000
+
+
+def test_a_stopped_landing_restores_the_session_and_can_be_repeated(spark, path, batch_sizes):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pages = spark.range(200, numPartitions=1).selectExpr(
+        "1 AS feed_id", "id AS page", "repeat('x', 10000) AS body"
+    )
+    with pytest.raises(Exception, match="stopped by the test"):
+        land_pages(pages.where("if(page < 150, true, raise_error('stopped by the test'))"), path)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+    assert land_pages(pages, path).listing().count() == 200
+    assert max(map(int, batch_sizes.read_text().split())) < 1_000_000
