@@ -6,6 +6,7 @@ import time
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,15 @@ def test_fetched_pages_are_stored_in_row_groups_that_a_reader_can_hold(spark, tm
     groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
     assert pages.where("http_status = 200").count() == len(records)
     assert max(group.total_byte_size for group in groups) < 5 << 20
+
+
+def test_long_pages_are_handed_on_before_more_are_fetched(tmp_path):
+    # The bodies are made-up filler, one of them longer than a whole batch.
+    bodies = ["x" * length for length in [*[400_000] * 20, 0, 1_500_000, 5]]
+    requests = []
+    for page, body in enumerate(bodies):
+        (tmp_path / str(page)).write_text(body)
+        requests.append({"run_id": 1, "page": page, "url": (tmp_path / str(page)).as_uri()})
+    batches = list(Client().respond_to_batches([pa.RecordBatch.from_pylist(requests)]))
+    assert_rows(pa.Table.from_batches(batches).select(["page", "body"]), enumerate(bodies))
+    assert max(batch.nbytes for batch in batches) < 3_000_000

@@ -67,3 +67,14 @@ def test_a_stopped_landing_restores_the_session_and_can_be_repeated(spark, path,
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
     assert land_pages(pages, path).listing().count() == 200
     assert max(map(int, batch_sizes.read_text().split())) < 1_000_000
+
+
+def test_a_writing_task_holds_fewer_files_the_longer_they_are(spark, path, batch_sizes):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "string(id) AS name", "repeat('x', 400000) AS content"
+    )
+    named_files.write_named_files(files, path)
+    assert [file.stat().st_size for file in Path(path).iterdir()] == [400_000] * 40
+    assert max(map(int, batch_sizes.read_text().split())) < 2_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
