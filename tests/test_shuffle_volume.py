@@ -117,3 +117,13 @@ def test_only_repeated_ids_are_shuffled_to_refuse_a_load(spark, path, shuffles_u
         outcomes, conflicts = merge_loads_strictly(records, path)
     assert outcomes == {day(4): "failed"}
     assert_rows(conflicts, [(day(4), str(n), 2, 1) for n in range(10)])
+
+
+def test_ids_that_do_not_repeat_are_not_shuffled_to_refuse_a_load(spark, path, shuffles_under):
+    rows = [{"id": row["name"], "country": "N"} for row in listings(1)]
+    curated_table(spark, path, [*rows, rows[0]])
+    records = materialize(archive(spark, {4: [*rows, rows[0] | {"name": "other"}, rows[1]]}))
+    with shuffles_under(0.2):
+        outcomes, conflicts = merge_loads_strictly(records, path)
+    assert outcomes == {day(4): "failed"}
+    assert_rows(conflicts, [(day(4), rows[0]["id"], 2, 2)])

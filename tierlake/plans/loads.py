@@ -19,6 +19,7 @@ from tierlake.operators.merge import (
     upsert_by_keys,
 )
 from tierlake.operators.ranking import top_per_group
+from tierlake.operators.sieve import sift
 from tierlake.scratch import materialize, scratch_scope
 from tierlake.sources.archive import (
     APPLIED_LOADS,
@@ -84,8 +85,9 @@ def merge_loads_strictly(
     pending, outcomes, refusals = distinct_dates(records), {}, []
     # Until a load merges the table stays the same, so all pending loads are tested at once.
     while True:
-        held = stored.groupBy(*spec.keys).agg(F.count("*").alias("target_rows"))
         waiting = repeats.where(F.col("load_date").isin(pending))
+        contested, _ = sift(stored, waiting, spec.keys)
+        held = contested.groupBy(*spec.keys).agg(F.count("*").alias("target_rows"))
         conflicts = materialize(lookup(waiting, held, spec.keys, "inner"))
         first_clear = min({*pending} - {*distinct_dates(conflicts)}, default=date.max)
         failed = [day for day in pending if day < first_clear]

@@ -42,10 +42,12 @@ def each_record_once(records: DataFrame, *columns: ColumnOrName) -> DataFrame:
 def with_repeated_keys(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, copies included, whose key is on another record too. A copy is no other record.
 
-    The repeated keys are found from the key columns alone, and few rows but theirs are shuffled.
+    Of most rows only a hash of the key is shuffled. Where that repeats, the keys themselves are
+    compared, and few whole rows but those of the repeated keys are shuffled.
     """
     several = (F.min("record_id") < F.max("record_id")).alias("_several")
-    repeated = materialize(records.groupBy(*keys).agg(several).where("_several").select(*keys))
+    candidates, _ = sift_repeats(records.select("record_id", *keys), keys)
+    repeated = materialize(candidates.groupBy(*keys).agg(several).where("_several").select(*keys))
     return sparse_lookup(records, repeated, keys, "left_semi")
 
 
