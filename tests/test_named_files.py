@@ -1,5 +1,6 @@
 """How the files of a folder are dealt out to the tasks that write and read them."""
 
+from functools import wraps
 from pathlib import Path
 
 import pytest
@@ -78,3 +79,26 @@ def test_a_writing_task_holds_fewer_files_the_longer_they_are(spark, path, batch
     assert [file.stat().st_size for file in Path(path).iterdir()] == [400_000] * 40
     assert max(map(int, batch_sizes.read_text().split())) < 2_000_000
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_a_reading_task_holds_fewer_files_the_longer_they_are(spark, tmp_path, path, monkeypatch):
+    files = spark.range(40, numPartitions=1).selectExpr(
+        "string(id) AS name", "concat(id, repeat('x', 400000)) AS content"
+    )
+    named_files.write_named_files(files, path)
+    sizes, arrow_udf = tmp_path / "sizes", F.arrow_udf
+
+    def noting_sizes(function):
+        @wraps(function)
+        def noted(batches):
+            for contents in function(batches):
+                with sizes.open("a") as notes:
+                    print(contents.nbytes, file=notes)
+                yield contents
+
+        return noted
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda f: arrow_udf(noting_sizes(f), kind))
+    text = named_files.file_text(spark, path, F.col("name"))
+    assert files.where(text == F.col("content")).count() == 40
+    assert max(map(int, sizes.read_text().split())) < 2_000_000

@@ -118,9 +118,9 @@ def file_text(spark: SparkSession, folder: str, name: Column) -> Column:
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         store, root = FileSystem.from_uri(uri)
         for names in batches:
-            for start in range(0, len(names), _FILES_PER_BATCH):
-                few = names.slice(start, _FILES_PER_BATCH).to_pylist()
-                yield pa.array([_get(store, f"{root}/{one}") for one in few], pa.binary())
+            contents = (_get(store, f"{root}/{one}") for one in names.to_pylist())
+            for few in in_small_batches(contents):
+                yield pa.array(few, pa.binary())
 
     return read_files(name).cast("string")
 
